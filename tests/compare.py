@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import importlib
 import inspect
-import pkgutil
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -13,18 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-import wordkin.queries
+from wordkin.catalog import all_queries
 
-_MODULES = [
-    importlib.import_module(f"wordkin.queries.{module.name}") for module in pkgutil.iter_modules(wordkin.queries.__path__)
-]
-
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_") and "sf_dir" in inspect.signature(function).parameters
-}
+QUERIES = all_queries()
 
 STATEMENTS: dict[str, str] = {
     name: statement

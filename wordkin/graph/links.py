@@ -16,6 +16,8 @@ from wordkin.plans.workspace import materialize
 
 MIN_MEETINGS = 3
 
+Send = Callable[[DataFrame], DataFrame]
+
 
 class WordGraph:
     """Words that meet at least `min_meetings` times within `window` positions.
@@ -49,7 +51,7 @@ class WordGraph:
         return self.salting.join(flipped, values, spread_by="neighbour")
 
     @contextmanager
-    def messenger(self, links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    def messenger(self, links: DataFrame) -> Iterator[Send]:
         """Yield `send`, which passes a table with one row per `word` along `links`.
 
         In its result `word` is the receiver and `sender` the row's origin, next to the columns of the

@@ -6,10 +6,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordkin.plans.tasks import concurrently
 from wordkin.sources.filesystem import FileSystem
 
 _SETTING = "spark.checkpoint.dir"
@@ -67,6 +69,12 @@ def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_all(**frames: DataFrame) -> list[DataFrame]:
+    """`materialize` independent DataFrames side by side, each labelled by its keyword."""
+    spark = next(iter(frames.values())).sparkSession
+    return concurrently(spark, (partial(materialize, frame, label) for label, frame in frames.items()))
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """A reliable checkpoint: the lighter way to cut lineage between the steps of an iteration."""
     shared_folder(frame.sparkSession)

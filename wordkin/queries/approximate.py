@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.approximate.sampling import bootstrap_intervals, file_position, sampled_scores
+from wordkin.approximate.similar_words import similar_words
 from wordkin.approximate.sketches import CountMin, distance_quantiles, frequent_pairs, vocabulary_sizes
 from wordkin.operators.targets import watched_words
 from wordkin.plans.workspace import scratch_path
@@ -51,3 +52,8 @@ FROM dist GROUP BY target"""
 def approx_distance_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far other words typically are from each watched word."""
     return distance_quantiles(read_corpus(spark, sf_dir), watched_words(read_table(spark, sf_dir, "watch_terms")))
+
+
+def approx_similar_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every common word, five words used in very similar surroundings, without comparing all pairs."""
+    return similar_words(read_corpus(spark, sf_dir))

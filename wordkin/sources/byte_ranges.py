@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import bz2
 import re
+from collections import deque
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import pyarrow as pa
 import pyarrow.fs
@@ -93,26 +94,38 @@ def _decompress_block(file: pa.NativeFile, first: int, last: int) -> bytes | Non
         return None
 
 
+def _after_header(file: pa.NativeFile, offset: int) -> int:
+    """The bit at which the stream that begins at a byte has its first mark; the file's end if it ends there."""
+    if offset == file.size():
+        return 8 * offset
+    if offset + 4 >= file.size() or not _HEADER.match(file.read_at(4, offset)):
+        raise DamagedFile
+    return 8 * (offset + 4)
+
+
 def _split_bzip2(file: pa.NativeFile, start: int) -> Blocks:
     """Decompress the blocks that begin at byte `start` or later, checking that each follows the last.
 
     What precedes the first sound block is left to the previous range, which reads on into this one.
+    Compressed data can look like a mark by chance, so a block may end at any of the next few.
     """
-    block, header, in_step = None, 0, start == 0
-    for bit, mark in _marks(file, start):
-        if block is not None:
-            data = _decompress_block(file, block, bit)
-            if data is not None:
-                in_step = True
-                yield block // 8, data
-            elif in_step and bit - block < 16 * READ_BYTES:
-                continue  # Compressed data can look like a mark, so the block may end at a later one.
-            elif in_step:
-                raise DamagedFile
-        elif in_step and not (bit == (header + 4) * 8 and _HEADER.match(file.read_at(4, header))):
+    marks = _marks(file, start)
+    ahead = deque(islice(marks, 3))
+    expected = _after_header(file, 0) if start == 0 else None
+    while ahead:
+        bit, mark = ahead.popleft()
+        ahead.extend(islice(marks, 1))
+        if mark == _END_MARK and bit == expected:
+            expected = _after_header(file, (bit + 87) // 8)
+        elif mark == _BLOCK_MARK and expected in (None, bit):
+            for last, _ in ahead:
+                if (data := _decompress_block(file, bit, last)) is not None:
+                    expected = last
+                    yield bit // 8, data
+                    break
+        elif expected is not None and bit > expected:
             raise DamagedFile
-        block, header = (bit, None) if mark == _BLOCK_MARK else (None, (bit + 87) // 8)
-    if in_step and header != file.size():
+    if expected not in (None, 8 * file.size()):
         raise DamagedFile
 
 
