@@ -59,7 +59,7 @@ def test_bootstrap_intervals_match_resampling_whole_documents(spark, tables):
     assert_rows(QUERIES["bootstrap_score_intervals"](spark, tables), intervals, rtol=0, atol=0)
 
 
-def test_frequent_pairs(spark, tables):
+def test_frequent_pairs(spark, tables, as_if_large):
     truth = naive.pair_counts(read_texts(tables), 5)
     unit = 0.0001 * truth.total()
     found = {(a, b): count for a, b, count in QUERIES["approx_frequent_pairs"](spark, tables).collect()}

@@ -14,7 +14,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordkin.operators.pairs import ordered_pairs
@@ -68,7 +68,7 @@ def _compare_blocks(probes: pa.Table, k: int, batches: Iterator[pa.RecordBatch])
             yield _compare(table.take(rows), probes, k)
 
 
-def _search(sketches: DataFrame, n_words: int, probes: pa.Table, k: int, number: int) -> DataFrame:
+def _search(sketches: DataFrame, n_words: int, k: int, probes: pa.Table, number: int) -> DataFrame:
     """One pass. Size classes shift and widen from pass to pass, so no two words stay apart for good."""
     size_class = F.floor(F.log2("size") / (1 + number // 3) + random.Random(number).random())
     min_hash = F.array_min(F.transform("sketch", lambda context: F.xxhash64(context, F.lit(number))))
@@ -82,24 +82,57 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
     return top_k(candidates.distinct(), k, by=["word", "by_probe"], key=F.col("similarity"), tie="neighbour")
 
 
-def _hit_rate(best: DataFrame, probes: pa.Table, k: int) -> float:
+def _hit_rate(best: DataFrame, k: int) -> float:
     """The share of the probes' true top `k` for which their own blocks gave a good enough stand-in."""
     last_true = F.max(F.when(F.col("by_probe") & (F.col("rank") == k), F.col("similarity")).otherwise(0.0))
-    probed = best.where(F.col("word").isin(probes["word"].to_pylist()))
+    probed = best.join(best.where("by_probe").select("word"), "word", "left_semi")
     probed = probed.withColumn("bar", GOOD_ENOUGH * last_true.over(Window.partitionBy("word")))
     is_hit = ~F.col("by_probe") & (F.col("similarity") >= F.col("bar"))
     n_hits, n_wanted = probed.agg(F.count_if(is_hit), F.count_if("by_probe")).first()
     return n_hits / n_wanted if n_wanted else 1.0
 
 
-def _exact_similarities(pairs: DataFrame, contexts: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Jaccard similarity by joins, for the pairs with a context too large for its sketch."""
-    wanted = Salting(sizes, "word", "size").join(contexts, pairs.select("word", "neighbour"), spread_by="context")
-    shared = wanted.join(contexts.toDF("neighbour", "context"), ["neighbour", "context"], "left_semi")
-    counts = shared.groupBy("word", "neighbour").count()
-    sized = counts.join(sizes, "word").join(sizes.toDF("neighbour", "other_size"), "neighbour")
-    similarity = F.col("count") / (F.col("size") + F.col("other_size") - F.col("count"))
-    return sized.select("word", "neighbour", similarity.alias("similarity"))
+def _contexts(documents: DataFrame, min_count: int) -> DataFrame:
+    """Each common `word` with the hash of every distinct word next to it, as `context`."""
+    adjacent = ordered_pairs(documents, 1).select(F.least("first", "second"), F.greatest("first", "second"))
+    adjacent, common = materialize_all(
+        adjacent=adjacent.toDF("word", "context").distinct(),
+        common=word_counts(documents).where(F.col("occurrences") >= min_count),
+    )
+    reverse = adjacent.where(F.col("word") != F.col("context")).select("context", "word")
+    return adjacent.union(reverse).join(common, "word", "left_semi").withColumn("context", F.xxhash64("context"))
+
+
+def _sketches(contexts: DataFrame, sizes: DataFrame, salting: Salting) -> DataFrame:
+    """Each word's `sketch`: its whole context or, of a large one, the `SKETCH_SIZE` or so lowest hashes."""
+    is_low = F.col("context") / 2.0**64 + 0.5 <= SKETCH_SIZE / F.col("size")
+    kept = salting.join(contexts, sizes, spread_by="context").where(is_low)
+    return kept.groupBy("word", "size").agg(F.collect_list("context").alias("sketch"))
+
+
+def _exact_similarities(pairs: DataFrame, contexts: DataFrame, sizes: DataFrame, salting: Salting) -> DataFrame:
+    """Jaccard similarity for the pairs with a context too large for its sketch.
+
+    Contexts are cut by hash into a power of two of bounded shards, so that each shard of a pair's
+    larger context has exactly one shard of the smaller to be intersected with.
+    """
+
+    def n_shards(size: str) -> Column:
+        return F.pow(2, F.greatest(F.ceil(F.log2(F.col(size) / SKETCH_SIZE)), F.lit(0))).cast("long")
+
+    involved = sizes.join(pairs.select(F.explode(F.array("word", "neighbour")).alias("word")), "word", "left_semi")
+    shards = salting.join(contexts, involved, spread_by="context")
+    shards = shards.groupBy("word", F.pmod("context", n_shards("size"))).agg(F.collect_list("context"))
+    ends = sizes.select("word", F.struct("size", "word"))
+    sized = pairs.join(ends.toDF("word", "a"), "word").join(ends.toDF("neighbour", "b"), "neighbour")
+    sized = sized.select("word", "neighbour", F.greatest("a", "b").alias("large"), F.least("a", "b").alias("small"))
+    matched = sized.withColumn("part", F.explode(F.sequence(F.lit(0), n_shards("large.size") - 1)))
+    for side in ("large", "small"):
+        wanted = {"owner": F.col(f"{side}.word"), "shard": F.col("part") % n_shards(f"{side}.size")}
+        matched = matched.withColumns(wanted).join(shards.toDF(*wanted, f"{side}_items"), list(wanted))
+    shared = F.sum(F.size(F.array_intersect("large_items", "small_items")))
+    similarity = shared / (F.max(F.col("large.size") + F.col("small.size")) - shared)
+    return matched.groupBy("word", "neighbour").agg(similarity.alias("similarity"))
 
 
 def similar_words(documents: DataFrame, min_count: int = 20, k: int = 5, min_hit_rate: float = 0.96) -> DataFrame:
@@ -108,30 +141,20 @@ def similar_words(documents: DataFrame, min_count: int = 20, k: int = 5, min_hit
     A neighbour is a hit if it is `GOOD_ENOUGH` times as similar as the word's true `k`-th best. The
     search goes on until the probes' hit rate reaches `min_hit_rate`.
     """
-    adjacent = ordered_pairs(documents, 1).select(F.least("first", "second"), F.greatest("first", "second"))
-    adjacent, common = materialize_all(
-        adjacent=adjacent.toDF("word_a", "word_b").distinct(),
-        common=word_counts(documents).where(F.col("occurrences") >= min_count),
-    )
-    reverse = adjacent.where(F.col("word_a") != F.col("word_b")).select("word_b", "word_a")
-    contexts = adjacent.union(reverse).toDF("word", "context").join(common, "word", "left_semi")
-    contexts = contexts.withColumn("context", F.xxhash64("context"))
-    kept = top_k(contexts, SKETCH_SIZE, by=["word"], key=F.col("context"))
-    sketches = kept.groupBy("word").agg(F.collect_list("context").alias("sketch"))
-    sizes = contexts.groupBy("word").agg(F.count("*").alias("size"))
-    sketches = materialize(sketches.join(sizes, "word"), "sketches")
-
-    n_words = sketches.count()
+    contexts = _contexts(documents, min_count)
+    sizes = materialize(contexts.groupBy("word").agg(F.count("*").alias("size")), "sizes")
+    salting = Salting(sizes, "word", "size")
+    sketches = materialize(_sketches(contexts, sizes, salting), "sketches")
     probes = sketches.orderBy(F.xxhash64("word")).limit(N_PROBES).toArrow()
-    search = partial(_search, sketches, n_words)
-    n_passes = 2
-    candidates = [search(probes, k, 0), search(probes.schema.empty_table(), k, 1)]
+    search = partial(_search, sketches, sketches.count(), k)
+
+    candidates, n_passes = search(probes, 0), 1
     while True:
-        best = materialize(_best(reduce(DataFrame.union, candidates), k), "neighbours")
-        if _hit_rate(best, probes, k) >= min_hit_rate:
+        more = (search(probes.schema.empty_table(), number) for number in range(n_passes, 2 * n_passes))
+        best = materialize(_best(reduce(DataFrame.union, more, candidates), k), "neighbours")
+        if _hit_rate(best, k) >= min_hit_rate:
             break
-        more = [search(probes.schema.empty_table(), k, number) for number in range(n_passes, 2 * n_passes)]
-        candidates, n_passes = [best.drop("rank"), *more], 2 * n_passes
+        candidates, n_passes = best.drop("rank"), 2 * n_passes
     found = best.where(~F.col("by_probe"))
-    checked = _exact_similarities(found.where(~F.col("is_exact")), contexts, sketches.select("word", "size"))
+    checked = _exact_similarities(found.where(~F.col("is_exact")), contexts, sizes, salting)
     return checked.union(found.where("is_exact").select(*checked.columns))

@@ -60,7 +60,10 @@ def frequent_pairs(documents: DataFrame, share: float = 0.0002, window: int = DE
     sketches = pairs.groupBy("group").agg(
         F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("sketch"), F.count("*").alias("total")
     )
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total"))
+    # A constant key, because a global aggregate would run on empty partitions too, where merging fails.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total")
+    )
     estimates = merged.select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")))
     return estimates.where(F.col("count") >= 0.75 * share * F.col("total")).select(
         F.substring_index("item", " ", 1).alias("word_a"),

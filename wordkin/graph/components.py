@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordkin.graph.links import graph_with_counts
+from wordkin.graph.links import WordGraph
 from wordkin.plans.skew import Salting
 from wordkin.plans.workspace import materialize
 
@@ -51,7 +51,8 @@ def word_families(documents: DataFrame, max_rarity: int = 50) -> DataFrame:
 
     A link is strong if the two words together occur at most `max_rarity` times per meeting.
     """
-    _, links = graph_with_counts(documents)
-    strong = links.where((F.col("word") > F.col("neighbour")) & (max_rarity * F.col("meetings") >= F.col("occurrences")))
-    edges = strong.select(F.col("word").alias("high"), F.col("neighbour").alias("low"))
+    graph = WordGraph.of(documents, counted=True)
+    occurrences = F.col("here.occurrences") + F.col("there.occurrences")
+    strong = graph.with_ends(graph.nodes).where(max_rarity * F.col("meetings") >= occurrences)
+    edges = strong.select(F.col("word_b").alias("high"), F.col("word_a").alias("low"))
     return connected_components(edges).toDF("word", "family", "family_size")

@@ -4,84 +4,113 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wordkin.operators.pairs import both_ways, pair_matrix
+from wordkin.operators.pairs import pair_matrix
 from wordkin.operators.tokens import word_counts
 from wordkin.plans.skew import Salting
-from wordkin.plans.tasks import concurrently
+from wordkin.plans.tasks import overriding, task_count
 from wordkin.plans.workspace import materialize
 
 MIN_MEETINGS = 3
+LINKS_PER_ROW = 4_096
+MIN_LINKS_PER_TASK = 100_000
+MAX_LINKS_PER_TASK = 2_000_000
+
+# Every step has the same, already balanced shape: replanning it gains nothing, and its code can be reused.
+_ITERATING = {"spark.sql.adaptive.enabled": False, "spark.sql.codegen.useIdInClassName": False}
 
 Send = Callable[[DataFrame], DataFrame]
 
 
 class WordGraph:
-    """Words that meet at least `min_meetings` times within `window` positions.
+    """An undirected graph over `pairs` of `word_a`, `word_b` and their `meetings`.
 
-    `links` has `word`, `neighbour` and `meetings`, once in each direction. `nodes` has each linked
-    `word` with its `degree` and `strength`, the total of its meetings. A common word is linked to
-    much of the vocabulary, so joins on either end of a link are salted.
+    `nodes` has each linked `word` with its `degree`, its `strength` (the total of its meetings), any
+    further `attributes`, and `node`, a number that sorts as the word does. A common word is linked
+    to much of the vocabulary, so every join on an end of a link is salted.
     """
 
-    def __init__(self, links: DataFrame):
-        self.links = links
-        sizes = links.groupBy("word").agg(F.count("*").alias("degree"), F.sum("meetings").alias("strength"))
-        self.nodes = materialize(sizes, "nodes")
-        self.salting = Salting(self.nodes, "word", "degree")
+    def __init__(self, pairs: DataFrame, attributes: DataFrame | None = None):
+        self.pairs = materialize(pairs.select("word_a", "word_b", "meetings"), "pairs")
+        ends = self.pairs.select(F.explode(F.array("word_a", "word_b")).alias("word"), "meetings")
+        nodes = ends.groupBy("word").agg(F.count("*").alias("degree"), F.sum("meetings").alias("strength"))
+        if attributes is not None:
+            nodes = nodes.join(attributes, "word")
+        self.nodes = materialize(nodes.orderBy("word").withColumn("node", F.monotonically_increasing_id()), "nodes")
+        self._salting = Salting(self.nodes, "word", "degree")
 
     @classmethod
-    def of(cls, documents: DataFrame, window: int = 1, min_meetings: int = MIN_MEETINGS) -> WordGraph:
-        pairs = pair_matrix(documents, window, min_meetings=min_meetings).drop("weight_sum")
-        return cls(both_ways(materialize(pairs, "links")))
-
-    def with_both_ends(self, values: DataFrame, column: str) -> DataFrame:
-        """The links, with a per-word `column` for both ends: as `column` and as `neighbour_<column>`."""
-        values = values.select("word", column)
-        far = self.salting.join(self.links, values, spread_by="neighbour")
-        flipped = far.select(
-            F.col("neighbour").alias("word"),
-            F.col("word").alias("neighbour"),
-            "meetings",
-            F.col(column).alias(f"neighbour_{column}"),
+    def of(
+        cls, documents: DataFrame, window: int = 1, min_meetings: int = MIN_MEETINGS, *, counted: bool = False
+    ) -> WordGraph:
+        """Link the words that meet often enough within `window` positions. `counted` adds their `occurrences`."""
+        pairs = pair_matrix(documents, window, min_meetings=min_meetings)
+        return cls(pairs, word_counts(documents) if counted else None)
+
+    @cached_property
+    def _totals(self) -> Row:
+        return self.nodes.agg(F.sum("degree").alias("n_links"), F.sum("strength").alias("strength")).first()
+
+    @property
+    def total_strength(self) -> int:
+        return self._totals.strength or 0
+
+    def with_ends(self, values: DataFrame) -> DataFrame:
+        """Each pair's `meetings`, with its words' rows of a per-`word` table as the structs `here` and `there`."""
+        joined, whole_row = self.pairs, F.struct(*values.columns)
+        for end, own, other in (("here", "word_a", "word_b"), ("there", "word_b", "word_a")):
+            lookup = values.select("word", whole_row.alias(end))
+            joined = self._salting.join(joined.withColumn("word", F.col(own)), lookup, spread_by=other)
+        return joined.drop("word")
+
+    def lift(self) -> Column:
+        """For a row of `with_ends(nodes)`, how many times more often its words meet than chance would have it."""
+        return F.col("meetings") / F.col("here.strength") / F.col("there.strength") * self.total_strength
+
+    def _routes(self, where: Column, payload: dict[str, Column]) -> DataFrame:
+        """Each `node` with its outgoing `links`, over as many `row`s as keep them near `LINKS_PER_ROW`."""
+        reverse = F.struct(F.col("there").alias("here"), F.col("here").alias("there"))
+        pairs = self.with_ends(self.nodes).where(where & (F.col("word_a") != F.col("word_b")))
+        links = pairs.select("meetings", F.inline(F.array(F.struct("here", "there"), reverse))).select(
+            "here.node",
+            F.col("there.node").alias("receiver"),
+            F.pmod(F.hash("there.node"), F.ceil(F.col("here.degree") / LINKS_PER_ROW)).alias("row"),
+            *(value.alias(name) for name, value in payload.items()),
         )
-        return self.salting.join(flipped, values, spread_by="neighbour")
+        loops = self.nodes.select("node", F.col("node").alias("receiver"), F.lit(0).alias("row"))
+        link = F.struct(F.col("receiver").alias("node"), (F.col("node") == F.col("receiver")).alias("own"), *payload)
+        routes = links.unionByName(loops, allowMissingColumns=True).groupBy("node", "row")
+        return materialize(routes.agg(F.collect_list(link).alias("links")), "routes")
 
     @contextmanager
-    def messenger(self, links: DataFrame) -> Iterator[Send]:
-        """Yield `send`, which passes a table with one row per `word` along `links`.
+    def messenger(self, where: Column | None = None, **payload: Column) -> Iterator[Send]:
+        """Yield `send`, which passes a table with one row per `node` along the links, in both directions.
+
+        In its result `node` is the receiver and `sender` the row's origin. The `payload` columns, like
+        the filter `where`, are computed from a link's `meetings`, its sender `here` and its receiver
+        `there`. Every node also receives its own row, marked `own` and with a null payload, so a step
+        reads its state once and several steps fit in one plan.
 
-        In its result `word` is the receiver and `sender` the row's origin, next to the columns of the
-        link. Every word also receives its own row, marked `own` and with null link columns, so that a
-        step reads its state once and several steps fit in one plan. The links are partitioned once;
-        only the state moves. They are cached over stored tables, so a lost executor costs a reread.
+        The links are partitioned once and only the state moves. They are cached over a stored table,
+        so a lost executor costs no more than a reread.
         """
-        loops = self.nodes.select("word", F.col("word").alias("neighbour"))
-        routes = self.salting.scatter(links.unionByName(loops, allowMissingColumns=True), spread_by="neighbour")
-        n_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        routes = routes.repartition(n_partitions, *self.salting.keys).persist()
+        salting = Salting(self.nodes, "node", "degree")
+        routes = salting.scatter(self._routes(F.lit(True) if where is None else where, payload), spread_by="row")
+        spark, n_links = routes.sparkSession, self._totals.n_links or 0
+        n_partitions = min(task_count(spark, n_links, MAX_LINKS_PER_TASK), n_links // MIN_LINKS_PER_TASK + 2)
+        routes = routes.repartition(n_partitions, *salting.keys).persist()
 
         def send(state: DataFrame) -> DataFrame:
-            sent = routes.join(self.salting.replicate(state).hint("shuffle_hash"), self.salting.keys)
-            received = sent.withColumnRenamed("word", "sender").withColumnRenamed("neighbour", "word")
-            return received.withColumn("own", F.col("sender") == F.col("word"))
+            sent = routes.join(salting.replicate(state).hint("shuffle_hash"), salting.keys)
+            carried = [name for name in state.columns if name != "node"]
+            return sent.selectExpr("node AS sender", "inline_outer(links)", *carried)
 
         try:
-            routes.count()
-            yield send
+            with overriding(spark, {**_ITERATING, "spark.sql.shuffle.partitions": n_partitions}):
+                yield send
         finally:
             routes.unpersist()
-
-
-def graph_with_counts(documents: DataFrame, min_meetings: int = MIN_MEETINGS) -> tuple[WordGraph, DataFrame]:
-    """The graph of adjacent words, and its links with `occurrences`, the sum of both words' counts."""
-    graph, counts = concurrently(
-        documents.sparkSession,
-        [lambda: WordGraph.of(documents, 1, min_meetings), lambda: materialize(word_counts(documents), "counts")],
-    )
-    links = graph.with_both_ends(counts, "occurrences")
-    both = F.col("occurrences") + F.col("neighbour_occurrences")
-    return graph, links.select("word", "neighbour", "meetings", both.alias("occurrences"))

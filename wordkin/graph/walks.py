@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.functions.text import normalize_target
-from wordkin.graph.links import WordGraph, graph_with_counts
+from wordkin.graph.links import WordGraph
+from wordkin.plans.skew import Salting
 from wordkin.plans.workspace import checkpoint
 
 _WALK_STEPS_PER_CHECKPOINT = 8
@@ -33,27 +35,28 @@ def random_walk(documents: DataFrame, target: str, restart: float = 0.15, tolera
     """
     if not 0 < restart < 1:
         raise ValueError("restart must lie between 0 and 1")
-    target = normalize_target(target)
     graph = WordGraph.of(documents)
-    links = graph.salting.join(graph.links, graph.nodes, spread_by="neighbour")
-    shares = links.select("word", "neighbour", (F.col("meetings") / F.col("strength")).alias("share"))
-    now, before = F.col("probability"), F.col("before")
-    state = graph.nodes.where(F.col("word") == target).select("word", F.lit(1.0).alias("probability"), F.lit(0.0).alias("before"))
+    start = graph.nodes.where(F.col("word") == normalize_target(target))
+    state = start.withColumns({"probability": F.lit(1.0), "before": F.lit(0.0)})
+    if (home := start.first()) is None:
+        return state.select("word", "probability")
+
+    now, before, second_last = F.col("probability"), F.col("before"), F.col("second_last")
     totals = [
         F.sum(F.coalesce(F.col("share") * now, F.lit(0.0))).alias("inflow"),
-        F.sum(F.when(F.col("own"), now).otherwise(0.0)).alias("last"),
+        F.sum(F.when(F.col("own"), now).otherwise(0.0)).alias("before"),
         F.sum(F.when(F.col("own"), before).otherwise(0.0)).alias("second_last"),
     ]
-    stepped = (1 - restart) * F.col("inflow") + F.when(F.col("word") == target, restart).otherwise(0.0)
-    with graph.messenger(shares) as send:
-        for step, factor in enumerate(_chebyshev_factors(1 - restart), start=1):
-            accelerated = factor * stepped + (1 - factor) * F.col("second_last")
-            state = send(state).groupBy("word").agg(*totals)
-            state = state.select("word", accelerated.alias("probability"), F.col("last").alias("before"))
-            if step % _WALK_STEPS_PER_CHECKPOINT == 0:
-                state = checkpoint(state)
-                if not state.where(F.abs(now - before) > tolerance * F.abs(now)).count():
-                    return state.drop("before")
+    stepped = (1 - restart) * F.col("inflow") + F.when(F.col("node") == home.node, restart).otherwise(0.0)
+    factors = _chebyshev_factors(1 - restart)
+    with graph.messenger(share=F.col("meetings") / F.col("here.strength")) as send:
+        while state.where(F.abs(now - before) > tolerance * F.abs(now)).count():
+            for factor in islice(factors, _WALK_STEPS_PER_CHECKPOINT):
+                accelerated = factor * stepped + (1 - factor) * second_last
+                state = send(state).groupBy("node").agg(*totals)
+                state = state.select("node", accelerated.alias("probability"), before)
+            state = checkpoint(state)
+    return state.join(graph.nodes, "node").select("word", "probability")
 
 
 def strongest_paths(documents: DataFrame, target: str) -> DataFrame:
@@ -62,24 +65,23 @@ def strongest_paths(documents: DataFrame, target: str) -> DataFrame:
     A link costs both words' occurrences over their meetings, rounded down, so habitual neighbours
     are cheap. Ties go to fewer hops, then to the smaller previous word.
     """
-    target = normalize_target(target)
-    graph, links = graph_with_counts(documents)
-    prices = links.select("word", "neighbour", F.expr("occurrences div meetings").alias("price"))
-    zero = F.lit(0).cast("long")
-    start = {"cost": zero, "hops": zero, "fresh": F.lit(True), "previous": F.lit("")}
-    state = graph.nodes.where(F.col("word") == target).select("word").withColumns(start)
-    own = F.col("own")
+    graph = WordGraph.of(documents, counted=True)
+    zero, own = F.lit(0).cast("long"), F.col("own")
+    start = {"cost": zero, "hops": zero, "previous": F.col("node"), "fresh": F.lit(True)}
+    state = graph.nodes.where(F.col("word") == normalize_target(target)).select("node").withColumns(start)
     offer = F.struct(
         (F.col("cost") + F.coalesce("price", zero)).alias("cost"),
         (F.col("hops") + (~own).cast("long")).alias("hops"),
         F.when(own, F.col("previous")).otherwise(F.col("sender")).alias("previous"),
         (~own).alias("fresh"),
     )
-    with graph.messenger(prices) as send:
-        while True:
+    with graph.messenger(price=F.expr("(here.occurrences + there.occurrences) div meetings")) as send:
+        while state.where("fresh").count():
             for _ in range(_PATH_STEPS_PER_CHECKPOINT):
-                offers = send(state).where(own | F.col("fresh"))
-                state = offers.groupBy("word").agg(F.min(offer).alias("best")).select("word", "best.*")
+                offers = send(state).where("own OR fresh")
+                state = offers.groupBy("node").agg(F.min(offer).alias("best")).select("node", "best.*")
             state = checkpoint(state)
-            if not state.where("fresh").count():
-                return state.where(F.col("word") != target).drop("fresh")
+    reached = state.where(F.col("hops") > 0).join(graph.nodes, "node")
+    reached = reached.select("word", "cost", "hops", F.col("previous").alias("node"))
+    names = graph.nodes.select("node", F.col("word").alias("previous"))
+    return Salting(graph.nodes, "node", "degree").join(reached, names, spread_by="word").drop("node")

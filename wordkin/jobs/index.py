@@ -4,33 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.functions.positions import distance_to_nearest
-from wordkin.functions.text import normalize_target, words
-from wordkin.functions.weights import Weight, WeightFunction, resolve_weight
+from wordkin.functions.text import normalize_target
+from wordkin.functions.weights import Weight, resolve_weight
 from wordkin.operators.targets import full_rankings
-from wordkin.operators.tokens import distinct_texts
+from wordkin.operators.tokens import tokenize
 from wordkin.plans.bounded import small_table
+from wordkin.plans.workspace import materialize
 from wordkin.sources.filesystem import FileSystem
 
-_POSTINGS = "word string, doc binary, copies long, positions array<int>"
+_POSTINGS = "word string, doc long, pos long"
 _VOCABULARY = "word string, occurrences long"
 
 
-def _sum_over_positions(weight: WeightFunction) -> Column:
-    def add(total: Column, pos: Column) -> Column:
-        return total + weight(distance_to_nearest(F.col("hits"), pos))
-
-    return F.aggregate("positions", F.lit(0.0), add)
-
-
 class WordIndex:
-    """A folder of `postings`, one per word and distinct text, and the `vocabulary` with each word's count.
+    """A folder of `postings`, every word's documents and positions, and the `vocabulary` with its count.
 
-    Postings are partitioned by document, so no word makes a large partition. Each file is sorted by
-    word, so looking up a target skips nearly all of its pages.
+    Each task numbers its own documents and writes their postings sorted by word. So building needs
+    no shuffle, no word makes a large file, and looking up a target skips nearly all pages.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,12 +34,11 @@ class WordIndex:
     def build(cls, documents: DataFrame, folder: str) -> WordIndex:
         """Index the documents into a new folder."""
         spark = documents.sparkSession
-        tokens = distinct_texts(documents).select("doc", "copies", F.posexplode(words("text")).alias("pos", "word"))
-        postings = tokens.groupBy("word", "doc", "copies").agg(F.sort_array(F.collect_list("pos")).alias("positions"))
+        postings = tokenize(documents.withColumn("doc", F.monotonically_increasing_id()), ["doc"])
         with FileSystem(spark).publishing(folder) as draft:
             postings.sortWithinPartitions("word").write.parquet(f"{draft}/postings")
-            occurrences = F.sum(F.col("copies") * F.size("positions")).alias("occurrences")
-            cls(spark, draft).postings().groupBy("word").agg(occurrences).write.parquet(f"{draft}/vocabulary")
+            vocabulary = cls(spark, draft).postings().groupBy("word").agg(F.count("*").alias("occurrences"))
+            vocabulary.write.parquet(f"{draft}/vocabulary")
         return cls(spark, folder)
 
     def postings(self) -> DataFrame:
@@ -57,16 +50,11 @@ class WordIndex:
     def rank(self, runs: Mapping[str, Weight], k: int) -> DataFrame:
         """The first `k` words of each target under its own weight: `target`, `rank`, `word` and `score`."""
         runs = {normalize_target(target): resolve_weight(weight) for target, weight in runs.items()}
-        found = self.postings().where(F.col("word").isin(list(runs)))
-        found = found.select("doc", F.col("word").alias("target"), F.col("positions").alias("hits"))
+        found = self.postings().where(F.col("word").isin(list(runs))).groupBy("doc", F.col("word").alias("target"))
+        found = materialize(found.agg(F.sort_array(F.collect_list("pos")).alias("hits")), "hits")
         met = self.postings().join(found, "doc").where(F.col("word") != F.col("target"))
-        weight_sum = F.coalesce(
-            *(
-                F.when(F.col("target") == target, _sum_over_positions(weight)) * F.col("copies")
-                for target, weight in runs.items()
-            )
-        )
-        weighed = met.select("target", "word", weight_sum.alias("weight"))
-        weights = weighed.groupBy("target", "word").agg(F.sum("weight").alias("weight_sum"))
+        distance = distance_to_nearest(F.col("hits"), F.col("pos"))
+        weight = F.coalesce(*(F.when(F.col("target") == target, weigh(distance)) for target, weigh in runs.items()))
+        weights = met.groupBy("target", "word").agg(F.sum(weight).alias("weight_sum"))
         targets = small_table(self._spark, [(target,) for target in runs], "target string")
         return full_rankings(weights, self.vocabulary(), targets, k)

@@ -7,12 +7,12 @@ a join and a sum. Unlike Word2Vec in MLlib, no process ever holds the vocabulary
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.functions.scores import rank_key
 from wordkin.graph.links import WordGraph
-from wordkin.models.vectors import principal_axes, times
+from wordkin.models.vectors import principal_axes, times, unit_length
 from wordkin.operators.pairs import DEFAULT_WINDOW
 from wordkin.operators.ranking import top_k
 from wordkin.plans.bounded import pages, small_table
@@ -21,34 +21,23 @@ from wordkin.plans.workspace import materialize
 TARGETS_PER_SCAN = 1_000
 
 
-def _length(vector: str) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
-
-
 def word_vectors(
-    documents: DataFrame, n_dimensions: int = 48, window: int = DEFAULT_WINDOW, n_steps: int = 3, seed: int = 0
+    documents: DataFrame, n_dimensions: int = 32, window: int = DEFAULT_WINDOW, n_steps: int = 3, seed: int = 0
 ) -> DataFrame:
-    """A unit `vector` for every `word` that meets some other word twice or more within `window` positions."""
+    """A unit `vector` for every `word` that meets another within `window` positions twice, and more than by chance."""
     graph = WordGraph.of(documents, window, min_meetings=2)
-    total = graph.nodes.agg(F.sum("strength")).first()[0] or 1
-    pmi = F.log(F.col("meetings") / F.col("strength") / F.col("neighbour_strength") * total)
-    cells = graph.with_both_ends(graph.nodes, "strength").select("word", "neighbour", pmi.alias("pmi"))
-    cells = materialize(cells.where(F.col("pmi") > 0), "pmi")
-
-    dimensions = range(n_dimensions)
-    noise = F.array(*(F.xxhash64("word", F.lit(seed), F.lit(at)) / 2.0**63 for at in dimensions))
-    product = F.array(*(F.sum(F.col("pmi") * F.col("vector")[at]) for at in dimensions))
-    vectors = graph.nodes.select("word", noise.alias("vector"))
-    for step in range(n_steps):
-        if step:
-            # Orthonormal columns keep the iteration from collapsing onto the strongest direction.
-            lengths, axes = principal_axes(vectors, n_dimensions)
-            scales = np.divide(1, lengths, out=np.zeros(n_dimensions), where=lengths > 1e-6 * lengths[0])
-            vectors = vectors.withColumn("vector", times("vector", axes * scales))
-        received = graph.salting.join(cells, vectors, spread_by="neighbour").groupBy(F.col("neighbour").alias("word"))
-        vectors = materialize(received.agg(product.alias("vector")), "vectors")
-    measured = vectors.withColumn("length", _length("vector")).where(F.col("length") > 0)
-    return measured.select("word", F.transform("vector", lambda value: value / F.col("length")).alias("vector"))
+    noise = F.transform(F.array_repeat(F.lit(seed), n_dimensions), lambda salt, at: F.xxhash64("word", salt, at) / 2**53)
+    product = F.array(*(F.expr(f"sum(pmi * vector[{at}])") for at in range(n_dimensions)))
+    vectors = graph.nodes.select("node", noise.alias("vector"))
+    with graph.messenger(graph.lift() > 1, pmi=F.log(graph.lift())) as send:
+        for step in range(n_steps):
+            if step:
+                # Orthonormal columns keep the iteration from collapsing onto the strongest direction.
+                lengths, axes = principal_axes(vectors, n_dimensions)
+                scales = np.divide(1, lengths, out=np.zeros(n_dimensions), where=lengths > 1e-6 * lengths[0])
+                vectors = vectors.withColumn("vector", times("vector", axes * scales))
+            vectors = materialize(send(vectors).where("NOT own").groupBy("node").agg(product.alias("vector")), "vectors")
+    return vectors.join(graph.nodes, "node").select("word", unit_length("vector", n_dimensions).alias("vector"))
 
 
 def nearest_words(vectors: DataFrame, targets: DataFrame, k: int = 10) -> DataFrame:

@@ -1,9 +1,10 @@
-"""The corpus's topics, by latent Dirichlet allocation."""
+"""The corpus's topics, by online latent Dirichlet allocation."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,43 +17,56 @@ from wordkin.operators.tokens import distinct_texts
 from wordkin.plans.bounded import small_table
 from wordkin.plans.workspace import materialize
 
-MODEL_WORDS = 1 << 16
+MODEL_WORDS = 1 << 18
 MIN_TEXTS = 5
 MAX_SHARE_OF_TEXTS = 0.15
-TEXTS_PER_UPDATE = 2_000
+MIN_TEXTS_PER_UPDATE = 2_000
 
 _REPORT = "kind string, topic int, rank long, word string, weight double"
 
 
+def fit_topics(texts: DataFrame, n_topics: int, n_updates: int = 16, seed: int = 0) -> PipelineModel | None:
+    """A model that adds `topicDistribution` to rows of `words`; `None` if no word can tell topics apart.
+
+    Words found in very few or very many texts say nothing about topics and get no parameters. Each
+    word counts once per text, so that one long message cannot become a topic of its own.
+    """
+    n_texts = texts.count()
+    if MAX_SHARE_OF_TEXTS * n_texts < MIN_TEXTS:
+        return None
+    encoder = CountVectorizer(
+        inputCol="words", outputCol="features", vocabSize=MODEL_WORDS, minDF=MIN_TEXTS, maxDF=MAX_SHARE_OF_TEXTS, binary=True
+    ).fit(texts)
+    if not encoder.vocabulary:
+        return None
+    # The updates add up to two passes over the corpus, and more over a small one.
+    share = min(1.0, max(MIN_TEXTS_PER_UPDATE / n_texts, 2 / n_updates))
+    lda = LDA(k=n_topics, maxIter=n_updates, subsamplingRate=share, learningOffset=1.0, seed=seed)
+    return PipelineModel([encoder, lda.fit(encoder.transform(texts))])
+
+
 def topic_report(
-    documents: DataFrame,
-    terms: DataFrame,
-    n_topics: int = 24,
-    n_updates: int = 20,
-    words_per_topic: int = 10,
-    topics_per_target: int = 3,
-    seed: int = 0,
+    documents: DataFrame, terms: DataFrame, n_topics: int = 24, words_per_topic: int = 10, topics_per_target: int = 3
 ) -> DataFrame:
-    """Learn topics from the distinct texts, and report them in rows of two kinds."""
+    """Learn topics from the distinct texts, and describe them in rows of `kind`, `topic`, `rank`, `word`, `weight`.
+
+    A `leading_word` row ranks a word within its topic, by its probability there. A `watched_term` row
+    ranks a topic for a target, by the topic's mean share of the texts that contain the target.
+    """
     spark = documents.sparkSession
-    texts = materialize(distinct_texts(documents).select("text"), "texts")
-    n_texts = texts.count()
-    bags = texts.select(F.array_distinct(words("text")).alias("words"))
-    counts = bags.select(F.explode_outer("words").alias("word")).groupBy("word").count()
-    telling = counts.where(F.col("word").isNotNull() & F.col("count").between(MIN_TEXTS, MAX_SHARE_OF_TEXTS * n_texts))
-    vocabulary = [row.word for row in telling.orderBy(F.desc("count"), "word").limit(MODEL_WORDS).collect()]
-    if not vocabulary:
+    texts = materialize(distinct_texts(documents).select("text"), "texts").withColumn("words", words("text"))
+    model = fit_topics(texts, n_topics)
+    if model is None:
         return small_table(spark, [], _REPORT)
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    lda = LDA(k=n_topics, maxIter=n_updates, subsamplingRate=min(1.0, max(TEXTS_PER_UPDATE / n_texts, 2 / n_updates)), learningOffset=1.0, seed=seed)
-    model = lda.fit(encoder.transform(bags))
+    encoder, topics = model.stages
+    vocabulary = encoder.vocabulary
     leading = [
         ("leading_word", topic.topic, rank, vocabulary[index], weight)
-        for topic in model.describeTopics(words_per_topic).collect()
+        for topic in topics.describeTopics(words_per_topic).collect()
         for rank, (index, weight) in enumerate(zip(topic.termIndices, topic.termWeights), start=1)
     ]
-    mixtures = model.transform(encoder.transform(locate_targets(texts, terms)))
-    shares = mixtures.select("target", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight"))
-    shares = shares.groupBy(F.col("target").alias("word"), "topic").agg(F.avg("weight").alias("weight"))
-    main = top_k(shares, topics_per_target, by=["word"], key=rank_key("weight"), tie="topic")
+    mixtures = model.transform(texts).withColumn("shares", vector_to_array("topicDistribution"))
+    shares = locate_targets(mixtures, terms, ["shares"]).select("target", F.posexplode("shares").alias("topic", "share"))
+    means = shares.groupBy(F.col("target").alias("word"), "topic").agg(F.avg("share").alias("weight"))
+    main = top_k(means, topics_per_target, by=["word"], key=rank_key("weight"), tie="topic")
     return small_table(spark, leading, _REPORT).unionByName(main.withColumn("kind", F.lit("watched_term")))

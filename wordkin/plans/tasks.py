@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -26,6 +27,19 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-amount // per_task))
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Run the block's actions under other tuning settings, then restore the session's own."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
