@@ -34,7 +34,7 @@ ODD_TEXTS = [
     "capital",
     "CAPITAL Capital capital city city capital, city",
     "capitals capital_ 9capital écapital's x capital-gains",
-    "Kelvin İstanbul café don't � jury\njury\tnull 007 1e5 NaN",
+    "\u212aelvin \u0130stanbul café don't \ufffd jury\njury\tnull 007 1e5 NaN",
     "freedom freedom freedom freedom a b freedom freedom c d e f g",
     f"monument {'long' * 600} landmark \U0001f642 with\r\nde",
     "the the the x y",
@@ -49,9 +49,9 @@ RAW_FILES = {
     "two-streams.bz2": bz2.compress(_PROSE[:50]) + bz2.compress(b"") + bz2.compress(_PROSE[50:]),
     "prefix.txt": marked("a\n<M> junk\nx <M>\n <M>\n---end.of.document---"),
     "empty.txt": marked("<M>\n<M>\nabcd\n"),
-    "eol.txt": marked("a\r\nb\rc\n\n<M>\r\nd\x0ce f\x85g\r\r\n\r"),
+    "eol.txt": marked("a\r\nb\rc\n\n<M>\r\nd\x0ce\u2028f\x85g\r\r\n\r"),
     "dup.txt": marked("x y\n<M>\nx y\n<M>"),
-    "bom.txt": marked("﻿<M>\ncafé\x00\n"),
+    "bom.txt": marked("\ufeff<M>\ncafé\x00\n"),
     "latin.txt2": marked("éé", "latin-1"),
     "sub/n.txt.bak": b"nested",
     "sub/deep/er/basic.txt": _PROSE,
@@ -88,19 +88,20 @@ def _posts(rng: random.Random) -> list[tuple]:
     vocabulary = "the of capital with city jury freedom de landmark monument".split() + [f"w{n}" for n in range(140)]
     frequencies = [1 / (place + 2) for place in range(len(vocabulary))]
     texts = [" ".join(rng.choices(vocabulary, frequencies, k=rng.randint(1, 14))) for _ in range(120)]
-    delays = [timedelta(0), timedelta(hours=5), timedelta(hours=168), timedelta(hours=168, microseconds=1), -timedelta(1)]
+    delays = [timedelta(0), timedelta(hours=5), timedelta(days=7), timedelta(days=7, microseconds=1), -timedelta(1)]
     posts = []
     for text in texts + ODD_TEXTS * 2:
         doc_id = rng.choice([f"post_{md5(text or '')}"] * 6 + ["shared", "42", f"post_{md5('')}\n"])
         posted = day(rng.choice([0, -1e-6, 3, 6, 7, 130]))
-        corpus, board = rng.choice(["y2005", "y2005", "y2006", "y2006", "_a/b, 007", ""]), rng.choice(["b", "B", "", None])
+        corpus = rng.choice(["y2005", "y2005", "y2006", "y2006", "_a/b, 007", ""])
+        board = rng.choice(["b", "B", "", None])
         posts.append((doc_id, text, corpus, board, rng.choice([posted] * 9 + [None]), posted + rng.choice(delays)))
     advert = ("advert", "buy capital buy now the jury", "y2006", "ads", day(3), day(3))
     return posts + [advert] * 60 + [("wordless", "!", "silent", "quiet", day(40), day(40))]
 
 
 def _raw_lines(rng: random.Random) -> list[tuple]:
-    choices = [MARKER, MARKER + " x", " " + MARKER, "", "a", "café  ", "two\nlines", "some longer line"]
+    choices = [MARKER, MARKER + " x", " " + MARKER, "", "a", "café \u2028", "two\nlines", "some longer line"]
     places = {(rng.choice([-5, 0, 9, 1 << 40]), rng.randrange(-20_000, 40_000)) for _ in range(150)}
     lines = [("big", block, seq, rng.choice(choices)) for block, seq in sorted(places)]
     return lines + [("five", 0, 0, "abcd"), ("six", 0, 0, "abcé"), ("marker", 0, 0, MARKER), ("blank", 3, 3, "")]
@@ -127,7 +128,7 @@ def _run_requests() -> list[tuple]:
         ("jury", " 1", ""),
         ("jury", "1\n", "_a/b, 007"),
         ("007", "4294967297", "y2006"),
-        ("Kelvin", "١", "y2006"),
+        ("\u212aelvin", "\u0661", "y2006"),
         ("capital city", None, "y2006"),
         ("", "-0", "y2006"),
         ("jury", "1", "silent"),
@@ -137,7 +138,8 @@ def _run_requests() -> list[tuple]:
         ("jury", "0", None),
     ]
     requests = [(*row, f"work/{number}", f"out/{number}") for number, row in enumerate(asked)]
-    folders = [("same", "same"), ("out/0", "x"), ("y", "work/13"), (None, "z"), ("z", "q"), ("w", "../up"), ("v", "out")]
+    folders = [("same", "same"), ("out/0", "x"), ("y", "work/13"), (None, "z"), ("z", "q")]
+    folders += [("w", "../up"), ("v", "out")]
     requests += [("city", "1", "y2005", *pair) for pair in folders]
     return [(number, *request) for number, request in enumerate(requests)]
 
@@ -153,11 +155,12 @@ def awkward_tables() -> dict[str, list[tuple]]:
         for word in ("the", "Only Here", "capital", "half")
     ]
     scores = [(1, rng.choice([0.0, -0.0]), f"zero{n}") for n in range(130)]
-    scores += [(1, -2.5, "b"), (1, 2.5, "A\tz"), (1, -2.5, "\U0001f642"), (1, -2.5, "Ａ"), (1, -2.5000001, "c")]
+    scores += [(1, -2.5, "b"), (1, 2.5, "A\tz"), (1, -2.5, "\U0001f642"), (1, -2.5, "\uff21"), (1, -2.5000001, "c")]
     scores += [(-2, NAN, "nan"), (-2, -INF, "inf"), (-2, -1e-9, ""), (3, NAN, "only")]
     terms = ["Capital", "capital", "jury", "jury", " jury", "", None, "cap.tal", "w139", "the", "x", "absent", "city"]
     steps = [("near", 1, 3.0), ("near", 3, 1.0), ("near", 3, 2.0), ("near", 3, 2.0), ("late", 4, 5.0), ("all", -1, 2.0)]
-    steps += [("low", 1, 0.5), ("nan", 1, NAN), ("blank", None, 2.0), ("part", None, 0.5), ("part", 2, 2.0), ("part", 5, None)]
+    steps += [("low", 1, 0.5), ("nan", 1, NAN), ("blank", None, 2.0)]
+    steps += [("part", None, 0.5), ("part", 2, 2.0), ("part", 5, None)]
     tables = {
         "posts": posts,
         "documents": [(number, post[1]) for number, post in enumerate(posts)],

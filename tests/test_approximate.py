@@ -50,7 +50,8 @@ def test_bootstrap_intervals_match_resampling_whole_documents(spark, tables):
     repeats = np.random.default_rng(0).poisson(1, (4000, len(documents))).astype(float)
     has_target = np.array(["capital" in bag for bag in documents])
     intervals = QUERIES["bootstrap_score_intervals"](spark, tables).collect()
-    assert sorted(row[:2] for row in intervals) == [row[:2] for row in naive.ranking(read_texts(tables), "capital", k=20)]
+    leaders = naive.ranking(read_texts(tables), "capital", k=20)
+    assert sorted(row[:2] for row in intervals) == [row[:2] for row in leaders]
     for row in intervals:
         counts = np.array([bag[row.word] for bag in documents])
         scores = list(map(naive.score, repeats @ (counts * has_target), repeats @ counts))

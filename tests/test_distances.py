@@ -39,7 +39,7 @@ def test_worked_distances(corpus, mode, column):
 
 
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.text("aAbk_9 .'\néKİ\U0001f642", max_size=12), min_size=40, max_size=60))
+@given(st.lists(st.text("aAbk_9 .'\né\u212a\u0130\U0001f642", max_size=12), min_size=40, max_size=60))
 def test_words_and_mentions_follow_the_definition(corpus, texts):
     texts = texts + ODD_TEXTS
     documents = corpus(*texts)

@@ -14,7 +14,8 @@ from wordkin.graph.walks import random_walk, strongest_paths
 
 CHAIN = " ".join(["capital", *(f"far{number}" for number in range(20))])
 DIAMOND = ["capital p end", "capital q end"]
-TANGLED = (ODD_TEXTS + [CHAIN, *DIAMOND, "lonely island"]) * 3 + [f"capital {text}" for text in themed_texts(30, "ab", 6)]
+CLIQUES = [f"capital {text}" for text in themed_texts(30, "ab", 6)]
+TANGLED = (ODD_TEXTS + [CHAIN, *DIAMOND, "lonely island"]) * 3 + CLIQUES
 
 
 def adjacency(texts) -> dict[str, dict[str, int]]:
@@ -75,7 +76,11 @@ def flooded_families(texts) -> list[tuple]:
 
 @pytest.mark.parametrize(
     ("name", "solve"),
-    [("association_pagerank", solved_walk), ("association_paths", dijkstra), ("association_components", flooded_families)],
+    [
+        ("association_pagerank", solved_walk),
+        ("association_paths", dijkstra),
+        ("association_components", flooded_families),
+    ],
 )
 def test_queries_on_the_sample_tables(spark, sample_tables, name, solve):
     assert_rows(QUERIES[name](spark, sample_tables), solve(read_texts(sample_tables)), atol=0)

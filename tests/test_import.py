@@ -40,7 +40,7 @@ def test_worked_files(spark, tree):
     assert texts["empty.txt"] == ["", ""]
     assert texts["dup.txt"] == ["x y ", "x y "]
     assert texts["eol.txt"][0] == "a b c  "
-    assert texts["latin.txt2"] == ["�� "]
+    assert texts["latin.txt2"] == ["\ufffd\ufffd "]
     assert texts["sub/n.txt.bak"] == ["nested "]
     assert not {"skip.md", "UPPER.TXT", "zero.txt", "folder.txt/list.log", "bad/cut.bz2"} & set(texts)
 
@@ -56,7 +56,7 @@ def test_scan_queries(spark, tables):
     readable = [file for file in files if isinstance(file[2], list) and file[2]]
     numbered = [(path, *line) for path, _, lines in readable for line in enumerate(lines, start=1)]
     assert_rows(QUERIES["scan_text_tree"](spark, tables), numbered)
-    sizes = [(path, path.endswith(".bz2"), len(data), len(lines), len("".join(lines))) for path, data, lines in readable]
+    sizes = [(path, path.endswith(".bz2"), len(raw), len(lines), len("".join(lines))) for path, raw, lines in readable]
     assert_rows(QUERIES["scan_bzip2"](spark, tables), sizes)
 
 
@@ -118,7 +118,7 @@ def test_a_stopped_import_is_rerun_without_repeats(spark, tree, tmp_path, monkey
 
 def test_a_single_file_can_be_imported_as_utf8(spark, tree, tmp_path):
     corpus = import_corpus(spark, f"{tree}/bom.txt", f"{tmp_path}/out", format="parquet", encoding="utf-8")
-    assert_rows(corpus.documents().select("path", "text"), [("bom.txt", f"﻿{naive.MARKER} café\x00 ")])
+    assert_rows(corpus.documents().select("path", "text"), [("bom.txt", f"\ufeff{naive.MARKER} café\x00 ")])
 
 
 def test_an_import_needs_an_input(spark, tmp_path):
@@ -150,6 +150,7 @@ def test_sequence_files_with_numeric_keys_are_read_too(spark, tmp_path):
 
 def test_converting_twice_adds_no_rows(spark, table, tmp_path):
     rows = [("007", "id", "text"), ("007", "id", "text"), ("b", "id", "")]
-    write_folders(table("corpus string, doc_id string, text string", rows), "corpus", f"{tmp_path}/in", write_sequence_corpus)
+    documents = table("corpus string, doc_id string, text string", rows)
+    write_folders(documents, "corpus", f"{tmp_path}/in", write_sequence_corpus)
     ingest.convert_corpora(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert_rows(ingest.convert_corpora(spark, f"{tmp_path}/in", f"{tmp_path}/out"), rows)

@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 
 from tests import naive
@@ -29,7 +31,21 @@ def test_upserts_replace_whole_keys_through_compactions(spark, table, tmp_path,
     for rows, keys, expected in steps:
         with pairs.batch("change") as batch:
             batch.upsert(PAIRS, table(PAIRS.schema, rows), keys and table("name string", keys))
+        for folder in pairs.unused_layers(PAIRS):
+            shutil.rmtree(folder)
         assert_rows(pairs.read(PAIRS), expected)
+    assert len(list((tmp_path / PAIRS.name).iterdir())) == 1
+
+
+def test_the_last_of_many_commits_is_found_and_a_second_writer_is_turned_away(spark, tmp_path):
+    pairs = Store(spark, str(tmp_path))
+    for number in range(20):
+        with pairs.batch("feed", number):
+            assert not pairs.has_batch("feed", number)
+        assert pairs.has_batch("feed", number)
+    with pytest.raises(FileExistsError), pairs.batch("slow"), pairs.batch("fast"):
+        pass
+    assert pairs.has_batch("fast") and not pairs.has_batch("slow")
 
 
 def test_an_unfinished_batch_has_not_happened(spark, table, tmp_path):

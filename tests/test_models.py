@@ -14,7 +14,8 @@ from wordkin.operators.targets import watched_words
 
 
 def area_under_curve(rows) -> float:
-    positive, negative = (np.array([row.probability for row in rows if row.has_target is kind]) for kind in (True, False))
+    positive = np.array([row.probability for row in rows if row.has_target])
+    negative = np.array([row.probability for row in rows if not row.has_target])
     return (np.sign(positive[:, None] - negative).mean() + 1) / 2
 
 
@@ -29,7 +30,7 @@ def test_latent_associates_equal_a_dense_svd(spark, request, fixture):
     left, values, right = np.linalg.svd(np.log1p(scores), full_matrices=False)
     expected = []
     for target, own, row in zip(targets, met, left[:, :5] * values[:5] @ right[:5]):
-        unseen = [(word, value) for word, value in zip(counts, row) if value >= 0.001 and not own[word] and word != target]
+        unseen = [(w, value) for w, value in zip(counts, row) if value >= 0.001 and not own[w] and w != target]
         unseen.sort(key=lambda pair: (-round(pair[1], 6), pair[0]))
         expected += [(target, rank, *pair) for rank, pair in enumerate(unseen[:10], start=1)]
     assert_rows(QUERIES["latent_association"](spark, tables), expected)

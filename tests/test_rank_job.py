@@ -84,7 +84,8 @@ def test_ranking_lines_use_scientific_notation_for_small_scores(table, tmp_path)
 
 def test_stored_runs_are_negated_and_get_one_ranking_file_each(spark, table, tmp_path):
     for run in ("first", "second"):
-        write_scores(table("word string, score double", [("low", 1.0), (run, 2.0)]), f"{tmp_path}/in/{run}", "sequencefile")
+        scores = table("word string, score double", [("low", 1.0), (run, 2.0)])
+        write_scores(scores, f"{tmp_path}/in/{run}", "sequencefile")
     assert sorted(spark.sparkContext.sequenceFile(f"{tmp_path}/in/first").collect()) == [(-2.0, "first"), (-1.0, "low")]
     rank_archived_runs(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert [part.read_text() for part in parts(tmp_path / "out/run=second")] == ["2.0\tsecond\n1.0\tlow\n"]

@@ -61,7 +61,7 @@ def test_bad_parameters_are_rejected_up_front(corpus, bad):
 
 def test_function_numbers_parse_alike_in_python_and_in_spark(table):
     cases = [("2", 2), ("+1", 1), ("-1", -1), ("02", 2), ("2147483647", 2147483647), ("2147483648", 0)]
-    cases += [(typed, 0) for typed in (None, "", " 1", "1\n", "1.0", "sqrt", "١")]
+    cases += [(typed, 0) for typed in (None, "", " 1", "1\n", "1.0", "sqrt", "\u0661")]
     assert [(typed, parse_function_number(typed)) for typed, _ in cases] == cases
     assert_rows(table("typed string", cases).withColumn("number", function_number(F.col("typed"))), cases)
 
@@ -69,7 +69,7 @@ def test_function_numbers_parse_alike_in_python_and_in_spark(table):
 @pytest.mark.parametrize("n_partitions", [1, 7])
 def test_sums_double_with_the_corpus_however_it_is_partitioned(corpus, n_partitions):
     doubled = corpus(*ODD_TEXTS, *ODD_TEXTS).repartition(n_partitions)
-    expected = [(word, 2 * weight_sum, 2 * count) for word, weight_sum, count, _ in naive.scored(ODD_TEXTS, "capital", 2)]
+    expected = [(word, 2 * total, 2 * count) for word, total, count, _ in naive.scored(ODD_TEXTS, "capital", 2)]
     assert_rows(word_stats(doubled, "capital", "sqrt"), expected)
 
 

@@ -77,7 +77,8 @@ def test_an_old_week_is_still_updated_and_misdated_rows_are_set_aside(spark, fee
     forget_last_batch(folder)
     feed(live, "posts", [post("cat a", 13.5, 6.5), post("future_dated", 0, 1)])
     assert_rows(live.rankings().drop("score"), [(day(0).date(), 1, "a"), (day(70).date(), 1, "b")])
-    assert_rows(live.set_aside().select("text", "reason"), [(name, name) for name in ("late", "undated", "future_dated")])
+    reasons = ("late", "undated", "future_dated")
+    assert_rows(live.set_aside().select("text", "reason"), zip(reasons, reasons))
 
 
 def test_an_alert_is_backdated_when_earlier_support_is_read_later(spark, table, feed, folder):

@@ -21,7 +21,8 @@ def _breaks_rule() -> Column:
 def rejected_curves(steps: DataFrame) -> DataFrame:
     """The curves with a weight below 1 or not finite, each with its first such step."""
     faults = steps.dropna(subset=["from_distance"]).where(F.col("weight").isNotNull() & _breaks_rule())
-    return faults.groupBy("curve").agg(F.min(F.struct("from_distance", "weight")).alias("step")).select("curve", "step.*")
+    first_fault = F.min(F.struct("from_distance", "weight"))
+    return faults.groupBy("curve").agg(first_fault.alias("step")).select("curve", "step.*")
 
 
 def accepted_curves(steps: DataFrame) -> DataFrame:

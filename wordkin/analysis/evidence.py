@@ -53,8 +53,8 @@ def distance_profile(documents: DataFrame, target: str, k: int = DEFAULT_LIMIT)
     distances = target_distances(documents.where(mentions("text", target)), target)
     # The half keeps the logarithm of an exact power of two from rounding down.
     band = F.pow(2, F.floor(F.log2(F.col("distance") + 0.5))).cast("long")
-    bands = distances.join(leading_words(documents, target, k), "word").groupBy("word", "weight_sum", band.alias("band"))
-    bands = bands.agg(F.count("*").alias("occurrences"))
+    leading = distances.join(leading_words(documents, target, k), "word")
+    bands = leading.groupBy("word", "weight_sum", band.alias("band")).agg(F.count("*").alias("occurrences"))
     return bands.select("word", "band", "occurrences", (F.col("occurrences") / F.col("weight_sum")).alias("share"))
 
 

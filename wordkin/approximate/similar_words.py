@@ -85,6 +85,7 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
 def _hit_rate(best: DataFrame, k: int) -> float:
     """The share of the probes' true top `k` for which their own blocks gave a good enough stand-in."""
     last_true = F.max(F.when(F.col("by_probe") & (F.col("rank") == k), F.col("similarity")).otherwise(0.0))
+    best = best.where(F.col("rank") <= k)
     probed = best.join(best.where("by_probe").select("word"), "word", "left_semi")
     probed = probed.withColumn("bar", GOOD_ENOUGH * last_true.over(Window.partitionBy("word")))
     is_hit = ~F.col("by_probe") & (F.col("similarity") >= F.col("bar"))
@@ -146,15 +147,18 @@ def similar_words(documents: DataFrame, min_count: int = 20, k: int = 5, min_hit
     salting = Salting(sizes, "word", "size")
     sketches = materialize(_sketches(contexts, sizes, salting), "sketches")
     probes = sketches.orderBy(F.xxhash64("word")).limit(N_PROBES).toArrow()
-    search = partial(_search, sketches, sketches.count(), k)
+    # Similarities from sketches are noisy, so more than `k` candidates wait for their exact values.
+    shortlist = 3 * k
+    search = partial(_search, sketches, sketches.count(), shortlist)
 
     candidates, n_passes = search(probes, 0), 1
     while True:
         more = (search(probes.schema.empty_table(), number) for number in range(n_passes, 2 * n_passes))
-        best = materialize(_best(reduce(DataFrame.union, more, candidates), k), "neighbours")
+        best = materialize(_best(reduce(DataFrame.union, more, candidates), shortlist), "neighbours")
         if _hit_rate(best, k) >= min_hit_rate:
             break
         candidates, n_passes = best.drop("rank"), 2 * n_passes
     found = best.where(~F.col("by_probe"))
     checked = _exact_similarities(found.where(~F.col("is_exact")), contexts, sizes, salting)
-    return checked.union(found.where("is_exact").select(*checked.columns))
+    exact = checked.union(found.where("is_exact").select(*checked.columns))
+    return top_k(exact, k, by=["word"], key=F.col("similarity"), tie="neighbour").drop("rank")

@@ -30,8 +30,10 @@ class CountMin:
     width: int = 1 << 15
 
     def _cells(self, word: str) -> Column:
-        buckets = (F.pmod(F.xxhash64(F.lit(row), word), F.lit(self.width)) + row * self.width for row in range(self.depth))
-        return F.explode(F.array(*buckets)).alias("cell")
+        def cell(row: int) -> Column:
+            return row * self.width + F.pmod(F.xxhash64(F.lit(row), word), F.lit(self.width))
+
+        return F.explode(F.array(*map(cell, range(self.depth)))).alias("cell")
 
     def summarize(self, documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """One sketch per group, as the `by` columns, `cell` and `total`."""
@@ -93,11 +95,16 @@ def vocabulary_sizes(documents: DataFrame, target: str, levels: Sequence[str], p
     overall = F.struct(F.lit("all").alias("level"), F.lit("").alias("name"))
     parts = finest.select(F.inline(F.array(*groups, overall)), "has_target", "n_tokens", "sketch")
     # The overall row is reported even for a table without rows.
-    parts = parts.unionByName(documents.sparkSession.range(1).select(F.inline(F.array(overall))), allowMissingColumns=True)
-    return parts.where(F.col("name").isNotNull()).groupBy("level", "name").agg(
+    no_words = documents.sparkSession.range(1).select(F.inline(F.array(overall)))
+    parts = parts.unionByName(no_words, allowMissingColumns=True).where(F.col("name").isNotNull())
+
+    def n_distinct(sketch: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(sketch, True))
+
+    return parts.groupBy("level", "name").agg(
         F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("n_tokens"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("n_words"),
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("has_target"), F.col("sketch")), True)).alias("n_associated"),
+        n_distinct(F.col("sketch")).alias("n_words"),
+        n_distinct(F.when(F.col("has_target"), F.col("sketch"))).alias("n_associated"),
     )
 
 

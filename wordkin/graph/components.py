@@ -43,7 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _small_star(_large_star(edges, salting), salting)
     roots = degrees.where(F.col("n_larger") > 0).select("node", (F.col("degree") + 1).alias("size"))
     leaves = salting.join(edges.withColumnRenamed("low", "node"), roots, spread_by="high")
-    return leaves.select("high", "node", "size").union(roots.select("node", "node", "size")).toDF("node", "root", "size")
+    members = leaves.select("high", "node", "size").union(roots.select("node", "node", "size"))
+    return members.toDF("node", "root", "size")
 
 
 def word_families(documents: DataFrame, max_rarity: int = 50) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from itertools import islice
 
@@ -50,7 +51,7 @@ def random_walk(documents: DataFrame, target: str, restart: float = 0.15, tolera
     stepped = (1 - restart) * F.col("inflow") + F.when(F.col("node") == home.node, restart).otherwise(0.0)
     factors = _chebyshev_factors(1 - restart)
     with graph.messenger(share=F.col("meetings") / F.col("here.strength")) as send:
-        while state.where(F.abs(now - before) > tolerance * F.abs(now)).count():
+        while state.where(F.abs(now - before) > tolerance * F.abs(now) + sys.float_info.min).count():
             for factor in islice(factors, _WALK_STEPS_PER_CHECKPOINT):
                 accelerated = factor * stepped + (1 - factor) * second_last
                 state = send(state).groupBy("node").agg(*totals)

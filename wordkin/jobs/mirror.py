@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.functions.text import normalize_target
@@ -20,13 +20,15 @@ DAMAGED_VERSIONS = Table("quarantine", _VERSION)
 DOCUMENTS = Table("documents", "path string, doc_no long, doc_id string, text string", ("path",))
 
 
-def newer_versions(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each path's newest change, if it beats the stored version: by `modified_at`, then `change_id`."""
-    age = F.struct("modified_at", "change_id")
-    newest = changes.groupBy("path").agg(F.max(age).alias("age"), F.max_by("content", age).alias("content"))
-    compared = newest.join(stored.select("path", age.alias("stored_age")), "path", "left")
-    winners = compared.where(F.col("stored_age").isNull() | (F.col("age") > F.col("stored_age")))
-    return winners.select("path", "age.*", "content")
+def _recency() -> Column:
+    return F.struct("modified_at", "change_id")
+
+
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """Each path's last change, by `modified_at` and then `change_id`."""
+    newest = F.max(_recency()).alias("version")
+    per_path = changes.groupBy("path").agg(newest, F.max_by("content", _recency()).alias("content"))
+    return per_path.select("path", "version.*", "content")
 
 
 class CorpusMirror:
@@ -41,24 +43,28 @@ class CorpusMirror:
         self.store = Store(spark, folder, {"target": self._target})
 
     def load(self, files: DataFrame) -> None:
-        """Take in a snapshot of `path`, `content` and `modified_at`. A change of the same instant beats it."""
-        self.apply(files.withColumn("change_id", F.lit(None).cast("long")), "snapshot")
+        """Take in a snapshot: one `content` and `modified_at` per `path`. A change of the same instant beats it."""
+        self._merge(files.withColumn("change_id", F.lit(None).cast("long")))
 
-    def apply(self, changes: DataFrame, name: str = "changes") -> None:
+    def apply(self, changes: DataFrame) -> None:
         """Take in rows of `change_id`, `path`, `modified_at` and `content`, which is null for a deletion."""
-        spark = self.store.spark
-        with scratch_scope(spark):
-            winners = materialize(newer_versions(changes, self.store.read(VERSIONS)), "winners")
-            if winners.isEmpty():
+        self._merge(newest_changes(changes))
+
+    def _merge(self, versions: DataFrame) -> None:
+        stored = self.versions().select("path", _recency().alias("stored"))
+        winners = versions.join(stored, "path", "left").where(F.isnull("stored") | (_recency() > F.col("stored")))
+        with scratch_scope(self.store.spark):
+            won = materialize(winners.drop("content"), "winners")
+            if won.isEmpty():
                 return
             scan = scan_archive(winners)
-            with self.store.batch(name) as batch:
+            with self.store.batch("files") as batch:
                 writes = [
-                    lambda: self._replace_documents(batch, assemble_documents(scan.chunks), scan.files),
-                    lambda: batch.upsert(VERSIONS, winners),
-                    lambda: batch.append(DAMAGED_VERSIONS, winners.join(scan.damaged, "path", "left_semi")),
+                    lambda: self._replace_documents(batch, assemble_documents(scan.chunks), won),
+                    lambda: batch.upsert(VERSIONS, won),
+                    lambda: batch.append(DAMAGED_VERSIONS, won.join(scan.damaged, "path", "left_semi")),
                 ]
-                concurrently(spark, writes)
+                concurrently(batch.spark, writes)
 
     def _replace_documents(self, batch: Batch, documents: DataFrame, paths: DataFrame) -> None:
         before = batch.read(DOCUMENTS)

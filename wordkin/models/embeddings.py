@@ -26,7 +26,8 @@ def word_vectors(
 ) -> DataFrame:
     """A unit `vector` for every `word` that meets another within `window` positions twice, and more than by chance."""
     graph = WordGraph.of(documents, window, min_meetings=2)
-    noise = F.transform(F.array_repeat(F.lit(seed), n_dimensions), lambda salt, at: F.xxhash64("word", salt, at) / 2**53)
+    seeds = F.array_repeat(F.lit(seed), n_dimensions)
+    noise = F.transform(seeds, lambda salt, at: F.xxhash64("word", salt, at) / 2.0**63)
     product = F.array(*(F.expr(f"sum(pmi * vector[{at}])") for at in range(n_dimensions)))
     vectors = graph.nodes.select("node", noise.alias("vector"))
     with graph.messenger(graph.lift() > 1, pmi=F.log(graph.lift())) as send:
@@ -36,7 +37,8 @@ def word_vectors(
                 lengths, axes = principal_axes(vectors, n_dimensions)
                 scales = np.divide(1, lengths, out=np.zeros(n_dimensions), where=lengths > 1e-6 * lengths[0])
                 vectors = vectors.withColumn("vector", times("vector", axes * scales))
-            vectors = materialize(send(vectors).where("NOT own").groupBy("node").agg(product.alias("vector")), "vectors")
+            received = send(vectors).where(~F.col("own"))
+            vectors = materialize(received.groupBy("node").agg(product.alias("vector")), "vectors")
     return vectors.join(graph.nodes, "node").select("word", unit_length("vector", n_dimensions).alias("vector"))
 
 

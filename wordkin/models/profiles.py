@@ -14,7 +14,7 @@ from wordkin.plans.bounded import collect_if_small, small_table
 from wordkin.plans.workspace import materialize
 
 # Both models hold a dense targets-by-targets matrix in every task.
-MAX_TARGETS = 4_000
+MAX_TARGETS = 2_000
 
 
 def _profiles(documents: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame, int]:

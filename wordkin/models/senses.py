@@ -36,7 +36,8 @@ def text_vectors(documents: DataFrame, target: str) -> DataFrame:
     counts = materialize(texts.select(other_words).groupBy("word").count(), "counts")
     rarity = counts.select("word", F.log(texts.count() / F.col("count")).alias("idf")).where(F.col("idf") > 0)
     # The digest gets a step of its own: selected next to the explode, it would be computed once per word.
-    entries = texts.where(mentions("text", target)).withColumn("text_md5", F.md5("text")).select("text_md5", other_words)
+    with_target = texts.where(mentions("text", target)).withColumn("text_md5", F.md5("text"))
+    entries = with_target.select("text_md5", other_words)
     weighed = Salting(counts, "word", "count").join(entries, rarity, spread_by="text_md5")
     feature = F.pmod(F.hash("word"), F.lit(N_FEATURES)).alias("feature")
     vectors = weighed.groupBy("text_md5").agg(

@@ -34,9 +34,8 @@ def fit_topics(texts: DataFrame, n_topics: int, n_updates: int = 16, seed: int =
     n_texts = texts.count()
     if MAX_SHARE_OF_TEXTS * n_texts < MIN_TEXTS:
         return None
-    encoder = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=MODEL_WORDS, minDF=MIN_TEXTS, maxDF=MAX_SHARE_OF_TEXTS, binary=True
-    ).fit(texts)
+    counter = CountVectorizer(vocabSize=MODEL_WORDS, minDF=MIN_TEXTS, maxDF=MAX_SHARE_OF_TEXTS, binary=True)
+    encoder = counter.setInputCol("words").setOutputCol("features").fit(texts)
     if not encoder.vocabulary:
         return None
     # The updates add up to two passes over the corpus, and more over a small one.
@@ -66,7 +65,8 @@ def topic_report(
         for rank, (index, weight) in enumerate(zip(topic.termIndices, topic.termWeights), start=1)
     ]
     mixtures = model.transform(texts).withColumn("shares", vector_to_array("topicDistribution"))
-    shares = locate_targets(mixtures, terms, ["shares"]).select("target", F.posexplode("shares").alias("topic", "share"))
+    found = locate_targets(mixtures, terms, ["shares"])
+    shares = found.select("target", F.posexplode("shares").alias("topic", "share"))
     means = shares.groupBy(F.col("target").alias("word"), "topic").agg(F.avg("share").alias("weight"))
     main = top_k(means, topics_per_target, by=["word"], key=rank_key("weight"), tie="topic")
     return small_table(spark, leading, _REPORT).unionByName(main.withColumn("kind", F.lit("watched_term")))

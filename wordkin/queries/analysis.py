@@ -57,7 +57,8 @@ def compare_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 CONTRAST_TARGETS_SQL = f"""WITH {sql.tokens()},
-flags AS (SELECT row_id, target, list_contains(words, target) AS met FROM docs, unnest(['landmark', 'monument']) t(target)),
+flags AS (
+  SELECT row_id, target, list_contains(words, target) AS met FROM docs, unnest(['landmark', 'monument']) t(target)),
 dist AS (
   SELECT target, word, if(met, 1, NULL) AS d FROM tok JOIN flags USING (row_id)
   WHERE word NOT IN ('landmark', 'monument')),

@@ -16,7 +16,7 @@ _SOUND_SHARDS = "SELECT DISTINCT * FROM shard_stats WHERE isfinite(weight_sum) A
 
 def _changed_mirror(spark: SparkSession, sf_dir: str, target: str | None = None) -> CorpusMirror:
     mirror = CorpusMirror(spark, scratch_path(spark, "mirror"), target)
-    mirror.load(read_table(spark, sf_dir, "raw_files"))
+    mirror.load(read_corpus(spark, sf_dir, "raw_files"))
     mirror.apply(read_table(spark, sf_dir, "file_changes"))
     return mirror
 

@@ -77,7 +77,7 @@ def scan_bzip2(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 ASCII_LINES_SQL = """
 SELECT path, block, seq,
-       array_to_string([if(strlen(c) > 1, repeat(chr(65533), strlen(c)), c) FOR c IN string_split(line, '')], '') AS line
+       array_to_string([if(strlen(c) > 1, repeat(chr(65533), strlen(c)), c) FOR c IN split(line, '')], '') AS line
 FROM raw_lines"""
 
 

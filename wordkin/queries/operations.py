@@ -74,7 +74,8 @@ def read_ranking_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 COMPARE_RANKING_FILES_SQL = f"""WITH {_PARSED_LINES},
-firsts AS (SELECT report_id, edition, word, arg_min(score, line_no) AS score FROM parsed WHERE word NOTNULL GROUP BY ALL),
+firsts AS (
+  SELECT report_id, edition, word, arg_min(score, line_no) AS score FROM parsed WHERE word NOTNULL GROUP BY ALL),
 compared AS (
   SELECT report_id, CASE WHEN r.score IS NULL THEN 'missing' WHEN b.score IS NULL THEN 'extra'
                          WHEN abs(b.score - r.score) <= 1e-9 * greatest(b.score, r.score) THEN 'same'

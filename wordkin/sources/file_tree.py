@@ -173,5 +173,5 @@ def write_tree(files: DataFrame, folder: str) -> None:
     filesystem = FileSystem(files.sparkSession)
     with filesystem.publishing(folder) as draft:
         filesystem.make_folder(draft)
-        written = files.select("path", "content").mapInArrow(partial(_write_files, filesystem.uri(draft)), "path string")
-        written.write.format("noop").mode("append").save()
+        write = partial(_write_files, filesystem.uri(draft))
+        files.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()

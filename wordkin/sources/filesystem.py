@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -17,10 +17,14 @@ _EMPTY_NAME = "%"
 
 class Entry(NamedTuple):
     name: str
-    size: int
     is_folder: bool
 
 
+class ParquetFile(NamedTuple):
+    n_bytes: int
+    n_row_groups: int
+
+
 def to_folder_name(value: str) -> str:
     """Escape a value from the data into one visible path segment. Plain names stay as they are."""
     name = quote(value, safe="")
@@ -38,7 +42,8 @@ class FileSystem:
     """Metadata operations through the session's Hadoop configuration. No table data passes here."""
 
     def __init__(self, spark: SparkSession):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsc.hadoopConfiguration()
 
     def _locate(self, path: str) -> tuple[Any, Any]:
@@ -68,12 +73,20 @@ class FileSystem:
         """A folder's entries by name, without hidden ones. A missing folder has none."""
         fs, location = self._locate(folder)
         statuses = fs.listStatus(location) if fs.exists(location) else []
-        named = ((status.getPath().getName(), status) for status in statuses)
-        return sorted(
-            Entry(name, status.getLen(), status.isDirectory())
-            for name, status in named
-            if not name.startswith((".", "_"))
-        )
+        entries = (Entry(status.getPath().getName(), status.isDirectory()) for status in statuses)
+        return sorted(entry for entry in entries if not entry.name.startswith((".", "_")))
+
+    def usage(self, path: str) -> tuple[int, int]:
+        """The number of files at or under a path, and their bytes."""
+        fs, location = self._locate(path)
+        summary = fs.getContentSummary(location)
+        return summary.getFileCount(), summary.getLength()
+
+    def describe_parquet(self, path: str) -> ParquetFile:
+        parquet = self._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._hadoop_path(path), self._conf)
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return ParquetFile(file.getLength(), reader.getRowGroups().size())
 
     def make_folder(self, path: str) -> None:
         fs, location = self._locate(path)
@@ -89,11 +102,8 @@ class FileSystem:
 
     def read_json(self, path: str) -> Any:
         fs, location = self._locate(path)
-        stream = fs.open(location)
-        try:
+        with closing(fs.open(location)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def write_json(self, path: str, value: Any) -> None:
         self.write_text(path, json.dumps(value, indent=1))
@@ -102,11 +112,8 @@ class FileSystem:
         """Create a small file, which appears whole or not at all."""
         draft = self._beside(path)
         fs, location = self._locate(draft)
-        stream = fs.create(location, False)
-        try:
+        with closing(fs.create(location, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.move(draft, path)
 
     def _beside(self, path: str) -> str:
@@ -142,7 +149,7 @@ class FileSystem:
             draft = f"{staging}/draft"
             yield draft
             if made_for is not None:
-                self.write_json(f"{draft}/{_MANIFEST}", {"made_for": made_for, "sizes": self._sizes(draft)})
+                self.write_json(f"{draft}/{_MANIFEST}", {"made_for": made_for, "usage": self.usage(draft)})
             self.move(draft, folder)
 
     def holds_result(self, folder: str, made_for: dict[str, Any]) -> bool:
@@ -152,14 +159,12 @@ class FileSystem:
         """
         if not self.exists(folder):
             return False
-        if not self.exists(f"{folder}/{_MANIFEST}"):
+        manifest_file = f"{folder}/{_MANIFEST}"
+        if not self.exists(manifest_file):
             raise FileExistsError(f"{folder} already exists and is not a finished result")
-        manifest = self.read_json(f"{folder}/{_MANIFEST}")
+        manifest = self.read_json(manifest_file)
         if manifest["made_for"] != made_for:
             raise FileExistsError(f"{folder} was made for other parameters: {manifest['made_for']}")
-        if manifest["sizes"] != self._sizes(folder):
+        if manifest["usage"] != [whole - own for whole, own in zip(self.usage(folder), self.usage(manifest_file))]:
             raise FileExistsError(f"{folder} is incomplete or was changed after it was written")
         return True
-
-    def _sizes(self, folder: str) -> dict[str, int | None]:
-        return {entry.name: None if entry.is_folder else entry.size for entry in self.children(folder)}

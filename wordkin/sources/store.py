@@ -7,24 +7,23 @@ may stop anywhere. Nothing is overwritten or deleted. One writer at a time is as
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from wordkin.plans.bounded import small_table
 from wordkin.plans.workspace import scratch_scope
-from wordkin.sources.filesystem import FileSystem, to_folder_name
+from wordkin.sources.filesystem import FileSystem
 
 MAX_LAYERS = 16
 
-_Layers = dict[str, list[dict[str, str]]]
-
 
 @dataclass(frozen=True)
 class Table:
@@ -35,6 +34,16 @@ class Table:
     key: tuple[str, ...] = ()
 
 
+@dataclass
+class _Commit:
+    """`applied` has the last batch number of each source. A layer has `rows` and, if it replaces some, `keys`."""
+
+    settings: dict[str, Any]
+    version: int = 0
+    applied: dict[str, int] = field(default_factory=dict)
+    layers: dict[str, list[dict[str, str]]] = field(default_factory=dict)
+
+
 class Store:
     """A folder of tables that change together. `settings` pins the parameters they were made for."""
 
@@ -44,61 +53,73 @@ class Store:
         self._settings = dict(settings or {})
         self._files = FileSystem(spark)
 
-    def _commits(self) -> list[str]:
-        return [entry.name for entry in self._files.children(f"{self.folder}/commits")]
+    def _commit_file(self, version: int) -> str:
+        return f"{self.folder}/commits/{version:010d}.json"
 
-    def _latest(self) -> tuple[int, _Layers]:
-        commits = self._commits()
-        if not commits:
-            return 0, {}
-        commit = self._files.read_json(f"{self.folder}/commits/{commits[-1]}")
-        if commit["settings"] != self._settings:
-            raise ValueError(f"{self.folder} was made for other settings: {commit['settings']}")
-        return commit["version"], commit["layers"]
+    def _latest(self) -> _Commit:
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._commit_file(version))
 
-    def has_batch(self, name: str) -> bool:
-        """Whether a batch of this name was committed."""
-        return any(commit.partition("-")[2] == f"{to_folder_name(name)}.json" for commit in self._commits())
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        version = bisect_left(range(1, beyond), True, key=is_missing)
+        commit = _Commit(**self._files.read_json(self._commit_file(version))) if version else _Commit(self._settings)
+        if commit.settings != self._settings:
+            raise ValueError(f"{self.folder} was made for other settings: {commit.settings}")
+        return commit
+
+    def has_batch(self, source: str, number: int = 0) -> bool:
+        """Whether a source's batch was committed. Each source numbers its batches in rising order."""
+        return self._latest().applied.get(source, -1) >= number
 
     def read(self, table: Table) -> DataFrame:
         """A table as of the last commit. Later batches don't affect the returned DataFrame."""
-        return Batch(self, *self._latest()).read(table)
+        return Batch(self, self._latest()).read(table)
 
     @contextmanager
-    def batch(self, name: str) -> Iterator[Batch]:
+    def batch(self, source: str, number: int = 0) -> Iterator[Batch]:
         """Change tables through the yielded batch. It is committed only if the block finishes."""
-        version, layers = self._latest()
+        commit = self._latest()
+        commit.version += 1
+        commit.applied[source] = number
         with scratch_scope(self.spark):
-            yield Batch(self, version + 1, layers)
-        commit = {"version": version + 1, "settings": self._settings, "layers": layers}
-        self._files.write_json(f"{self.folder}/commits/{version + 1:010d}-{to_folder_name(name)}.json", commit)
+            yield Batch(self, commit)
+        self._files.write_json(self._commit_file(commit.version), asdict(commit))
+
+    def unused_layers(self, table: Table) -> list[str]:
+        """The folders that compaction or stopped batches left behind, which may go once no job is running."""
+        live = {name for layer in self._latest().layers.get(table.name, []) for name in layer.values()}
+        folder = f"{self.folder}/{table.name}"
+        return [f"{folder}/{entry.name}" for entry in self._files.children(folder) if entry.name not in live]
 
 
 class Batch:
-    """The tables of a store, with this batch's own changes so far."""
+    """The tables of a store, with this batch's own changes so far. It may change each table once."""
 
-    def __init__(self, store: Store, version: int, layers: _Layers):
+    def __init__(self, store: Store, commit: _Commit):
         self.spark = store.spark
-        self._folder = store.folder
-        self._version = version
-        self._layers = layers
+        self._folder, self._version, self._layers = store.folder, commit.version, commit.layers
+
+    def _scan(self, table: Table, names: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{table.schema}, _version long")
+        return reader.parquet(*(f"{self._folder}/{table.name}/{name}" for name in names))
 
     def read(self, table: Table) -> DataFrame:
-        layers = self._layers.get(table.name, [])
+        layers = self._layers.get(table.name)
         if not layers:
             return small_table(self.spark, [], table.schema)
-        reader = self.spark.read.schema(StructType.fromDDL(table.schema).add("_version", LongType()))
-        rows = reader.parquet(*(f"{self._folder}/{layer['rows']}" for layer in layers))
-        replacing = [f"{self._folder}/{layer['keys']}" for layer in layers[1:] if "keys" in layer]
-        if replacing:
-            keys = reader.parquet(*replacing).select(F.struct(*table.key).alias("_key"), F.col("_version").alias("_by"))
-            replaced = (F.struct(*table.key) == F.col("_key")) & (F.col("_version") < F.col("_by"))
-            rows = rows.join(keys, replaced, "left_anti")
+        rows = self._scan(table, [layer["rows"] for layer in layers])
+        if replacing := [layer["keys"] for layer in layers[1:] if "keys" in layer]:
+            key = F.struct(*table.key)
+            changed = self._scan(table, replacing).select(key.alias("_key"), F.col("_version").alias("_changed_in"))
+            rows = rows.join(changed, (key == F.col("_key")) & (F.col("_version") < F.col("_changed_in")), "left_anti")
         return rows.drop("_version")
 
     def _write(self, table: Table, rows: DataFrame) -> str:
-        name = f"{table.name}/{self._version:010d}-{uuid4().hex}"
-        rows.withColumn("_version", F.lit(self._version).cast("long")).write.parquet(f"{self._folder}/{name}")
+        name = f"{self._version:010d}-{uuid4().hex}"
+        versioned = rows.withColumn("_version", F.lit(self._version).cast("long"))
+        versioned.write.parquet(f"{self._folder}/{table.name}/{name}")
         return name
 
     def _write_rows(self, table: Table, rows: DataFrame) -> str:
@@ -109,7 +130,7 @@ class Batch:
         layers.append(layer)
         if table.key and len(layers) > MAX_LAYERS:
             self.replace(table, self.read(table))
-        return self.spark.read.schema(table.schema).parquet(f"{self._folder}/{layer['rows']}")
+        return self._scan(table, [layer["rows"]]).drop("_version")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""

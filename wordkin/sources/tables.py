@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
+from urllib.parse import unquote
 
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordkin.sources.byte_ranges import arrow_filesystem
+from wordkin.sources.filesystem import FileSystem
 
 SCHEMAS = {
     "posts": "doc_id string, text string, corpus string, board string, posted_at timestamp, stored_at timestamp",
@@ -28,6 +28,7 @@ SCHEMAS = {
     "conversations": "text string",
 }
 
+_FEW_FILES = 64
 _MIN_BYTES_PER_TASK = 128 << 10
 _MIN_BYTES_PER_SPLIT = 4 << 20
 
@@ -47,17 +48,14 @@ def read_corpus(spark: SparkSession, folder: str, name: str = "posts") -> DataFr
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a Parquet scan that has too few row groups to occupy the cluster; leave others alone."""
+    """Repartition a scan of a few Parquet files if their row groups cannot occupy the cluster."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    files = scan.inputFiles()
-    if len(files) >= cores:
+    uris = scan.inputFiles()
+    if len(uris) >= min(cores, _FEW_FILES):
         return scan
-    n_bytes = n_splits = 0
-    for fs, path in map(arrow_filesystem, files):
-        with fs.open_input_file(path) as file:
-            n_bytes += file.size()
-            n_splits += min(pq.read_metadata(file).num_row_groups, file.size() // _MIN_BYTES_PER_SPLIT + 1)
-    wanted = min(cores, n_bytes // _MIN_BYTES_PER_TASK)
+    files = list(map(FileSystem(scan.sparkSession).describe_parquet, map(unquote, uris)))
+    n_splits = sum(min(file.n_row_groups, file.n_bytes // _MIN_BYTES_PER_SPLIT + 1) for file in files)
+    wanted = min(cores, sum(file.n_bytes for file in files) // _MIN_BYTES_PER_TASK)
     return scan.repartition(wanted) if wanted > n_splits else scan
 
 

@@ -23,21 +23,21 @@ def read_feed(
     return reader.parquet(inbox)
 
 
-def for_each_batch(stream: DataFrame, store: Store, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """A writer that calls `handle` with each micro-batch and its name, and keeps its progress in the store."""
-    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"stream-{number}"))
-    return writer.option("checkpointLocation", f"{store.folder}/progress").outputMode("update")
+def for_each_batch(stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that calls `handle` with each micro-batch and its number, and keeps its progress in the store."""
+    writer = stream.writeStream.foreachBatch(handle).outputMode("update")
+    return writer.option("checkpointLocation", f"{store.folder}/progress")
 
 
-def into_store(stream: DataFrame, store: Store, apply: Callable[[Batch, DataFrame], None]) -> DataStreamWriter:
+def into_store(stream: DataFrame, store: Store, apply: Callable[[Batch, DataFrame], object]) -> DataStreamWriter:
     """A writer that commits each micro-batch through `apply`, once, even if a restart replays it."""
 
-    def handle(rows: DataFrame, name: str) -> None:
-        if store.has_batch(name):
+    def handle(rows: DataFrame, number: int) -> None:
+        if store.has_batch("stream", number):
             # A stateful stream advances its state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
-        with store.batch(name) as batch:
+        with store.batch("stream", number) as batch:
             apply(batch, rows)
 
     return for_each_batch(stream, store, handle)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -28,7 +28,45 @@ class LiveMirror(CorpusMirror):
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         """A replayed batch is harmless, since none of its changes is newer than what is stored."""
-        return for_each_batch(changes, self.store, self.apply)
+        return for_each_batch(changes, self.store, lambda rows, _: self.apply(rows))
+
+
+def _place() -> Column:
+    return F.struct("block", "seq")
+
+
+def _with_file_row(lines: DataFrame, per_file: DataFrame) -> DataFrame:
+    return Salting(lines.groupBy("path").count(), "path", "count").join(lines, per_file, spread_by=_place())
+
+
+def _touched_stretches(arrived: DataFrame, closed: DataFrame) -> DataFrame:
+    """Per file, from `after` the last marker before the new lines `until` the first one past them, or its last."""
+    place = _place()
+    spans = arrived.groupBy("path").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    new_markers = arrived.where(is_marker(F.col("line"))).select("path", "block", "seq")
+    markers = _with_file_row(new_markers.union(closed.select("path", "end_block", "end_seq")), spans)
+    return markers.groupBy("path").agg(
+        F.max(F.when(place < F.col("first"), place)).alias("after"),
+        F.coalesce(F.min(F.when(place > F.col("last"), place)), F.max(place)).alias("until"),
+    )
+
+
+def _lines_within(lines: DataFrame, stretches: DataFrame) -> DataFrame:
+    # Overall bounds reach the scan as plain filters, so that it skips most of the lines stored long ago.
+    first_path, last_path, earliest = stretches.agg(F.min("path"), F.max("path"), F.min(F.struct("after"))).first()
+    lines = lines.where(F.col("path").between(first_path, last_path))
+    if earliest.after is not None:
+        lines = lines.where(F.col("block") >= earliest.after.block)
+    inside = (F.isnull("after") | (_place() > F.col("after"))) & (_place() <= F.col("until"))
+    return _with_file_row(lines, stretches).where(inside)
+
+
+def _reassemble(batch: Batch, arrived: DataFrame) -> None:
+    stretches = materialize(_touched_stretches(batch.append(LINES, arrived), batch.read(CLOSED_DOCUMENTS)), "stretches")
+    if not stretches.isEmpty():
+        chunks = bundle_lines(_lines_within(batch.read(LINES), stretches))
+        documents = segments(chunks, end_block=F.col("block"), end_seq=F.get("line_seqs", F.col("right")))
+        batch.upsert(CLOSED_DOCUMENTS, documents.where("closed").withColumn("doc_id", content_id("text")))
 
 
 class LiveDocuments:
@@ -42,25 +80,7 @@ class LiveDocuments:
         self._store = Store(spark, folder)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return into_store(lines, self._store, self._apply)
+        return into_store(lines, self._store, _reassemble)
 
     def documents(self) -> DataFrame:
         return self._store.read(CLOSED_DOCUMENTS)
-
-    @staticmethod
-    def _apply(batch: Batch, arrived: DataFrame) -> None:
-        arrived = batch.append(LINES, arrived)
-        lines, place = batch.read(LINES), F.struct("block", "seq")
-        touched = arrived.groupBy("path").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        salting = Salting(lines.groupBy("path").count(), "path", "count")
-        markers = salting.join(lines.where(is_marker(F.col("line"))).drop("line"), touched, spread_by=place)
-        # From the last marker before the new lines to the first one after them, or else the file's last.
-        stretches = markers.groupBy("path").agg(
-            F.max(F.when(place < F.col("first"), place)).alias("after"),
-            F.coalesce(F.min(F.when(place > F.col("last"), place)), F.max(place)).alias("until"),
-        )
-        affected = salting.join(lines, materialize(stretches, "stretches"), spread_by=place)
-        affected = affected.where((F.col("after").isNull() | (place > F.col("after"))) & (place <= F.col("until")))
-        ends = {"end_block": F.col("block"), "end_seq": F.get("line_seqs", F.col("right"))}
-        closed = segments(bundle_lines(affected), **ends).where("closed")
-        batch.upsert(CLOSED_DOCUMENTS, closed.withColumn("doc_id", content_id("text")))

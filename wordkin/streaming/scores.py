@@ -67,7 +67,8 @@ class LiveWatchRankings:
     def _apply(self, batch: Batch, documents: DataFrame) -> None:
         counts = accumulate(batch, WORD_COUNTS, word_counts(documents))
         weights = accumulate(batch, TARGET_WEIGHTS, weights_per_target(documents, self._terms))
-        concurrently(batch.spark, [lambda: batch.upsert(WORD_COUNTS, counts), lambda: batch.upsert(TARGET_WEIGHTS, weights)])
+        writes = [lambda: batch.upsert(WORD_COUNTS, counts), lambda: batch.upsert(TARGET_WEIGHTS, weights)]
+        concurrently(batch.spark, writes)
         stats = batch.read(TARGET_WEIGHTS).join(batch.read(WORD_COUNTS), "word")
         batch.replace(WATCH_RANKINGS, best_associates(stats, self._k, by=["target"], min_weight=MIN_WEIGHT))
 
