@@ -23,9 +23,9 @@ def read_lines(content: bytes, compressed: bool, range_bytes: int) -> list[bytes
 
 
 @settings(max_examples=1500, deadline=None, database=None)
-@given(st.text("ab\r\n", max_size=30), st.integers(1, 12), st.integers(1, 8))
-def test_plain_ranges_partition_the_lines(text, range_bytes, read_bytes):
-    with patch.object(byte_ranges, "READ_BYTES", read_bytes):
+@given(st.text("ab\r\n", max_size=30), st.integers(1, 12), st.integers(1, 8), st.integers(1, 8))
+def test_plain_ranges_partition_the_lines(text, range_bytes, read_bytes, run_bytes):
+    with patch.multiple(byte_ranges, READ_BYTES=read_bytes, RUN_BYTES=run_bytes):
         assert read_lines(text.encode(), False, range_bytes) == text.encode().splitlines()
 
 

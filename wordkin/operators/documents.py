@@ -17,7 +17,7 @@ from wordkin.plans.skew import with_preceding_sum
 from wordkin.plans.workspace import materialize
 
 MIN_TAIL_BYTES = 6
-CHUNK_BITS = 13
+CHUNK_BITS = 10
 
 _CHUNK = ["path", "block", "seq"]
 
@@ -26,14 +26,20 @@ def _chunk_of_line() -> Column:
     return F.shiftright("seq", CHUNK_BITS)
 
 
-def _offsets(counts: DataFrame) -> DataFrame:
-    """For each chunk, the `offset`: the total of `n` over the earlier chunks of its file."""
-    return with_preceding_sum(counts, "offset", F.col("n"), ["path"], ["block", "seq"]).drop("n")
+def _with_offset(rows: DataFrame, counts: DataFrame, within_block: str = "seq") -> DataFrame:
+    """Add `offset`, the total of the chunks' counts `n` over the earlier chunks of the row's file.
+
+    Only non-zero offsets are stored. Unless the files are large they are few, and the rows stay in place.
+    """
+    totals = with_preceding_sum(counts, "offset", F.col("n"), ["path"], ["block", within_block])
+    offsets = materialize(totals.where(F.col("offset") > 0).drop("n"), "offsets")
+    return rows.join(offsets, ["path", "block", within_block], "left").fillna({"offset": 0})
 
 
-def with_markers(chunks: DataFrame) -> DataFrame:
-    """Add `hits`, the positions of a chunk's marker lines."""
-    return chunks.withColumn("hits", positions_where(F.col("lines"), is_marker))
+def store_chunks(chunks: DataFrame) -> DataFrame:
+    """Add `hits`, the positions of a chunk's marker lines, and store the chunks for the passes over them."""
+    marked = chunks.withColumn("hits", positions_where(F.col("lines"), is_marker))
+    return materialize(marked, "chunks", wide_rows=True)
 
 
 def bundle_lines(lines: DataFrame) -> DataFrame:
@@ -47,13 +53,13 @@ def bundle_lines(lines: DataFrame) -> DataFrame:
         F.col("rows.line").alias("lines"),
         F.col("rows.seq").alias("line_seqs"),
     )
-    return materialize(with_markers(chunks), "chunks")
+    return store_chunks(chunks)
 
 
 def number_lines(chunks: DataFrame) -> DataFrame:
     """One row per line: `path`, `line_no` from 1 within the file, and `line`."""
-    offsets = _offsets(chunks.select(*_CHUNK, F.size("lines").alias("n")))
-    lines = chunks.join(offsets, _CHUNK).select("path", "offset", F.posexplode("lines").alias("at", "line"))
+    placed = _with_offset(chunks, chunks.select(*_CHUNK, F.size("lines").alias("n")))
+    lines = placed.select("path", "offset", F.posexplode("lines").alias("at", "line"))
     return lines.select("path", (F.col("offset") + F.col("at") + 1).alias("line_no"), "line")
 
 
@@ -61,11 +67,10 @@ def number_documents(lines: DataFrame) -> DataFrame:
     """Add `is_marker` to each line, and `doc_no`: the number of markers before it in its file."""
     flagged = lines.withColumns({"is_marker": is_marker(F.col("line")), "chunk": _chunk_of_line()})
     chunk = ["path", "block", "chunk"]
-    counts = flagged.groupBy("path", "block", F.col("chunk").alias("seq")).agg(F.count_if("is_marker").alias("n"))
+    counts = flagged.groupBy(*chunk).agg(F.count_if("is_marker").alias("n"))
     earlier = Window.partitionBy(*chunk).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     doc_no = F.col("offset") + F.count(F.when(F.col("is_marker"), 1)).over(earlier)
-    placed = flagged.join(_offsets(counts).withColumnRenamed("seq", "chunk"), chunk)
-    return placed.select(*lines.columns, doc_no.alias("doc_no"), "is_marker")
+    return _with_offset(flagged, counts, "chunk").select(*lines.columns, doc_no.alias("doc_no"), "is_marker")
 
 
 def segments(chunks: DataFrame, **at_marker: Column) -> DataFrame:
@@ -75,7 +80,7 @@ def segments(chunks: DataFrame, **at_marker: Column) -> DataFrame:
     adds a column, evaluated on the chunk that closes the document with `right` as the marker's position.
     """
     closed = F.col("right").isNotNull()
-    placed = chunks.join(_offsets(chunks.select(*_CHUNK, F.size("hits").alias("n"))), _CHUNK)
+    placed = _with_offset(chunks, chunks.select(*_CHUNK, F.size("hits").alias("n")))
     fragments = gaps(placed, "lines").select(
         *_CHUNK,
         ((F.col("gap") > 0) & closed).alias("whole"),

@@ -15,6 +15,9 @@ from wordkin.plans.tasks import concurrently
 from wordkin.sources.filesystem import FileSystem
 
 _SETTING = "spark.checkpoint.dir"
+_SMALL_ROW_GROUPS = {"parquet.block.size": 32 << 20}
+_SHORT_ROW_GROUPS = {**_SMALL_ROW_GROUPS, "parquet.block.row.count.limit": 256}
+
 _session_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -58,14 +61,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
+def materialize(frame: DataFrame, label: str = "table", *, wide_rows: bool = False) -> DataFrame:
     """Compute a DataFrame once into a scratch Parquet table, and continue from that table.
 
     This cuts lineage like a checkpoint, and also gives later steps column pruning and a true size.
+    A reader decodes thousands of rows of a row group at once, so `wide_rows` get short groups.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.parquet(path)
+    frame.write.options(**(_SHORT_ROW_GROUPS if wide_rows else _SMALL_ROW_GROUPS)).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

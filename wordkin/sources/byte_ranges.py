@@ -20,7 +20,8 @@ from wordkin.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-READ_BYTES = 1 << 20
+READ_BYTES = 4 << 20
+RUN_BYTES = 64 << 10
 
 # The bzip2 format: the stream header, and the 48-bit marks that start a block and end a stream.
 _HEADER = re.compile(rb"BZh[1-9]")
@@ -129,35 +130,39 @@ def _split_bzip2(file: pa.NativeFile, start: int) -> Blocks:
         raise DamagedFile
 
 
+def _blocks(file: pa.NativeFile, compressed: bool, start: int, end: int) -> Blocks:
+    """The file's content from `start` to its very end, each part with the offset that it was stored at."""
+    if not compressed:
+        return _plain_blocks(file, start, min(end, file.size()))
+    return _whole_bzip2(file) if start == 0 and end >= file.size() else _split_bzip2(file, start)
+
+
 def whole_lines(file: pa.NativeFile, compressed: bool, start: int, end: int) -> Iterator[bytes]:
-    """The lines that belong to a byte range, in runs of about `READ_BYTES`.
+    """The lines that belong to a byte range, in runs of about `RUN_BYTES`.
 
     A range leaves everything up to its first line end to the previous range, and in turn reads up to
     the first line end past its own end. Raises `DamagedFile`.
     """
-    if not compressed:
-        blocks = _plain_blocks(file, start, min(end, file.size()))
-    else:
-        blocks = _whole_bzip2(file) if start == 0 and end >= file.size() else _split_bzip2(file, start)
-    pending, started, own = bytearray(), start == 0, None
-    for offset, data in blocks:
-        seen = max(len(pending) - 1, 0)
-        if offset >= end and own is None:
-            own = len(pending)
+    blocks = _blocks(file, compressed, start, end)
+    pieces = ((offset, data[at : at + RUN_BYTES]) for offset, data in blocks for at in range(0, len(data), RUN_BYTES))
+    pending, skipping, overrun_from = bytearray(), start > 0, None
+    for offset, data in pieces:
+        searched, is_past_end = max(len(pending) - 1, 0), offset >= end
         pending += data
-        if not started and (first := _LINE_END.search(pending, seen)):
-            if own is not None and first.start() >= own:
+        if skipping:
+            first = _LINE_END.search(pending, searched)
+            if is_past_end and (first is None or first.end() > len(pending) - len(data)):
                 return
-            del pending[: first.end()]
-            started, seen, own = True, 0, None if own is None else own - first.end()
-        if own is not None and not started:
-            return
-        if own is not None and (last := _LINE_END.search(pending, max(own, seen))):
-            yield bytes(pending[: last.end()])
-            return
-        if own is None and started and len(pending) >= READ_BYTES:
-            if cut := max(pending.rfind(b"\n", seen), pending.rfind(b"\r", seen, -1)) + 1:
+            del pending[: first.end() if first else -1]
+            searched, skipping = 0, first is None
+        if is_past_end:
+            overrun_from = len(pending) - len(data) if overrun_from is None else overrun_from
+            if last := _LINE_END.search(pending, max(overrun_from, searched)):
+                yield bytes(pending[: last.end()])
+                return
+        elif cut := max(pending.rfind(b"\n", searched), pending.rfind(b"\r", searched, -1)) + 1:
+            if len(pending) >= RUN_BYTES:
                 yield bytes(pending[:cut])
                 del pending[:cut]
-    if started and pending:
+    if pending and not skipping:
         yield bytes(pending)

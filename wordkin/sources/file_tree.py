@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.functions.text import decode, split_lines
-from wordkin.operators.documents import with_markers
+from wordkin.operators.documents import store_chunks
 from wordkin.plans.bounded import small_table
 from wordkin.plans.tasks import ship_with_tasks, task_count
 from wordkin.plans.workspace import materialize
@@ -122,9 +122,9 @@ def _read_contents(batches: Batches) -> Iterator[Run]:
 def _scan(files: DataFrame, runs: DataFrame, encoding: str) -> Scan:
     """Damage may show only in a file's last range, so all ranges are stored before any is used."""
     texts = runs.select("path", "block", "seq", decode(F.col("data"), encoding).alias("text"))
-    chunks = materialize(with_markers(texts.withColumn("lines", split_lines(F.col("text"))).drop("text")), "chunks")
-    damaged = chunks.where(F.col("seq") < 0).select("path")
-    return Scan(files.select("path"), chunks.join(damaged, "path", "left_anti"), damaged.distinct())
+    chunks = store_chunks(texts.withColumn("lines", split_lines(F.col("text"))).drop("text"))
+    damaged = materialize(chunks.where(F.col("seq") < 0).select("path").distinct(), "damaged")
+    return Scan(files.select("path"), chunks.join(damaged, "path", "left_anti"), damaged)
 
 
 def scan_tree(spark: SparkSession, source: str, encoding: str = "ascii", range_bytes: int = RANGE_BYTES) -> Scan:
