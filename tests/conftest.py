@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from unittest.mock import patch
 
 import pytest
@@ -12,6 +12,7 @@ from tests.archive import awkward_tables, write_tables
 from wordkin import build_session
 from wordkin.plans import skew
 from wordkin.plans.bounded import small_table
+from wordkin.plans.tasks import overriding
 from wordkin.sources.filesystem import FileSystem
 
 
@@ -50,18 +51,8 @@ def corpus(table) -> Callable[..., DataFrame]:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def set_setting(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield set_setting
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(overriding(spark, {name: value}))
 
 
 @pytest.fixture

@@ -43,6 +43,11 @@ def test_held_out_accuracy_on_the_sample_tables(spark, sample_tables):
     assert all(0 <= row.probability <= 1 for row in rows) and area_under_curve(rows) > 0.85
 
 
+def test_a_planted_theme_predicts_the_target_on_held_out_texts(corpus):
+    texts = [f"{text} {'Capital' * (number % 3 == 0)}" for number, text in enumerate(themed_texts(300))]
+    assert area_under_curve(predict_presence(corpus(*texts, *ODD_TEXTS), "capital").collect()) > 0.95
+
+
 def test_neither_the_target_nor_held_out_texts_reach_the_model(corpus):
     texts = [f"{'capital' * (number % 2)} unique{number} the" for number in range(200)]
     rows = predict_presence(corpus(*texts, *texts, None), "capital").collect()

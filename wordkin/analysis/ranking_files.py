@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.functions.scores import is_finite
+from wordkin.functions.text import WORD_CHARACTERS
 from wordkin.plans.skew import with_previous
 from wordkin.plans.workspace import scratch_scope
 from wordkin.sources.parquet import publish_tables
@@ -13,7 +14,7 @@ from wordkin.sources.parquet import publish_tables
 ROUNDOFF = 1e-9
 
 _FILE = ["report_id", "edition"]
-_VALID_LINE = r"\A[ \t]*([0-9]+\.[0-9]+(?:E-?[0-9]+)?)[ \t]+([a-z0-9_]+)[ \t]*\z"
+_VALID_LINE = rf"\A[ \t]*([0-9]+\.[0-9]+(?:E-?[0-9]+)?)[ \t]+([{WORD_CHARACTERS}]+)[ \t]*\z"
 _BLANK_LINE = r"\A[ \t]*\z"
 
 

@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 DOCUMENT_MARKER = "---END.OF.DOCUMENT---"
 CONTENT_ID_PREFIX = "post_"
 
-_WORD = re.compile(r"[a-z0-9_]+")
+# Spelled out, a character class is one table lookup in the JVM; written as ranges it is many times slower.
+WORD_CHARACTERS = f"{string.ascii_lowercase}{string.digits}_"
+
+_WORD = re.compile(f"[{WORD_CHARACTERS}]+")
+_SEPARATORS = f"[^{WORD_CHARACTERS}{string.ascii_uppercase} ]+"
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -22,7 +26,7 @@ def words(text: Column | str) -> Column:
     Separators are blanked first, because some non-ASCII letters would lowercase to ASCII ones.
     Null text has no words.
     """
-    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\w ]+", " ")
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), _SEPARATORS, " ")
     return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 

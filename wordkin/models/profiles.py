@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +26,10 @@ def _profiles(documents: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFr
     names = sorted(row.target for row in listed)
     numbers = F.broadcast(small_table(documents.sparkSession, list(enumerate(names)), "number long, target string"))
     scores = score_words(stats_per_target(documents, terms)).join(numbers, "target")
-    sparse = scores.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("number", "score"))).alias("known"))
-    dense = F.transform(F.array_repeat(F.lit(0), len(names)), lambda _, number: F.col("known")[number])
-    return materialize(sparse.select("word", dense.alias("scores")), "profiles"), numbers, len(names)
+    slots = F.lit(np.arange(len(names)))
+    known = F.map_from_entries(F.collect_list(F.struct("number", "score")))
+    dense = F.map_values(F.map_zip_with(F.map_from_arrays(slots, slots), known, lambda slot, _, score: score))
+    return materialize(scores.groupBy("word").agg(dense.alias("scores")), "profiles"), numbers, len(names)
 
 
 def _or_zero(score: Column) -> Column:

@@ -30,14 +30,17 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Run the block's actions under other tuning settings, then restore the session's own."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
