@@ -18,8 +18,8 @@ def final_documents(files, changes) -> list[tuple]:
     return naive.imported((path, content) for path, (_, content) in naive.winning_versions(files, changes).items())
 
 
-def test_upserts_replace_whole_keys_through_compactions(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_LAYERS", 2)
+def test_upserts_replace_whole_keys_through_merges(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "LAYERS_PER_MERGE", 2)
     pairs = Store(spark, str(tmp_path))
     steps = [
         ([("a", 1), ("a", 2), ("b", 3), (None, 4)], None, [("a", 1), ("a", 2), ("b", 3), (None, 4)]),
@@ -34,7 +34,8 @@ def test_upserts_replace_whole_keys_through_compactions(spark, table, tmp_path,
         for folder in pairs.unused_layers(PAIRS):
             shutil.rmtree(folder)
         assert_rows(pairs.read(PAIRS), expected)
-    assert len(list((tmp_path / PAIRS.name).iterdir())) == 1
+    # What is left is the untouched first load, and the rows and keys of all later batches merged.
+    assert sorted(int(folder.name[:10]) for folder in (tmp_path / PAIRS.name).iterdir()) == [1, 5, 5]
 
 
 def test_the_last_of_many_commits_is_found_and_a_second_writer_is_turned_away(spark, tmp_path):

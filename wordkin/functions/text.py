@@ -70,7 +70,6 @@ def decode(data: Column, encoding: str = "ascii") -> Column:
 
 
 def split_lines(text: Column) -> Column:
-    """The lines of a text, ended by LF, CRLF or CR. A non-empty unterminated rest is a line too."""
-    unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-    parts = F.split(unified, "\n")
+    """The lines of a text whose line ends are LF. A non-empty unterminated rest is a line too."""
+    parts = F.split(text, "\n")
     return F.slice(parts, 1, F.size(parts) - (F.element_at(parts, -1) == "").cast("int"))

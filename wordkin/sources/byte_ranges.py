@@ -11,7 +11,7 @@ import bz2
 import re
 from collections import deque
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 
 import pyarrow as pa
 import pyarrow.fs
@@ -28,9 +28,6 @@ _HEADER = re.compile(rb"BZh[1-9]")
 _BLOCK_MARK = 0x314159265359
 _END_MARK = 0x177245385090
 
-# A CR at the end of what has been read so far may yet turn out to be half of a CRLF.
-_LINE_END = re.compile(rb"\n|\r(?=[^\n])")
-
 Blocks = Iterator[tuple[int, bytes]]
 
 
@@ -137,32 +134,35 @@ def _blocks(file: pa.NativeFile, compressed: bool, start: int, end: int) -> Bloc
     return _whole_bzip2(file) if start == 0 and end >= file.size() else _split_bzip2(file, start)
 
 
+def _pieces(blocks: Blocks) -> Blocks:
+    """The blocks in pieces of at most `RUN_BYTES`, with every CRLF and CR turned into LF."""
+    pieces = ((offset, data[at : at + RUN_BYTES]) for offset, data in blocks for at in range(0, len(data), RUN_BYTES))
+    for (offset, data), (_, following) in pairwise(chain(pieces, [(0, b"")])):
+        if following.startswith(b"\n"):
+            data = data.removesuffix(b"\r")
+        yield offset, data.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
+
+
 def whole_lines(file: pa.NativeFile, compressed: bool, start: int, end: int) -> Iterator[bytes]:
-    """The lines that belong to a byte range, in runs of about `RUN_BYTES`.
+    """The lines that belong to a byte range, ended by LF, in runs of about `RUN_BYTES`.
 
     A range leaves everything up to its first line end to the previous range, and in turn reads up to
     the first line end past its own end. Raises `DamagedFile`.
     """
-    blocks = _blocks(file, compressed, start, end)
-    pieces = ((offset, data[at : at + RUN_BYTES]) for offset, data in blocks for at in range(0, len(data), RUN_BYTES))
-    pending, skipping, overrun_from = bytearray(), start > 0, None
-    for offset, data in pieces:
-        searched, is_past_end = max(len(pending) - 1, 0), offset >= end
-        pending += data
-        if skipping:
-            first = _LINE_END.search(pending, searched)
-            if is_past_end and (first is None or first.end() > len(pending) - len(data)):
-                return
-            del pending[: first.end() if first else -1]
-            searched, skipping = 0, first is None
-        if is_past_end:
-            overrun_from = len(pending) - len(data) if overrun_from is None else overrun_from
-            if last := _LINE_END.search(pending, max(overrun_from, searched)):
-                yield bytes(pending[: last.end()])
-                return
-        elif cut := max(pending.rfind(b"\n", searched), pending.rfind(b"\r", searched, -1)) + 1:
-            if len(pending) >= RUN_BYTES:
-                yield bytes(pending[:cut])
-                del pending[:cut]
-    if pending and not skipping:
-        yield bytes(pending)
+    run, skipping = bytearray(), start > 0
+    for offset, data in _pieces(_blocks(file, compressed, start, end)):
+        first_line, line_end, rest = data.partition(b"\n")
+        if offset >= end:
+            run += first_line + line_end
+            if skipping or line_end:
+                break
+        elif skipping:
+            run += rest
+            skipping = not line_end
+        else:
+            run += data
+            if line_end and len(run) >= RUN_BYTES:
+                complete, _, run = run.rpartition(b"\n")
+                yield bytes(complete + line_end)
+    if run and not skipping:
+        yield bytes(run)

@@ -11,7 +11,7 @@ from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from wordkin.plans.bounded import small_table
 from wordkin.plans.workspace import scratch_scope
 from wordkin.sources.filesystem import FileSystem
 
-MAX_LAYERS = 16
+LAYERS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -34,14 +34,25 @@ class Table:
     key: tuple[str, ...] = ()
 
 
+class _Layer(NamedTuple):
+    """The folder of its `rows`, that of the `keys` it replaces if any, and the merges it has been through."""
+
+    rows: str
+    keys: str | None = None
+    level: int = 0
+
+
 @dataclass
 class _Commit:
-    """`applied` has the last batch number of each source. A layer has `rows` and, if it replaces some, `keys`."""
+    """`applied` has the last batch number of each source, and `layers` each table's layers, oldest first."""
 
     settings: dict[str, Any]
     version: int = 0
     applied: dict[str, int] = field(default_factory=dict)
-    layers: dict[str, list[dict[str, str]]] = field(default_factory=dict)
+    layers: dict[str, list[_Layer]] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        self.layers = {name: [_Layer(*layer) for layer in layers] for name, layers in self.layers.items()}
 
 
 class Store:
@@ -88,8 +99,8 @@ class Store:
         self._files.write_json(self._commit_file(commit.version), asdict(commit))
 
     def unused_layers(self, table: Table) -> list[str]:
-        """The folders that compaction or stopped batches left behind, which may go once no job is running."""
-        live = {name for layer in self._latest().layers.get(table.name, []) for name in layer.values()}
+        """The folders that merges or stopped batches left behind, which may go once no job is running."""
+        live = {name for layer in self._latest().layers.get(table.name, []) for name in (layer.rows, layer.keys)}
         folder = f"{self.folder}/{table.name}"
         return [f"{folder}/{entry.name}" for entry in self._files.children(folder) if entry.name not in live]
 
@@ -105,17 +116,18 @@ class Batch:
         reader = self.spark.read.schema(f"{table.schema}, _version long")
         return reader.parquet(*(f"{self._folder}/{table.name}/{name}" for name in names))
 
-    def read(self, table: Table) -> DataFrame:
-        layers = self._layers.get(table.name)
-        if not layers:
-            return small_table(self.spark, [], table.schema)
-        rows = self._scan(table, [layer["rows"] for layer in layers])
-        if replacing := [layer["keys"] for layer in layers[1:] if "keys" in layer]:
+    def _live_rows(self, table: Table, layers: list[_Layer]) -> DataFrame:
+        rows = self._scan(table, [layer.rows for layer in layers])
+        if replacing := [layer.keys for layer in layers[1:] if layer.keys]:
             key = F.struct(*table.key)
             changed = self._scan(table, replacing).select(key.alias("_key"), F.col("_version").alias("_changed_in"))
             rows = rows.join(changed, (key == F.col("_key")) & (F.col("_version") < F.col("_changed_in")), "left_anti")
         return rows.drop("_version")
 
+    def read(self, table: Table) -> DataFrame:
+        layers = self._layers.get(table.name)
+        return self._live_rows(table, layers) if layers else small_table(self.spark, [], table.schema)
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         name = f"{self._version:010d}-{uuid4().hex}"
         versioned = rows.withColumn("_version", F.lit(self._version).cast("long"))
@@ -125,20 +137,26 @@ class Batch:
     def _write_rows(self, table: Table, rows: DataFrame) -> str:
         return self._write(table, rows.to(StructType.fromDDL(table.schema)))
 
-    def _add(self, table: Table, layer: dict[str, str]) -> DataFrame:
+    def _merge(self, table: Table, layers: list[_Layer]) -> _Layer:
+        replacing = [layer.keys for layer in layers if layer.keys]
+        keys = self._write(table, self._scan(table, replacing).select(*table.key).distinct()) if replacing else None
+        return _Layer(self._write_rows(table, self._live_rows(table, layers)), keys, layers[0].level + 1)
+
+    def _add(self, table: Table, layer: _Layer) -> DataFrame:
+        """Layers merge only with their like, so they stay few and a large first load is never rewritten."""
         layers = self._layers.setdefault(table.name, [])
         layers.append(layer)
-        if table.key and len(layers) > MAX_LAYERS:
-            self.replace(table, self.read(table))
-        return self._scan(table, [layer["rows"]]).drop("_version")
+        while len(layers) > LAYERS_PER_MERGE and layers[-LAYERS_PER_MERGE].level == layers[-1].level:
+            layers[-LAYERS_PER_MERGE:] = [self._merge(table, layers[-LAYERS_PER_MERGE:])]
+        return self._live_rows(table, [layer])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._layers[table.name] = [{"rows": self._write_rows(table, rows)}]
+        self._layers[table.name] = [_Layer(self._write_rows(table, rows))]
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, and return them as written."""
-        return self._add(table, {"rows": self._write_rows(table, rows)})
+        return self._add(table, _Layer(self._write_rows(table, rows)))
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Put `rows` in place of the stored rows with the same keys, and return them as written.
@@ -147,5 +165,5 @@ class Batch:
         """
         written = self._write_rows(table, rows)
         if keys is None or table.name not in self._layers:
-            return self._add(table, {"rows": written, "keys": written})
-        return self._add(table, {"rows": written, "keys": self._write(table, keys.select(*table.key))})
+            return self._add(table, _Layer(written, keys=written))
+        return self._add(table, _Layer(written, keys=self._write(table, keys.select(*table.key))))
