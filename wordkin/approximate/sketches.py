@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordkin.functions.text import normalize_target
+from wordkin.operators.distances import gaps
 from wordkin.operators.pairs import DEFAULT_WINDOW, meetings
-from wordkin.operators.targets import distances_per_target
+from wordkin.operators.targets import locate_targets
 from wordkin.operators.tokens import with_words, word_counts
 
 _MERGE_GROUPS = 256
@@ -108,14 +109,31 @@ def vocabulary_sizes(documents: DataFrame, target: str, levels: Sequence[str], p
     )
 
 
+def distance_histogram(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per `target`, the number `n` of word occurrences at each `distance` from it.
+
+    The words on one side of a target have the distances 1, 2, ... up to some reach. So it is enough
+    to count reaches, a row per target occurrence rather than per word.
+    """
+    length, half = F.col("length"), F.shiftright("length", 1)
+    sides = F.when(F.isnull("left") | F.isnull("right"), F.array(length)).otherwise(F.array(half, length - half))
+    reaches = gaps(locate_targets(documents, terms), "words").select("target", F.explode(sides).alias("reach"))
+    counts = reaches.where(F.col("reach") > 0).groupBy("target", "reach").count()
+    longest_first = Window.partitionBy("target").orderBy(F.desc("reach"))
+    steps = counts.withColumns(
+        {"n": F.sum("count").over(longest_first), "shorter": F.lead("reach", default=0).over(longest_first)}
+    )
+    distances = F.sequence(F.col("shorter") + 1, F.col("reach").cast("long"))
+    return steps.select("target", F.explode(distances).alias("distance"), "n")
+
+
 def distance_quantiles(documents: DataFrame, terms: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per target, `n_distances` and a column `p<percent>` for each quantile of the distances to it.
 
     No distance exceeds the longest document, so a histogram is a summary of bounded size, and exact.
     """
-    histogram = distances_per_target(documents, terms).groupBy("target", "distance").agg(F.count("*").alias("n"))
     per_target = Window.partitionBy("target")
-    cumulative = histogram.withColumns(
+    cumulative = distance_histogram(documents, terms).withColumns(
         {"reached": F.sum("n").over(per_target.orderBy("distance")), "n_distances": F.sum("n").over(per_target)}
     )
     quantiles = [

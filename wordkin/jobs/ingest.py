@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wordkin.jobs.rank import CORPUS_FORMATS, RankSettings, rank_corpus
 from wordkin.operators.documents import assemble_documents, file_stats, with_average_size, with_content_id
-from wordkin.plans.tasks import concurrently
 from wordkin.plans.workspace import materialize, scratch_scope
 from wordkin.sources.file_tree import Scan, is_text_file, scan_tree
 from wordkin.sources.filesystem import FileSystem
@@ -45,6 +44,14 @@ class ImportedCorpus:
         return self.spark.read.schema("path string").parquet(self.quarantine_path)
 
 
+def _write_corpus(scan: Scan, corpus: ImportedCorpus) -> None:
+    documents = assemble_documents(scan.chunks).drop("closed")
+    if corpus.format == "sequencefile":
+        write_sequence_corpus(documents, corpus.folder)
+    documents.write.parquet(corpus.documents_path)
+    scan.damaged.write.parquet(corpus.quarantine_path)
+
+
 def import_corpus(
     spark: SparkSession,
     source: str,
@@ -65,20 +72,8 @@ def import_corpus(
     files = FileSystem(spark)
     made_for = {"source": files.absolute(source), "format": format, "encoding": encoding}
     if not files.holds_result(output, made_for):
-        with scratch_scope(spark), files.publishing(output, made_for) as folder:
-            scan, draft = scan_tree(spark, source, encoding), ImportedCorpus(spark, folder, format)
-            side = ImportedCorpus(spark, f"{folder}-side", format)
-            documents = assemble_documents(scan.chunks).drop("closed")
-
-            def store_documents() -> None:
-                if format == "parquet":
-                    documents.write.parquet(draft.documents_path)
-                else:
-                    documents.write.parquet(side.documents_path)
-                    write_sequence_corpus(side.documents(), folder)
-
-            concurrently(spark, [store_documents, lambda: scan.damaged.write.parquet(side.quarantine_path)])
-            files.move(f"{side.folder}/_import", f"{folder}/_import")
+        with scratch_scope(spark), files.publishing(output, made_for) as draft:
+            _write_corpus(scan_tree(spark, source, encoding), ImportedCorpus(spark, draft, format))
     return ImportedCorpus(spark, output, format)
 
 
