@@ -54,6 +54,6 @@ def word_families(documents: DataFrame, max_rarity: int = 50) -> DataFrame:
     """
     graph = WordGraph.of(documents, counted=True)
     occurrences = F.col("here.occurrences") + F.col("there.occurrences")
-    strong = graph.with_ends(graph.nodes).where(max_rarity * F.col("meetings") >= occurrences)
+    strong = graph.with_ends(graph.nodes).where(max_rarity * F.col("weight") >= occurrences)
     edges = strong.select(F.col("word_b").alias("high"), F.col("word_a").alias("low"))
     return connected_components(edges).toDF("word", "family", "family_size")

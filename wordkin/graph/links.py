@@ -27,17 +27,17 @@ Send = Callable[[DataFrame], DataFrame]
 
 
 class WordGraph:
-    """An undirected graph over `pairs` of `word_a`, `word_b` and their `meetings`.
+    """An undirected graph over `pairs` of `word_a`, `word_b` and their `weight`.
 
-    `nodes` has each linked `word` with its `degree`, its `strength` (the total of its meetings), any
+    `nodes` has each linked `word` with its `degree`, its `strength` (the total of its weights), any
     further `attributes`, and `node`, a number that sorts as the word does. A common word is linked
     to much of the vocabulary, so every join on an end of a link is salted.
     """
 
     def __init__(self, pairs: DataFrame, attributes: DataFrame | None = None):
-        self.pairs = materialize(pairs.select("word_a", "word_b", "meetings"), "pairs")
-        ends = self.pairs.select(F.explode(F.array("word_a", "word_b")).alias("word"), "meetings")
-        nodes = ends.groupBy("word").agg(F.count("*").alias("degree"), F.sum("meetings").alias("strength"))
+        self.pairs = materialize(pairs.select("word_a", "word_b", "weight"), "pairs")
+        ends = self.pairs.select(F.explode(F.array("word_a", "word_b")).alias("word"), "weight")
+        nodes = ends.groupBy("word").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
         if attributes is not None:
             nodes = nodes.join(attributes, "word")
         self.nodes = materialize(nodes.orderBy("word").withColumn("node", F.monotonically_increasing_id()), "nodes")
@@ -47,8 +47,8 @@ class WordGraph:
     def of(
         cls, documents: DataFrame, window: int = 1, min_meetings: int = MIN_MEETINGS, *, counted: bool = False
     ) -> WordGraph:
-        """Link the words that meet often enough within `window` positions. `counted` adds their `occurrences`."""
-        pairs = pair_matrix(documents, window, min_meetings=min_meetings)
+        """Weigh links by the words' meetings within `window` positions. `counted` adds their `occurrences`."""
+        pairs = pair_matrix(documents, window, min_meetings=min_meetings).withColumnRenamed("meetings", "weight")
         return cls(pairs, word_counts(documents) if counted else None)
 
     @cached_property
@@ -60,7 +60,7 @@ class WordGraph:
         return self._totals.strength or 0
 
     def with_ends(self, values: DataFrame) -> DataFrame:
-        """Each pair's `meetings`, with its words' rows of a per-`word` table as the structs `here` and `there`."""
+        """Each pair's `weight`, with its words' rows of a per-`word` table as the structs `here` and `there`."""
         joined, whole_row = self.pairs, F.struct(*values.columns)
         for end, own, other in (("here", "word_a", "word_b"), ("there", "word_b", "word_a")):
             lookup = values.select("word", whole_row.alias(end))
@@ -69,13 +69,13 @@ class WordGraph:
 
     def lift(self) -> Column:
         """For a row of `with_ends(nodes)`, how many times more often its words meet than chance would have it."""
-        return F.col("meetings") / F.col("here.strength") / F.col("there.strength") * self.total_strength
+        return F.col("weight") / F.col("here.strength") / F.col("there.strength") * self.total_strength
 
     def _routes(self, where: Column, payload: dict[str, Column]) -> DataFrame:
         """Each `node` with its outgoing `links`, over as many `row`s as keep them near `LINKS_PER_ROW`."""
         reverse = F.struct(F.col("there").alias("here"), F.col("here").alias("there"))
         pairs = self.with_ends(self.nodes).where(where & (F.col("word_a") != F.col("word_b")))
-        links = pairs.select("meetings", F.inline(F.array(F.struct("here", "there"), reverse))).select(
+        links = pairs.select("weight", F.inline(F.array(F.struct("here", "there"), reverse))).select(
             "here.node",
             F.col("there.node").alias("receiver"),
             F.pmod(F.hash("there.node"), F.ceil(F.col("here.degree") / LINKS_PER_ROW)).alias("row"),
@@ -91,7 +91,7 @@ class WordGraph:
         """Yield `send`, which passes a table with one row per `node` along the links, in both directions.
 
         In its result `node` is the receiver and `sender` the row's origin. The `payload` columns, like
-        the filter `where`, are computed from a link's `meetings`, its sender `here` and its receiver
+        the filter `where`, are computed from a link's `weight`, its sender `here` and its receiver
         `there`. Every node also receives its own row, marked `own` and with a null payload, so a step
         reads its state once and several steps fit in one plan.
 

@@ -50,7 +50,7 @@ def random_walk(documents: DataFrame, target: str, restart: float = 0.15, tolera
     ]
     stepped = (1 - restart) * F.col("inflow") + F.when(F.col("node") == home.node, restart).otherwise(0.0)
     factors = _chebyshev_factors(1 - restart)
-    with graph.messenger(share=F.col("meetings") / F.col("here.strength")) as send:
+    with graph.messenger(share=F.col("weight") / F.col("here.strength")) as send:
         while state.where(F.abs(now - before) > tolerance * F.abs(now) + sys.float_info.min).count():
             for factor in islice(factors, _WALK_STEPS_PER_CHECKPOINT):
                 accelerated = factor * stepped + (1 - factor) * second_last
@@ -76,7 +76,7 @@ def strongest_paths(documents: DataFrame, target: str) -> DataFrame:
         F.when(own, F.col("previous")).otherwise(F.col("sender")).alias("previous"),
         (~own).alias("fresh"),
     )
-    with graph.messenger(price=F.expr("(here.occurrences + there.occurrences) div meetings")) as send:
+    with graph.messenger(price=F.expr("(here.occurrences + there.occurrences) div weight")) as send:
         while state.where("fresh").count():
             for _ in range(_PATH_STEPS_PER_CHECKPOINT):
                 offers = send(state).where("own OR fresh")

@@ -66,7 +66,8 @@ def topic_report(
     ]
     mixtures = model.transform(texts).withColumn("shares", vector_to_array("topicDistribution"))
     found = locate_targets(mixtures, terms, ["shares"])
-    shares = found.select("target", F.posexplode("shares").alias("topic", "share"))
+    # A plain explode would add a non-empty filter that runs the inference again.
+    shares = found.select("target", F.posexplode_outer("shares").alias("topic", "share"))
     means = shares.groupBy(F.col("target").alias("word"), "topic").agg(F.avg("share").alias("weight"))
     main = top_k(means, topics_per_target, by=["word"], key=rank_key("weight"), tie="topic")
     return small_table(spark, leading, _REPORT).unionByName(main.withColumn("kind", F.lit("watched_term")))
