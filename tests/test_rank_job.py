@@ -95,14 +95,14 @@ def test_a_sheet_skips_bad_requests_and_reruns_only_unfinished_ones(spark, table
     monkeypatch.setattr(requests, "REQUESTS_PER_SCAN", 2)
     documents = table("corpus string, text string", [("c", text) for text in ODD_TEXTS] + [("silent", "!")])
     asked = [
-        (1, "freedom", "1", "c", "w1", "out/a"),
+        (1, "freedom", "1", "c", "w1", "out/a b"),
         (2, "jury", "9", "c", "w2", "out/b"),
         (3, "jury", "2", "c", "w3", "../c"),
         (4, "jury", "0", "silent", "w4", "out/d"),
     ]
     sheet, rows = requests.RequestSheet(spark, f"{tmp_path}/sheet", k=3), table(SCHEMAS["run_requests"], asked)
     assert sheet.run(rows, documents) == 3
-    first = tmp_path / "sheet/out/a/ranking-1.txt"
+    first = tmp_path / "sheet/out/a b/ranking-1.txt"
     first.unlink()
     assert sheet.run(rows, documents) == 1
     assert sheet.run(rows, documents) == 0

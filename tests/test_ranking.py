@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests import naive
 from tests.archive import ODD_TEXTS, read_texts, themed_texts
 from tests.compare import assert_rows
-from wordkin import cooccurrence, rank_words, score_words, top_k, word_stats
+from wordkin import cooccurrence, rank_words, score_words, top_k, top_k_per_score, word_stats
 from wordkin.analysis import curves, thesaurus
 from wordkin.functions.weights import function_number, parse_function_number
 from wordkin.jobs.index import WordIndex
@@ -86,6 +86,12 @@ def test_full_ranks_hold_across_slices_with_a_dominant_group_and_tie(table, as_i
     assert_rows(top_k(scores, 1200, by=["part"]), [row for row in expected if row[0] <= 1200])
 
 
+def test_ties_ignore_roundoff_and_a_null_group_is_a_group(table):
+    rows = [(None, "b", 0.3), (None, "a", 0.1 + 0.2), (None, "c", 0.300001), ("x", "d", 0.3)]
+    kept = top_k_per_score(table("part string, word string, score double", rows), 1, by=["part"], sized=True)
+    assert_rows(kept.drop("score"), [(None, "a", 2), (None, "c", 1), ("x", "d", 1)])
+
+
 def test_a_long_term_list_is_joined_with_the_same_result(corpus, table, monkeypatch, as_if_large):
     documents = corpus(*ODD_TEXTS, *ODD_TEXTS)
     terms = table("target string, term string", [("law", "jury"), ("law", "freedom"), ("j", "jury"), ("c", "capital")])

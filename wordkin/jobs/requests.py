@@ -47,8 +47,11 @@ class RequestSheet:
         self._store = Store(spark, f"{folder}/_sheet", {"k": k})
 
     def ranking_file(self, request: Row) -> str:
-        """Where a request's ranking goes. Segments are escaped, so no `out_dir` leads out of the folder."""
-        segments = [to_folder_name(segment) for segment in request.out_dir.split("/") if segment]
+        """Where a request's ranking goes. Unsafe segments are escaped, so no `out_dir` leads out of the folder."""
+        segments = [
+            to_folder_name(segment) if segment.startswith((".", "_")) or ":" in segment else segment
+            for segment in filter(None, request.out_dir.split("/"))
+        ]
         return "/".join([self._folder, *segments, f"ranking-{request.request_id}.txt"])
 
     def run(self, requests: DataFrame, documents: DataFrame) -> int:

@@ -53,16 +53,19 @@ def top_k(
 
 
 def top_k_per_score(
-    scores: DataFrame, k: int = DEFAULT_LIMIT, *, by: Sequence[str] = (), exact: bool = False
+    scores: DataFrame, k: int = DEFAULT_LIMIT, *, by: Sequence[str] = (), exact: bool = False, sized: bool = False
 ) -> DataFrame:
-    """The first `k` words of every distinct score, with `tie_size`, the size of the group before the cut.
+    """The first `k` words of every distinct score. `sized` adds `tie_size`, the group's size before the cut.
 
     Scores are compared at nine significant digits, or as they are if `exact`.
     """
     grouped = scores.withColumn("_score", F.col("score") if exact else tie_key())
     keys = [*by, "_score"]
-    sizes = grouped.groupBy(*keys).agg(F.count("*").alias("tie_size"))
-    return top_k(grouped, k, by=keys, key=F.col("_score")).join(sizes, keys).select(*scores.columns, "tie_size")
+    kept = top_k(grouped, k, by=keys, key=F.col("_score"))
+    if not sized:
+        return kept.select(*scores.columns)
+    sizes = grouped.groupBy(*keys).count().select(F.struct(*keys).alias("_group"), F.col("count").alias("tie_size"))
+    return kept.withColumn("_group", F.struct(*keys)).join(sizes, "_group").select(*scores.columns, "tie_size")
 
 
 def best_associates(
@@ -80,7 +83,7 @@ def limit_ranking(scores: DataFrame, k: int = DEFAULT_LIMIT, limit: str = "globa
     if limit == "global":
         return top_k(scores, k)
     if limit == "per_score":
-        return rank_words(top_k_per_score(scores, k).drop("tie_size"), key=tie_key())
+        return rank_words(top_k_per_score(scores, k), key=tie_key())
     if limit == "none":
         return rank_words(scores)
     raise ValueError(f"unknown limit {limit!r}: use one of {LIMIT_MODES}")

@@ -133,7 +133,7 @@ FROM ({_ARCHIVED}) QUALIFY row_number() OVER (PARTITION BY run_id, score ORDER B
 def top_k_per_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """At most 100 words for each distinct score of each archived run."""
     scores = restore_archived(read_table(spark, sf_dir, "archived_scores"))
-    return ranking.top_k_per_score(scores, by=["run_id"], exact=True)
+    return ranking.top_k_per_score(scores, by=["run_id"], exact=True, sized=True)
 
 
 WEIGHT_CUSTOM_SQL = sql.ranking("capital", "1 + 10 * exp(-d / 5)")
