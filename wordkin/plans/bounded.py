@@ -8,8 +8,11 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def collect_if_small(frame: DataFrame, max_rows: int) -> list[Row] | None:
     """All rows, or `None` if there are more than `max_rows` and the caller must go another way."""
@@ -17,6 +20,11 @@ def collect_if_small(frame: DataFrame, max_rows: int) -> list[Row] | None:
     return rows if len(rows) <= max_rows else None
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of short rows for broadcast if it is counted as small. Otherwise its joins shuffle."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def pages(frame: DataFrame, size: int) -> Iterator[list[Row]]:
     """A table of settings of any length, `size` rows at a time."""
     rows = frame.toLocalIterator()

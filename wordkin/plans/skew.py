@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from wordkin.plans.workspace import materialize
 ROWS_PER_SALT = 200_000
 MAX_HOT_KEYS = 50_000
 
+Aggregate = Callable[[Column], Column]
+
 
 class Salting:
     """Splits the hot keys of a many-to-one join over as many tasks as their row counts call for.
@@ -49,13 +51,9 @@ class Salting:
 
 
 def _over_preceding(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    aggregate: Callable[[Column], Column],
-    value: Column,
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], aggregate: Aggregate, values: Sequence[Column]
 ) -> DataFrame:
-    """Aggregate the earlier rows of each group in two parts, `_within` and `_carried`.
+    """Aggregate each value over the earlier rows of its group in two parts, the arrays `_within` and `_carried`.
 
     The rows are cut into ordered slices of even size, which are stored so that a retried task sees
     the same cut. A window then spans one slice, and only a total per slice crosses between them.
@@ -66,26 +64,38 @@ def _over_preceding(
     earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(*earlier)
     earlier_rows = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(*earlier)
     part = F.struct(*by, "_slice")
+    across = F.array(*(aggregate(F.col("_totals")[at]).over(earlier_slices) for at in range(len(values))))
     # Only a slice's first group can continue an earlier slice, so this has at most a row per slice.
     carried = (
         sliced.groupBy(*by, "_slice")
-        .agg(aggregate(value).alias("_total"))
-        .select(part.alias("_part"), aggregate(F.col("_total")).over(earlier_slices).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        .agg(F.array(*map(aggregate, values)).alias("_totals"))
+        .select(part.alias("_part"), across.alias("_carried"))
+        .where(F.exists("_carried", F.isnotnull))
+    )
+    within = F.array(*(aggregate(value).over(earlier_rows) for value in values))
+    return sliced.withColumns({"_within": within, "_part": part}).join(F.broadcast(carried), "_part", "left")
+
+
+def with_preceding_sums(
+    rows: DataFrame, values: Mapping[str, Column], by: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add, under each name, the sum of its value over the earlier rows of the group."""
+    zero = F.lit(0)
+    sums = (
+        (F.coalesce(F.col("_carried")[at], zero) + F.coalesce(F.col("_within")[at], zero)).alias(name)
+        for at, name in enumerate(values)
     )
-    within = sliced.withColumn("_within", aggregate(value).over(earlier_rows)).withColumn("_part", part)
-    return within.join(F.broadcast(carried), "_part", "left")
+    return _over_preceding(rows, by, order, F.sum, list(values.values())).select(*rows.columns, *sums)
 
 
 def with_preceding_sum(
     rows: DataFrame, name: str, value: Column, by: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Add the sum of `value` over the earlier rows of the group."""
-    total = F.coalesce("_carried", F.lit(0)) + F.coalesce("_within", F.lit(0))
-    return _over_preceding(rows, by, order, F.sum, value).select(*rows.columns, total.alias(name))
+    """`with_preceding_sums` for a single value."""
+    return with_preceding_sums(rows, {name: value}, by, order)
 
 
 def with_previous(rows: DataFrame, name: str, value: str, by: Sequence[str], order: str) -> DataFrame:
     """Add the previous row's `value`, null on a group's first row."""
-    latest = _over_preceding(rows, by, [order], F.max, F.struct(order, value))
-    return latest.select(*rows.columns, F.coalesce("_within", "_carried")[value].alias(name))
+    latest = _over_preceding(rows, by, [order], F.max, [F.struct(order, value)])
+    return latest.select(*rows.columns, F.coalesce(F.col("_within")[0], F.col("_carried")[0])[value].alias(name))
