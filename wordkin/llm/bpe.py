@@ -70,7 +70,7 @@ class Vocabulary:
         return np.where(found, self._merged[at], _NO_MERGE)
 
     def _merge_short(self, pieces: pa.Array) -> pa.Array:
-        """Merge many pieces in step: each round makes the best merge of every piece that still has one."""
+        """Merge many pieces in step: each pass makes the best merge of every piece that still has one."""
         data, offsets = text_bytes(pieces)
         ids, lengths, owners = self._byte_ids[data], np.diff(offsets), np.arange(len(pieces))
         merges = self._byte_merges[data.astype(np.intp) << 8 | np.roll(data, -1)]

@@ -9,14 +9,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.llm import bpe, mixing
 from wordkin.llm.batches import as_binary, as_struct, list_parts
+from wordkin.llm.jaccard import Similarity, link_documents
 from wordkin.llm.language import fit_languages, identify_languages
+from wordkin.llm.neighbours import VectorIndex
+from wordkin.llm.personal_data import PATTERN_KINDS, find_personal_data, fit_from_cues
+from wordkin.llm.quality_grades import fit_quality, grade_quality, ratings_from_flags
 from wordkin.llm.quality_rules import judge_quality
 from wordkin.llm.sharding import assign_shards
+from wordkin.llm.toxicity import fit_severity_from_flags, score_toxicity
 from wordkin.plans.tasks import ship_with_tasks
 from wordkin.sources.tables import spread, table_path
 
@@ -55,6 +60,41 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
 
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest embeddings, by cosine, of every one whose id is divisible by 50."""
+    embeddings = _read(spark, sf_dir, "embeddings")
+    return VectorIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 50 == 0))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked where their three-word shingles are at least 90% the same."""
+    return link_documents(read_documents(spark, sf_dir), Similarity(n_words=3, threshold=0.9))
+
+
+def toxicity_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document is toxic, and its expected severity from 0 to 3, as learned from `labels`."""
+    documents = read_documents(spark, sf_dir)
+    scored = score_toxicity(documents, fit_severity_from_flags(documents, _read(spark, sf_dir, "labels")))
+    return scored.select("doc_id", "toxic", "toxic_probability", "expected_severity")
+
+
+def _spelled_out(spans: Column | str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a checksum of those that exact patterns found."""
+    documents = read_documents(spark, sf_dir)
+    found = find_personal_data(documents, fit_from_cues(documents))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    counts = (F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS)
+    checksum = F.sha2(_spelled_out(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, checksum, _spelled_out("spans").alias("spans"))
+
+
 def _hex_digests(values: pa.Array) -> pa.Array:
     return pa.array([sha256(value).hexdigest() for value in values.to_pylist()], pa.string())
 
@@ -77,6 +117,13 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encoded.select("doc_id", digests("token_ids").alias("digests")).select("doc_id", "digests.*")
 
 
+def quality_by_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's expected rating, as learned from `labels`, and whether it is likely to be better than junk."""
+    documents = read_documents(spark, sf_dir)
+    graded = grade_quality(documents, fit_quality(documents, ratings_from_flags(_read(spark, sf_dir, "labels"))))
+    return graded.select("doc_id", "kept", "tail_probability", "expected_grade")
+
+
 def quality_by_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality signals, and whether the weighed votes of the rules keep it."""
     judged, _ = judge_quality(read_documents(spark, sf_dir))

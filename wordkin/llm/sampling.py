@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordkin.plans.bounded import collect_if_small, small_table
@@ -22,26 +23,45 @@ class SampleSize(NamedTuple):
     n_bytes: int
 
 
-def bounded_sample(examples: DataFrame, label: str, size: SampleSize) -> DataFrame:
-    """Distinct rows with a `text` and a label, drawn by a hash of the text, up to `size` for each label.
+def _draw(rows: DataFrame, label: str, key: str, n_rows: int) -> DataFrame:
+    """About `n_rows` distinct rows of each label, by a hash of `key`, with the `weight` that each stands for.
 
-    The draw ignores ids and partitioning, and a text that was posted a million times counts once.
-    Raises `ValueError` for more than `MAX_LABELS` labels, which no model here could hold.
+    The label's name seeds the hash, so that a sample of a sample is a fresh draw.
     """
-    labelled = examples.where(F.col(label).isNotNull())
-    rates = labelled.groupBy(label).agg((size.n_texts / F.count("*")).alias("_rate"))
-    rows = collect_if_small(rates, MAX_LABELS)
-    if rows is None:
+    labelled = rows.where(F.col(label).isNotNull())
+    weights = labelled.groupBy(label).agg(F.greatest(F.count("*") / n_rows, F.lit(1.0)).alias("weight"))
+    listed = collect_if_small(weights, MAX_LABELS)
+    if listed is None:
         raise ValueError(f"{label} has more than {MAX_LABELS} different values")
-    drawn = (
-        labelled.join(F.broadcast(small_table(examples.sparkSession, rows, rates.schema)), label)
-        .withColumn("_draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
-        .where(F.col("text").isNotNull() & (F.col("_draw") < F.col("_rate") * _DRAWS))
+    return (
+        labelled.join(F.broadcast(small_table(rows.sparkSession, listed, weights.schema)), label)
+        .withColumn("_draw", F.pmod(F.xxhash64(key, F.lit(label)), F.lit(_DRAWS)))
+        .where(F.col(key).isNotNull() & (F.col("_draw") * F.col("weight") < _DRAWS))
         .distinct()
     )
-    # The rate gives the size on average. Quotas make it a bound, in lanes so that no label is one task's work.
-    lane = Window.partitionBy(label, F.col("_draw") % _LANES).orderBy("_draw", "text")
-    bytes_before = F.sum(F.octet_length("text")).over(lane.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _within_quota(drawn: DataFrame, label: str, size: SampleSize, n_bytes: Column) -> DataFrame:
+    """A draw has the right size on average. Quotas make that a bound, in lanes so that no label is one task's work."""
+    lane = Window.partitionBy(label, F.col("_draw") % _LANES).orderBy("_draw", *drawn.columns)
+    bytes_before = F.sum(n_bytes).over(lane.rowsBetween(Window.unboundedPreceding, -1))
     few_texts = (F.row_number().over(lane) - 1) * _LANES + F.col("_draw") % _LANES < size.n_texts
     few_bytes = F.coalesce(bytes_before, F.lit(0)) * _LANES < size.n_bytes
-    return drawn.withColumn("_fits", few_texts & few_bytes).where("_fits").select(*examples.columns)
+    return drawn.withColumn("_fits", few_texts & few_bytes).where("_fits").drop("_fits")
+
+
+def bounded_sample(examples: DataFrame, label: str, size: SampleSize, also: Sequence[str] = ()) -> DataFrame:
+    """Distinct rows with a label and a `text`, up to `size` for each label, with their `weight` and the `also` columns.
+
+    The draw ignores ids and partitioning, and a text that was posted a million times counts once.
+    Raises `ValueError` for more than `MAX_LABELS` labels, which no model here could hold.
+    """
+    drawn = _draw(examples.select(label, "text", *also), label, "text", size.n_texts)
+    return _within_quota(drawn, label, size, F.octet_length("text")).drop("_draw")
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: SampleSize) -> DataFrame:
+    """`bounded_sample` for labels kept apart, by `doc_id`. Ids are drawn first, so the corpus is not shuffled."""
+    ids = _within_quota(_draw(labels.select("doc_id", label), label, "doc_id", size.n_texts), label, size, F.lit(0))
+    drawn = documents.select("doc_id", "text").dropna().join(F.broadcast(ids), "doc_id").drop("doc_id").distinct()
+    return _within_quota(drawn, label, size, F.octet_length("text")).drop("_draw")
