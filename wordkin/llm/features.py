@@ -10,15 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wordkin.llm.batches import (
-    Words,
-    as_lists,
-    as_struct,
-    hash_strings,
-    row_offsets,
-    split_words,
-    text_bytes,
-)
+from wordkin.llm.batches import Words, as_lists, as_struct, hash_strings, row_offsets, split_words, text_bytes
 from wordkin.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -26,7 +18,7 @@ ship_with_tasks(__name__)
 # Models store only the hashes that they use, so the space can be wide enough that words almost never collide.
 _HASH_BITS = 40
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_STEM_LENGTHS = (3, 5, 7)
+_STEM_LENGTHS = (3, 4, 5, 6)
 _MARK_BYTES = np.array([byte * (chr(byte) in string.punctuation) for byte in range(256)], np.uint64)
 
 # One way of seeing the words: a code for each of some classes, and the class of every occurrence.
@@ -63,7 +55,7 @@ class Features(NamedTuple):
     """Which `views` of the words count, and how.
 
     If `relative`, a feature's value is the root of its share of the text's words, which is independent of length.
-    Otherwise it is 1 when present, so that no amount of other text waters it down.
+    Otherwise it is 1 for one occurrence and approaches 2 for many, and no amount of other text waters it down.
     """
 
     views: Callable[[Words], Iterator[View]]
@@ -81,7 +73,7 @@ class Features(NamedTuple):
             keys.append(words.rows[used] << _HASH_BITS | hashes[occurrences[used]])
         keys, counts = np.unique(np.concatenate(keys), return_counts=True)
         rows = keys >> _HASH_BITS
-        values = np.sqrt(counts / np.bincount(words.rows)[rows]) if self.relative else np.ones(len(keys))
+        values = np.sqrt(counts / np.bincount(words.rows)[rows]) if self.relative else 2 * counts / (counts + 1)
         return rows, keys & ((1 << _HASH_BITS) - 1), values
 
     def vectors(self, texts: pa.Array) -> pa.Array:

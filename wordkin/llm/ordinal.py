@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.llm.batches import as_lists, as_struct, list_parts, over_texts, with_text_columns
@@ -22,6 +22,9 @@ from wordkin.plans.workspace import materialize
 
 ship_with_tasks(__name__)
 
+FEATURES_PER_PASS = 1024
+
+_MAX_PASSES = 3
 _MAX_STEPS = 300
 _RIDGE = 1e-3
 
@@ -30,6 +33,15 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _edges(thresholds: np.ndarray) -> np.ndarray:
+    return np.concatenate([[-np.inf], thresholds, [np.inf]])
+
+
+def _sql_list(hashes: np.ndarray) -> str:
+    """One string is far quicker to hand to Spark than thousands of literals. No hash is negative."""
+    return f"({', '.join(map(str, [-1, *hashes]))})"
+
+
 class OrdinalModel(NamedTuple):
     """`weights` belong to the ascending `hashes`. There is a threshold between each two of the ascending `grades`."""
 
@@ -39,18 +51,11 @@ class OrdinalModel(NamedTuple):
     grades: np.ndarray
     thresholds: np.ndarray
 
-    def latent_scores(self, texts: pa.Array) -> np.ndarray:
-        rows, hashes, values = self.features.entries(texts, only=self.hashes)
-        terms = values * self.weights[np.searchsorted(self.hashes, hashes)]
-        return np.bincount(rows, terms, len(texts)).astype(np.float64)
-
     def grade_chances(self, texts: pa.Array) -> np.ndarray:
         """The probability of each grade for each text."""
-        edges = np.concatenate([[-np.inf], self.thresholds, [np.inf]])
-        return np.diff(_sigmoid(edges - self.latent_scores(texts)[:, None]), axis=1)
-
-    def latent_score(self, text: Column | str) -> Column:
-        return over_texts(lambda texts: pa.array(self.latent_scores(texts)), "double")(text)
+        rows, hashes, values = self.features.entries(texts, only=self.hashes)
+        scores = np.bincount(rows, values * self.weights[np.searchsorted(self.hashes, hashes)], len(texts))
+        return np.diff(_sigmoid(_edges(self.thresholds) - scores[:, None]), axis=1)
 
     def transform(self, documents: DataFrame, min_grade: float, expected: str, tail: str) -> DataFrame:
         """Add the `expected` grade, the `tail` probability of at least `min_grade`, and all `grade_chances`."""
@@ -82,11 +87,13 @@ class Likelihood(NamedTuple):
         weights, first, log_gaps = np.split(parameters, [self.n_features, self.n_features + 1])
         return weights, np.cumsum(np.concatenate([first, np.exp(np.clip(log_gaps, -20, 20))]))
 
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.columns], len(self.levels))
+
     def loss(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         """The negative log likelihood with a slight ridge, and its gradient."""
         weights, thresholds = self.unpack(parameters)
-        scores = np.bincount(self.rows, self.values * weights[self.columns], len(self.levels))
-        edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
+        scores, edges = self.scores(weights), _edges(thresholds)
         lower, upper = edges[self.levels] - scores, edges[self.levels + 1] - scores
         # sigmoid(upper) - sigmoid(lower), factored so that nothing cancels far out in the tails.
         width = -np.expm1(-np.diff(edges))[self.levels]
@@ -100,46 +107,65 @@ class Likelihood(NamedTuple):
         return total, np.concatenate([by_weight + _RIDGE * weights, by_gap])
 
 
-def _most_telling(vectors: DataFrame, mean_grade: float, n_features: int) -> np.ndarray:
-    """The hashes of the features whose texts depart most surely from the mean grade."""
-    departure = F.sum(F.col("value") * (F.col("grade") - mean_grade)) ** 2 / F.sum(F.col("value") ** 2)
-    ranked = (
-        vectors.select("grade", F.inline("vector"))
-        .groupBy("feature")
-        .agg(F.round(departure, 6).alias("departure"))
-        .orderBy(F.desc("departure"), "feature")
-    )
-    return np.sort(ranked.limit(n_features).toArrow()["feature"].to_numpy())
+class OrdinalFitter:
+    """Fits models to a bounded sample of `text`, numeric `grade` and `weight`, as `wordkin.llm.sampling` draws it.
 
-
-def fit_ordinal(
-    sample: DataFrame, features: Features, penalty: float, max_features: int = 2048, non_negative: bool = False
-) -> OrdinalModel:
-    """Fit to a bounded sample of `text`, numeric `grade` and `weight`, as `wordkin.llm.sampling` draws it.
-
-    Spark screens all features down to `max_features`, and an L1 `penalty` picks among those. With
-    `non_negative`, a feature can only raise a grade. Without examples every text has grade 0, and with examples
-    of one grade it has that grade.
+    The feature vectors stay in Spark. Each pass screens all features for those that best explain what the model
+    still gets wrong, and fetches only their columns. An L1 `penalty` then picks among them. With `non_negative`,
+    a feature can only raise a grade. `grades` and `scores` hold each example's grade and latest latent score.
     """
-    vectorise = over_texts(features.vectors, "array<struct<feature: long, value: double>>")
-    vectors = sample.select(F.col("grade").cast("double"), "weight", vectorise("text").alias("vector"))
-    vectors = materialize(vectors, "vectors", wide_rows=True)
-    grades, counts = np.array(sorted(vectors.groupBy("grade").count().collect()) or [(0.0, 1)]).T
-    if len(grades) == 1:
-        return OrdinalModel(features, np.zeros(0, np.int64), np.zeros(0), grades, np.zeros(0))
-
-    hashes = _most_telling(vectors, float(np.average(grades, weights=counts)), max_features)
-    screened = F.expr(f"filter(vector, entry -> entry.feature IN ({', '.join(map(str, [-1, *hashes]))}))")
-    examples = vectors.withColumn("vector", screened).select("grade", "weight", "vector.feature", "vector.value")
-    examples = examples.toArrow()
-    (present, offsets), (values, _) = list_parts(examples["feature"]), list_parts(examples["value"])
-    levels, importance = np.searchsorted(grades, examples["grade"].to_numpy()), examples["weight"].to_numpy()
-    rows, columns = np.repeat(np.arange(len(levels)), np.diff(offsets)), np.searchsorted(hashes, present)
-    likelihood = Likelihood(rows, columns, values, len(hashes), levels, importance / importance.mean())
-
-    at_most = np.cumsum(np.bincount(levels, importance))[:-1] / importance.sum()
-    blind = np.log(at_most / (1 - at_most))
-    start = np.concatenate([np.zeros(len(hashes)), blind[:1], np.log(np.diff(blind))])
-    l1 = penalty * (np.arange(len(start)) < len(hashes))
-    weights, thresholds = likelihood.unpack(minimise(likelihood.loss, start, _MAX_STEPS, l1, non_negative))
-    return OrdinalModel(features, hashes[weights != 0], weights[weights != 0], grades, thresholds)
+
+    def __init__(self, sample: DataFrame, features: Features, penalty: float, non_negative: bool = False):
+        self._features, self._penalty, self._non_negative = features, penalty, non_negative
+        vector = over_texts(features.vectors, "array<struct<feature: long, value: double>>")("text").alias("vector")
+        example = F.xxhash64("text", "grade").alias("example")
+        self._vectors = materialize(sample.select(example, "grade", "weight", vector), "vectors", wide_rows=True)
+        examples = self._vectors.drop("vector").toArrow().sort_by("example")
+        self._examples, weights = examples["example"], examples["weight"].to_numpy()
+        self._importance = weights * len(weights) / (weights.sum() or 1)
+        self._hashes = np.zeros(0, np.int64)
+        self.grades, self.scores = examples["grade"].to_numpy().astype(float), np.zeros(len(weights))
+
+    def _screen(self, residuals: np.ndarray) -> np.ndarray:
+        """The most promising unused features, of those that pull on the likelihood harder than the penalty."""
+        pulls = pa.table({"example": self._examples, "residual": residuals * self._importance})
+        pull = F.sum(F.col("value") * F.col("residual"))
+        ranked = (
+            self._vectors.join(F.broadcast(self._vectors.sparkSession.createDataFrame(pulls)), "example")
+            .select("residual", F.inline("vector"))
+            .groupBy("feature")
+            .agg(pull.alias("pull"), (pull * pull / F.sum(F.col("value") * F.col("value"))).cast("float").alias("gain"))
+            .where((F.col("pull") if self._non_negative else F.abs("pull")) > self._penalty)
+            .where(f"NOT feature IN {_sql_list(self._hashes)}")
+            .orderBy(F.desc("gain"), "feature")
+        )
+        return ranked.limit(FEATURES_PER_PASS).toArrow()["feature"].to_numpy()
+
+    def _likelihood(self, hashes: np.ndarray, levels: np.ndarray) -> Likelihood:
+        entries = F.expr(f"filter(vector, entry -> entry.feature IN {_sql_list(hashes)})")
+        fetched = self._vectors.withColumn("vector", entries).select("example", "vector.feature", "vector.value")
+        fetched = fetched.toArrow().sort_by("example")
+        (present, offsets), (values, _) = list_parts(fetched["feature"]), list_parts(fetched["value"])
+        rows = np.repeat(np.arange(len(levels)), np.diff(offsets))
+        return Likelihood(rows, np.searchsorted(hashes, present), values, len(hashes), levels, self._importance)
+
+    def fit(self) -> OrdinalModel:
+        """Without examples every text gets grade 0, and with examples of one grade it gets that grade."""
+        grades, levels = np.unique(self.grades, return_inverse=True)
+        if len(grades) < 2:
+            return OrdinalModel(self._features, self._hashes[:0], np.zeros(0), np.append(grades, 0)[:1], np.zeros(0))
+        at_most = np.cumsum(np.bincount(levels, self._importance))[:-1] / len(levels)
+        blind = np.log(at_most / (1 - at_most))
+        self.scores, thresholds, weights = np.zeros(len(levels)), blind, None
+        for _ in range(_MAX_PASSES):
+            edges = _edges(thresholds)
+            found = self._screen(_sigmoid(edges[levels] - self.scores) - _sigmoid(self.scores - edges[levels + 1]))
+            if weights is not None and not len(found):
+                break
+            hashes = np.union1d(self._hashes, found)
+            likelihood = self._likelihood(hashes, levels)
+            start = np.concatenate([np.zeros(len(hashes)), blind[:1], np.log(np.diff(blind))])
+            l1 = self._penalty * (np.arange(len(start)) < len(hashes))
+            weights, thresholds = likelihood.unpack(minimise(likelihood.loss, start, _MAX_STEPS, l1, self._non_negative))
+            self.scores, self._hashes, weights = likelihood.scores(weights), hashes[weights != 0], weights[weights != 0]
+        return OrdinalModel(self._features, self._hashes, weights, grades, thresholds)

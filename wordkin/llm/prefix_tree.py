@@ -111,6 +111,7 @@ def join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
     The row has `n_links`, the copies of its partners, and `root`, the smallest node it reaches within the tile.
     Sets that share several blocks are compared in the first of them only, so that no link counts twice.
+    Each row's `shingles` must be in the global order: by their `frequencies`, then by code.
     """
     block, probing, stored = (tile[name][0].as_py() for name in ("block", "probing", "stored"))
     paths, chunks = _ranked_paths(tile), tile["chunk"].to_numpy()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.llm.features import Features, style
-from wordkin.llm.ordinal import OrdinalModel, fit_ordinal
+from wordkin.llm.ordinal import OrdinalFitter, OrdinalModel
 from wordkin.llm.sampling import SampleSize, labelled_sample
 
 JUNK, OFFENSIVE, CLEAN = range(3)
@@ -26,10 +26,10 @@ def ratings_from_flags(flags: DataFrame) -> DataFrame:
 
 
 def fit_quality(
-    documents: DataFrame, ratings: DataFrame, sample: SampleSize = SAMPLE_PER_GRADE, penalty: float = 0.3
+    documents: DataFrame, ratings: DataFrame, sample: SampleSize = SAMPLE_PER_GRADE, penalty: float = 0.1
 ) -> OrdinalModel:
     """Learn from a table of `doc_id` and `grade`, where higher is better. `sample` bounds the texts of each grade."""
-    return fit_ordinal(labelled_sample(documents, ratings, "grade", sample), _FEATURES, penalty)
+    return OrdinalFitter(labelled_sample(documents, ratings, "grade", sample), _FEATURES, penalty).fit()
 
 
 def grade_quality(

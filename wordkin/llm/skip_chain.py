@@ -6,6 +6,7 @@ Label 0 means no entity. Arrays over labels and nodes have the labels on their f
 
 from __future__ import annotations
 
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -45,19 +46,26 @@ class Beliefs:
         self._top = scores.max(axis=0)
         self._products = np.exp(scores - self._top)
         self._inboxes = [[np.ones((len(scores), len(end))) for end in ends] for ends in edges]
-        for _ in range(_MAX_SWEEPS):
-            if max([self._send(kind, to) for kind in range(len(edges)) for to in (1, 0)]) < _TOLERANCE:
+        self._heard_in = np.zeros(scores.shape[1], np.int8)
+        for sweep in range(1, _MAX_SWEEPS + 1):
+            for kind, to in product(range(len(edges)), (1, 0)):
+                self._send(kind, to, sweep)
+            if not (self._heard_in == sweep).any():
                 break
         self.marginals = self._products / self._products.sum(axis=0)
 
-    def _send(self, kind: int, to: int) -> float:
-        """Renew the messages to one end of all edges of a kind, and return their largest relative change."""
+    def _send(self, kind: int, to: int, sweep: int) -> None:
+        """Renew the messages to one end of the edges of a kind, from the nodes that have heard news lately."""
         ends, inboxes, potential = self._edges[kind], self._inboxes[kind], self._potentials[kind]
-        message = (potential.T if to else potential) @ (self._products.take(ends[1 - to], axis=1) / inboxes[1 - to])
+        due = np.flatnonzero(self._heard_in[ends[1 - to]] >= sweep - 1)
+        senders, receivers = ends[1 - to][due], ends[to][due]
+        others = self._products.take(senders, axis=1) / inboxes[1 - to].take(due, axis=1)
+        message = np.einsum("ba,an->bn", potential.T if to else potential, others)
         message /= message.sum(axis=0)
-        change, inboxes[to] = message / inboxes[to], message
-        self._products[:, ends[to]] *= change
-        return change.max(initial=1) - 1
+        change = message / inboxes[to].take(due, axis=1)
+        inboxes[to][:, due] = message
+        self._products[:, receivers] = self._products.take(receivers, axis=1) * change
+        self._heard_in[receivers[np.abs(change - 1).max(axis=0) > _TOLERANCE]] = sweep
 
     def summary(self) -> tuple[float, np.ndarray]:
         """The Bethe estimate of the log partition function, and each kind of edge's expected label pairs."""

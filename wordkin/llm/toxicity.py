@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.llm.features import Features, wording
-from wordkin.llm.ordinal import OrdinalModel, fit_ordinal
+from wordkin.llm.ordinal import OrdinalFitter, OrdinalModel
 from wordkin.llm.sampling import SampleSize, labelled_sample
-from wordkin.plans.workspace import materialize
 
 SAMPLE_PER_LABEL = SampleSize(n_texts=4096, n_bytes=32 << 20)
 
 _FEATURES = Features(wording, relative=False)
 
 
-def _fit(sample: DataFrame, penalty: float) -> OrdinalModel:
+def _fitter(documents: DataFrame, grades: DataFrame, sample: SampleSize, penalty: float) -> OrdinalFitter:
     """Words only ever add severity, so abuse cannot be hidden in a long and friendly text."""
-    return fit_ordinal(sample, _FEATURES, penalty, non_negative=True)
+    return OrdinalFitter(labelled_sample(documents, grades, "grade", sample), _FEATURES, penalty, non_negative=True)
 
 
 def fit_severity(
-    documents: DataFrame, grades: DataFrame, sample: SampleSize = SAMPLE_PER_LABEL, penalty: float = 1.0
+    documents: DataFrame, grades: DataFrame, sample: SampleSize = SAMPLE_PER_LABEL, penalty: float = 0.3
 ) -> OrdinalModel:
     """Learn from a table of `doc_id` and `grade`, where 0 is harmless. `sample` bounds the texts of each grade."""
-    return _fit(labelled_sample(documents, grades, "grade", sample), penalty)
+    return _fitter(documents, grades, sample, penalty).fit()
 
 
 def fit_severity_from_flags(
@@ -32,7 +32,7 @@ def fit_severity_from_flags(
     flags: DataFrame,
     n_levels: int = 3,
     sample: SampleSize = SAMPLE_PER_LABEL,
-    penalty: float = 1.0,
+    penalty: float = 0.3,
 ) -> OrdinalModel:
     """Learn severities from 0 to `n_levels` where a table of `doc_id` and `toxic` says only yes or no.
 
@@ -40,12 +40,12 @@ def fit_severity_from_flags(
     how much of it they use, so the levels are relative to the corpus. `sample` bounds the texts of each flag.
     """
     graded = flags.select("doc_id", F.col("toxic").cast("boolean").cast("int").alias("grade"))
-    drawn = materialize(labelled_sample(documents, graded, "grade", sample), "flagged", wide_rows=True)
-    scored = drawn.withColumn("abuse", _fit(drawn, penalty).latent_score("text"))
-    shares = [level / n_levels for level in range(1, n_levels)]
-    cuts = scored.where(F.col("grade") == 1).approxQuantile("abuse", shares, 0)
-    level = sum(((F.col("abuse") > cut).cast("int") for cut in cuts), F.lit(1))
-    return _fit(scored.withColumn("grade", F.col("grade") * level), penalty)
+    fitter = _fitter(documents, graded, sample, penalty)
+    if fitter.grades.any():
+        fitter.fit()
+        cuts = np.quantile(fitter.scores[fitter.grades > 0], np.arange(1, n_levels) / n_levels)
+        fitter.grades *= 1 + np.searchsorted(cuts, fitter.scores)
+    return fitter.fit()
 
 
 def score_toxicity(documents: DataFrame, model: OrdinalModel, min_probability: float = 0.5) -> DataFrame:
