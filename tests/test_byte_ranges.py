@@ -2,6 +2,7 @@
 
 import bz2
 import random
+import tracemalloc
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from wordkin.sources.byte_ranges import DamagedFile, whole_lines
 
 TEXT = bytes(random.Random(0).choices(b"abcdefghijklmnopqrstuvwxyz   \r\n", k=450_000))
 PACKED = bz2.compress(TEXT, 1)
+# The 48 bits that start a bzip2 block, and those that end a stream.
+BLOCK_MARK, END_MARK = f"{0x314159265359:048b}", f"{0x177245385090:048b}"
 
 
 def read_lines(content: bytes, compressed: bool, range_bytes: int) -> list[bytes]:
@@ -31,9 +34,10 @@ def test_plain_ranges_partition_the_lines(text, range_bytes, read_bytes, run_byt
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.text("ab\r\n", max_size=6), min_size=1, max_size=6), st.integers(1, 120))
-def test_concatenated_streams_in_ranges_of_any_size(parts, range_bytes):
+def test_concatenated_streams_in_reads_and_ranges_of_any_size(parts, n_bytes):
     packed = b"".join(bz2.compress(part.encode()) for part in parts)
-    assert read_lines(packed, True, range_bytes) == "".join(parts).encode().splitlines()
+    with patch.object(byte_ranges, "READ_BYTES", n_bytes):
+        assert read_lines(packed, True, n_bytes) == "".join(parts).encode().splitlines()
 
 
 @pytest.mark.parametrize("range_bytes", [30_000, 100_000, len(PACKED)])
@@ -41,15 +45,22 @@ def test_blocks_that_are_not_byte_aligned(range_bytes):
     assert read_lines(PACKED, True, range_bytes) == TEXT.splitlines()
 
 
-def test_data_that_looks_like_a_mark_is_passed_over():
-    real_marks = byte_ranges._marks
+def test_an_archive_is_streamed_in_bounded_memory():
+    packed = bz2.compress(b"0123456789abcde\n" * (1 << 16), 1) * 64
+    tracemalloc.start()
+    n_bytes = sum(map(len, whole_lines(pa.BufferReader(packed), True, 0, 1)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_bytes == 64 << 20 and peak < 16 << 20
 
-    def with_false_ones(file, start):
-        false = [(bit, byte_ranges._BLOCK_MARK) for bit in range(1001, 8 * len(PACKED) - 200, 300_007)]
-        yield from sorted([*real_marks(file, start), *(mark for mark in false if mark[0] >= 8 * start)])
 
-    with patch.object(byte_ranges, "_marks", with_false_ones):
-        assert read_lines(PACKED, True, 100_000) == TEXT.splitlines()
+def _without_second_block() -> bytes:
+    """Every block that is left is sound; only the checksum of the whole stream shows the loss."""
+    bits = f"{int.from_bytes(PACKED, 'big'):0{8 * len(PACKED)}b}"
+    header, first, _, *rest = bits.split(BLOCK_MARK)
+    shorter = BLOCK_MARK.join([header, first, *rest])
+    shorter = shorter[: shorter.rindex(END_MARK) + 80]
+    return (int(shorter, 2) << -len(shorter) % 8).to_bytes((len(shorter) + 7) // 8, "big")
 
 
 def _flipped(at: int) -> bytes:
@@ -66,13 +77,15 @@ DAMAGED = {
     "bad first block": _flipped(500),
     "bad middle block": _flipped(140_000),
     "bad last block": _flipped(len(PACKED) - 500),
+    "one block removed": _without_second_block(),
+    "bad stream checksum": _flipped(len(PACKED) - 3),
     "junk at the end": PACKED + b"junk",
     "junk between streams": PACKED + b"junk" + PACKED,
     "second stream cut": PACKED + PACKED[:3],
 }
 
 
-@pytest.mark.parametrize("range_bytes", [100_000, 10_000_000])
+@pytest.mark.parametrize("range_bytes", [1_000, 100_000, 10_000_000])
 @pytest.mark.parametrize("fault", DAMAGED)
 def test_damage_is_noticed_wherever_it_lies(fault, range_bytes):
     with pytest.raises(DamagedFile):

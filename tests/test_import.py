@@ -1,6 +1,5 @@
 import bz2
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
@@ -8,11 +7,13 @@ from pyspark.errors import PythonException
 from tests import naive
 from tests.archive import RAW_FILES, marked, read_rows
 from tests.compare import QUERIES, STATEMENTS, assert_rows, assert_same_table, run_sql
-from wordkin import import_corpus
+from wordkin import RankSettings, import_corpus
 from wordkin.jobs import ingest
+from wordkin.jobs.rank import read_stored_corpus
 from wordkin.operators.documents import assemble_documents
 from wordkin.sources import file_tree
 from wordkin.sources.file_tree import scan_tree, write_tree
+from wordkin.sources.score_files import read_ranking
 from wordkin.sources.sequence_files import read_sequence_corpus, write_folders, write_sequence_corpus
 
 DAMAGED = [("bad/zero.bz2",), ("bad/plain.txt.bz2",), ("bad/cut.bz2",)]
@@ -53,7 +54,7 @@ def test_import_queries(spark, tables):
 
 def test_scan_queries(spark, tables):
     files = [(*file, naive.file_lines(*file)) for file in read_rows(tables, "raw_files", "path", "content")]
-    readable = [file for file in files if isinstance(file[2], list) and file[2]]
+    readable = [file for file in files if isinstance(file[2], list)]
     numbered = [(path, *line) for path, _, lines in readable for line in enumerate(lines, start=1)]
     assert_rows(QUERIES["scan_text_tree"](spark, tables), numbered)
     sizes = [(path, path.endswith(".bz2"), len(raw), len(lines), len("".join(lines))) for path, raw, lines in readable]
@@ -79,16 +80,17 @@ def test_tiny_ranges_and_a_fanned_out_listing_change_nothing(spark, tree, monkey
     assert_rows(scan.damaged, DAMAGED)
 
 
-def test_one_large_archive_is_read_in_parallel_and_late_damage_voids_all_of_it(spark, tmp_path, as_if_large):
+def test_one_large_archive_is_assembled_from_many_chunks_and_late_damage_voids_all_of_it(spark, tmp_path, as_if_large):
     rng = random.Random(0)
     packed = bz2.compress(marked("\n".join(rng.choice(["<M>"] + [str(rng.random())] * 9) for _ in range(25_000))), 1)
     (tmp_path / "whole.bz2").write_bytes(packed)
     # Deliberately corrupted for the test.
     (tmp_path / "cut.bz2").write_bytes(packed[:-20])
+    (tmp_path / "checksum.bz2").write_bytes(packed[:-3] + bytes([packed[-3] ^ 1]) + packed[-2:])
     scan = scan_tree(spark, str(tmp_path), range_bytes=50_000)
-    assert scan.chunks.select("block").distinct().count() > 2
+    assert scan.chunks.count() > 2
     assert_rows(assemble_documents(scan.chunks).drop("closed"), naive.imported([("whole.bz2", packed)]))
-    assert_rows(scan.damaged, [("cut.bz2",)])
+    assert_rows(scan.damaged, [("cut.bz2",), ("checksum.bz2",)])
 
 
 @pytest.mark.parametrize("name", ["split_documents", "assemble_documents", "read_ranking_files"])
@@ -96,24 +98,64 @@ def test_ordered_work_holds_when_a_file_spans_slices(spark, awkward_archive, as_
     assert_same_table(QUERIES[name](spark, awkward_archive).toArrow(), run_sql(STATEMENTS[name], awkward_archive))
 
 
-def test_a_stopped_import_is_rerun_without_repeats(spark, tree, tmp_path, monkeypatch):
-    output = f"{tmp_path}/out/corpus"
+def test_a_stopped_import_keeps_its_finished_files_and_is_rerun_without_repeats(spark, tree, tmp_path, monkeypatch):
+    output = tmp_path / "out/corpus"
+    monkeypatch.setattr(ingest, "BATCH_BYTES_PER_CORE", 200_000)
 
-    def write_then_stop(documents, folder):
+    def stop_in_the_second_batch(documents, folder):
         write_sequence_corpus(documents, folder)
-        raise InterruptedError
+        if list(output.glob("batch-*")):
+            raise InterruptedError
 
     with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
-        stopping.setattr(ingest, "write_sequence_corpus", write_then_stop)
-        import_corpus(spark, tree, output)
-    assert not list(Path(output).parent.iterdir())
-
-    import_corpus(spark, tree, output)
-    corpus = import_corpus(spark, tree, output)
-    assert_rows(read_sequence_corpus(spark, output), [row[2:] for row in naive.imported(RAW_FILES.items())])
-    assert_rows(corpus.quarantine(), DAMAGED)
-    with pytest.raises(FileExistsError):
-        import_corpus(spark, f"{tree}/sub", output)
+        stopping.setattr(ingest, "write_sequence_corpus", stop_in_the_second_batch)
+        import_corpus(spark, tree, str(output))
+    assert sorted(path.name for path in output.glob("[!.]*")) == ["_corpus.json", "batch-00000001"]
+
+    corpus = import_corpus(spark, tree, str(output))
+    import_corpus(spark, f"{tree}/sub", str(output))
+    assert corpus.batches() == ["batch-00000001", "batch-00000002"]
+    assert_rows(read_sequence_corpus(spark, str(output)), [row[2:] for row in naive.imported(RAW_FILES.items())])
+    assert_rows(corpus.quarantine().select("path"), DAMAGED)
+
+
+@pytest.mark.parametrize("format", ["sequencefile", "parquet"])
+def test_a_corpus_grows_by_new_sources_and_new_and_rewritten_files(spark, tmp_path, format):
+    def import_tree(name: str, files: dict[str, bytes]) -> ingest.ImportedCorpus:
+        (tmp_path / name).mkdir(exist_ok=True)
+        for path, content in files.items():
+            (tmp_path / name / path).write_bytes(content)
+        return import_corpus(spark, f"{tmp_path}/{name}", f"{tmp_path}/corpus [1]", name=name, format=format)
+
+    sound = bz2.compress(b"sound at first")
+    import_tree("one", {"same.txt": b"a copy", "gone.txt": b"a copy", "edit.txt": b"old text", "rot.bz2": sound})
+    import_tree("two", {"edit.txt": b"other source"})
+    (tmp_path / "one/gone.txt").unlink()
+    # The archive is deliberately cut short for the test.
+    corpus = import_tree("one", {"edit.txt": b"new text", "rot.bz2": sound[:-4], "added.txt": b"added later"})
+
+    stored = [("one", "same.txt", "a copy "), ("one", "gone.txt", "a copy "), ("one", "edit.txt", "new text ")]
+    stored += [("one", "added.txt", "added later "), ("two", "edit.txt", "other source ")]
+    assert_rows(corpus.documents().select("source", "path", "text"), stored)
+    assert_rows(read_stored_corpus(spark, corpus.folder, format).select("text"), [row[2:] for row in stored])
+    assert_rows(corpus.quarantine(), [("one", "rot.bz2")])
+    assert corpus.replaced_batches() == [f"{corpus.folder}/batch-00000001"]
+
+
+def test_a_ranking_never_reuses_the_scores_of_an_older_corpus(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    settings = RankSettings("cat", corpus_format="parquet")
+    for word in ("first", "second"):
+        (tmp_path / f"in/{word}.txt").write_text(f"cat {word}")
+        ingest.import_and_rank(spark, f"{tmp_path}/in", f"{tmp_path}/work", f"{tmp_path}/{word}", settings)
+    assert_rows(read_ranking(spark, f"{tmp_path}/second"), [(1, "first", 0.0), (2, "second", 0.0)])
+
+
+def test_an_import_refuses_a_folder_that_is_not_its_own_kind_of_corpus(spark, tree, tmp_path):
+    assert_rows(import_corpus(spark, f"{tree}/skip.md", f"{tmp_path}/out").documents(), [])
+    for output, options in ((tree, {}), (f"{tmp_path}/out", {"encoding": "utf-8"})):
+        with pytest.raises(FileExistsError):
+            import_corpus(spark, f"{tree}/basic.txt", output, **options)
 
 
 def test_a_single_file_can_be_imported_as_utf8(spark, tree, tmp_path):
@@ -154,3 +196,18 @@ def test_converting_twice_adds_no_rows(spark, table, tmp_path):
     write_folders(documents, "corpus", f"{tmp_path}/in", write_sequence_corpus)
     ingest.convert_corpora(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert_rows(ingest.convert_corpora(spark, f"{tmp_path}/in", f"{tmp_path}/out"), rows)
+
+
+def test_a_table_is_read_once_however_many_folders_it_fills(spark, table, tmp_path):
+    rows = [(name, "id", "text") for name in ("", "a/b", "_é", "null")]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    documents = table("corpus string, doc_id string, text string", rows)
+    write_folders(documents.mapInArrow(counted, documents.schema), "corpus", f"{tmp_path}/in", write_sequence_corpus)
+    assert n_read.value == len(rows)
+    assert_rows(ingest.convert_corpora(spark, f"{tmp_path}/in", f"{tmp_path}/out"), rows)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from wordkin import cooccurrence, target_distances
 from wordkin.analysis.comparisons import ranking_by_group
+from wordkin.functions.weights import inverse
+from wordkin.jobs.index import WordIndex
 from wordkin.operators.pairs import meetings
-from wordkin.operators.targets import distances_per_target, watched_words
+from wordkin.operators.targets import distances_per_target, stats_per_target, watched_words
 from wordkin.operators.tokens import vocabulary
 from wordkin.plans import skew
 from wordkin.plans.workspace import materialize, scratch_scope, shared_folder
@@ -48,6 +50,30 @@ def test_per_document_work_tokenizes_once_and_never_shuffles(posts, table, plan_
     assert plan_of(vocabulary(posts, "board")).count("regexp_replace") == 1
 
 
+def test_many_targets_and_the_word_counts_share_one_pass(spark, corpus, table):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    documents, terms = corpus("cat a", "a dog cat", "a"), watched_words(table("term string", [("cat",), ("dog",)]))
+    stats = stats_per_target(documents.mapInArrow(counted, documents.schema), terms)
+    expected = [("cat", "a", 2, 3), ("cat", "dog", 1, 1), ("dog", "a", 1, 3), ("dog", "cat", 1, 2)]
+    assert_rows(stats.select("target", "word", "weight_sum", "occurrences"), expected)
+    assert n_read.value == 3
+
+
+def test_the_index_reads_only_its_targets_segments_and_shuffles_only_sums(spark, plan_of, tmp_path, as_if_large):
+    documents = spark.range(0, 4, numPartitions=4).select(F.format_string("own%d a a b", "id").alias("text"))
+    weights = WordIndex.build(documents, f"{tmp_path}/index").weights({"own2": inverse})
+    plan = plan_of(weights)
+    assert plan.count("Exchange") == 1 and "Join" not in plan and "EqualTo(segment,2)" in plan
+    assert "partial_sum" in plan.split("Exchange")[1].splitlines()[1]
+    assert_rows(weights, [("own2", "a", 2 + 1.5), ("own2", "b", 1 + 1 / 3)])
+
+
 def test_groups_are_cut_to_their_top_before_the_shuffle(posts, plan_of):
     assert "row_number(), 20, Partial" in plan_of(ranking_by_group(posts, "capital", "board"))
 

@@ -7,10 +7,11 @@ import pytest
 from tests import naive
 from tests.archive import ODD_TEXTS
 from tests.compare import assert_rows
-from wordkin import RankSettings, rank_corpus
+from wordkin import LabelledWeight, RankSettings, rank_corpus
 from wordkin.jobs import requests
 from wordkin.jobs.rank import rank_archived_runs
-from wordkin.sources.score_files import write_ranking, write_scores
+from wordkin.sources.filesystem import FileSystem
+from wordkin.sources.score_files import read_ranking, write_ranking, write_scores
 from wordkin.sources.sequence_files import write_sequence_corpus
 from wordkin.sources.tables import SCHEMAS
 
@@ -49,7 +50,8 @@ def test_a_restart_ranks_stored_scores_without_the_corpus(spark, folders, score_
 def test_a_restart_refuses_foreign_or_incomplete_scores(spark, folders):
     corpus, scores, output = folders
     rank_corpus(spark, corpus, scores, None, SETTINGS)
-    for change in ({"target": "jury"}, {"weight": 2}, {"weight": lambda d: 1 + d}, {"distance": "cursor"}):
+    namesake = LabelledWeight("inverse", lambda d: 1 + d)
+    for change in ({"target": "jury"}, {"weight": 2}, {"weight": namesake}, {"distance": "cursor"}):
         with pytest.raises(FileExistsError, match="other parameters"):
             rank_corpus(spark, *folders, replace(SETTINGS, **change), resume=True)
     parts(scores)[0].unlink()
@@ -61,6 +63,45 @@ def test_a_restart_refuses_foreign_or_incomplete_scores(spark, folders):
     assert not Path(output).exists()
 
 
+def test_a_custom_weight_is_recognised_by_its_label_and_needs_one(spark, folders):
+    corpus, scores, output = folders
+    first, second = (RankSettings("freedom", LabelledWeight(label, lambda d: 1 + 1 / d)) for label in ("v1", "v2"))
+    rank_corpus(spark, corpus, scores, None, first)
+    with pytest.raises(FileExistsError, match="custom:v1"):
+        rank_corpus(spark, *folders, second, resume=True)
+    rank_corpus(spark, *folders, first, resume=True)
+    assert ranked_words(output) == [word for _, word, _ in naive.ranking(ODD_TEXTS, "freedom", 1)]
+    with pytest.raises(ValueError, match="label"):
+        RankSettings("freedom", lambda d: 1 + d)
+
+
+@pytest.mark.parametrize("format", ["sequencefile", "parquet"])
+def test_a_pattern_pools_each_matching_corpus_once(spark, corpus, tmp_path, format):
+    write = write_sequence_corpus if format == "sequencefile" else lambda rows, folder: rows.write.parquet(folder)
+    for name in ("y2005", "y2006", "Y2007", "_y2006", "misc"):
+        write(corpus(f"freedom shared {name}").coalesce(1), f"{tmp_path}/in/{name}")
+    settings = RankSettings("freedom", corpus_format=format)
+    rank_corpus(spark, f"{tmp_path}/in/{{y200*,*6}}", f"{tmp_path}/scores", f"{tmp_path}/ranking", settings)
+    expected = [(1, "shared", naive.score(2, 2)), (2, "y2005", 0.0), (3, "y2006", 0.0)]
+    assert_rows(read_ranking(spark, f"{tmp_path}/ranking"), expected)
+    with pytest.raises(FileNotFoundError, match="nothing matches"):
+        rank_corpus(spark, f"{tmp_path}/in/y19??", f"{tmp_path}/no-scores", f"{tmp_path}/no-ranking", settings)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["in", "ranking", "scores"]
+
+
+def test_a_long_ranking_is_sorted_in_parts_and_joined_into_one_file(spark, folders, as_if_large, monkeypatch):
+    n_parts, concatenate = [], FileSystem.concatenate
+
+    def counting(files, folder, destination):
+        n_parts.append(len(files.children(folder)))
+        concatenate(files, folder, destination)
+
+    monkeypatch.setattr(FileSystem, "concatenate", counting)
+    rank_corpus(spark, *folders, replace(SETTINGS, limit="per_score"))
+    assert n_parts[0] > 1 and len(parts(folders[2])) == 1
+    assert ranked_words(folders[2]) == [word for _, word, _ in naive.ranking(ODD_TEXTS, "freedom", 1)]
+
+
 @pytest.mark.parametrize("existing", ["scores", "ranking"])
 def test_existing_folders_are_refused_before_any_work(spark, tmp_path, existing):
     (tmp_path / existing).mkdir()

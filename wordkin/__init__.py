@@ -1,5 +1,6 @@
 """Word-association analytics over large text corpora, on Spark."""
 
+from wordkin.functions.weights import LabelledWeight
 from wordkin.jobs.ingest import import_corpus
 from wordkin.jobs.rank import RankSettings, rank_corpus
 from wordkin.operators.distances import target_distances, weigh
@@ -9,6 +10,7 @@ from wordkin.operators.tokens import tokenize
 from wordkin.session import build_session
 
 __all__ = [
+    "LabelledWeight",
     "RankSettings",
     "build_session",
     "cooccurrence",

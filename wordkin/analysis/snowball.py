@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from wordkin.functions.text import normalize_target
 from wordkin.operators.ranking import best_associates
-from wordkin.operators.targets import watched_words, weights_per_target
-from wordkin.operators.tokens import word_counts
+from wordkin.operators.targets import watched_words, weights_and_counts, weights_per_target
 from wordkin.plans.bounded import small_table
 from wordkin.plans.workspace import materialize
 
@@ -18,14 +17,15 @@ from wordkin.plans.workspace import materialize
 def snowball(documents: DataFrame, target: str, depth: int = 4, k: int = 10, min_weight: int = 2) -> DataFrame:
     """Rank the target's `k` best associates, then theirs, and so on: `step`, `target`, `rank`, `word`, `score`.
 
-    All the targets of a step share one scan, and no word is a target twice.
+    All the targets of a step share one scan, the first of which also counts the words. No word is a target twice.
     """
-    counts = materialize(word_counts(documents).where(F.col("occurrences") >= min_weight), "counts")
     frontier = small_table(documents.sparkSession, [(normalize_target(target),)], "word string")
+    weights, counts = weights_and_counts(documents, watched_words(frontier, "word"))
     steps: list[DataFrame] = []
     for step in range(1, depth + 1):
-        stats = weights_per_target(documents, watched_words(frontier, "word")).join(counts, "word")
-        associates = best_associates(stats, k, by=["target"], min_weight=min_weight)
+        if steps:
+            weights = weights_per_target(documents, watched_words(frontier, "word"))
+        associates = best_associates(weights.join(counts, "word"), k, by=["target"], min_weight=min_weight)
         steps.append(materialize(associates.select(F.lit(step).alias("step"), "*"), "associates"))
         explored = reduce(DataFrame.union, steps).select(F.col("target").alias("word"))
         frontier = steps[-1].select("word").join(explored, "word", "left_anti")

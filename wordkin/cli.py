@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import functions as F
 
 from wordkin.catalog import all_queries
+from wordkin.functions.text import ENCODINGS
 from wordkin.jobs import ingest
 from wordkin.jobs.rank import CORPUS_FORMATS, RankSettings, rank_archived_runs, rank_corpus
 from wordkin.operators.distances import DISTANCE_MODES
@@ -36,7 +37,7 @@ def _settings(args: Arguments, score_format: str) -> RankSettings:
 
 
 def _rank(args: Arguments) -> None:
-    """Rank the words of a stored corpus by their association with a target word."""
+    """Rank the words of a stored corpus, or of all that match a pattern, by their association with a target word."""
     if args.output is None and not args.scores_only:
         raise ValueError("an output folder is required unless --scores-only is given")
     settings = _settings(args, "text" if args.scores_only else "parquet")
@@ -45,11 +46,15 @@ def _rank(args: Arguments) -> None:
 
 
 def _import(args: Arguments) -> None:
-    """Turn a text file, or a folder tree of plain and bzip2 files, into a stored corpus."""
+    """Add a text file, or the new and rewritten plain and bzip2 files of a folder tree, to a stored corpus."""
     spark = build_session()
     corpus = ingest.import_corpus(spark, args.source, args.output, format=args.corpus_format, encoding=args.encoding)
-    print(f"{corpus.documents().count()} documents in {corpus.folder}")
-    print(f"{corpus.quarantine().count()} damaged files listed in {corpus.quarantine_path}")
+    print(f"{corpus.origins().count()} documents in {corpus.folder}")
+    if n_damaged := corpus.quarantine().count():
+        print(f"{n_damaged} damaged files are quarantined:")
+        corpus.quarantine().show(truncate=False)
+    for folder in corpus.replaced_batches():
+        print(f"{folder} is no longer part of the corpus and may be deleted")
 
 
 def _import_and_rank(args: Arguments) -> None:
@@ -138,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (importing, rank, both):
         subparser.add_argument("--corpus-format", choices=CORPUS_FORMATS, default="sequencefile")
     for subparser in (importing, report):
-        subparser.add_argument("--encoding", choices=("ascii", "utf-8"), default="ascii")
+        subparser.add_argument("--encoding", choices=ENCODINGS, default="ascii")
     return parser
 
 

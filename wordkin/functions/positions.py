@@ -19,6 +19,20 @@ def positions_where(items: Column, matches: Callable[[Column], Column]) -> Colum
     return F.array_remove(F.transform(items, lambda item, at: F.when(matches(item), at).otherwise(-1)), -1)
 
 
+def runs_of(ordered: Column, key: str) -> Column:
+    """Cut an array of structs into its runs with an equal field `key`."""
+
+    def cut(starts: Column) -> Column:
+        def run(start: Column, at: Column) -> Column:
+            return F.slice(ordered, start + 1, F.coalesce(F.get(starts, at + 1), F.size(ordered)) - start)
+
+        return F.transform(starts, run)
+
+    firsts = F.transform(ordered, lambda item, at: F.when(item[key] == F.get(ordered, at - 1)[key], -1).otherwise(at))
+    # As the one element of an array, the starts are computed once and not again for every run.
+    return F.transform(F.array(F.array_remove(firsts, -1)), cut)[0]
+
+
 def word_hits(words: Column, target: str) -> Column:
     """The positions of one word. Documents without it skip the position scan."""
     found = positions_where(words, lambda word: word == target)

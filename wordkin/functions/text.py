@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 DOCUMENT_MARKER = "---END.OF.DOCUMENT---"
 CONTENT_ID_PREFIX = "post_"
 
+ENCODINGS = ("ascii", "utf-8")
+
 # Spelled out, a character class is one table lookup in the JVM; written as ranges it is many times slower.
 WORD_CHARACTERS = f"{string.ascii_lowercase}{string.digits}_"
 
@@ -66,7 +68,7 @@ def decode(data: Column, encoding: str = "ascii") -> Column:
         return F.regexp_replace(F.decode(data, "ISO-8859-1"), r"[\x80-\xFF]", "\N{REPLACEMENT CHARACTER}")
     if encoding == "utf-8":
         return F.make_valid_utf8(data.cast("string"))
-    raise ValueError(f"unknown encoding {encoding!r}: use 'ascii' or 'utf-8'")
+    raise ValueError(f"unknown encoding {encoding!r}: use one of {ENCODINGS}")
 
 
 def split_lines(text: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,17 @@ def sqrt(distance: Column) -> Column:
 BUILT_IN: tuple[WeightFunction, ...] = (presence, inverse, sqrt)
 
 
+@dataclass(frozen=True)
+class LabelledWeight:
+    """A custom weight with a name for stored results to be recognised by. A changed function needs a new label."""
+
+    label: str
+    function: WeightFunction
+
+    def __call__(self, distance: Column) -> Column:
+        return self.function(distance)
+
+
 def resolve_weight(weight: Weight) -> WeightFunction:
     """The function behind a built-in weight's number or name, or the caller's own function."""
     if callable(weight):
@@ -44,9 +56,16 @@ def resolve_weight(weight: Weight) -> WeightFunction:
 
 
 def describe_weight(weight: Weight) -> str:
-    """A built-in weight's name or a custom one's formula, to record what a stored result was made with."""
+    """The name under which a stored result records its weight.
+
+    Nothing can tell whether two Python functions compute the same, so a custom one must be a `LabelledWeight`.
+    """
     function = resolve_weight(weight)
-    return function.__name__ if function in BUILT_IN else str(function(F.col("distance")))
+    if isinstance(function, LabelledWeight):
+        return f"custom:{function.label}"
+    if function not in BUILT_IN:
+        raise ValueError("a custom weight needs a label before its results are stored: wrap it in LabelledWeight")
+    return function.__name__
 
 
 def weight_of(distance: Column, weight: Weight) -> Column:

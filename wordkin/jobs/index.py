@@ -4,27 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordkin.functions.positions import distance_to_nearest
-from wordkin.functions.text import normalize_target
-from wordkin.functions.weights import Weight, resolve_weight
+from wordkin.functions.positions import distance_to_nearest, runs_of
+from wordkin.functions.text import normalize_target, words
+from wordkin.functions.weights import Weight, WeightFunction, resolve_weight
 from wordkin.operators.targets import full_rankings
-from wordkin.operators.tokens import tokenize
-from wordkin.plans.bounded import small_table
-from wordkin.plans.workspace import materialize
+from wordkin.plans.bounded import collect_if_small, small_table
 from wordkin.sources.filesystem import FileSystem
 
-_POSTINGS = "word string, doc long, pos long"
+MAX_LISTED_SEGMENTS = 10_000
+
+_DOCUMENTS = "segment int, doc long, postings array<struct<word: string, positions: array<int>>>"
+_DIRECTORY = "word string, segment int, occurrences long"
 _VOCABULARY = "word string, occurrences long"
 
 
+def _postings(documents: DataFrame) -> DataFrame:
+    tokens = F.transform(words("text"), lambda word, pos: F.struct(word.alias("word"), pos.alias("pos")))
+    postings = F.transform(
+        runs_of(F.col("tokens"), "word"),
+        lambda run: F.struct(run[0]["word"].alias("word"), run["pos"].alias("positions")),
+    )
+    ids = F.spark_partition_id().alias("segment"), F.monotonically_increasing_id().alias("doc")
+    return documents.select(F.sort_array(tokens).alias("tokens")).select(*ids, postings.alias("postings"))
+
+
+def _weight_sum(weight: WeightFunction) -> Column:
+    """What a word's `positions` in one document weigh together, given the target's `hits` there."""
+    hits = F.col("hits")
+    return F.aggregate("positions", F.lit(0.0), lambda total, pos: total + weight(distance_to_nearest(hits, pos)))
+
+
 class WordIndex:
-    """A folder of `postings`, every word's documents and positions, and the `vocabulary` with its count.
+    """A folder with the `documents` and positions of every word, a `directory` of where to look, and the `vocabulary`.
 
-    Each task numbers its own documents and writes their postings sorted by word. So building needs
-    no shuffle, no word makes a large file, and looking up a target skips nearly all pages.
+    A document's postings are one row, so a run measures distances where they lie and shuffles only per-word sums.
+    The rows that one task indexed are a *segment*, and a run reads only the segments that hold its targets.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,27 +51,48 @@ class WordIndex:
     def build(cls, documents: DataFrame, folder: str) -> WordIndex:
         """Index the documents into a new folder."""
         spark = documents.sparkSession
-        postings = tokenize(documents.withColumn("doc", F.monotonically_increasing_id()), ["doc"])
         with FileSystem(spark).publishing(folder) as draft:
-            postings.sortWithinPartitions("word").write.parquet(f"{draft}/postings")
-            vocabulary = cls(spark, draft).postings().groupBy("word").agg(F.count("*").alias("occurrences"))
+            index = cls(spark, draft)
+            _postings(documents).write.parquet(f"{draft}/documents")
+            entries = index.documents().select("segment", F.inline("postings")).groupBy("word", "segment")
+            directory = entries.agg(F.sum(F.size("positions")).alias("occurrences"))
+            directory.sortWithinPartitions("word").write.parquet(f"{draft}/directory")
+            vocabulary = index.directory().groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
             vocabulary.write.parquet(f"{draft}/vocabulary")
         return cls(spark, folder)
 
-    def postings(self) -> DataFrame:
-        return self._spark.read.schema(_POSTINGS).parquet(f"{self._folder}/postings")
+    def documents(self) -> DataFrame:
+        return self._spark.read.schema(_DOCUMENTS).parquet(f"{self._folder}/documents")
+
+    def directory(self) -> DataFrame:
+        return self._spark.read.schema(_DIRECTORY).parquet(f"{self._folder}/directory")
 
     def vocabulary(self) -> DataFrame:
         return self._spark.read.schema(_VOCABULARY).parquet(f"{self._folder}/vocabulary")
 
+    def _segments_with(self, targets: list[str]) -> DataFrame:
+        wanted = self.directory().where(F.col("word").isin(targets)).select("segment").distinct()
+        listed = collect_if_small(wanted, MAX_LISTED_SEGMENTS)
+        if listed is None:
+            return self.documents()
+        return self.documents().where(F.col("segment").isin([row.segment for row in listed]))
+
+    def weights(self, runs: Mapping[str, WeightFunction]) -> DataFrame:
+        """`target`, `word` and `weight_sum`, for the words that share a document with a lowercase target."""
+        found = F.filter("postings", lambda posting: posting["word"].isin(list(runs)))
+        weight_sum = F.coalesce(*(F.when(F.col("target") == name, _weight_sum(weight)) for name, weight in runs.items()))
+        return (
+            self._segments_with(list(runs))
+            .select("postings", F.inline(found).alias("target", "hits"))
+            .select("target", "hits", F.inline("postings"))
+            .where(F.col("word") != F.col("target"))
+            .select("target", "word", weight_sum.alias("weight_sum"))
+            .groupBy("target", "word")
+            .agg(F.sum("weight_sum").alias("weight_sum"))
+        )
+
     def rank(self, runs: Mapping[str, Weight], k: int) -> DataFrame:
         """The first `k` words of each target under its own weight: `target`, `rank`, `word` and `score`."""
         runs = {normalize_target(target): resolve_weight(weight) for target, weight in runs.items()}
-        found = self.postings().where(F.col("word").isin(list(runs))).groupBy("doc", F.col("word").alias("target"))
-        found = materialize(found.agg(F.sort_array(F.collect_list("pos")).alias("hits")), "hits")
-        met = self.postings().join(found, "doc").where(F.col("word") != F.col("target"))
-        distance = distance_to_nearest(F.col("hits"), F.col("pos"))
-        weight = F.coalesce(*(F.when(F.col("target") == target, weigh(distance)) for target, weigh in runs.items()))
-        weights = met.groupBy("target", "word").agg(F.sum(weight).alias("weight_sum"))
         targets = small_table(self._spark, [(target,) for target in runs], "target string")
-        return full_rankings(weights, self.vocabulary(), targets, k)
+        return full_rankings(self.weights(runs), self.vocabulary(), targets, k)

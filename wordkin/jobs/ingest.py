@@ -3,53 +3,130 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordkin.functions.text import ENCODINGS
 from wordkin.jobs.rank import CORPUS_FORMATS, RankSettings, rank_corpus
 from wordkin.operators.documents import assemble_documents, file_stats, with_average_size, with_content_id
+from wordkin.plans.skew import Salting
+from wordkin.plans.tasks import concurrently
 from wordkin.plans.workspace import materialize, scratch_scope
-from wordkin.sources.file_tree import Scan, is_text_file, scan_tree
+from wordkin.sources.corpus_folders import LIVE_BATCHES_FILE, SETTINGS_FILE, all_batches, live_batches, next_batch
+from wordkin.sources.file_tree import Listing, Scan, is_text_file, list_files, reading_cost, scan_listed
 from wordkin.sources.filesystem import FileSystem
-from wordkin.sources.sequence_files import CORPUS_RECORD, read_folders, write_sequence_corpus
+from wordkin.sources.parquet import read_tables
+from wordkin.sources.sequence_files import CORPUS_RECORD, read_folders, read_records, write_sequence_corpus
 
 DEFAULT_OUTPUT = "convertedOut"
+# The input that is committed at once: the most that a stop can lose, or that a rewritten file causes to be copied.
+BATCH_BYTES_PER_CORE = 1 << 30
 
-_DOCUMENTS = "path string, doc_no long, doc_id string, text string"
+_FILES = "location string, source string, path string, size long, modified long, damaged boolean, batch string"
+_ORIGINS = "source string, path string, doc_no long, doc_id string"
 
 
 @dataclass(frozen=True)
 class ImportedCorpus:
-    """An import's output folder. Readers of the corpus skip `_import`, which holds the side tables."""
+    """The folder that imports add to. Beside its documents, each batch records its `_files` and their `_origins`."""
 
     spark: SparkSession
     folder: str
     format: str
 
-    @property
-    def documents_path(self) -> str:
-        return self.folder if self.format == "parquet" else f"{self.folder}/_import/documents"
+    def batches(self) -> list[str]:
+        """The names of the batches that make up the corpus now."""
+        return live_batches(FileSystem(self.spark), self.folder)
 
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.folder}/_import/quarantine"
+    def replaced_batches(self) -> list[str]:
+        """The folders that rewritten files made obsolete, which may go once no job is reading them."""
+        return self._paths(sorted(set(all_batches(FileSystem(self.spark), self.folder)) - set(self.batches())))
 
-    def documents(self) -> DataFrame:
-        """Every document, with the `path` and `doc_no` it came from."""
-        return self.spark.read.schema(_DOCUMENTS).parquet(self.documents_path)
-
-    def quarantine(self) -> DataFrame:
-        """The `path` of every damaged file."""
-        return self.spark.read.schema("path string").parquet(self.quarantine_path)
+    def _paths(self, batches: list[str] | None, table: str = "") -> list[str]:
+        return [f"{self.folder}/{name}{table}" for name in (self.batches() if batches is None else batches)]
 
+    def files(self, batches: list[str] | None = None) -> DataFrame:
+        """Each imported file's `source` and `path`, the `size` and `modified` time it had, and if it was `damaged`."""
+        return read_tables(self.spark, self._paths(batches, "/_files"), _FILES)
 
-def _write_corpus(scan: Scan, corpus: ImportedCorpus) -> None:
-    documents = assemble_documents(scan.chunks).drop("closed")
-    if corpus.format == "sequencefile":
-        write_sequence_corpus(documents, corpus.folder)
-    documents.write.parquet(corpus.documents_path)
-    scan.damaged.write.parquet(corpus.quarantine_path)
+    def quarantine(self) -> DataFrame:
+        """The `source` and `path` of every damaged file."""
+        return self.files().where("damaged").select("source", "path")
+
+    def origins(self, batches: list[str] | None = None) -> DataFrame:
+        """Every document's `source`, `path`, `doc_no` and `doc_id`."""
+        return read_tables(self.spark, self._paths(batches, "" if self.format == "parquet" else "/_origins"), _ORIGINS)
+
+    def documents(self, batches: list[str] | None = None) -> DataFrame:
+        """`origins` with each document's `text`. SequenceFiles hold no origin, so there it is found by content id."""
+        if self.format == "parquet":
+            return read_tables(self.spark, self._paths(batches), f"{_ORIGINS}, text string")
+        origins = self.origins(batches)
+        texts = read_records(self.spark, self._paths(batches), CORPUS_RECORD).distinct()
+        salting = Salting(origins.groupBy("doc_id").count(), "doc_id", "count")
+        return salting.join(origins, texts, spread_by=F.struct("path", "doc_no")).select(*origins.columns, "text")
+
+
+def _write_documents(documents: DataFrame, folder: str, format: str) -> None:
+    if format == "parquet":
+        documents.write.parquet(folder)
+        return
+    documents.persist()
+    try:
+        write_sequence_corpus(documents, folder)
+        documents.drop("text").write.parquet(f"{folder}/_origins")
+    finally:
+        documents.unpersist()
+
+
+def _add_batch(
+    corpus: ImportedCorpus, source: str, encoding: str, files: Listing, cost: int, replaces: str | None
+) -> None:
+    """Import some files as a new batch. One that `replaces` another takes over that one's other documents."""
+    filesystem, live = FileSystem(corpus.spark), corpus.batches()
+    name = next_batch(live)
+    with scratch_scope(corpus.spark), filesystem.publishing(f"{corpus.folder}/{name}") as draft:
+        scan = scan_listed(files, cost, encoding)
+        documents = assemble_documents(scan.chunks).drop("closed").withColumn("source", F.lit(source))
+        imported = files.files.join(scan.damaged.withColumn("damaged", F.lit(True)), "path", "left").fillna(False)
+        imported = imported.withColumn("source", F.lit(source))
+        if replaces:
+            unchanged = corpus.files([replaces]).join(files.files, "location", "left_anti")
+            kept = corpus.documents([replaces]).join(unchanged, ["source", "path"], "left_semi")
+            documents, imported = documents.unionByName(kept), imported.unionByName(unchanged)
+        writes = [
+            partial(_write_documents, documents, draft, corpus.format),
+            partial(imported.withColumn("batch", F.lit(name)).write.parquet, f"{draft}-files"),
+        ]
+        concurrently(corpus.spark, writes)
+        filesystem.move(f"{draft}-files", f"{draft}/_files")
+        filesystem.write_json(f"{draft}/{LIVE_BATCHES_FILE}", [*(other for other in live if other != replaces), name])
+
+
+def _open_corpus(spark: SparkSession, folder: str, format: str, encoding: str) -> ImportedCorpus:
+    files, settings = FileSystem(spark), {"format": format, "encoding": encoding}
+    if not files.exists(folder):
+        with files.publishing(folder) as draft:
+            files.write_json(f"{draft}/{SETTINGS_FILE}", settings)
+    if not files.exists(f"{folder}/{SETTINGS_FILE}"):
+        raise FileExistsError(f"{folder} already exists and is not an imported corpus")
+    if (stored := files.read_json(f"{folder}/{SETTINGS_FILE}")) != settings:
+        raise FileExistsError(f"{folder} was made for other parameters: {stored}")
+    return ImportedCorpus(spark, folder, format)
+
+
+def _new_and_rewritten(listing: Listing, corpus: ImportedCorpus) -> DataFrame:
+    """The text files to import, each with the `batch` that holds an older version of it, if any does."""
+    files = listing.files.where(is_text_file(F.col("path")))
+    files = files.withColumn("location", F.concat(F.lit(f"{unquote(listing.root)}/"), "path"))
+    if not corpus.batches():
+        return files.withColumn("batch", F.lit(None).cast("string"))
+    state = F.struct("size", "modified")
+    compared = files.join(corpus.files().select("location", "batch", state.alias("imported")), "location", "left")
+    return materialize(compared.where(~state.eqNullSafe(F.col("imported"))).drop("imported"), "pending")
 
 
 def import_corpus(
@@ -57,33 +134,46 @@ def import_corpus(
     source: str,
     output: str = DEFAULT_OUTPUT,
     *,
+    name: str | None = None,
     format: str = "sequencefile",
     encoding: str = "ascii",
 ) -> ImportedCorpus:
-    """Turn a text file, or a folder tree of them, into a corpus of documents keyed by content.
+    """Add a text file, or a folder tree of them, to a corpus of documents keyed by content.
 
-    The output appears only when it is complete. A rerun after a stop starts afresh, and a rerun of
-    a finished import changes nothing, so no document is ever stored twice.
+    Only files that are new, or whose size or time has changed, are read. A rewritten file replaces its
+    documents, even if it is damaged now; a removed one keeps them. Files are committed in batches, so a rerun
+    after a stop goes on where that left off. Documents record their source as `name`, by default its path.
+    One import at a time may write to a corpus.
     """
     if not source:
         raise ValueError("an input file or folder is required")
-    if format not in CORPUS_FORMATS:
-        raise ValueError(f"unknown corpus format {format!r}: use one of {CORPUS_FORMATS}")
-    files = FileSystem(spark)
-    made_for = {"source": files.absolute(source), "format": format, "encoding": encoding}
-    if not files.holds_result(output, made_for):
-        with scratch_scope(spark), files.publishing(output, made_for) as draft:
-            _write_corpus(scan_tree(spark, source, encoding), ImportedCorpus(spark, draft, format))
-    return ImportedCorpus(spark, output, format)
+    if format not in CORPUS_FORMATS or encoding not in ENCODINGS:
+        raise ValueError(f"the format must be one of {CORPUS_FORMATS}, and the encoding one of {ENCODINGS}")
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    with scratch_scope(spark):
+        listing = list_files(spark, source)
+        corpus = _open_corpus(spark, output, format, encoding)
+        add_batch = partial(_add_batch, corpus, name or FileSystem(spark).absolute(source), encoding)
+        pending = _new_and_rewritten(listing, corpus)
+        for replaces, cost in pending.groupBy("batch").agg(reading_cost()).collect():
+            n_batches = 1 if replaces else -(-cost // batch_bytes)
+            for number in range(n_batches):
+                chosen = F.col("batch").eqNullSafe(replaces) & (F.pmod(F.xxhash64("path"), F.lit(n_batches)) == number)
+                add_batch(Listing(listing.root, pending.where(chosen)), cost // n_batches, replaces)
+    return corpus
 
 
 def import_and_rank(
     spark: SparkSession, source: str, work: str, output: str, settings: RankSettings
 ) -> ImportedCorpus:
-    """Go from raw files to a ranking in the new folder `output`, keeping corpus and scores under `work`."""
+    """Go from raw files to a ranking in the new folder `output`, keeping corpus and scores under `work`.
+
+    Scores are stored by the corpus's latest batch, so they are reused only while it is unchanged.
+    """
     FileSystem(spark).refuse_existing(output)
     corpus = import_corpus(spark, source, f"{work}/corpus", format=settings.corpus_format)
-    rank_corpus(spark, corpus.folder, f"{work}/scores", output, settings, resume=True)
+    scores = f"{work}/scores/{max(corpus.batches(), default='empty')}"
+    rank_corpus(spark, corpus.folder, scores, output, settings, resume=True)
     return corpus
 
 

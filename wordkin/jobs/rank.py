@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.functions.text import normalize_target
-from wordkin.functions.weights import Weight, describe_weight, parse_function_number, resolve_weight
+from wordkin.functions.weights import Weight, describe_weight, parse_function_number
 from wordkin.operators.distances import DISTANCE_MODES
 from wordkin.operators.ranking import DEFAULT_LIMIT, LIMIT_MODES, limit_ranking, top_k
 from wordkin.operators.stats import score_words, word_stats
+from wordkin.plans.bounded import small_table
 from wordkin.plans.workspace import materialize, scratch_scope
-from wordkin.sources.filesystem import FileSystem
+from wordkin.sources.corpus_folders import matching_data_paths
+from wordkin.sources.filesystem import FileSystem, literal_pattern
 from wordkin.sources.score_files import (
     SCORE_FORMATS,
     read_scores,
@@ -48,7 +50,7 @@ class RankSettings:
 
     def __post_init__(self) -> None:
         normalize_target(self.target)
-        resolve_weight(self.weight)
+        describe_weight(self.weight)
         choices = {
             "distance": DISTANCE_MODES,
             "limit": LIMIT_MODES,
@@ -73,11 +75,13 @@ class RankSettings:
         return cls(target, parse_function_number(function), **others)
 
 
-def read_stored_corpus(spark: SparkSession, path: str, format: str) -> DataFrame:
-    """A stored corpus, as a table with a `text` column."""
-    if not FileSystem(spark).exists(path):
-        raise FileNotFoundError(f"{path} does not exist")
-    return read_sequence_corpus(spark, path) if format == "sequencefile" else spread(spark.read.parquet(path))
+def read_stored_corpus(spark: SparkSession, pattern: str, format: str) -> DataFrame:
+    """All stored corpora that a path or pattern matches, as one table with a `text` column."""
+    if format == "sequencefile":
+        return read_sequence_corpus(spark, pattern)
+    if paths := matching_data_paths(FileSystem(spark), pattern):
+        return spread(spark.read.parquet(*map(literal_pattern, paths), recursiveFileLookup=True))
+    return small_table(spark, [], "text string")
 
 
 def _scores_made_for(spark: SparkSession, corpus: str, settings: RankSettings) -> dict[str, Any]:
@@ -103,6 +107,7 @@ def rank_corpus(
 ) -> None:
     """Score `corpus` into the folder `scores`, then rank those into `output`, unless that is `None`.
 
+    `corpus` may be a pattern such as `corpora/y200*`, whose matches are read as one corpus.
     Neither folder may exist. With `resume`, a stage that already finished for the same settings is
     skipped instead, so stored scores are ranked without the corpus. Anything else is still refused.
     """

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from wordkin.functions.weights import BUILT_IN
 from wordkin.operators.distances import hit_distances
 from wordkin.operators.requests import check_requests
-from wordkin.operators.targets import full_rankings, locate_targets, watched_words
-from wordkin.operators.tokens import word_counts
+from wordkin.operators.targets import full_rankings, locate_targets, split_counts, watched_words
 from wordkin.plans.bounded import pages, small_table
 from wordkin.sources.filesystem import FileSystem, to_folder_name
 from wordkin.sources.score_files import write_rankings
@@ -29,13 +28,16 @@ def rank_requests(documents: DataFrame, requests: Sequence[Row], k: int) -> Data
     """The first `k` words of each request. Requests for one corpus and target share their distances."""
     runs = small_table(documents.sparkSession, requests, STATUSES.schema)
     documents = documents.where(F.col("corpus").isin({request.corpus for request in requests}))
-    found = locate_targets(documents, watched_words(runs, "target"), ["corpus"])
-    wanted = found.join(F.broadcast(runs), ["corpus", "target"], "left_semi")
+    found = locate_targets(documents, watched_words(runs, "target"), ["corpus"], counting=True)
+    asked = runs.select("corpus", F.explode(F.array("target", F.lit(None))).alias("target"))
+    run = F.struct("corpus", "target").alias("run")
+    wanted = found.select("*", run).join(F.broadcast(asked.select(run)), "run", "left_semi")
+    all_weights = F.array(*(F.sum(weight(F.col("distance"))) for weight in BUILT_IN))
     sums = hit_distances(wanted, ["corpus", "target"]).groupBy("corpus", "target", "word")
-    sums = sums.agg(F.array(*(F.sum(weight(F.col("distance"))) for weight in BUILT_IN)).alias("sums"))
+    sums, counts = split_counts(sums.agg(all_weights.alias("sums"), F.count("*").alias("occurrences")), ["corpus"])
     weights = sums.join(F.broadcast(runs), ["corpus", "target"])
     weights = weights.select(*_RUN, "word", F.get("sums", F.col("func")).alias("weight_sum"))
-    return full_rankings(weights, word_counts(documents, ["corpus"]), runs.select(*_RUN), k, within=["corpus"])
+    return full_rankings(weights, counts, runs.select(*_RUN), k, within=["corpus"])
 
 
 class RequestSheet:

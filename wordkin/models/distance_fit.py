@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.operators.ranking import DEFAULT_LIMIT
-from wordkin.operators.targets import distances_per_target, full_rankings
-from wordkin.operators.tokens import word_counts
-from wordkin.plans.workspace import materialize_all
+from wordkin.operators.targets import distances_per_target, full_rankings, split_counts
 
 
 def fit_distance_weights(documents: DataFrame, terms: DataFrame, k: int = DEFAULT_LIMIT) -> DataFrame:
@@ -18,15 +16,16 @@ def fit_distance_weights(documents: DataFrame, terms: DataFrame, k: int = DEFAUL
     words also sums each word's inverse distances, and the fit needs no second look at the text.
     """
     x = 1 / F.col("distance")
-    moments = distances_per_target(documents, terms).groupBy("target", "word")
+    moments = distances_per_target(documents, terms, counting=True).groupBy("target", "word")
     moments = moments.agg(
-        F.count("*").alias("weight_sum"),
+        F.count("*").alias("occurrences"),
+        F.count("distance").alias("weight_sum"),
         F.sum(x).alias("x"),
         F.sum(x * x).alias("xx"),
         F.min("distance").alias("nearest"),
         F.max("distance").alias("farthest"),
     )
-    moments, counts = materialize_all(moments=moments, counts=word_counts(documents))
+    moments, counts = split_counts(moments)
     associates = full_rankings(moments, counts, terms.select("target").distinct(), k)
     y = F.col("rank").isNotNull().cast("int")
     totals = moments.join(associates, ["target", "word"], "left").groupBy("target")

@@ -19,7 +19,7 @@ from wordkin.functions.weights import Weight
 from wordkin.operators.distances import hit_distances
 from wordkin.operators.ranking import best_associates, top_k
 from wordkin.operators.stats import sum_weights
-from wordkin.operators.tokens import with_words, word_counts
+from wordkin.operators.tokens import with_words
 from wordkin.plans.bounded import collect_if_small
 from wordkin.plans.skew import Salting
 from wordkin.plans.workspace import materialize
@@ -43,15 +43,23 @@ def fingerprint(terms: DataFrame) -> int | None:
     return terms.agg(F.bit_xor(F.xxhash64("target", "term"))).first()[0]
 
 
-def locate_targets(documents: DataFrame, terms: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def locate_targets(
+    documents: DataFrame, terms: DataFrame, keep: Sequence[str] = (), counting: bool = False
+) -> DataFrame:
     """One row per document and target found in it: the `keep` columns, `target`, `words` and `hits`.
 
-    A list of up to `MAX_INLINE_TERMS` terms is matched inside the scan; a longer one is joined.
+    With `counting`, every document has one more row with a null target and no hits, so that the same pass
+    can count all words. A list of up to `MAX_INLINE_TERMS` terms is matched inside the scan; a longer one is joined.
     """
     listed = collect_if_small(terms.select("target", "term"), MAX_INLINE_TERMS)
     tokenized = with_words(documents, keep)
-    located = _locate_by_join(tokenized, terms) if listed is None else _locate_inline(tokenized, listed)
-    return located.select(*keep, "target", "words", "hits")
+    if listed is None:
+        return _locate_by_join(tokenized, terms, counting).select(*keep, "target", "words", "hits")
+    return _locate_inline(tokenized, listed, counting).select(*keep, "target", "words", "hits")
+
+
+def _no_target() -> list[Column]:
+    return [F.lit(None).cast("string").alias("target"), F.array().cast("array<int>").alias("hits")]
 
 
 def _multimap(pairs: Iterable[tuple[str, str]]) -> Column:
@@ -61,7 +69,7 @@ def _multimap(pairs: Iterable[tuple[str, str]]) -> Column:
     return F.from_json(F.lit(json.dumps(grouped)), "map<string, array<string>>")
 
 
-def _locate_inline(tokenized: DataFrame, listed: Sequence[tuple[str, str]]) -> DataFrame:
+def _locate_inline(tokenized: DataFrame, listed: Sequence[tuple[str, str]], counting: bool) -> DataFrame:
     targets_of = _multimap((term, target) for target, term in listed)
     words, marks = F.col("words"), F.col("marks")
     positions = positions_where(words, lambda word: word.isin([term for _, term in listed]))
@@ -75,22 +83,34 @@ def _locate_inline(tokenized: DataFrame, listed: Sequence[tuple[str, str]]) -> D
         return F.struct(target.alias("target"), own["pos"].alias("hits"))
 
     found = F.transform(F.array_distinct(F.flatten(marks["targets"])), with_its_hits)
+    if counting:
+        found = F.array_append(found, F.struct(*_no_target()))
     located = marked.withColumn("found", found).select(*tokenized.columns, F.inline_outer("found"))
-    return located.where(F.col("target").isNotNull())
+    return located.where(F.col("hits").isNotNull())
 
 
-def _locate_by_join(tokenized: DataFrame, terms: DataFrame) -> DataFrame:
+def _locate_by_join(tokenized: DataFrame, terms: DataFrame, counting: bool) -> DataFrame:
     # Row numbers are stored before use, since a retried task could hand them out differently.
     numbered = materialize(tokenized.withColumn("row", F.monotonically_increasing_id()), "documents")
     tokens = numbered.select("row", F.posexplode("words").alias("pos", "term"))
     matches = Salting(tokens.groupBy("term").count(), "term", "count").join(tokens, terms, spread_by="row")
     hits = matches.groupBy("row", "target").agg(F.sort_array(F.collect_list("pos")).alias("hits"))
-    return numbered.join(hits, "row")
+    located = numbered.join(hits, "row")
+    return located.unionByName(numbered.select("*", *_no_target())) if counting else located
+
+
+def distances_per_target(
+    documents: DataFrame, terms: DataFrame, keep: Sequence[str] = (), counting: bool = False
+) -> DataFrame:
+    """`hit_distances` for each `target` of `locate_targets`, over the documents that contain it."""
+    return hit_distances(locate_targets(documents, terms, keep, counting), [*keep, "target"])
 
 
-def distances_per_target(documents: DataFrame, terms: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """`hit_distances` for each `target`, over the documents that contain it."""
-    return hit_distances(locate_targets(documents, terms, keep), [*keep, "target"])
+def split_counts(sums: DataFrame, within: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Store the sums of a `counting` pass, and part them into the targets' own and each word's `occurrences`."""
+    stored = materialize(sums, "sums")
+    counts = stored.where(F.col("target").isNull()).select(*within, "word", "occurrences")
+    return stored.where(F.col("target").isNotNull()).drop("occurrences"), counts
 
 
 def weights_per_target(documents: DataFrame, terms: DataFrame, weight: Weight = "presence") -> DataFrame:
@@ -98,9 +118,17 @@ def weights_per_target(documents: DataFrame, terms: DataFrame, weight: Weight =
     return sum_weights(distances_per_target(documents, terms), weight, ["target"]).drop("occurrences")
 
 
+def weights_and_counts(
+    documents: DataFrame, terms: DataFrame, weight: Weight = "presence"
+) -> tuple[DataFrame, DataFrame]:
+    """`weights_per_target`, and every word's `occurrences`, from a single pass over the text."""
+    return split_counts(sum_weights(distances_per_target(documents, terms, counting=True), weight, ["target"]))
+
+
 def stats_per_target(documents: DataFrame, terms: DataFrame, weight: Weight = "presence") -> DataFrame:
     """`weights_per_target` with `occurrences`, which is counted once for all targets."""
-    return weights_per_target(documents, terms, weight).join(word_counts(documents), "word")
+    weights, counts = weights_and_counts(documents, terms, weight)
+    return weights.join(counts, "word")
 
 
 def full_rankings(

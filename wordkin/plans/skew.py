@@ -23,10 +23,14 @@ class Salting:
     less than one part in `MAX_HOT_KEYS` of the rows and is joined unsalted.
     """
 
-    def __init__(self, sizes: DataFrame, key: str, n_rows: str):
-        """`sizes` has one row per `key`, with its number of rows on the large side in `n_rows`."""
-        heaviest = sizes.where(F.col(n_rows) > ROWS_PER_SALT).orderBy(F.desc(n_rows)).limit(MAX_HOT_KEYS)
-        hot = heaviest.select(key, F.ceil(F.col(n_rows) / ROWS_PER_SALT).alias("_salts"))
+    def __init__(self, sizes: DataFrame, key: str, n_rows: str, row_cost: int = 1):
+        """`sizes` has one row per `key`, with its number of rows on the large side in `n_rows`.
+
+        `row_cost` says how many ordinary rows one joined row is worth, for joins that make wide ones.
+        """
+        per_salt = max(ROWS_PER_SALT // row_cost, 1)
+        heaviest = sizes.where(F.col(n_rows) > per_salt).orderBy(F.desc(n_rows)).limit(MAX_HOT_KEYS)
+        hot = heaviest.select(key, F.ceil(F.col(n_rows) / per_salt).alias("_salts"))
         rows = hot.collect()
         self._hot = small_table(sizes.sparkSession, rows, hot.schema) if rows else None
         self._key = key

@@ -10,7 +10,7 @@ from wordkin.jobs import ingest
 from wordkin.jobs.rank import RankSettings
 from wordkin.operators import documents
 from wordkin.plans.workspace import scratch_path
-from wordkin.sources.file_tree import scan_archive, scan_tree, write_tree
+from wordkin.sources.file_tree import is_text_file, scan_archive, scan_tree, write_tree
 from wordkin.sources.parquet import publish_table
 from wordkin.sources.score_files import read_ranking
 from wordkin.sources.tables import read_corpus, read_table
@@ -41,7 +41,8 @@ def _line_chunks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def import_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Import the raw folder tree as SequenceFiles keyed by content; return each document with its origin."""
-    return ingest.import_corpus(spark, _restore_tree(spark, sf_dir), scratch_path(spark, "corpus")).documents()
+    corpus = ingest.import_corpus(spark, _restore_tree(spark, sf_dir), scratch_path(spark, "corpus"))
+    return corpus.documents().drop("source")
 
 
 def import_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,12 +68,14 @@ def scan_text_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scan_bzip2(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each readable raw file, whether it is compressed, its stored size and how much text it unpacks to."""
     files = read_corpus(spark, sf_dir, "raw_files")
-    unpacked = scan_archive(files).chunks.groupBy("path")
-    unpacked = unpacked.agg(
+    scan = scan_archive(files)
+    unpacked = scan.chunks.groupBy("path").agg(
         F.sum(F.size("lines")).alias("n_lines"), F.sum(F.length(F.array_join("lines", ""))).alias("n_chars")
     )
     compressed, size = F.col("path").endswith(".bz2"), F.octet_length("content").cast("long")
-    return files.select("path", compressed.alias("compressed"), size.alias("stored_bytes")).join(unpacked, "path")
+    stored = files.where(is_text_file(F.col("path")) & size.isNotNull())
+    stored = stored.select("path", compressed.alias("compressed"), size.alias("stored_bytes"))
+    return stored.join(scan.damaged, "path", "left_anti").join(unpacked, "path", "left").fillna(0)
 
 
 ASCII_LINES_SQL = """

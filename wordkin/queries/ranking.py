@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from wordkin.jobs.rank import RankSettings, rank_archived_runs, rank_corpus
 from wordkin.operators import ranking
 from wordkin.operators.distances import ngram_distances, phrase_distances
 from wordkin.operators.stats import score_words, sum_weights, word_stats
+from wordkin.plans.bounded import small_table
 from wordkin.plans.workspace import materialize, scratch_path
 from wordkin.queries import sql
+from wordkin.sources.filesystem import literal_pattern
 from wordkin.sources.score_files import read_ranked_words, read_ranking, read_scores, restore_archived, write_ranking
 from wordkin.sources.sequence_files import write_folders, write_records, write_sequence_corpus
 from wordkin.sources.tables import read_corpus, read_table, table_path, union_texts
@@ -72,6 +76,30 @@ def cooccurrence_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_ranking(spark, f"{run}/ranking")
 
 
+# Each pattern, with the same condition in SQL.
+_CORPUS_PATTERNS = {"y200*": "corpus GLOB 'y200*'", "{misc,y??0[6-9]}": "corpus = 'misc' OR corpus GLOB 'y??0[6-9]'"}
+
+RANK_MATCHING_CORPORA_SQL = " UNION ALL ".join(
+    f"SELECT '{pattern}' AS pattern, * FROM ({sql.ranking('freedom', source=f'(FROM posts WHERE {matches})')})"
+    for pattern, matches in _CORPUS_PATTERNS.items()
+)
+
+
+def rank_matching_corpora(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main job for "freedom" over the stored corpora that a path pattern matches, for two patterns."""
+    posts, corpora = read_table(spark, sf_dir, "posts"), scratch_path(spark, "corpora")
+    write_folders(posts.select("corpus", "doc_id", "text"), "corpus", corpora, write_sequence_corpus)
+    rankings = small_table(spark, [], "pattern string, rank long, word string, score double")
+    for pattern in _CORPUS_PATTERNS:
+        try:
+            folder = _rank_to_file(spark, f"{literal_pattern(corpora)}/{pattern}", RankSettings("freedom"))
+        except FileNotFoundError as unmatched:
+            logging.getLogger(__name__).warning("no ranking: %s", unmatched)
+            continue
+        rankings = rankings.unionByName(read_ranking(spark, folder).withColumn("pattern", F.lit(pattern)))
+    return rankings
+
+
 SCORE_VOCABULARY_TO_TEXT_SQL = f"WITH {sql.distances('jury')}, {sql.scored()} SELECT word, score FROM scored"
 
 

@@ -1,4 +1,4 @@
-"""What one task does with its byte range of a plain or bzip2 file.
+"""What one task does with its byte range of a plain file, or with a whole bzip2 file.
 
 Spark's text source doesn't fit an import that must account for every byte: it skips names that
 start with `_` or `.`, strips byte order marks, and either fails on a damaged archive or silently
@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import bz2
 import re
-from collections import deque
 from collections.abc import Iterator
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 
 import pyarrow as pa
 import pyarrow.fs
@@ -23,11 +22,6 @@ ship_with_tasks(__name__)
 READ_BYTES = 4 << 20
 RUN_BYTES = 64 << 10
 
-# The bzip2 format: the stream header, and the 48-bit marks that start a block and end a stream.
-_HEADER = re.compile(rb"BZh[1-9]")
-_BLOCK_MARK = 0x314159265359
-_END_MARK = 0x177245385090
-
 Blocks = Iterator[tuple[int, bytes]]
 
 
@@ -45,93 +39,32 @@ def _plain_blocks(file: pa.NativeFile, start: int, end: int) -> Blocks:
         yield offset, file.read_at(min(READ_BYTES, (end if offset < end else file.size()) - offset), offset)
 
 
-def _whole_bzip2(file: pa.NativeFile) -> Blocks:
-    """Decompress a file that fits in one range, checking every checksum."""
-    rest = file.read_at(file.size(), 0)
+def _bzip2_blocks(file: pa.NativeFile) -> Blocks:
+    """Decompress one stream after another, `READ_BYTES` at a time. The decoder verifies every checksum."""
+    packed = (data for _, data in _plain_blocks(file, 0, file.size()))
+    pending = b""
     while True:
         stream = bz2.BZ2Decompressor()
         while not stream.eof:
-            if stream.needs_input and not rest:
+            if stream.needs_input and not (pending := pending or next(packed, b"")):
                 raise DamagedFile
             try:
-                data, rest = stream.decompress(rest, READ_BYTES), b""
+                data, pending = stream.decompress(pending, READ_BYTES), b""
             except OSError as error:
                 raise DamagedFile from error
             yield 0, data
-        if not (rest := stream.unused_data):
+        if not (pending := stream.unused_data or next(packed, b"")):
             return
 
 
-def _bits(file: pa.NativeFile, first: int, last: int) -> int:
-    n_bytes = (last + 7) // 8 - first // 8
-    data = file.read_at(n_bytes, first // 8).ljust(n_bytes, b"\0")
-    return int.from_bytes(data, "big") >> (-last % 8) & ((1 << last - first) - 1)
-
-
-def _marks(file: pa.NativeFile, start: int) -> Iterator[tuple[int, int]]:
-    """The bit offset and kind of every mark from byte `start` on. Marks aren't aligned to bytes."""
-    for offset in range(start, file.size(), READ_BYTES):
-        window = file.read_at(READ_BYTES + 5, offset)[1:]
-        candidates = (
-            ((offset + found.start()) * 8 + shift, mark)
-            for mark in (_BLOCK_MARK, _END_MARK)
-            for shift in range(8)
-            for found in re.finditer(re.escape((mark << 8 - shift).to_bytes(7, "big")[1:6]), window)
-        )
-        yield from sorted((bit, mark) for bit, mark in candidates if _bits(file, bit, bit + 48) == mark)
-
-
-def _decompress_block(file: pa.NativeFile, first: int, last: int) -> bytes | None:
-    """Wrap the bits between two marks as a stream of their own; `None` unless they are a sound block."""
-    checksum = _bits(file, first + 48, first + 80)
-    n_bits = last - first + 80
-    stream = (_bits(file, first, last) << 80 | _END_MARK << 32 | checksum) << (-n_bits % 8)
-    try:
-        return bz2.decompress(b"BZh9" + stream.to_bytes((n_bits + 7) // 8, "big"))
-    except (OSError, ValueError):
-        return None
-
-
-def _after_header(file: pa.NativeFile, offset: int) -> int:
-    """The bit at which the stream that begins at a byte has its first mark; the file's end if it ends there."""
-    if offset == file.size():
-        return 8 * offset
-    if offset + 4 >= file.size() or not _HEADER.match(file.read_at(4, offset)):
-        raise DamagedFile
-    return 8 * (offset + 4)
-
-
-def _split_bzip2(file: pa.NativeFile, start: int) -> Blocks:
-    """Decompress the blocks that begin at byte `start` or later, checking that each follows the last.
+def _blocks(file: pa.NativeFile, compressed: bool, start: int, end: int) -> Blocks:
+    """The file's content from `start` to its very end, each part with the offset that it was stored at.
 
-    What precedes the first sound block is left to the previous range, which reads on into this one.
-    Compressed data can look like a mark by chance, so a block may end at any of the next few.
+    Only a decoder that sees a whole archive can tell that nothing is missing, so all of it belongs to offset 0.
     """
-    marks = _marks(file, start)
-    ahead = deque(islice(marks, 3))
-    expected = _after_header(file, 0) if start == 0 else None
-    while ahead:
-        bit, mark = ahead.popleft()
-        ahead.extend(islice(marks, 1))
-        if mark == _END_MARK and bit == expected:
-            expected = _after_header(file, (bit + 87) // 8)
-        elif mark == _BLOCK_MARK and expected in (None, bit):
-            for last, _ in ahead:
-                if (data := _decompress_block(file, bit, last)) is not None:
-                    expected = last
-                    yield bit // 8, data
-                    break
-        elif expected is not None and bit > expected:
-            raise DamagedFile
-    if expected not in (None, 8 * file.size()):
-        raise DamagedFile
-
-
-def _blocks(file: pa.NativeFile, compressed: bool, start: int, end: int) -> Blocks:
-    """The file's content from `start` to its very end, each part with the offset that it was stored at."""
     if not compressed:
         return _plain_blocks(file, start, min(end, file.size()))
-    return _whole_bzip2(file) if start == 0 and end >= file.size() else _split_bzip2(file, start)
+    return _bzip2_blocks(file) if start == 0 else iter(())
 
 
 def _pieces(blocks: Blocks) -> Blocks:

@@ -27,9 +27,10 @@ FOLDERS_PER_TASK = 2_000
 
 _BATCH_BYTES = 8 << 20
 _FILE_OPENING_COST = 64 << 10
-_ENTRIES = "path string, size long, is_folder boolean"
+_FILES = "path string, size long, modified long"
+_ENTRIES = f"{_FILES}, is_folder boolean"
 _RUNS = "path string, block long, seq long, data binary"
-_ARROW_ENTRIES = pa.schema({"path": pa.string(), "size": pa.int64(), "is_folder": pa.bool_()})
+_ARROW_ENTRIES = pa.schema({"path": pa.string(), "size": pa.int64(), "modified": pa.int64(), "is_folder": pa.bool_()})
 _ARROW_RUNS = pa.schema({"path": pa.string(), "block": pa.int64(), "seq": pa.int64(), "data": pa.binary()})
 
 Batches = Iterator[pa.RecordBatch]
@@ -45,6 +46,19 @@ class Scan:
     damaged: DataFrame
 
 
+@dataclass(frozen=True)
+class Listing:
+    """The `files` under the URI `root`: each one's relative `path`, `size` and `modified` time in nanoseconds."""
+
+    root: str
+    files: DataFrame
+
+
+def reading_cost() -> Column:
+    """What it takes to read some listed files, in bytes."""
+    return F.coalesce(F.sum(F.col("size") + _FILE_OPENING_COST), F.lit(0))
+
+
 def is_text_file(path: Column) -> Column:
     """Whether a file is imported: its own name ends in `.bz2` or contains `.txt`. Case matters."""
     name = F.substring_index(path, "/", -1)
@@ -64,23 +78,28 @@ def _walk(root: str, budget: int, batches: Batches) -> Batches:
             break
         entries = fs.get_file_info(FileSelector(prefix + folders.popleft()))
         folders.extend(entry.path[len(prefix) :] for entry in entries if entry.type == FileType.Directory)
-        yield _batch([(e.path[len(prefix) :], e.size, False) for e in entries if e.is_file], _ARROW_ENTRIES)
-    yield _batch([(folder, 0, True) for folder in folders], _ARROW_ENTRIES)
+        yield _batch([(e.path[len(prefix) :], e.size, e.mtime_ns, False) for e in entries if e.is_file], _ARROW_ENTRIES)
+    yield _batch([(folder, 0, 0, True) for folder in folders], _ARROW_ENTRIES)
 
 
-def list_files(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
-    """The `path` and `size` of every file under a URI, and the cost of reading them, in bytes.
+def list_files(spark: SparkSession, source: str) -> Listing:
+    """List one file, or every file under a folder.
 
     A task hands back the folders it hasn't reached after `FOLDERS_PER_TASK`, so large trees fan out.
     """
-    folders, found, cost = small_table(spark, [("",)], "path string"), [], 0
+    root = FileSystem(spark).uri(source)
+    fs, path = arrow_filesystem(root)
+    info = fs.get_file_info(path)
+    if info.type == FileType.NotFound:
+        raise FileNotFoundError(f"{source} does not exist")
+    if info.is_file:
+        return Listing(root.rpartition("/")[0], small_table(spark, [(info.base_name, info.size, info.mtime_ns)], _FILES))
+    folders, found = small_table(spark, [("",)], "path string"), []
     while True:
         entries = materialize(folders.mapInArrow(partial(_walk, root, FOLDERS_PER_TASK), _ENTRIES), "listing")
-        n_folders, n_bytes = entries.agg(F.count_if("is_folder"), F.sum(F.col("size") + _FILE_OPENING_COST)).first()
         found.append(entries.where(~F.col("is_folder")).drop("is_folder"))
-        cost += n_bytes or 0
-        if not n_folders:
-            return reduce(DataFrame.union, found), cost
+        if not (n_folders := entries.where("is_folder").count()):
+            return Listing(root, reduce(DataFrame.union, found))
         folders = entries.where("is_folder").repartition(task_count(spark, n_folders, FOLDERS_PER_TASK))
 
 
@@ -120,35 +139,33 @@ def _read_contents(batches: Batches) -> Iterator[Run]:
 
 
 def _scan(files: DataFrame, runs: DataFrame, encoding: str) -> Scan:
-    """Damage may show only in a file's last range, so all ranges are stored before any is used."""
+    """Damage may show only at a file's very end, so all chunks are stored before any is used."""
     texts = runs.select("path", "block", "seq", decode(F.col("data"), encoding).alias("text"))
     chunks = store_chunks(texts.withColumn("lines", split_lines(F.col("text"))).drop("text"))
     damaged = materialize(chunks.where(F.col("seq") < 0).select("path").distinct(), "damaged")
     return Scan(files.select("path"), chunks.join(damaged, "path", "left_anti"), damaged)
 
 
-def scan_tree(spark: SparkSession, source: str, encoding: str = "ascii", range_bytes: int = RANGE_BYTES) -> Scan:
-    """Read a text file, or all those under a folder; paths are relative to it.
+def scan_listed(listing: Listing, cost: int, encoding: str = "ascii", range_bytes: int = RANGE_BYTES) -> Scan:
+    """Read the listed text files, whose `reading_cost` is `cost`.
 
-    Every file is cut into ranges of `range_bytes` that are read in parallel, compressed or not.
+    Plain files are cut into ranges of `range_bytes` that are read in parallel. An archive is streamed by one task.
     """
-    root = FileSystem(spark).uri(source)
-    fs, path = arrow_filesystem(root)
-    info = fs.get_file_info(path)
-    if info.type == FileType.NotFound:
-        raise FileNotFoundError(f"{source} does not exist")
-    if info.is_file:
-        root, cost = root.rpartition("/")[0], info.size
-        files = small_table(spark, [(info.base_name, info.size)], "path string, size long")
-    else:
-        files, cost = list_files(spark, root)
-    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes))
-    ranges = files.where(is_text_file(F.col("path"))).select("path", F.explode(starts).alias("start"))
-    ranges = ranges.repartition(task_count(spark, cost, 4 * RANGE_BYTES))
+    root, files = listing.root, listing.files
+    last_start = F.when(F.col("path").endswith(".bz2"), 0).otherwise(F.greatest(F.col("size") - 1, F.lit(0)))
+    starts = F.explode(F.sequence(F.lit(0), last_start, F.lit(range_bytes)))
+    ranges = files.where(is_text_file(F.col("path"))).select("path", starts.alias("start"))
+    ranges = ranges.repartition(task_count(files.sparkSession, cost, 4 * RANGE_BYTES))
     runs = ranges.mapInArrow(lambda batches: _in_batches(_read_ranges(root, range_bytes, batches)), _RUNS)
     return _scan(files, runs, encoding)
 
 
+def scan_tree(spark: SparkSession, source: str, encoding: str = "ascii", range_bytes: int = RANGE_BYTES) -> Scan:
+    """Read a text file, or all those under a folder; paths are relative to it."""
+    listing = list_files(spark, source)
+    return scan_listed(listing, listing.files.agg(reading_cost()).first()[0], encoding, range_bytes)
+
+
 def scan_archive(files: DataFrame, encoding: str = "ascii") -> Scan:
     """`scan_tree` for a table of `path` and `content`, with one row per path. Null content is no file."""
     wanted = files.where(is_text_file(F.col("path")) & F.col("content").isNotNull()).select("path", "content")
@@ -168,10 +185,15 @@ def _write_files(root: str, batches: Batches) -> Batches:
         yield batch.select(["path"])
 
 
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write rows of `path` and `content` into a folder, over any files there. A retried task writes the same bytes."""
+    write = partial(_write_files, FileSystem(files.sparkSession).uri(folder))
+    files.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
+
+
 def write_tree(files: DataFrame, folder: str) -> None:
-    """Restore a table of `path` and `content` to a new folder tree. A retried task writes the same bytes."""
+    """Restore a table of `path` and `content` to a new folder tree."""
     filesystem = FileSystem(files.sparkSession)
     with filesystem.publishing(folder) as draft:
         filesystem.make_folder(draft)
-        write = partial(_write_files, filesystem.uri(draft))
-        files.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
+        write_files(files, draft)

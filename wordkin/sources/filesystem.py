@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any, NamedTuple
@@ -38,8 +39,13 @@ def from_folder_name(name: str) -> str:
     return "" if name == _EMPTY_NAME else unquote(name)
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern that matches just this path, for the readers that take every path as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class FileSystem:
-    """Metadata operations through the session's Hadoop configuration. No table data passes here."""
+    """Operations on files and folders through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
@@ -76,6 +82,14 @@ class FileSystem:
         entries = (Entry(status.getPath().getName(), status.isDirectory()) for status in statuses)
         return sorted(entry for entry in entries if not entry.name.startswith((".", "_")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """A path that exists as written, or else the visible matches of its `*`, `?`, `[a-z]` and `{a,b}`, each once."""
+        if self.exists(pattern):
+            return [pattern]
+        fs, location = self._locate(pattern)
+        paths = (status.getPath() for status in fs.globStatus(location) or [])
+        return sorted({path.toString() for path in paths if not path.getName().startswith((".", "_"))})
+
     def usage(self, path: str) -> tuple[int, int]:
         """The number of files at or under a path, and their bytes."""
         fs, location = self._locate(path)
@@ -100,6 +114,14 @@ class FileSystem:
         if not fs.rename(self._hadoop_path(source), location):
             raise OSError(f"could not move {source} to {destination}")
 
+    def concatenate(self, folder: str, destination: str) -> None:
+        """Copy a folder's files, in the order of their names, into one new file."""
+        fs, location = self._locate(destination)
+        with closing(fs.create(location, False)) as whole:
+            for entry in self.children(folder):
+                with closing(fs.open(self._hadoop_path(f"{folder}/{entry.name}"))) as part:
+                    self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, whole, self._conf, False)
+
     def read_json(self, path: str) -> Any:
         fs, location = self._locate(path)
         with closing(fs.open(location)) as stream:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wordkin.functions.scores import is_finite
 from wordkin.functions.text import split_lines
+from wordkin.sources.filesystem import FileSystem
 from wordkin.sources.sequence_files import SCORE_RECORD, read_records, write_records
 
 SCORE_FORMATS = ("parquet", "sequencefile", "text")
@@ -50,7 +51,7 @@ def read_scores(spark: SparkSession, folder: str, format: str = "parquet") -> Da
     if format == "parquet":
         return spark.read.schema("word string, score double").parquet(folder)
     if format == "sequencefile":
-        negated = read_records(spark, folder, SCORE_RECORD)
+        negated = read_records(spark, [folder], SCORE_RECORD)
     else:
         negated = spark.read.text(folder).select(*_fields("value", "neg_score"))
     return negated.select("word", (0.0 - F.col("neg_score")).alias("score"))
@@ -65,11 +66,17 @@ def restore_archived(archived: DataFrame) -> DataFrame:
 def write_ranking(ranking: DataFrame, folder: str, *, one_file: bool = True) -> None:
     """Write `score<TAB>word` lines in `rank` order to a new folder.
 
-    A whole vocabulary should not be `one_file`: it is then written in parallel, as part files that
-    follow each other in the order of their names.
+    The lines are sorted and written in parallel, as part files that follow each other in the order of
+    their names. For `one_file` these are then joined, which a whole vocabulary is better without.
     """
-    ordered = ranking.repartition(1).sortWithinPartitions("rank") if one_file else ranking.orderBy("rank")
-    ordered.select(_line(F.col("score"))).write.text(folder)
+    lines, files = ranking.orderBy("rank").select(_line(F.col("score"))), FileSystem(ranking.sparkSession)
+    if not one_file:
+        lines.write.text(folder)
+        return
+    files.refuse_existing(folder)
+    with files.temporary_folder(folder) as parts:
+        lines.write.text(parts)
+        files.concatenate(parts, f"{folder}/part-00000.txt")
 
 
 def write_rankings(rankings: DataFrame, folder: str, by: Sequence[str]) -> None:

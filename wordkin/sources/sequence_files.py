@@ -5,17 +5,17 @@ Spark has no DataFrame source for them, so this is the one module that uses RDDs
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordkin.plans.bounded import pages
 from wordkin.plans.tasks import concurrently
-from wordkin.sources.filesystem import FileSystem, from_folder_name, to_folder_name
+from wordkin.plans.workspace import scratch_path, scratch_scope
+from wordkin.sources.corpus_folders import data_paths, matching_data_paths
+from wordkin.sources.filesystem import FileSystem, from_folder_name, literal_pattern, to_folder_name
 
 CORPUS_RECORD = "doc_id string, text string"
 SCORE_RECORD = "neg_score double, word string"
@@ -27,7 +27,6 @@ _BLOCK_COMPRESSION = {
     "mapreduce.output.fileoutputformat.compress.type": "BLOCK",
     "mapreduce.output.fileoutputformat.compress.codec": "org.apache.hadoop.io.compress.DefaultCodec",
 }
-_FOLDERS_AT_ONCE = 64
 
 
 def write_records(records: DataFrame, folder: str) -> None:
@@ -37,15 +36,17 @@ def write_records(records: DataFrame, folder: str) -> None:
     pairs.saveAsNewAPIHadoopFile(folder, _OUTPUT_FORMAT, key_class, value_class, conf=_BLOCK_COMPRESSION)
 
 
-def _pairs(spark: SparkSession, path: str, min_splits: int) -> RDD:
+def _pairs(spark: SparkSession, paths: Sequence[str], min_splits: int) -> RDD:
     # Hadoop reads a path as a comma-separated list of patterns.
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", FileSystem(spark).absolute(path)).replace(",", r"{\,}")
-    return spark.sparkContext.sequenceFile(literal, minSplits=min_splits)
+    absolute, context = FileSystem(spark).absolute, spark.sparkContext
+    listed = ",".join(literal_pattern(absolute(path)).replace(",", r"{\,}") for path in paths)
+    return context.sequenceFile(listed, minSplits=min_splits) if paths else context.emptyRDD()
 
 
-def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a file, or the files of a folder, as two columns. Any key can be read as a string."""
-    return spark.createDataFrame(_pairs(spark, path, spark.sparkContext.defaultParallelism), schema, verifySchema=False)
+def read_records(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """Read some files, or the files of some folders, as two columns. Any key can be read as a string."""
+    pairs = _pairs(spark, paths, spark.sparkContext.defaultParallelism)
+    return spark.createDataFrame(pairs, schema, verifySchema=False)
 
 
 def write_sequence_corpus(documents: DataFrame, folder: str) -> None:
@@ -53,25 +54,31 @@ def write_sequence_corpus(documents: DataFrame, folder: str) -> None:
     write_records(documents.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit(""))), folder)
 
 
-def read_sequence_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Read `(doc_id, text)` records, repeats included."""
-    return read_records(spark, path, CORPUS_RECORD)
+def read_sequence_corpus(spark: SparkSession, pattern: str) -> DataFrame:
+    """Read the `(doc_id, text)` records, repeats included, of every corpus that a path or pattern matches."""
+    return read_records(spark, matching_data_paths(FileSystem(spark), pattern), CORPUS_RECORD)
 
 
 def write_folders(table: DataFrame, by: str, root: str, write: Callable[[DataFrame, str], None]) -> None:
-    """Call `write` for the rows of each value of `by`, with a folder of that name under a new `root`.
+    """Call `write` for the rows of each non-null value of `by`, with a folder of that name under a new `root`.
 
-    The format has no partitioned writer, so each folder is a parallel job over a filtered scan.
+    The format has no partitioned writer. So the table is read once and split as Parquet, and each
+    folder's job reads only its own part.
     """
-    filesystem = FileSystem(table.sparkSession)
-    with filesystem.publishing(root) as draft:
+    spark, schema = table.sparkSession, table.drop(by).schema
+    filesystem = FileSystem(spark)
+    with scratch_scope(spark), filesystem.publishing(root) as draft:
         filesystem.make_folder(draft)
+        split = scratch_path(spark, "split")
+        # In hexadecimal after a letter, no value is escaped or taken for null.
+        coded = table.dropna(subset=by).withColumn(by, F.concat(F.lit("x"), F.hex(F.col(by).cast("string"))))
+        coded.write.partitionBy(by).parquet(split)
 
-        def write_one(value: object) -> None:
-            write(table.where(F.col(by) == value).drop(by), f"{draft}/{to_folder_name(str(value))}")
+        def write_one(part: str) -> None:
+            value = bytes.fromhex(part.rpartition("=x")[2]).decode()
+            write(spark.read.schema(schema).parquet(f"{split}/{part}"), f"{draft}/{to_folder_name(value)}")
 
-        for page in pages(table.select(by).distinct(), _FOLDERS_AT_ONCE):
-            concurrently(table.sparkSession, (partial(write_one, row[by]) for row in page))
+        concurrently(spark, (partial(write_one, entry.name) for entry in filesystem.children(split)))
 
 
 def read_folders(spark: SparkSession, root: str, schema: str, label: str) -> DataFrame:
@@ -83,7 +90,8 @@ def read_folders(spark: SparkSession, root: str, schema: str, label: str) -> Dat
 
     def labelled(name: str) -> RDD:
         value = from_folder_name(name)
-        pairs = _pairs(spark, f"{root}/{name}", max(1, context.defaultParallelism // len(names)))
+        paths = data_paths(filesystem, f"{root}/{name}")
+        pairs = _pairs(spark, paths, max(1, context.defaultParallelism // len(names)))
         return pairs.map(lambda pair: (value, *pair))
 
     records = context.union([labelled(name) for name in names]) if names else context.emptyRDD()

@@ -109,8 +109,8 @@ class Batch:
     """The tables of a store, with this batch's own changes so far. It may change each table once."""
 
     def __init__(self, store: Store, commit: _Commit):
-        self.spark = store.spark
-        self._folder, self._version, self._layers = store.folder, commit.version, commit.layers
+        self.spark, self.version = store.spark, commit.version
+        self._folder, self._layers = store.folder, commit.layers
 
     def _scan(self, table: Table, names: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.schema}, _version long")
@@ -129,8 +129,8 @@ class Batch:
         return self._live_rows(table, layers) if layers else small_table(self.spark, [], table.schema)
 
     def _write(self, table: Table, rows: DataFrame) -> str:
-        name = f"{self._version:010d}-{uuid4().hex}"
-        versioned = rows.withColumn("_version", F.lit(self._version).cast("long"))
+        name = f"{self.version:010d}-{uuid4().hex}"
+        versioned = rows.withColumn("_version", F.lit(self.version).cast("long"))
         versioned.write.parquet(f"{self._folder}/{table.name}/{name}")
         return name
 

@@ -12,8 +12,7 @@ from wordkin.functions.weights import Weight, describe_weight
 from wordkin.jobs.sums import accumulate
 from wordkin.operators.ranking import best_associates
 from wordkin.operators.stats import score_words, word_stats
-from wordkin.operators.targets import fingerprint, weights_per_target
-from wordkin.operators.tokens import word_counts
+from wordkin.operators.targets import fingerprint, weights_and_counts
 from wordkin.plans.tasks import concurrently
 from wordkin.sources.store import Batch, Store, Table
 from wordkin.sources.tables import SCHEMAS
@@ -65,8 +64,8 @@ class LiveWatchRankings:
         return self._store.read(WATCH_RANKINGS)
 
     def _apply(self, batch: Batch, documents: DataFrame) -> None:
-        counts = accumulate(batch, WORD_COUNTS, word_counts(documents))
-        weights = accumulate(batch, TARGET_WEIGHTS, weights_per_target(documents, self._terms))
+        weights, counts = weights_and_counts(documents, self._terms)
+        weights, counts = accumulate(batch, TARGET_WEIGHTS, weights), accumulate(batch, WORD_COUNTS, counts)
         writes = [lambda: batch.upsert(WORD_COUNTS, counts), lambda: batch.upsert(TARGET_WEIGHTS, weights)]
         concurrently(batch.spark, writes)
         stats = batch.read(TARGET_WEIGHTS).join(batch.read(WORD_COUNTS), "word")
