@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -61,16 +61,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+def _store(frame: DataFrame, path: str, wide_rows: bool) -> DataFrame:
+    frame.write.options(**(_SHORT_ROW_GROUPS if wide_rows else _SMALL_ROW_GROUPS)).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame, label: str = "table", *, wide_rows: bool = False) -> DataFrame:
     """Compute a DataFrame once into a scratch Parquet table, and continue from that table.
 
     This cuts lineage like a checkpoint, and also gives later steps column pruning and a true size.
     A reader decodes thousands of rows of a row group at once, so `wide_rows` get short groups.
     """
-    spark = frame.sparkSession
+    return _store(frame, scratch_path(frame.sparkSession, label), wide_rows)
+
+
+def materialize_result(
+    spark: SparkSession, build: Callable[[], DataFrame], label: str, *, wide_rows: bool = False
+) -> DataFrame:
+    """`materialize` what `build` returns, and drop the scratch tables that it made on the way."""
     path = scratch_path(spark, label)
-    frame.write.options(**(_SHORT_ROW_GROUPS if wide_rows else _SMALL_ROW_GROUPS)).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with scratch_scope(spark):
+        return _store(build(), path, wide_rows)
 
 
 def materialize_all(**frames: DataFrame) -> list[DataFrame]:
