@@ -1,4 +1,6 @@
+import random
 from collections import Counter
+from itertools import count
 
 import numpy as np
 import pytest
@@ -6,11 +8,14 @@ import pytest
 from tests import naive
 from tests.archive import ODD_TEXTS, read_rows, read_texts, themed_texts
 from tests.compare import QUERIES, assert_rows
+from wordkin.models import topics
 from wordkin.models.embeddings import nearest_words, word_vectors
 from wordkin.models.presence import predict_presence
+from wordkin.models.profiles import latent_associates, target_similarity
 from wordkin.models.senses import split_senses
-from wordkin.models.topics import topic_report
+from wordkin.models.topics import fit_topics, topic_report
 from wordkin.operators.targets import watched_words
+from wordkin.sources.tables import read_corpus
 
 
 def area_under_curve(rows) -> float:
@@ -19,21 +24,50 @@ def area_under_curve(rows) -> float:
     return (np.sign(positive[:, None] - negative).mean() + 1) / 2
 
 
-@pytest.mark.parametrize("fixture", ["awkward_archive", "sample_tables"])
-def test_latent_associates_equal_a_dense_svd(spark, request, fixture):
-    tables = request.getfixturevalue(fixture)
-    bags = [Counter(naive.words(text)) for text in read_texts(tables)]
-    counts = Counter(word for bag in bags for word in bag.elements())
-    targets = sorted({term.lower() for term, _ in read_rows(tables, "watch_terms") if term is not None})
-    met = [Counter(word for bag in bags if target in bag for word in bag.elements()) for target in targets]
-    scores = [[naive.score(own[w], n) * (w != target) for w, n in counts.items()] for target, own in zip(targets, met)]
+def dense_profiles(texts, targets) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The vocabulary, and each target's weight sum and score for each of its words."""
+    bags = [Counter(naive.words(text)) for text in texts]
+    vocabulary = sorted(set().union(*bags))
+    counts, columns = np.zeros((len(bags), len(vocabulary)), np.float32), dict(zip(vocabulary, count()))
+    for row, bag in zip(counts, bags):
+        row[[columns[word] for word in bag]] = list(bag.values())
+    met = (np.array([[target in bag for bag in bags] for target in targets], np.float32) @ counts).astype(float)
+    is_other = np.array([columns.get(target, -1) for target in targets])[:, None] != np.arange(len(vocabulary))
+    scores = met * np.log(met.clip(1)) ** 3 / counts.sum(axis=0) * is_other
+    return vocabulary, met, scores
+
+
+def dense_suggestions(texts, targets) -> list[tuple]:
+    vocabulary, met, scores = dense_profiles(texts, targets)
     left, values, right = np.linalg.svd(np.log1p(scores), full_matrices=False)
     expected = []
     for target, own, row in zip(targets, met, left[:, :5] * values[:5] @ right[:5]):
-        unseen = [(w, value) for w, value in zip(counts, row) if value >= 0.001 and not own[w] and w != target]
-        unseen.sort(key=lambda pair: (-round(pair[1], 6), pair[0]))
+        unseen = [(vocabulary[at], row[at]) for at in np.flatnonzero((row >= 0.001) & (own == 0))]
+        unseen.sort(key=lambda pair: -round(float(pair[1]), 6))
         expected += [(target, rank, *pair) for rank, pair in enumerate(unseen[:10], start=1)]
-    assert_rows(QUERIES["latent_association"](spark, tables), expected)
+    return expected
+
+
+@pytest.mark.parametrize("fixture", ["awkward_archive", "sample_tables"])
+def test_latent_associates_equal_a_dense_svd(spark, request, fixture):
+    tables = request.getfixturevalue(fixture)
+    targets = sorted({term.lower() for term, _ in read_rows(tables, "watch_terms") if term is not None})
+    assert_rows(QUERIES["latent_association"](spark, tables), dense_suggestions(read_texts(tables), targets))
+
+
+def test_profiles_of_2500_targets(corpus, table):
+    rng, targets = random.Random(0), [f"t{number:04}" for number in range(2500)]
+    themes = [targets[start : start + 50] for start in range(0, 2500, 50)]
+    texts = [" ".join(theme[at : at + 2] * 2) for theme in themes for at in range(49)]
+    texts += [" ".join(rng.sample(theme, 8) * (20 + 9 * at)) for at, theme in enumerate(themes[:5]) for _ in range(30)]
+    documents, terms = corpus(*texts), watched_words(table("term string", zip(targets)))
+    assert_rows(latent_associates(documents, terms), dense_suggestions(texts, targets), rtol=1e-5, atol=1e-6)
+
+    scores = dense_profiles(texts, targets)[2]
+    units, (one, other) = scores / np.linalg.norm(scores, axis=1, keepdims=True), np.triu_indices(2500, 1)
+    pairs = target_similarity(documents, terms).toArrow().sort_by([("target_a", "ascending"), ("target_b", "ascending")])
+    for name, matrix in {"cosine": units @ units.T, "score_ab": scores, "score_ba": scores.T}.items():
+        np.testing.assert_allclose(pairs[name].to_numpy(), matrix[one, other], rtol=1e-9, atol=1e-12)
 
 
 def test_held_out_accuracy_on_the_sample_tables(spark, sample_tables):
@@ -91,6 +125,27 @@ def test_nearest_words_share_the_planted_theme(corpus, table):
     assert all(row.word[0] == row.target[0] and row.word != row.target for row in rows)
 
 
+def test_every_word_of_the_sample_that_has_a_neighbour_has_a_vector(spark, sample_tables):
+    vectors = dict(word_vectors(read_corpus(spark, sample_tables), n_dimensions=4, n_steps=2).collect())
+    bags = [set(naive.words(text)) for text in read_texts(sample_tables)]
+    assert set(vectors) == {word for bag in bags if len(bag) > 1 for word in bag}
+    assert np.allclose(np.linalg.norm(list(vectors.values()), axis=1), 1)
+
+
+def test_every_word_of_every_text_is_in_the_topic_model(corpus, monkeypatch):
+    monkeypatch.setattr(topics, "ENTRIES_PER_BLOCK", 30_000)
+    texts = [" ".join(["all", *(f"w{at}" for at in range(start, start + 100))]) for start in range(0, 70_000, 100)]
+    n_texts = {word: sum(counts) for word, counts in fit_topics(corpus(*texts, None, ""), 4, n_passes=2).collect()}
+    assert n_texts.pop("all") == pytest.approx(700) and len(n_texts) == 70_000
+    assert np.allclose(list(n_texts.values()), 1)
+
+
+def test_twenty_texts_have_topics(corpus, table):
+    targets = watched_words(table("term string", [("p1",), ("q1",)]))
+    rows = topic_report(corpus(*themed_texts(20, "pq")), targets, n_topics=2, topics_per_target=1).collect()
+    assert len(rows) == 22 and len({(row.topic, row.word[0]) for row in rows}) == 2
+
+
 def test_watched_terms_belong_to_the_topic_of_their_planted_theme(corpus, table):
     themes = "mnopqrsu"
     targets = watched_words(table("term string", [(f"{theme}1",) for theme in themes] + [("absent",)]))

@@ -101,8 +101,7 @@ def test_a_long_term_list_is_joined_with_the_same_result(corpus, table, monkeypa
 
 
 def test_thesaurus_is_exact_with_many_bands_and_split_tiles(corpus, awkward_archive, monkeypatch, as_if_large):
-    monkeypatch.setattr(thesaurus, "ENTRIES_PER_TILE", 500)
-    monkeypatch.setattr(thesaurus, "TEXTS_PER_TILE", 40)
+    monkeypatch.setattr(thesaurus, "ENTRIES_PER_TILE", 80)
     texts = read_texts(awkward_archive) + themed_texts(20)
     bags = [set(naive.words(text)) for text in texts]
     expected = []
@@ -112,6 +111,17 @@ def test_thesaurus_is_exact_with_many_bands_and_split_tiles(corpus, awkward_arch
     assert_rows(thesaurus.thesaurus(corpus(*texts), min_docs=5, k=3), expected)
 
 
+def test_thesaurus_skips_rare_words_for_the_targets_that_they_cannot_rank_for(corpus, monkeypatch):
+    asked, tiles = [], thesaurus._tiles
+    monkeypatch.setattr(thesaurus, "_tiles", lambda *arguments: asked.append(arguments[1]) or tiles(*arguments))
+    texts = [f"the of and rare{number // 2}" for number in range(200)] + [f"niche gem gem x{n}" for n in range(5)]
+    rows = thesaurus.thesaurus(corpus(*texts), min_docs=5, k=1).select("target", "word", "co_occurrences")
+    common = [("the", "and", 200), ("of", "and", 200), ("and", "of", 200)]
+    assert_rows(rows, [*common, ("niche", "gem", 10), ("gem", "niche", 5)])
+    # All five targets, then only the entries of the two rare ones, and the last wave not at all.
+    assert [len(targets) for targets in asked] == [310, 10]
+
+
 def test_a_stored_index_answers_new_targets_without_the_corpus(spark, corpus, tmp_path):
     WordIndex.build(corpus(*ODD_TEXTS, *ODD_TEXTS), f"{tmp_path}/index")
     runs = {"Freedom": 1, "x": 2, "absent": 0}

@@ -10,26 +10,23 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordkin.functions.scores import rank_key
 from wordkin.graph.links import WordGraph
-from wordkin.models.vectors import principal_axes, times, unit_length
+from wordkin.models.nearest import largest_products
+from wordkin.models.vectors import noise, principal_axes, times, unit_length, vector_sum
 from wordkin.operators.pairs import DEFAULT_WINDOW
-from wordkin.operators.ranking import top_k
-from wordkin.plans.bounded import pages, small_table
 from wordkin.plans.workspace import materialize
 
-TARGETS_PER_SCAN = 1_000
-
 
 def word_vectors(
     documents: DataFrame, n_dimensions: int = 32, window: int = DEFAULT_WINDOW, n_steps: int = 3, seed: int = 0
 ) -> DataFrame:
-    """A unit `vector` for every `word` that meets another within `window` positions twice, and more than by chance."""
-    graph = WordGraph.of(documents, window, min_meetings=2)
-    seeds = F.array_repeat(F.lit(seed), n_dimensions)
-    noise = F.transform(seeds, lambda salt, at: F.xxhash64("word", salt, at) / 2.0**63)
-    product = F.array(*(F.expr(f"sum(pmi * vector[{at}])") for at in range(n_dimensions)))
-    vectors = graph.nodes.select("node", noise.alias("vector"))
+    """A unit `vector` for every `word` that ever meets another within `window` positions.
+
+    A word cannot meet all its neighbours less often than chance has it, so each has a positive entry.
+    """
+    graph = WordGraph.of(documents, window, min_meetings=1)
+    product = vector_sum("pmi * vector[{}]", n_dimensions)
+    vectors = graph.nodes.select("node", noise("word", n_dimensions, seed).alias("vector"))
     with graph.messenger(graph.lift() > 1, pmi=F.log(graph.lift())) as send:
         for step in range(n_steps):
             if step:
@@ -44,11 +41,6 @@ def word_vectors(
 
 def nearest_words(vectors: DataFrame, targets: DataFrame, k: int = 10) -> DataFrame:
     """For each `target` that has a vector, the `k` nearest other words by cosine `similarity`."""
-    nearest = small_table(vectors.sparkSession, [], "target string, rank long, word string, similarity double")
-    for page in pages(vectors.join(targets, F.col("word") == F.col("target"), "left_semi"), TARGETS_PER_SCAN):
-        cosines = times("vector", np.array([row.vector for row in page]).T).alias("similarity")
-        names = F.lit([row.word for row in page]).alias("target")
-        compared = vectors.select("word", F.inline(F.arrays_zip(names, cosines)))
-        others = compared.where(F.col("word") != F.col("target"))
-        nearest = nearest.unionByName(top_k(others, k, by=["target"], key=rank_key("similarity")))
-    return nearest
+    asked = vectors.withColumnRenamed("word", "target").join(targets, "target", "left_semi")
+    themselves = targets.select("target", F.col("target").alias("word"))
+    return largest_products(asked, vectors, themselves, k).withColumnRenamed("product", "similarity")

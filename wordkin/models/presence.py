@@ -13,9 +13,6 @@ from wordkin.functions.text import normalize_target
 from wordkin.operators.tokens import distinct_texts, with_words
 from wordkin.plans.workspace import materialize
 
-N_FEATURES = 1 << 17
-MAX_ITERATIONS = 15
-
 
 def labelled_texts(documents: DataFrame, target: str) -> DataFrame:
     """Each distinct text as `text_md5`, `has_target`, its `words` without the target, and `held_out`.
@@ -32,12 +29,12 @@ def labelled_texts(documents: DataFrame, target: str) -> DataFrame:
     )
 
 
-def predict_presence(documents: DataFrame, target: str) -> DataFrame:
+def predict_presence(documents: DataFrame, target: str, n_features: int = 1 << 18, max_steps: int = 15) -> DataFrame:
     """Train logistic regression on hashed TF-IDF, and give each held-out text its `probability`.
 
-    Hashing fixes the model's size whatever the vocabulary.
+    Hashing into `n_features` columns fixes the model's size whatever the vocabulary.
     """
-    hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=N_FEATURES, binary=True)
+    hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=n_features, binary=True)
     examples = materialize(hashing.transform(labelled_texts(documents, target)).drop("words"), "examples")
     training = examples.where(~F.col("held_out")).withColumn("label", F.col("has_target").cast("double"))
     held_out = examples.where("held_out")
@@ -48,7 +45,7 @@ def predict_presence(documents: DataFrame, target: str) -> DataFrame:
     stages = [
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        LogisticRegression(maxIter=MAX_ITERATIONS, regParam=0.1 / n_examples, standardization=False),
+        LogisticRegression(maxIter=max_steps, regParam=0.1 / n_examples, standardization=False),
     ]
     predictions = Pipeline(stages=stages).fit(training).transform(held_out)
     return predictions.select("text_md5", "has_target", vector_to_array("probability")[1].alias("probability"))

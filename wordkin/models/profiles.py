@@ -1,57 +1,87 @@
-"""Watched words compared by their *profiles*: their presence scores over the whole vocabulary."""
+"""Watched words compared by their *profiles*: their presence scores over the whole vocabulary.
+
+Profiles are sparse rows of `target`, `word` and `value`, so neither the watch list nor the vocabulary has a limit.
+"""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordkin.functions.scores import rank_key
-from wordkin.models.vectors import gram, principal_axes, times
-from wordkin.operators.ranking import top_k
+from wordkin.models.nearest import largest_products
+from wordkin.models.vectors import leading_eigenvectors, vector_sum
 from wordkin.operators.stats import score_words
 from wordkin.operators.targets import stats_per_target
-from wordkin.plans.bounded import collect_if_small, small_table
+from wordkin.plans.skew import Salting
+from wordkin.plans.tasks import ship_with_tasks
 from wordkin.plans.workspace import materialize
 
-# Both models hold a dense targets-by-targets matrix in every task.
-MAX_TARGETS = 2_000
+ship_with_tasks(__name__)
+
+TARGETS_PER_BAND = 512
+ENTRIES_PER_TILE = 2_000_000
+
+_WORDS_AT_ONCE = 4_096
+
+
+def _multiply(tile: pa.Table) -> pa.Table:
+    """The inner products of two bands' targets over one shard of the words, a dense strip of words at a time."""
+    targets, words = (tile[name].combine_chunks().dictionary_encode() for name in ("target", "word"))
+    columns, values = targets.indices.to_numpy(), tile["value"].to_numpy()
+    strips, rows = np.divmod(words.indices.to_numpy(), _WORDS_AT_ONCE)
+    products = np.zeros((len(targets.dictionary),) * 2)
+    for entries in np.split(np.argsort(strips, kind="stable"), np.cumsum(np.bincount(strips))[:-1]):
+        strip = np.zeros((rows[entries].max() + 1, len(products)))
+        strip[rows[entries], columns[entries]] = values[entries]
+        products += strip.T @ strip
+    bands = np.empty(len(products), np.int64)
+    bands[columns] = tile["band"].to_numpy()
+    is_own = bands[:, None] + bands == tile["low"][0].as_py() + tile["high"][0].as_py()
+    one, other = np.nonzero(is_own & (products != 0))
+    names = targets.dictionary
+    return pa.table({"target": names.take(one), "other": names.take(other), "product": products[one, other]})
+
+
+def _banded(rows: DataFrame, n_bands: int) -> DataFrame:
+    """Add the target's own `band`, and copy the row for each band as its `partner`."""
+    partners = F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1)))
+    return rows.withColumn("band", F.pmod(F.hash("target"), F.lit(n_bands))).withColumn("partner", partners)
 
 
-def _profiles(documents: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Each `word` with its `scores` by target number, null where it never met the target; and the numbers."""
-    listed = collect_if_small(terms.select("target").distinct(), MAX_TARGETS)
-    if listed is None:
-        raise ValueError(f"at most {MAX_TARGETS} targets can be compared with each other")
-    names = sorted(row.target for row in listed)
-    numbers = F.broadcast(small_table(documents.sparkSession, list(enumerate(names)), "number long, target string"))
-    scores = score_words(stats_per_target(documents, terms)).join(numbers, "target")
-    slots = F.lit(np.arange(len(names)))
-    known = F.map_from_entries(F.collect_list(F.struct("number", "score")))
-    dense = F.map_values(F.map_zip_with(F.map_from_arrays(slots, slots), known, lambda slot, _, score: score))
-    return materialize(scores.groupBy("word").agg(dense.alias("scores")), "profiles"), numbers, len(names)
+def _inner_products(entries: DataFrame) -> tuple[DataFrame, int]:
+    """The non-zero `product` of each `target`'s profile with each `other` and with itself; and the number of bands."""
+    entries = entries.where(F.col("value") > 0)
+    n_targets, n_entries = entries.agg(F.count_distinct("target"), F.count("*")).first()
+    n_bands = n_targets // TARGETS_PER_BAND + 1
+    shard = F.pmod(F.hash("word"), F.lit(2 * n_entries // (n_bands * ENTRIES_PER_TILE) + 1))
+    tile = {"low": F.least("band", "partner"), "high": F.greatest("band", "partner"), "shard": shard}
+    tiles = _banded(entries, n_bands).withColumns(tile).groupBy(*tile)
+    parts = tiles.applyInArrow(_multiply, "target string, other string, product double")
+    return materialize(parts.groupBy("target", "other").agg(F.sum("product").alias("product")), "products"), n_bands
 
 
-def _or_zero(score: Column) -> Column:
-    return F.coalesce(score, F.lit(0.0))
+def _scores(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """A row for every word that met the target, even if it scores 0."""
+    scores = score_words(stats_per_target(documents, terms))
+    return materialize(scores.select("target", "word", F.col("score").alias("value")), "profiles")
 
 
 def target_similarity(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """The `cosine` of every two non-zero profiles, and each target's score in the other's profile."""
-    profiles, numbers, width = _profiles(documents, terms)
-    products = materialize(gram(profiles.select(F.transform("scores", _or_zero).alias("vector")), width), "products")
-    norms = products.where((F.col("i") == F.col("j")) & (F.col("product") > 0))
-    norms = norms.select(F.col("i").alias("number"), F.sqrt("product").alias("norm"))
-    as_words = profiles.join(numbers, F.col("word") == F.col("target")).select("number", "scores")
-    targets = norms.join(numbers, "number").join(as_words, "number", "left")
-    ends = F.broadcast(targets.select("number", F.struct("target", "norm", "scores")))
-    pairs = products.where(F.col("i") < F.col("j")).join(ends.toDF("i", "a"), "i").join(ends.toDF("j", "b"), "j")
-    return pairs.select(
-        F.col("a.target").alias("target_a"),
-        F.col("b.target").alias("target_b"),
-        (F.col("product") / (F.col("a.norm") * F.col("b.norm"))).alias("cosine"),
-        _or_zero(F.get("b.scores", F.col("i"))).alias("score_ab"),
-        _or_zero(F.get("a.scores", F.col("j"))).alias("score_ba"),
+    scores, pair = _scores(documents, terms), ["target_a", "target_b"]
+    products, n_bands = _inner_products(scores)
+    norms = _banded(products.where(F.col("target") == F.col("other")).select("target", F.sqrt("product")), n_bands)
+    return (
+        norms.toDF("target_a", "norm_a", "band_a", "band_b")
+        .join(norms.toDF("target_b", "norm_b", "band_b", "band_a"), ["band_a", "band_b"])
+        .where(F.col("target_a") < F.col("target_b"))
+        .join(products.toDF(*pair, "product"), pair, "left")
+        .join(scores.toDF(*pair, "score_ab"), pair, "left")
+        .join(scores.toDF(*reversed(pair), "score_ba"), pair, "left")
+        .fillna(0.0)
+        .select(*pair, (F.col("product") / (F.col("norm_a") * F.col("norm_b"))).alias("cosine"), "score_ab", "score_ba")
     )
 
 
@@ -59,11 +89,10 @@ def latent_associates(
     documents: DataFrame, terms: DataFrame, n_factors: int = 5, k: int = 10, min_predicted: float = 0.001
 ) -> DataFrame:
     """Per target, the `k` words it never met that a low-rank model of `ln(1 + score)` rates highest."""
-    profiles, numbers, width = _profiles(documents, terms)
-    vectors = profiles.withColumn("vector", F.transform("scores", lambda score: F.log1p(_or_zero(score))))
-    axes = principal_axes(vectors, width)[1][:, :n_factors]
-    cells = F.arrays_zip("scores", times("vector", axes @ axes.T).alias("predicted"))
-    predicted = vectors.select("word", F.posexplode(cells).alias("number", "cell")).select("word", "number", "cell.*")
-    unseen = predicted.where(F.col("scores").isNull() & (F.col("predicted") >= min_predicted)).join(numbers, "number")
-    best = top_k(unseen.where(F.col("word") != F.col("target")), k, by=["target"], key=rank_key("predicted"))
-    return best.select("target", "rank", "word", "predicted")
+    entries = _scores(documents, terms).withColumn("value", F.log1p("value"))
+    factors = leading_eigenvectors(_inner_products(entries)[0], n_factors).withColumnRenamed("key", "target")
+    loaded = Salting(entries.groupBy("target").count(), "target", "count").join(entries, factors, spread_by="word")
+    loadings = loaded.groupBy("word").agg(vector_sum("value * vector[{}]", n_factors).alias("vector"))
+    known = entries.select("target", "word").union(factors.select("target", "target"))
+    best = largest_products(factors, materialize(loadings, "loadings"), known, k, min_predicted)
+    return best.withColumnRenamed("product", "predicted")

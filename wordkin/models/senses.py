@@ -21,15 +21,11 @@ from wordkin.plans.workspace import materialize
 
 ship_with_tasks(__name__)
 
-N_FEATURES = 1 << 18
-POWER_STEPS = 8
-MAX_MEANS_STEPS = 10
-
 # A unit vector's likeness to itself adds about 1 to every eigenvalue; taking most of it off speeds convergence.
 _SELF_SIMILARITY = 0.75
 
 
-def text_vectors(documents: DataFrame, target: str) -> DataFrame:
+def text_vectors(documents: DataFrame, target: str, n_features: int) -> DataFrame:
     """The distinct texts with the target, as `text_md5` and a unit IDF vector of hashed `features` and `values`."""
     other_words = F.explode(F.array_remove(F.array_distinct(words("text")), normalize_target(target))).alias("word")
     texts = materialize(distinct_texts(documents).select("text"), "texts")
@@ -39,7 +35,7 @@ def text_vectors(documents: DataFrame, target: str) -> DataFrame:
     with_target = texts.where(mentions("text", target)).withColumn("text_md5", F.md5("text"))
     entries = with_target.select("text_md5", other_words)
     weighed = Salting(counts, "word", "count").join(entries, rarity, spread_by="text_md5")
-    feature = F.pmod(F.hash("word"), F.lit(N_FEATURES)).alias("feature")
+    feature = F.pmod(F.hash("word"), F.lit(n_features)).alias("feature")
     vectors = weighed.groupBy("text_md5").agg(
         F.collect_list(F.struct(feature, "idf")).alias("entries"), F.sqrt(F.sum(F.col("idf") ** 2)).alias("norm")
     )
@@ -58,32 +54,34 @@ def _weighted_sum(
     """The sum of the vectors, each weighted by a function of its projection, and the sum of the weights."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(N_FEATURES + 1)
+        total = np.zeros(len(direction) + 1)
         for batch in batches:
             weights = weight_of(_project(batch, direction))
             values = batch["values"].flatten().to_numpy() * weights[batch["features"].value_parent_indices()]
-            total += np.append(np.bincount(batch["features"].flatten(), values, N_FEATURES), weights.sum())
+            total += np.append(np.bincount(batch["features"].flatten(), values, len(direction)), weights.sum())
         cells = np.flatnonzero(total)
         yield pa.record_batch([cells, total[cells]], names=["cell", "value"])
 
     parts = vectors.select("features", "values").mapInArrow(add, "cell long, value double")
     cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    total = np.bincount(cells["cell"].to_numpy(), cells["value"].to_numpy(), N_FEATURES + 1).astype(float)
+    total = np.bincount(cells["cell"].to_numpy(), cells["value"].to_numpy(), len(direction) + 1).astype(float)
     return total[:-1], total[-1]
 
 
-def _dividing_plane(vectors: DataFrame, seed: int) -> tuple[np.ndarray, float]:
+def _dividing_plane(
+    vectors: DataFrame, n_features: int, power_steps: int, max_means_steps: int, seed: int
+) -> tuple[np.ndarray, float]:
     """The normal and offset of the plane between the two clusters."""
-    normal = np.random.default_rng(seed).standard_normal(N_FEATURES)
+    normal = np.random.default_rng(seed).standard_normal(n_features)
     total, n_texts = _weighted_sum(vectors, normal, np.ones_like)
     mean, normal = total / max(n_texts, 1), normal * (total > 0)
-    for step in range(POWER_STEPS):
+    for step in range(power_steps):
         offset = mean @ normal
         spread, _ = _weighted_sum(vectors, normal, lambda along: along - offset)
-        normal = spread - _SELF_SIMILARITY * normal if 0 < step < POWER_STEPS - 1 else spread
+        normal = spread - _SELF_SIMILARITY * normal if 0 < step < power_steps - 1 else spread
         normal /= np.linalg.norm(normal) or 1
     offset, n_before = mean @ normal, None
-    for _ in range(MAX_MEANS_STEPS):
+    for _ in range(max_means_steps):
         above, n_above = _weighted_sum(vectors, normal, lambda along: along > offset)
         if n_above in (0, n_texts, n_before):
             break
@@ -92,10 +90,17 @@ def _dividing_plane(vectors: DataFrame, seed: int) -> tuple[np.ndarray, float]:
     return normal, offset
 
 
-def split_senses(documents: DataFrame, target: str, seed: int = 0) -> DataFrame:
+def split_senses(
+    documents: DataFrame,
+    target: str,
+    n_features: int = 1 << 18,
+    power_steps: int = 8,
+    max_means_steps: int = 10,
+    seed: int = 0,
+) -> DataFrame:
     """The `sense`, 0 or 1, of each distinct text that holds the target and some word that not all texts have."""
-    vectors = materialize(text_vectors(documents, target), "vectors")
-    normal, offset = _dividing_plane(vectors, seed)
+    vectors = materialize(text_vectors(documents, target, n_features), "vectors")
+    normal, offset = _dividing_plane(vectors, n_features, power_steps, max_means_steps, seed)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

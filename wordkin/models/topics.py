@@ -1,47 +1,87 @@
-"""The corpus's topics, by online latent Dirichlet allocation."""
+"""The corpus's topics, by expectation-maximisation on the latent Dirichlet model (Asuncion et al., 2009).
+
+The model is a table with a row of topic `counts` per word, which no process ever holds whole. Texts lie in blocks
+of bounded size. In each pass a block gets the rows of its own words, infers its texts' topics, and returns new counts.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.functions.scores import rank_key
 from wordkin.functions.text import words
+from wordkin.models.vectors import as_matrix, as_vectors, vector_sum
 from wordkin.operators.ranking import top_k
-from wordkin.operators.targets import locate_targets
 from wordkin.operators.tokens import distinct_texts
-from wordkin.plans.bounded import small_table
+from wordkin.plans.tasks import ship_with_tasks
 from wordkin.plans.workspace import materialize
 
-MODEL_WORDS = 1 << 16
-MIN_TEXTS = 5
-MAX_SHARE_OF_TEXTS = 0.15
-MIN_TEXTS_PER_UPDATE = 2_000
+ship_with_tasks(__name__)
+
+ENTRIES_PER_BLOCK = 200_000
+
+_INFERENCE_STEPS = 6
+_TEXT_PRIOR = 0.01
+_WORD_PRIOR = 0.01
+_COUNTS = "word string, counts array<double>"
+
+
+def _random_counts(texts: pa.Table, n_topics: int) -> pa.Table:
+    """Start with each text wholly in the topic that its hash picks."""
+    found = pc.list_flatten(texts["words"]).combine_chunks().dictionary_encode()
+    topics = np.repeat(texts["lot"].to_numpy() % n_topics, pc.list_value_length(texts["words"]).to_numpy())
+    counts = np.zeros((len(found.dictionary), n_topics))
+    np.add.at(counts, (found.indices.to_numpy(), topics), 1)
+    return pa.table({"word": found.dictionary, "counts": as_vectors(counts)})
+
 
-_REPORT = "kind string, topic int, rank long, word string, weight double"
+def _expected_counts(texts: pa.Table, model: pa.Table, totals: np.ndarray) -> pa.Table:
+    """How often each word of a block is expected to stem from each topic."""
+    chances = (as_matrix(model["counts"], len(totals)) + _WORD_PRIOR) / totals
+    entries = pc.index_in(pc.list_flatten(texts["words"]), model["word"].combine_chunks()).to_numpy()
+    counts = np.zeros_like(chances)
+    for own in np.split(entries, np.cumsum(pc.list_value_length(texts["words"]).to_numpy())[:-1]):
+        rows, shares = chances[own], np.ones(len(totals))
+        for _ in range(_INFERENCE_STEPS):
+            shares = _TEXT_PRIOR + shares * (1 / (rows @ shares) @ rows)
+        counts[own] += rows * shares / (rows @ shares)[:, None]
+    return pa.table({"word": model["word"], "counts": as_vectors(counts)})
 
 
-def fit_topics(texts: DataFrame, n_topics: int, n_updates: int = 16, seed: int = 0) -> PipelineModel | None:
-    """A model that adds `topicDistribution` to rows of `words`; `None` if no word can tell topics apart.
+def _topic_totals(model: DataFrame, n_topics: int) -> np.ndarray:
+    """Each topic's counts over all words, the prior's included."""
+    totals = model.agg(vector_sum(f"counts[{{}}] + {_WORD_PRIOR}", n_topics)).first()[0]
+    return np.array([total or 1.0 for total in totals])
 
-    Words found in very few or very many texts say nothing about topics and get no parameters. Each
-    word counts once per text, so that one long message cannot become a topic of its own.
+
+def fit_topics(documents: DataFrame, n_topics: int, n_passes: int = 12, seed: int = 0) -> DataFrame:
+    """Every `word` with its `counts`: for each topic, in how many distinct texts it is expected to stem from it.
+
+    Each pass covers all texts. A word counts once per text, so that one long message cannot become a topic.
     """
-    n_texts = texts.count()
-    if MAX_SHARE_OF_TEXTS * n_texts < MIN_TEXTS:
-        return None
-    counter = CountVectorizer(vocabSize=MODEL_WORDS, minDF=MIN_TEXTS, maxDF=MAX_SHARE_OF_TEXTS, binary=True)
-    encoder = counter.setInputCol("words").setOutputCol("features").fit(texts)
-    if not encoder.vocabulary:
-        return None
-    # The updates add up to two passes over the corpus, and more over a small one.
-    share = min(1.0, max(MIN_TEXTS_PER_UPDATE / n_texts, 2 / n_updates))
-    lda = LDA(k=n_topics, maxIter=n_updates, subsamplingRate=share, learningOffset=1.0, seed=seed)
-    return PipelineModel([encoder, lda.fit(encoder.transform(texts))])
+    texts = distinct_texts(documents).select("doc", F.array_distinct(words("text")).alias("words"))
+    texts = materialize(texts, "texts").where(F.size("words") > 0)
+    n_blocks = (texts.agg(F.sum(F.size("words"))).first()[0] or 0) // ENTRIES_PER_BLOCK + 1
+    block = F.pmod(F.hash("doc"), F.lit(n_blocks)).alias("block")
+    texts = texts.select(block, F.xxhash64("doc", F.lit(seed)).alias("lot"), "words")
+    blocks = texts.repartitionById(n_blocks, "block").groupBy("block")
+
+    def merged(counts: DataFrame) -> DataFrame:
+        sums = vector_sum("counts[{}]", n_topics).alias("counts")
+        return materialize(counts.groupBy("word").agg(sums), "topics")
+
+    needs = materialize(texts.select("block", F.explode("words").alias("word")).distinct(), "needs")
+    model = merged(blocks.applyInArrow(lambda own: _random_counts(own, n_topics), _COUNTS))
+    for _ in range(n_passes):
+        totals = _topic_totals(model, n_topics)
+        rows = needs.join(model, "word").repartitionById(n_blocks, "block").groupBy("block")
+        counts = blocks.cogroup(rows).applyInArrow(lambda own, part: _expected_counts(own, part, totals), _COUNTS)
+        model = merged(counts)
+    return model
 
 
 def topic_report(
@@ -49,25 +89,24 @@ def topic_report(
 ) -> DataFrame:
     """Learn topics from the distinct texts, and describe them in rows of `kind`, `topic`, `rank`, `word`, `weight`.
 
-    A `leading_word` row ranks a word within its topic, by its probability there. A `watched_term` row
-    ranks a topic for a target, by the topic's mean share of the texts that contain the target.
+    A `leading_word` row has a word's probability in its topic. It is ranked by that times the logarithm of how
+    much likelier it is there than overall, so that words common to all topics lead none. A `watched_term` row
+    ranks a topic for a target, by the share of the target's uses that stem from it.
     """
-    spark = documents.sparkSession
-    texts = materialize(distinct_texts(documents).select("text"), "texts").withColumn("words", words("text"))
-    model = fit_topics(texts, n_topics)
-    if model is None:
-        return small_table(spark, [], _REPORT)
-    encoder, topics = model.stages
-    vocabulary = encoder.vocabulary
-    leading = [
-        ("leading_word", topic.topic, rank, vocabulary[index], weight)
-        for topic in topics.describeTopics(words_per_topic).collect()
-        for rank, (index, weight) in enumerate(zip(topic.termIndices, topic.termWeights), start=1)
-    ]
-    mixtures = model.transform(texts).withColumn("shares", vector_to_array("topicDistribution"))
-    found = locate_targets(mixtures, terms, ["shares"])
-    # A plain explode would add a non-empty filter that runs the inference again.
-    shares = found.select("target", F.posexplode_outer("shares").alias("topic", "share"))
-    means = shares.groupBy(F.col("target").alias("word"), "topic").agg(F.avg("share").alias("weight"))
-    main = top_k(means, topics_per_target, by=["word"], key=rank_key("weight"), tie="topic")
-    return small_table(spark, leading, _REPORT).unionByName(main.withColumn("kind", F.lit("watched_term")))
+    model = fit_topics(documents, n_topics)
+    totals = _topic_totals(model, n_topics)
+    n_texts = F.aggregate("counts", F.lit(0.0), lambda total, count: total + count).alias("n_texts")
+    cells = model.select("*", n_texts).select("word", "n_texts", F.posexplode("counts").alias("topic", "count"))
+
+    likely = cells.where(F.col("count") > 0).withColumn("weight", F.col("count") / F.lit(totals)[F.col("topic")])
+    salience = F.col("weight") * F.log(F.col("weight") * totals.sum() / F.col("n_texts"))
+    leading = top_k(likely, words_per_topic, by=["topic"], key=salience.cast("float"))
+
+    uses = cells.join(terms, F.col("word") == F.col("term")).groupBy(F.col("target").alias("word"), "topic")
+    shares = uses.agg((F.sum("count") / F.sum("n_texts")).alias("weight"))
+    main = top_k(shares, topics_per_target, by=["word"], key=rank_key("weight"), tie="topic")
+    first, second = (
+        rows.select(F.lit(kind).alias("kind"), "topic", "rank", "word", "weight")
+        for kind, rows in (("leading_word", leading), ("watched_term", main))
+    )
+    return first.union(second)
