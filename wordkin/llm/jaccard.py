@@ -2,7 +2,7 @@
 
 1. Documents with the same set of shingles become one *node*.
 2. A node is set aside if too few of its leading shingles lead any other node. This clears most of a corpus.
-3. The other nodes' shingles are counted and put in one global order, rarest first.
+3. The other nodes' shingles are counted, which sets more aside, and put in one global order, rarest first.
 4. Two linked nodes share a shingle in their prefixes. Each such shingle names a *block*, which both go to.
 5. A block is joined in a prefix tree; a large one is cut into chunks, and each pair of chunks is one *tile*.
 6. Tiles return spanning forests instead of pairs, and these are merged into components.
@@ -13,6 +13,7 @@ No step loses a link. Shingles are compared by 57-bit hashes and their lengths.
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ from wordkin.llm.shingles import fingerprints, shingle_sets
 from wordkin.plans.bounded import broadcast_if_small
 from wordkin.plans.skew import Salting
 from wordkin.plans.tasks import overriding, ship_with_tasks
-from wordkin.plans.workspace import materialize
+from wordkin.plans.workspace import materialize, materialize_result
 
 ship_with_tasks(__name__)
 
@@ -53,8 +54,8 @@ class Similarity(NamedTuple):
         return -(-sizes * self.ratio.numerator // self.ratio.denominator)
 
     def _n_witnesses(self, sizes: np.ndarray) -> np.ndarray:
-        """How many shared shingles a set's lead is long enough to be sure of: a quarter of those it may lack."""
-        return (sizes - self.least_overlap(sizes)) // 4 + 1
+        """How many shared shingles a set's lead is long enough to be sure of: half as many as it may lack."""
+        return (sizes - self.least_overlap(sizes)) // 2 + 1
 
     def leads(self, texts: pa.Array) -> pa.Array:
         """Each set's first shingles, and how many of them at least are in the lead of any partner."""
@@ -79,45 +80,42 @@ def _row_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")).alias("key")
 
 
-def _suspects(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The nodes that may have a partner. Counting lone shingles needs no join on them, so none can be a hot key."""
-    lone = (
-        rows.join(nodes, "node", "semi")
-        .select("node", F.explode("lead").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("frequency"))
-        .where(F.col("frequency") == 1)
-        .groupBy("node")
-        .agg(F.count("*").alias("n_lone"))
-    )
-    possible = nodes.join(lone, "node", "left").where(F.coalesce("n_lone", F.lit(0)) <= F.col("max_lone"))
-    return materialize(possible.select("key", "node", "copies"), "suspects")
+def _members(sets: DataFrame, shingles: str) -> DataFrame:
+    return sets.select("node", F.explode(shingles).alias("shingle"))
 
 
-def _ordered_sets(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The suspects' shared shingles in the global order, and the `blocks` that their prefixes name.
+def _counted(members: DataFrame) -> DataFrame:
+    """Each shingle's `frequency` and `block`, the smallest node that has it. One passage thus names few blocks."""
+    return members.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("node").alias("block"))
 
-    A shingle's block is the smallest node that has it, so the many shingles of one passage name few blocks.
-    """
+
+def _few_lone(nodes: DataFrame, counted: DataFrame) -> DataFrame:
+    """The nodes with at most `max_lone` shingles that no other has. No join on shingles is needed, so none is hot."""
+    lone = counted.where(F.col("frequency") == 1).groupBy(F.col("block").alias("node")).count()
+    return nodes.join(lone, "node", "left").where(F.coalesce("count", F.lit(0)) <= F.col("max_lone"))
+
+
+def _ordered_sets(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """The remaining suspects' shared shingles in the global order, and the `blocks` that their prefixes name."""
     chosen = texts.join(broadcast_if_small(suspects), "key").dropDuplicates(["node"])
     sets = with_text_columns(chosen, similarity.whole_sets, "shingles array<long>, overlap long")
     sets = sets.select("node", "copies", F.size("shingles").cast("long").alias("size"), "overlap", "shingles")
-    sets = materialize(sets, "sets", wide_rows=True)
-    members = sets.select("node", F.explode("shingles").alias("shingle"))
-    counted = members.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("node").alias("block"))
-    shared = materialize(counted.where(F.col("frequency") > 1), "shingles")
+    sets = materialize(sets.withColumn("max_lone", F.col("size") - F.col("overlap")), "sets", wide_rows=True)
+    is_shared = F.col("frequency") > 1
+    counted = _counted(_members(sets, "shingles")).withColumn("shingle", F.when(is_shared, F.col("shingle")))
+    counted = materialize(counted, "shingles")
+    remaining, shared = materialize(_few_lone(sets.drop("shingles"), counted), "remaining"), counted.where(is_shared)
+    members = _members(sets.join(broadcast_if_small(remaining.select("node")), "node", "semi"), "shingles")
     ordered = (
         Salting(shared, "shingle", "frequency")
         .join(members, shared, spread_by="node")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle", "block"))).alias("shared"))
-        .join(sets.drop("shingles"), "node")
-        .where(F.size("shared") >= F.col("overlap"))
+        .join(remaining, "node")
     )
     prefix = F.slice("shared.block", 1, (F.size("shared") - F.col("overlap") + 1).cast("int"))
     lists = F.col("shared.shingle").alias("shingles"), F.col("shared.frequency").alias("frequencies")
-    ordered = ordered.select("node", "copies", "size", *lists, F.array_distinct(prefix).alias("blocks"))
-    return materialize(ordered, "ordered", wide_rows=True)
+    return ordered.select("node", "copies", "size", *lists, F.array_distinct(prefix).alias("blocks"))
 
 
 def _join_blocks(ordered: DataFrame, threshold: Fraction) -> DataFrame:
@@ -152,23 +150,28 @@ def _with_leaders(nodes: DataFrame, linked: DataFrame) -> DataFrame:
     )
 
 
+def _link_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    rows = with_text_columns(texts, similarity.leads, "size long, fingerprint binary, lead array<long>, min_shared long")
+    numbers = {"node": F.monotonically_increasing_id(), "max_lone": F.size("lead") - F.col("min_shared")}
+    rows = materialize(rows.drop("text").withColumns(numbers), "leads", wide_rows=True)
+    worded = rows.where(F.col("size") > 0)
+    firsts = (F.min(name).alias(name) for name in ("node", "key", "max_lone"))
+    nodes = materialize(worded.groupBy("fingerprint").agg(*firsts, F.count("*").alias("copies")), "nodes")
+    suspects = _few_lone(nodes, _counted(_members(worded.join(nodes, "node", "semi"), "lead")))
+    order_sets = partial(_ordered_sets, texts, materialize(suspects.select("key", "node", "copies")), similarity)
+    linked = _join_blocks(materialize_result(texts.sparkSession, order_sets, "ordered", wide_rows=True), similarity.ratio)
+    placed = Salting(nodes, "fingerprint", "copies").join(worded, _with_leaders(nodes, linked), spread_by="node")
+    wordless = rows.where(F.col("size") == 0).select("key", "size", "key", F.lit(0))
+    return placed.select("key", "size", "leader", "n_links").union(wordless)
+
+
 def _link_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `key`, `size`, `leader` and `n_links`."""
     if similarity.n_words < 1 or not 0 < similarity.threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
-    with overriding(documents.sparkSession, _DROP_SHUFFLES):
-        texts = documents.select(_row_key(), "text")
-        schema = "size long, fingerprint binary, lead array<long>, min_shared long"
-        rows = with_text_columns(texts, similarity.leads, schema).drop("text")
-        numbers = {"node": F.monotonically_increasing_id(), "max_lone": F.size("lead") - F.col("min_shared")}
-        rows = materialize(rows.withColumns(numbers), "leads", wide_rows=True)
-        worded = rows.where(F.col("size") > 0)
-        firsts = (F.min(name).alias(name) for name in ("node", "key", "max_lone"))
-        nodes = materialize(worded.groupBy("fingerprint").agg(*firsts, F.count("*").alias("copies")), "nodes")
-        linked = _join_blocks(_ordered_sets(texts, _suspects(worded, nodes), similarity), similarity.ratio)
-    placed = Salting(nodes, "fingerprint", "copies").join(worded, _with_leaders(nodes, linked), spread_by="node")
-    wordless = rows.where(F.col("size") == 0).select("key", "size", "key", F.lit(0))
-    return placed.select("key", "size", "leader", "n_links").union(wordless)
+    spark, texts = documents.sparkSession, documents.select(_row_key(), "text")
+    with overriding(spark, _DROP_SHUFFLES):
+        return materialize_result(spark, partial(_link_texts, texts, similarity), "links")
 
 
 def link_documents(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
