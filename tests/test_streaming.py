@@ -9,7 +9,9 @@ from tests import naive
 from tests.archive import ODD_TEXTS, day, read_rows, write_tables
 from tests.compare import QUERIES, assert_rows
 from wordkin.operators.targets import watched_words
+from wordkin.sources.store import Store
 from wordkin.sources.tables import SCHEMAS
+from wordkin.streaming import ingest
 from wordkin.streaming.alerts import LiveAlerts
 from wordkin.streaming.feed import catch_up, read_feed
 from wordkin.streaming.ingest import LiveDocuments, LiveMirror
@@ -105,6 +107,16 @@ def test_late_lines_extend_and_split_closed_documents(spark, feed, folder, as_if
         assert_rows(live.documents().select("end_block", "end_seq", "text"), expected)
 
 
+def test_a_batch_reads_only_the_stored_lines_that_it_touches(spark, feed, folder, monkeypatch):
+    live, filters, parts_holding = LiveDocuments(spark, folder), [], ingest._parts_holding
+    monkeypatch.setattr(ingest, "_parts_holding", lambda *tables: filters.append(parts_holding(*tables)) or filters[-1])
+    for block, paths in enumerate(["amz", "amz", "az"]):
+        feed(live, "raw_lines", [(path, block, *line) for path in paths for line in enumerate(["x", naive.MARKER])])
+    read = Store(spark, folder).read(ingest.LINES).where(filters[-1])
+    assert_rows(read.select("path", "block").distinct(), [("a", 1), ("a", 2), ("z", 1), ("z", 2)])
+    assert live.documents().count() == 8
+
+
 def test_a_late_older_change_undoes_neither_a_write_nor_a_deletion(spark, feed, folder):
     live = LiveMirror(spark, folder)
     feed(live, "file_changes", [(1, "a.txt", b"newer text", day(2), day(2)), (2, "b.txt", None, day(2), day(2))])

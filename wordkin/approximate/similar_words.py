@@ -1,16 +1,17 @@
 """Words used in similar surroundings, by the Jaccard similarity of the sets of their direct neighbours.
 
-A *pass* sorts the words by the size and MinHash of their contexts, so that similar ones tend to lie
-close, and compares each word within a block of fixed size only. Its cost is linear in the number of
-words. A few probe words are compared with every block, which reveals their true neighbours, and
-passes are added until the probes' own blocks have yielded nearly as good ones.
+This is banded MinHash with buckets of bounded size. A *band* sorts the words by the size class and two MinHashes
+of their contexts, and compares each word within its block of that order. A hot bucket is thereby split, small ones
+share a block, and a band's cost is linear in the number of words. A few probe words are compared with every block,
+which reveals their true neighbours; bands are added one at a time until the probes' own blocks do nearly as well.
 """
 
 from __future__ import annotations
 
+import logging
 import random
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,15 @@ from wordkin.plans.workspace import materialize, materialize_all
 ship_with_tasks(__name__)
 
 BLOCK_WORDS = 2_048
+MAX_BANDS = 48
 SKETCH_SIZE = 1_000
 N_PROBES = 256
 GOOD_ENOUGH = 0.8
 
+# A band that gains less than this doubles the blocks of the next, up to a limit.
+_MIN_GAIN = 0.02
+_MAX_WIDENING = 8
+_SHARD_ROW_COST = 50
 _CANDIDATES = "word string, neighbour string, similarity double, is_exact boolean, by_probe boolean"
 
 
@@ -60,22 +66,25 @@ def _compare(block: pa.Table, probes: pa.Table, k: int) -> pa.RecordBatch:
     return pa.record_batch(columns, names=["word", "neighbour", "similarity", "is_exact", "by_probe"])
 
 
-def _compare_blocks(probes: pa.Table, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_blocks(probes: pa.Table, k: int, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Range partitions are only roughly even, so one that came out large is cut into several blocks."""
     if held := list(batches):
         table = pa.Table.from_batches(held)
-        for rows in np.array_split(np.arange(table.num_rows), max(1, table.num_rows // BLOCK_WORDS)):
+        for rows in np.array_split(np.arange(table.num_rows), max(1, table.num_rows // size)):
             yield _compare(table.take(rows), probes, k)
 
 
-def _search(sketches: DataFrame, n_words: int, k: int, probes: pa.Table, number: int) -> DataFrame:
-    """One pass. Size classes shift and widen from pass to pass, so no two words stay apart for good."""
-    size_class = F.floor(F.log2("size") / (1 + number // 3) + random.Random(number).random())
-    min_hash = F.array_min(F.transform("sketch", lambda context: F.xxhash64(context, F.lit(number))))
-    keys = {"size_class": size_class, "min_hash": min_hash, "lot": F.xxhash64("word", F.lit(number))}
-    ordered = sketches.withColumns(keys).repartitionByRange(n_words // BLOCK_WORDS + 1, *keys)
+def _search_band(sketches: DataFrame, n_words: int, k: int, probes: pa.Table, band: int, block_words: int) -> DataFrame:
+    """Size classes shift and widen from band to band, so no two words stay apart for good."""
+
+    def min_hash(row: int) -> Column:
+        return F.array_min(F.transform("sketch", lambda context: F.xxhash64(context, F.lit(2 * band + row))))
+
+    size_class = F.floor(F.log2("size") / (1 + band // 3) + random.Random(band).random())
+    keys = {"size_class": size_class, "row0": min_hash(0), "row1": min_hash(1), "lot": F.xxhash64("word", F.lit(band))}
+    ordered = sketches.withColumns(keys).repartitionByRange(n_words // block_words + 1, *keys)
     blocks = ordered.sortWithinPartitions(*keys).drop(*keys)
-    return blocks.mapInArrow(partial(_compare_blocks, probes, k), _CANDIDATES)
+    return blocks.mapInArrow(partial(_compare_blocks, probes, k, block_words), _CANDIDATES)
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
@@ -121,16 +130,22 @@ def _exact_similarities(pairs: DataFrame, contexts: DataFrame, sizes: DataFrame,
     def n_shards(size: str) -> Column:
         return F.pow(2, F.greatest(F.ceil(F.log2(F.col(size) / SKETCH_SIZE)), F.lit(0))).cast("long")
 
-    involved = sizes.join(pairs.select(F.explode(F.array("word", "neighbour")).alias("word")), "word", "left_semi")
+    mentions = pairs.select(F.explode(F.array("word", "neighbour")).alias("owner"))
+    involved = sizes.join(mentions.toDF("word").distinct(), "word", "left_semi")
     shards = salting.join(contexts, involved, spread_by="context")
     shards = shards.groupBy("word", F.pmod("context", n_shards("size"))).agg(F.collect_list("context"))
     ends = sizes.select("word", F.struct("size", "word"))
-    sized = pairs.join(ends.toDF("word", "a"), "word").join(ends.toDF("neighbour", "b"), "neighbour")
+    # A word has few neighbours, but may be the neighbour of very many.
+    popular = Salting(mentions.groupBy("owner").count(), "owner", "count", _SHARD_ROW_COST)
+    sized = pairs.join(ends.toDF("word", "a"), "word").withColumn("owner", F.col("neighbour"))
+    sized = popular.join(sized, ends.toDF("owner", "b"), spread_by="word")
     sized = sized.select("word", "neighbour", F.greatest("a", "b").alias("large"), F.least("a", "b").alias("small"))
     matched = sized.withColumn("part", F.explode(F.sequence(F.lit(0), n_shards("large.size") - 1)))
     for side in ("large", "small"):
         wanted = {"owner": F.col(f"{side}.word"), "shard": F.col("part") % n_shards(f"{side}.size")}
-        matched = matched.withColumns(wanted).join(shards.toDF(*wanted, f"{side}_items"), list(wanted))
+        asking = popular.scatter(matched.withColumns(wanted), spread_by=F.struct("word", "neighbour", "part"))
+        matched = asking.join(popular.replicate(shards.toDF(*wanted, f"{side}_items")), [*popular.keys, "shard"])
+        matched = matched.drop(*popular.keys)
     shared = F.sum(F.size(F.array_intersect("large_items", "small_items")))
     similarity = shared / (F.max(F.col("large.size") + F.col("small.size")) - shared)
     return matched.groupBy("word", "neighbour").agg(similarity.alias("similarity"))
@@ -140,7 +155,7 @@ def similar_words(documents: DataFrame, min_count: int = 20, k: int = 5, min_hit
     """For each `word` that occurs `min_count` times, up to `k` such `neighbour`s with their exact `similarity`.
 
     A neighbour is a hit if it is `GOOD_ENOUGH` times as similar as the word's true `k`-th best. The
-    search goes on until the probes' hit rate reaches `min_hit_rate`.
+    search goes on until the probes' hit rate reaches `min_hit_rate`, and warns if `MAX_BANDS` do not suffice.
     """
     contexts = _contexts(documents, min_count)
     sizes = materialize(contexts.groupBy("word").agg(F.count("*").alias("size")), "sizes")
@@ -149,15 +164,19 @@ def similar_words(documents: DataFrame, min_count: int = 20, k: int = 5, min_hit
     probes = sketches.orderBy(F.xxhash64("word")).limit(N_PROBES).toArrow()
     # Similarities from sketches are noisy, so more than `k` candidates wait for their exact values.
     shortlist = 3 * k
-    search = partial(_search, sketches, sketches.count(), shortlist)
-
-    candidates, n_passes = search(probes, 0), 1
-    while True:
-        more = (search(probes.schema.empty_table(), number) for number in range(n_passes, 2 * n_passes))
-        best = materialize(_best(reduce(DataFrame.union, more, candidates), shortlist), "neighbours")
-        if _hit_rate(best, k) >= min_hit_rate:
+    search = partial(_search_band, sketches, sketches.count(), shortlist)
+
+    best, hit_rate, widening = None, 0.0, 1
+    for band in range(MAX_BANDS):
+        candidates = search(probes.schema.empty_table() if band else probes, band, widening * BLOCK_WORDS)
+        best = materialize(_best(candidates.union(best.drop("rank")) if band else candidates, shortlist), "neighbours")
+        hit_rate, before = _hit_rate(best, k), hit_rate
+        if hit_rate >= min_hit_rate:
             break
-        candidates, n_passes = best.drop("rank"), 2 * n_passes
+        if hit_rate - before < _MIN_GAIN:
+            widening = min(2 * widening, _MAX_WIDENING)
+    else:
+        logging.getLogger(__name__).warning("similar words reached a hit rate of only %.3f", hit_rate)
     found = best.where(~F.col("by_probe"))
     checked = _exact_similarities(found.where(~F.col("is_exact")), contexts, sizes, salting)
     exact = checked.union(found.where("is_exact").select(*checked.columns))

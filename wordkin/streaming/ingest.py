@@ -9,13 +9,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from wordkin.functions.text import content_id, is_marker
 from wordkin.jobs.mirror import CorpusMirror
 from wordkin.operators.documents import bundle_lines, segments
+from wordkin.plans.bounded import collect_if_small
 from wordkin.plans.skew import Salting
 from wordkin.plans.workspace import materialize
 from wordkin.sources.store import Batch, Store, Table
 from wordkin.sources.tables import SCHEMAS
 from wordkin.streaming.feed import for_each_batch, into_store
 
-LINES = Table("lines", SCHEMAS["raw_lines"])
+PATH_BUCKETS = 64
+MAX_LISTED_PARTS = 20_000
+
+# A `part` is the lines of one batch in one bucket of paths. They are stored together, so a scan can skip the others.
+LINES = Table("lines", f"{SCHEMAS['raw_lines']}, part long")
+# For each block of each file, the parts that hold lines of it, with the first and last marker among those.
+PIECES = Table("pieces", "path string, block long, part long, markers array<long>")
 CLOSED_DOCUMENTS = Table(
     "documents",
     "path string, end_block long, end_seq long, n_lines long, doc_id string, text string",
@@ -35,36 +42,48 @@ def _place() -> Column:
     return F.struct("block", "seq")
 
 
-def _with_file_row(lines: DataFrame, per_file: DataFrame) -> DataFrame:
-    return Salting(lines.groupBy("path").count(), "path", "count").join(lines, per_file, spread_by=_place())
+def _with_file_row(rows: DataFrame, per_file: DataFrame) -> DataFrame:
+    place = F.struct(*(name for name in ("block", "seq") if name in rows.columns))
+    return Salting(rows.groupBy("path").count(), "path", "count").join(rows, per_file, spread_by=place)
 
 
-def _touched_stretches(arrived: DataFrame, closed: DataFrame) -> DataFrame:
-    """Per file, from `after` the last marker before the new lines `until` the first one past them, or its last."""
+def _touched_stretches(arrived: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Per file, from `after` a marker before the new lines `until` one past them, or its last."""
     place = _place()
     spans = arrived.groupBy("path").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    new_markers = arrived.where(is_marker(F.col("line"))).select("path", "block", "seq")
-    markers = _with_file_row(new_markers.union(closed.select("path", "end_block", "end_seq")), spans)
+    markers = _with_file_row(pieces.select("path", "block", F.explode("markers").alias("seq")), spans)
     return markers.groupBy("path").agg(
         F.max(F.when(place < F.col("first"), place)).alias("after"),
         F.coalesce(F.min(F.when(place > F.col("last"), place)), F.max(place)).alias("until"),
     )
 
 
-def _lines_within(lines: DataFrame, stretches: DataFrame) -> DataFrame:
-    # Overall bounds reach the scan as plain filters, so that it skips most of the lines stored long ago.
-    first_path, last_path, earliest = stretches.agg(F.min("path"), F.max("path"), F.min(F.struct("after"))).first()
-    lines = lines.where(F.col("path").between(first_path, last_path))
-    if earliest.after is not None:
-        lines = lines.where(F.col("block") >= earliest.after.block)
-    inside = (F.isnull("after") | (_place() > F.col("after"))) & (_place() <= F.col("until"))
-    return _with_file_row(lines, stretches).where(inside)
+def _parts_holding(stretches: DataFrame, pieces: DataFrame) -> Column:
+    """A filter for the stored lines that reaches the scan, and keeps every part that the stretches touch."""
+    overlaps = (F.isnull("after") | (F.col("block") >= F.col("after.block"))) & (F.col("block") <= F.col("until.block"))
+    parts = _with_file_row(pieces, stretches).where(overlaps).select("part").distinct()
+    listed = collect_if_small(parts, MAX_LISTED_PARTS)
+    if listed is None:
+        return F.col("part") >= parts.agg(F.min("part")).first()[0]
+    return F.col("part").isin([row.part for row in listed])
+
+
+def _store_lines(batch: Batch, arrived: DataFrame) -> DataFrame:
+    part = batch.version * PATH_BUCKETS + F.pmod(F.xxhash64("path"), F.lit(PATH_BUCKETS))
+    stored = batch.append(LINES, arrived.withColumn("part", part).sortWithinPartitions("part"))
+    marker = F.when(is_marker(F.col("line")), F.col("seq"))
+    markers = F.array_compact(F.array(F.min(marker), F.max(marker)))
+    batch.append(PIECES, stored.groupBy("path", "block", "part").agg(markers.alias("markers")))
+    return stored
 
 
 def _reassemble(batch: Batch, arrived: DataFrame) -> None:
-    stretches = materialize(_touched_stretches(batch.append(LINES, arrived), batch.read(CLOSED_DOCUMENTS)), "stretches")
+    arrived, pieces = _store_lines(batch, arrived), batch.read(PIECES)
+    stretches = materialize(_touched_stretches(arrived, pieces), "stretches")
     if not stretches.isEmpty():
-        chunks = bundle_lines(_lines_within(batch.read(LINES), stretches))
+        lines = _with_file_row(batch.read(LINES).where(_parts_holding(stretches, pieces)), stretches)
+        inside = (F.isnull("after") | (_place() > F.col("after"))) & (_place() <= F.col("until"))
+        chunks = bundle_lines(lines.where(inside))
         documents = segments(chunks, end_block=F.col("block"), end_seq=F.get("line_seqs", F.col("right")))
         batch.upsert(CLOSED_DOCUMENTS, documents.where("closed").withColumn("doc_id", content_id("text")))
 
@@ -74,6 +93,7 @@ class LiveDocuments:
 
     A line may arrive at any time: it may extend a closed document or, if it is a marker, split one.
     So all lines are kept, and a batch reassembles just the stretch of each file that it touches.
+    A small table of pieces says where those lines are stored, so that the others are not read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
