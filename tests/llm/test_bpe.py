@@ -90,6 +90,12 @@ def test_special_tokens_are_ordinary_text_and_an_empty_table_stays_empty(corpus,
     assert bpe.encode(no_documents, vocabulary, verify=True).collect() == []
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, vocabulary, expected):
+    # Deliberately corrupted for the test.
+    broken = spark.sql("SELECT cast(X'61FF62' AS string) AS text")
+    assert bpe.encode(broken, vocabulary).select("token_ids").first()[0] == expected("a\ufffdb")
+
+
 @pytest.mark.parametrize("bad", [-1, 10**6, None])
 def test_unknown_ids_are_refused(vocabulary, bad):
     with pytest.raises(ValueError):

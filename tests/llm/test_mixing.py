@@ -25,6 +25,7 @@ def documents(table):
 
 def test_a_worked_period():
     assert whole_shares([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
+    assert whole_shares([1e9, 1]) == [mixing.MAX_PERIOD - 1, 1]
     assert [source for source, _ in pfair_period([5, 3, 2])] == [0, 1, 0, 2, 0, 1, 0, 1, 0, 2]
 
 

@@ -111,21 +111,25 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
 
 
-def over_texts(function: TextFunction, returns: StructType | str, max_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
-    """A column function from one that gives a value for each text of a slice."""
+def over_texts(
+    function: TextFunction, returns: StructType | str, max_bytes: int = SLICE_BYTES, once: bool = False
+) -> Column:
+    """The column of what `function` gives for each `text` of a slice. Bytes that are not UTF-8 read as U+FFFD.
+
+    `once` keeps the optimizer from copying the call into a later filter, where it would run a second time.
+    """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(function, text_slices(texts, max_bytes))
 
     apply.__name__ = getattr(function, "__name__", apply.__name__)
-    return F.arrow_udf(apply, returns)
+    call = F.arrow_udf(apply, returns)
+    return (call.asNondeterministic() if once else call)(F.make_valid_utf8("text"))
 
 
 def with_text_columns(documents: DataFrame, function: TextFunction, schema: str) -> DataFrame:
     """Add the fields of the struct that `function` gives for each row's `text`."""
     fields, result = StructType.fromDDL(schema), f"_{uuid4().hex}"
-    # Otherwise the optimizer would copy the call into any later filter, and run it twice.
-    once = over_texts(function, fields).asNondeterministic()
-    computed = documents.withColumn(result, once("text"))
+    computed = documents.withColumn(result, over_texts(function, fields, once=True))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)

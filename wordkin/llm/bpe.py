@@ -190,8 +190,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, verify: bool = False) -
     already called `token_ids` is replaced.
     """
     encoder = Encoder(vocabulary)
-    function = over_texts(encoder.encode_checked if verify else encoder.encode, "array<int>", _SLICE_BYTES)
-    return documents.withColumn("token_ids", function("text"))
+    function = encoder.encode_checked if verify else encoder.encode
+    return documents.withColumn("token_ids", over_texts(function, "array<int>", _SLICE_BYTES))
 
 
 def encode_with_offsets(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 
 from wordkin.plans.bounded import broadcast_if_small, small_table
 from wordkin.plans.skew import with_preceding_sum
+from wordkin.plans.tasks import task_count
 from wordkin.plans.workspace import materialize
 
 # Weights are rounded to whole parts of this. It is divisible by 1 to 10, 100 and 1000, so usual shares stay exact.
 MAX_PERIOD = 126_000
 MAX_NAMED_SOURCES = 1000
 
+_POSITIONS_PER_TASK = 5_000_000
+
 Source = str | None
 
 
@@ -48,12 +51,15 @@ def capped_sizes(sizes: Mapping[Source, int], times_mean: float = 2.0) -> dict[S
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Blocks per period for each weight, by largest remainder and in lowest terms."""
+    """Blocks per period for each weight, by largest remainder and in lowest terms. No positive one gets none."""
     total = sum(weights)
     exact = [weight / total * MAX_PERIOD for weight in weights]
     shares = [math.floor(share) for share in exact]
     for at in sorted(range(len(exact)), key=lambda at: shares[at] - exact[at])[: MAX_PERIOD - sum(shares)]:
         shares[at] += 1
+    for at in [at for at, weight in enumerate(weights) if weight and not shares[at]]:
+        shares[shares.index(max(shares))] -= 1
+        shares[at] = 1
     common = math.gcd(*shares)
     return [share // common for share in shares]
 
@@ -89,6 +95,20 @@ def _queue_number(names: Sequence[str]) -> Column:
     return F.coalesce(F.array_position(F.lit(list(names)).cast("array<string>"), F.col("source")), F.lit(0)).cast("int")
 
 
+def _positions(queues: DataFrame, period: Sequence[tuple[int, int]], length: int, block_size: int) -> DataFrame:
+    """Each `position` of the mix and its `slot`, with the `queue`, `rank` and `epoch` of the document it wants."""
+    spark, phases = queues.sparkSession, [(phase, *block) for phase, block in enumerate(period)]
+    use = f"((slot div {len(period)}) * share + turn) * {block_size} + position % {block_size}"
+    return (
+        spark.range(0, length, numPartitions=task_count(spark, length, _POSITIONS_PER_TASK))
+        .selectExpr("id AS position", f"id div {block_size} AS slot")
+        .withColumn("phase", F.col("slot") % len(period))
+        .join(F.broadcast(small_table(spark, phases, "phase long, queue int, turn long")), "phase")
+        .join(queues, "queue")
+        .selectExpr("position", "slot", "queue", f"({use}) % size AS rank", f"({use}) div size AS epoch")
+    )
+
+
 def schedule_mix(
     documents: DataFrame,
     weights: Mapping[Source, float],
@@ -119,24 +139,16 @@ def schedule_mix(
         raise ValueError("no source with documents has a positive weight")
     shares = whole_shares(wanted) if sizes else [1]
     period = pfair_period(shares)
-    quotas = _quotas(period, len(shares), sum(sizes.values()) if length is None else length, block_size)
+    length = sum(sizes.values()) if length is None else length
+    quotas = _quotas(period, len(shares), length, block_size)
 
     queues = [(queue, size, shares[queue], quotas[queue]) for queue, size in sizes.items()]
-    queues = small_table(spark, queues, "queue int, size long, share long, quota long")
-    slots = small_table(spark, [(*block, slot) for slot, block in enumerate(period)], "queue int, turn long, phase long")
-    last_use = F.col("quota") - 1 if repeat else F.col("rank")
-    uses = F.when(F.col("rank") < F.col("quota"), F.sequence("rank", last_use, "size"))
-    return (
-        with_preceding_sum(queued, "rank", F.lit(1), ["queue"], ["draw", "doc_id", "source"])
-        .join(F.broadcast(queues), "queue")
-        .withColumn("use", F.explode_outer(uses))
-        .withColumn("block", F.expr(f"use div {block_size}"))
-        .withColumn("turn", F.try_mod("block", "share"))
-        .join(F.broadcast(slots), ["queue", "turn"], "left")
-        .withColumn("slot", F.expr("block div nullif(share, 0)") * len(period) + F.col("phase"))
-        .withColumn("position", F.col("slot") * block_size + F.col("use") % block_size)
-        .select("doc_id", "source", F.expr("use div size").alias("epoch"), "slot", "position")
-    )
+    queues = F.broadcast(small_table(spark, queues, "queue int, size long, share long, quota long"))
+    ranked = materialize(with_preceding_sum(queued, "rank", F.lit(1), ["queue"], ["draw", "doc_id", "source"]), "ranked")
+    positions = _positions(queues, period, length, block_size).where(F.lit(repeat) | (F.col("epoch") == 0))
+    used = positions.join(ranked, ["queue", "rank"]).select("doc_id", "source", "epoch", "slot", "position")
+    unused = ranked.join(queues, "queue").where(F.col("rank") >= F.col("quota")).select("doc_id", "source")
+    return used.unionByName(unused, allowMissingColumns=True)
 
 
 def arrange(documents: DataFrame, schedule: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ def fit_annotated(annotated: DataFrame, sample: SampleSize = EXAMPLES) -> SkipCh
     It is enough to mark one mention of a token in a text. `sample` bounds the examples with spans, and again those
     without. Null spans mean none, and with no example at all the model adds only repeats of what patterns find.
     """
-    examples = annotated.select("text", "spans", F.coalesce(F.size("spans") > 0, F.lit(False)).alias("marked"))
+    marked = F.coalesce(F.size("spans") > 0, F.lit(False)).alias("marked")
+    examples = annotated.select(F.make_valid_utf8("text").alias("text"), "spans", marked)
     examples = bounded_sample(examples, "marked", sample, also=["spans"]).toArrow().sort_by("text")
     mentions = find_mentions(examples["text"].combine_chunks())
     spans = {row: [Span(**span) for span in found or []] for row, found in enumerate(examples["spans"].to_pylist())}
@@ -114,7 +115,7 @@ def fit_from_cues(
         return _listed(match_patterns(texts, CUES + CERTAIN), len(texts))
 
     drawn = bounded_sample(documents.select("text", F.lit(True).alias("any")), "any", searched)
-    annotated = drawn.select("text", over_texts(cued, _SPANS)("text").alias("spans"))
+    annotated = drawn.select("text", over_texts(cued, _SPANS).alias("spans"))
     return fit_annotated(materialize(annotated, "annotated", wide_rows=True), sample)
 
 
@@ -129,10 +130,10 @@ def find_personal_data(documents: DataFrame, model: SkipChainModel) -> DataFrame
     def spans(texts: pa.Array) -> pa.Array:
         return _listed(_find_spans(model, texts), len(texts))
 
-    return documents.withColumn("spans", over_texts(spans, _SPANS).asNondeterministic()("text"))
+    return documents.withColumn("spans", over_texts(spans, _SPANS, once=True))
 
 
 def redact(documents: DataFrame, model: SkipChainModel) -> DataFrame:
     """Replace each span of `find_personal_data` by a placeholder such as `[EMAIL]`. Nothing else changes."""
-    changed = over_texts(partial(_redactions, model), "string")("text")
+    changed = over_texts(partial(_redactions, model), "string")
     return documents.withColumn("text", F.coalesce(changed, "text"))
