@@ -23,6 +23,11 @@ def test_bytes_are_bounded_and_texts_stay_whole(corpus, table):
     assert [len(row.text) for row in drawn] == [1000] * 128
 
 
+def test_copies_under_different_ids_count_once(corpus, table):
+    labels = table("doc_id long, grade int", [(at, 1) for at in range(50)])
+    assert labelled_sample(corpus(*["same"] * 50), labels, "grade", SampleSize(640, 1 << 20)).count() == 1
+
+
 def test_too_many_labels_are_refused(corpus, monkeypatch):
     monkeypatch.setattr(sampling, "MAX_LABELS", 2)
     with pytest.raises(ValueError, match="doc_id"):

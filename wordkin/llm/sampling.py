@@ -23,11 +23,13 @@ class SampleSize(NamedTuple):
     n_bytes: int
 
 
-def _draw(rows: DataFrame, label: str, key: str, n_rows: int) -> DataFrame:
-    """About `n_rows` distinct rows of each label, by a hash of `key`, with the `weight` that each stands for.
+def _lot(key: str, label: str) -> Column:
+    """The label's name seeds the hash, so that a sample of a sample is a fresh draw."""
+    return F.pmod(F.xxhash64(key, F.lit(label)), F.lit(_DRAWS))
 
-    The label's name seeds the hash, so that a sample of a sample is a fresh draw.
-    """
+
+def _draw(rows: DataFrame, label: str, key: str, n_rows: int) -> DataFrame:
+    """About `n_rows` distinct rows of each label, by a hash of `key`, with the `weight` that each stands for."""
     labelled = rows.where(F.col(label).isNotNull())
     weights = labelled.groupBy(label).agg(F.greatest(F.count("*") / n_rows, F.lit(1.0)).alias("weight"))
     listed = collect_if_small(weights, MAX_LABELS)
@@ -35,7 +37,7 @@ def _draw(rows: DataFrame, label: str, key: str, n_rows: int) -> DataFrame:
         raise ValueError(f"{label} has more than {MAX_LABELS} different values")
     return (
         labelled.join(F.broadcast(small_table(rows.sparkSession, listed, weights.schema)), label)
-        .withColumn("_draw", F.pmod(F.xxhash64(key, F.lit(label)), F.lit(_DRAWS)))
+        .withColumn("_draw", _lot(key, label))
         .where(F.col(key).isNotNull() & (F.col("_draw") * F.col("weight") < _DRAWS))
         .distinct()
     )
@@ -63,5 +65,6 @@ def bounded_sample(examples: DataFrame, label: str, size: SampleSize, also: Sequ
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: SampleSize) -> DataFrame:
     """`bounded_sample` for labels kept apart, by `doc_id`. Ids are drawn first, so the corpus is not shuffled."""
     ids = _within_quota(_draw(labels.select("doc_id", label), label, "doc_id", size.n_texts), label, size, F.lit(0))
-    drawn = documents.select("doc_id", "text").dropna().join(F.broadcast(ids), "doc_id").drop("doc_id").distinct()
+    texts = documents.select("doc_id", "text").dropna().join(F.broadcast(ids), "doc_id").drop("doc_id")
+    drawn = texts.withColumn("_draw", _lot("text", label)).distinct()
     return _within_quota(drawn, label, size, F.octet_length("text")).drop("_draw")
