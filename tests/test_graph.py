@@ -1,4 +1,5 @@
 import heapq
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -112,8 +113,27 @@ def test_a_shuffled_chain_of_a_thousand_nodes_is_one_component(table):
 def test_planted_themes_are_recovered_and_every_linked_word_gets_one(corpus):
     texts = themed_texts(150, "pqr") + ODD_TEXTS * 3
     rows = word_themes(corpus(*texts)).collect()
-    linked = {word for pair, count in naive.pair_counts(texts, 5).items() if count >= 3 for word in pair}
+    linked = {word for pair in naive.pair_counts(texts, 5) for word in pair}
     assert sorted(row.word for row in rows) == sorted(linked)
     planted = {(row.word[0], row.theme) for row in rows if row.word[0] in "pqr"}
     assert len(planted) == len({theme for _, theme in planted}) == 3
     assert {(row.theme, row.theme_size) for row in rows} == set(Counter(row.theme for row in rows).items())
+
+
+def test_themes_cover_the_whole_sample_and_are_dense(spark, sample_tables):
+    pairs, strengths = naive.pair_counts(read_texts(sample_tables), 5), Counter()
+    for (first, second), count in pairs.items():
+        strengths[first] += count
+        strengths[second] += count
+    themes = {row.word: row.theme for row in QUERIES["association_communities"](spark, sample_tables).collect()}
+    assert set(themes) == set(strengths)
+
+    total, inside, volumes = strengths.total(), 0, Counter()
+    for (first, second), count in pairs.items():
+        information = max(math.log(count * total / strengths[first] / strengths[second]), 0)
+        inside += 2 * information * (themes[first] == themes[second])
+        volumes[themes[first]] += information
+        volumes[themes[second]] += information
+    modularity = inside / volumes.total() - sum(volume**2 for volume in volumes.values()) / volumes.total() ** 2
+    assert modularity > 0.4
+    assert max(Counter(themes.values()).values()) < len(themes) / 10
