@@ -68,4 +68,5 @@ def junk(rng: random.Random, n_words: int) -> str:
 def odd_rows() -> list[tuple]:
     """Rows of `DOCUMENTS` with nulls in every column, a repeated row and a repeated id."""
     rows = [(at, text, "ka", f"s{at % 3}", len(text or "")) for at, text in enumerate(ODD_TEXTS)]
-    return [*rows, rows[3], (4, "the same id again", "ul", "s1", 17), (None, "no id at all", None, None, None), (None,) * 5]
+    without_id = [(None, "no id at all", None, None, None), (None,) * 5]
+    return [*rows, rows[3], (4, "the same id again", "ul", "s1", 17), *without_id]

@@ -91,7 +91,8 @@ def test_large_groups_chains_and_shared_passages_equal_brute_force(table, as_if_
 def test_the_threshold_is_inclusive(corpus):
     ten = [f"w{at}" for at in range(10)]
     documents = corpus(" ".join(ten), " ".join(ten[:9]).upper(), " ".join(ten[2:]))
-    assert sorted(link_documents(documents, Similarity(1, 0.9)).collect()) == [(0, 10, 0, 1), (1, 9, 0, 1), (2, 8, 2, 0)]
+    linked = link_documents(documents, Similarity(1, 0.9))
+    assert sorted(linked.collect()) == [(0, 10, 0, 1), (1, 9, 0, 1), (2, 8, 2, 0)]
 
 
 def test_odd_rows(odd_documents):

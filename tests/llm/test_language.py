@@ -17,7 +17,8 @@ EXAMPLES = [(language, prose(random.Random(seed), 60, language)) for language in
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_languages(small_table(spark, [*EXAMPLES, (None, "x"), ("zz", None), ("zz", "")], "lang string, text string"))
+    useless = [(None, "x"), ("zz", None), ("zz", "")]
+    return fit_languages(small_table(spark, EXAMPLES + useless, "lang string, text string"))
 
 
 def contexts(text: str, order: int):
@@ -76,8 +77,10 @@ def test_odd_rows(odd_documents, model):
     rows = identify_languages(odd_documents, model).collect()
     assert Counter(row[:5] for row in rows) == Counter(odd_rows())
     for row in rows:
-        lettered = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred in SYLLABLES and 0 < row.score <= 1) if lettered else (row.lang_pred, row.score) == ("und", 0)
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in SYLLABLES and 0 < row.score <= 1
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
 
 
 def test_empty_tables(no_documents, corpus, model):

@@ -15,12 +15,14 @@ WEIGHTS = {"web": 0.5, "books": 0.3, "code": 0.2}
 def largest_lag(order: list, weights: dict) -> float:
     """The most by which any source is ever ahead of or behind its share."""
     elapsed = np.arange(1, len(order) + 1) / sum(weights.values())
-    return max(np.abs(np.cumsum([own == name for own in order]) - weight * elapsed).max() for name, weight in weights.items())
+    lags = [np.cumsum([own == name for own in order]) - weight * elapsed for name, weight in weights.items()]
+    return np.abs(lags).max()
 
 
 @pytest.fixture
 def documents(table):
-    return table("doc_id long, source string", enumerate(["web"] * 700 + ["books"] * 270 + ["code"] * 25 + ["spam"] * 5))
+    sources = ["web"] * 700 + ["books"] * 270 + ["code"] * 25 + ["spam"] * 5
+    return table("doc_id long, source string", enumerate(sources))
 
 
 def test_a_worked_period():
@@ -50,7 +52,8 @@ def test_the_mix_holds_its_weights_by_repeating_and_thinning(documents, as_if_la
 
 def test_the_order_ignores_partitioning_and_follows_the_seed(documents):
     def order(frame, seed):
-        return [row.doc_id for row in arrange(frame, schedule_mix(frame, WEIGHTS, 200, repeat=False, seed=seed)).collect()]
+        schedule = schedule_mix(frame, WEIGHTS, 200, repeat=False, seed=seed)
+        return [row.doc_id for row in arrange(frame, schedule).collect()]
 
     first = order(documents, 0)
     assert len(first) == len(set(first)) == 100 + 60 + 25

@@ -55,7 +55,8 @@ def test_recall_over_many_shards_and_blocks_with_a_hot_vector(table, monkeypatch
     index, asked = VectorIndex.build(rows, sample_rows=400), rows.where("vec_id % 50 = 0")
     assert_rows(index.search(asked, exact=True), brute_force(dict(enumerate(matrix)), range(0, 1500, 50)))
     assert index.measure_recall(asked) >= 0.9
-    assert [row.vec_id for row in index.search(asked).where("query_id = 150").sort("rank").collect()] == [0, 3, 6, 9, 12]
+    tied = index.search(asked).where("query_id = 150").sort("rank")
+    assert [row.vec_id for row in tied.collect()] == [0, 3, 6, 9, 12]
 
 
 def test_odd_rows(table):

@@ -94,7 +94,8 @@ def test_too_few_grades_to_tell_apart(corpus, no_documents, table):
 
 def test_held_out_accuracy_on_the_sample_documents(spark, sample_tables, sample_rows, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(f"{sample_tables}/documents.parquet")
-    spark.read.parquet(f"{sample_tables}/labels.parquet").where("doc_id % 4 > 0").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.read.parquet(f"{sample_tables}/labels.parquet")
+    labels.where("doc_id % 4 > 0").write.parquet(f"{tmp_path}/labels.parquet")
     toxic = {row.doc_id: row.toxic for row in queries.toxicity_severity(spark, str(tmp_path)).collect()}
     kept = {row.doc_id: row.kept for row in queries.quality_by_ratings(spark, str(tmp_path)).collect()}
     held_out = [row for row in sample_rows("labels") if row["doc_id"] % 4 == 0]

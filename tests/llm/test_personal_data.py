@@ -40,13 +40,14 @@ def is_valid(kind: str, found: str) -> bool:
 
 def plain_spans(text: str) -> list[tuple]:
     matches = ((kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text))
-    return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1])
+    valid = [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
+    return sorted(valid, key=lambda span: span[1])
 
 
 def letter(rng: random.Random) -> tuple[str, str]:
     """A text that introduces a person once and mentions them again much later, and that person's name."""
     name = "".join(rng.choices(["ka", "ri", "to", "mu", "sen", "ya"], k=4)).capitalize()
-    opening, closing = with_inserted(rng, prose(rng, 30), [f"Dr. {name} said"]), with_inserted(rng, prose(rng, 30), [name])
+    opening, closing = (with_inserted(rng, prose(rng, 30), [mention]) for mention in (f"Dr. {name} said", name))
     return f"{opening} {prose(rng, 60)} {closing}", name
 
 
@@ -108,8 +109,8 @@ def test_skip_edges_carry_a_name_to_its_distant_mention(corpus, model):
 def test_redaction_masks_personal_data_and_leaves_the_rest(corpus, model):
     rng = random.Random(2)
     clean = [f"{prose(rng, 200)} version 3.0" for _ in range(50)]
-    private = "é🙂 to a.b@example.org, from 10.0.0.1: 4111-1111-1111-1111 or +1 (555) 010-0199, password=9f86d081884c7d65"
-    masked = "é🙂 to [EMAIL], from [IP]: [CARD] or [PHONE], password=[SECRET]"
+    private = "é🙂 a.b@example.org 10.0.0.1: 4111-1111-1111-1111 or +1 (555) 010-0199, password=9f86d081884c7d65"
+    masked = "é🙂 [EMAIL] [IP]: [CARD] or [PHONE], password=[SECRET]"
     long = "words " * 400_000
     rows = redact(corpus(*clean, private, long + private, "1.2.3.4@example.org"), model).sort("doc_id").collect()
     assert [row.text for row in rows] == [*clean, masked, long + masked, "[EMAIL]"]
@@ -126,10 +127,11 @@ def test_without_examples_repeats_of_certain_matches_are_still_added(corpus, no_
 
 def test_own_annotations_teach_a_new_cue(corpus, table):
     rng = random.Random(3)
-    rows = [(f"badge B{at:05} {prose(rng, 20)} in {1900 + at}", [("account", 6, 12)]) for at in range(40)]
-    rows = [(text, [dict(zip(("kind", "start", "end"), span)) for span in spans]) for text, spans in rows]
+    badge = {"kind": "account", "start": 6, "end": 12}
+    rows = [(f"badge B{at:05} {prose(rng, 20)} in {1900 + at}", [badge]) for at in range(40)]
     annotated = table("text string, spans array<struct<kind: string, start: int, end: int>>", [*rows, ("Plain", None)])
-    assert redact(corpus("In 2001 badge B77777 left"), fit_annotated(annotated)).first().text == "In 2001 badge [ACCOUNT] left"
+    redacted = redact(corpus("In 2001 badge B77777 left"), fit_annotated(annotated))
+    assert redacted.first().text == "In 2001 badge [ACCOUNT] left"
 
 
 def test_odd_rows_and_an_empty_table(odd_documents, no_documents):

@@ -74,7 +74,8 @@ def test_an_empty_table(no_documents):
 def test_the_sample_documents(spark, sample_tables, sample_rows):
     texts = {row["doc_id"]: row["text"].encode() for row in sample_rows("documents")}
     rows = queries.minimax_shards(spark, sample_tables).collect()
-    assert sorted(row[:3] for row in rows) == [(at, len(text) + 8, zlib.crc32(text)) for at, text in sorted(texts.items())]
+    measured = [(at, len(text) + 8, zlib.crc32(text)) for at, text in texts.items()]
+    assert sorted(row[:3] for row in rows) == sorted(measured)
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
     sizes = loads(rows)
     assert set(sizes) == set(range(24)) and max(sizes.values()) < 1.1 * sizes.total() / 24

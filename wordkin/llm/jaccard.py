@@ -35,6 +35,7 @@ ship_with_tasks(__name__)
 CHUNK_NODES = 1024
 CHUNK_SHINGLES = 250_000
 
+_LEADS = "size long, fingerprint binary, lead array<long>, min_shared long"
 # Every step ends in a stored table, after which nothing needs its shuffle files.
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
@@ -151,7 +152,7 @@ def _with_leaders(nodes: DataFrame, linked: DataFrame) -> DataFrame:
 
 
 def _link_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    rows = with_text_columns(texts, similarity.leads, "size long, fingerprint binary, lead array<long>, min_shared long")
+    rows = with_text_columns(texts, similarity.leads, _LEADS)
     numbers = {"node": F.monotonically_increasing_id(), "max_lone": F.size("lead") - F.col("min_shared")}
     rows = materialize(rows.drop("text").withColumns(numbers), "leads", wide_rows=True)
     worded = rows.where(F.col("size") > 0)
@@ -159,7 +160,8 @@ def _link_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = materialize(worded.groupBy("fingerprint").agg(*firsts, F.count("*").alias("copies")), "nodes")
     suspects = _few_lone(nodes, _counted(_members(worded.join(nodes, "node", "semi"), "lead")))
     order_sets = partial(_ordered_sets, texts, materialize(suspects.select("key", "node", "copies")), similarity)
-    linked = _join_blocks(materialize_result(texts.sparkSession, order_sets, "ordered", wide_rows=True), similarity.ratio)
+    ordered = materialize_result(texts.sparkSession, order_sets, "ordered", wide_rows=True)
+    linked = _join_blocks(ordered, similarity.ratio)
     placed = Salting(nodes, "fingerprint", "copies").join(worded, _with_leaders(nodes, linked), spread_by="node")
     wordless = rows.where(F.col("size") == 0).select("key", "size", "key", F.lit(0))
     return placed.select("key", "size", "leader", "n_links").union(wordless)

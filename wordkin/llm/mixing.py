@@ -144,7 +144,8 @@ def schedule_mix(
 
     queues = [(queue, size, shares[queue], quotas[queue]) for queue, size in sizes.items()]
     queues = F.broadcast(small_table(spark, queues, "queue int, size long, share long, quota long"))
-    ranked = materialize(with_preceding_sum(queued, "rank", F.lit(1), ["queue"], ["draw", "doc_id", "source"]), "ranked")
+    ranked = with_preceding_sum(queued, "rank", F.lit(1), ["queue"], ["draw", "doc_id", "source"])
+    ranked = materialize(ranked, "ranked")
     positions = _positions(queues, period, length, block_size).where(F.lit(repeat) | (F.col("epoch") == 0))
     used = positions.join(ranked, ["queue", "rank"]).select("doc_id", "source", "epoch", "slot", "position")
     unused = ranked.join(queues, "queue").where(F.col("rank") >= F.col("quota")).select("doc_id", "source")

@@ -39,7 +39,9 @@ def usable_vectors(table: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _search_shard(queries: pa.Table, shard: pa.Table, family: HashFamily, dimension: int, k: int, exact: bool) -> pa.Table:
+def _search_shard(
+    queries: pa.Table, shard: pa.Table, family: HashFamily, dimension: int, k: int, exact: bool
+) -> pa.Table:
     query_ids, vec_ids, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
     if len(queries) and len(shard):
         ids, stored = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"], dimension)

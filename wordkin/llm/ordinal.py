@@ -166,6 +166,7 @@ class OrdinalFitter:
             likelihood = self._likelihood(hashes, levels)
             start = np.concatenate([np.zeros(len(hashes)), blind[:1], np.log(np.diff(blind))])
             l1 = self._penalty * (np.arange(len(start)) < len(hashes))
-            weights, thresholds = likelihood.unpack(minimise(likelihood.loss, start, _MAX_STEPS, l1, self._non_negative))
+            best = minimise(likelihood.loss, start, _MAX_STEPS, l1, self._non_negative)
+            weights, thresholds = likelihood.unpack(best)
             self.scores, self._hashes, weights = likelihood.scores(weights), hashes[weights != 0], weights[weights != 0]
         return OrdinalModel(self._features, self._hashes, weights, grades, thresholds)

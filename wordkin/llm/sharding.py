@@ -84,7 +84,8 @@ class _Boundaries:
             bits = self._gaps.pop(first).bits
             cells[bits].append(first >> bits)
         levels = (
-            F.when(F.shiftright("start", bits).isin(wanted), max(bits - _ZOOM_BITS, 0)) for bits, wanted in cells.items()
+            F.when(F.shiftright("start", bits).isin(wanted), max(bits - _ZOOM_BITS, 0))
+            for bits, wanted in cells.items()
         )
         finer = (
             self._starts.withColumn("bits", F.coalesce(*levels))
