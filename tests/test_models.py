@@ -65,7 +65,8 @@ def test_profiles_of_2500_targets(corpus, table):
 
     scores = dense_profiles(texts, targets)[2]
     units, (one, other) = scores / np.linalg.norm(scores, axis=1, keepdims=True), np.triu_indices(2500, 1)
-    pairs = target_similarity(documents, terms).toArrow().sort_by([("target_a", "ascending"), ("target_b", "ascending")])
+    pairs = target_similarity(documents, terms).toArrow()
+    pairs = pairs.sort_by([("target_a", "ascending"), ("target_b", "ascending")])
     for name, matrix in {"cosine": units @ units.T, "score_ab": scores, "score_ba": scores.T}.items():
         np.testing.assert_allclose(pairs[name].to_numpy(), matrix[one, other], rtol=1e-9, atol=1e-12)
 

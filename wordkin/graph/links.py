@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wordkin.operators.pairs import pair_matrix
 from wordkin.operators.tokens import word_counts
 from wordkin.plans.skew import Salting
-from wordkin.plans.tasks import overriding, task_count
+from wordkin.plans.tasks import iterating, task_count
 from wordkin.plans.workspace import materialize
 
 MIN_MEETINGS = 3
@@ -20,9 +20,6 @@ LINKS_PER_ROW = 4_096
 MIN_LINKS_PER_TASK = 100_000
 MAX_LINKS_PER_TASK = 2_000_000
 
-# Every step has the same, already balanced shape: replanning it gains nothing, and its code can be reused.
-_ITERATING = {"spark.sql.adaptive.enabled": False, "spark.sql.codegen.useIdInClassName": False}
-
 Send = Callable[[DataFrame], DataFrame]
 
 
@@ -110,7 +107,7 @@ class WordGraph:
             return sent.selectExpr("node AS sender", "inline_outer(links)", *carried)
 
         try:
-            with overriding(spark, {**_ITERATING, "spark.sql.shuffle.partitions": n_partitions}):
+            with iterating(spark, n_partitions):
                 yield send
         finally:
             routes.unpersist()

@@ -80,13 +80,13 @@ class WordIndex:
     def weights(self, runs: Mapping[str, WeightFunction]) -> DataFrame:
         """`target`, `word` and `weight_sum`, for the words that share a document with a lowercase target."""
         found = F.filter("postings", lambda posting: posting["word"].isin(list(runs)))
-        weight_sum = F.coalesce(*(F.when(F.col("target") == name, _weight_sum(weight)) for name, weight in runs.items()))
+        by_target = (F.when(F.col("target") == target, _weight_sum(weight)) for target, weight in runs.items())
         return (
             self._segments_with(list(runs))
             .select("postings", F.inline(found).alias("target", "hits"))
             .select("target", "hits", F.inline("postings"))
             .where(F.col("word") != F.col("target"))
-            .select("target", "word", weight_sum.alias("weight_sum"))
+            .select("target", "word", F.coalesce(*by_target).alias("weight_sum"))
             .groupBy("target", "word")
             .agg(F.sum("weight_sum").alias("weight_sum"))
         )

@@ -14,7 +14,7 @@ from wordkin.jobs.rank import CORPUS_FORMATS, RankSettings, rank_corpus
 from wordkin.operators.documents import assemble_documents, file_stats, with_average_size, with_content_id
 from wordkin.plans.skew import Salting
 from wordkin.plans.tasks import concurrently
-from wordkin.plans.workspace import materialize, scratch_scope
+from wordkin.plans.workspace import cached, materialize, scratch_scope
 from wordkin.sources.corpus_folders import LIVE_BATCHES_FILE, SETTINGS_FILE, all_batches, live_batches, next_batch
 from wordkin.sources.file_tree import Listing, Scan, is_text_file, list_files, reading_cost, scan_listed
 from wordkin.sources.filesystem import FileSystem
@@ -74,12 +74,9 @@ def _write_documents(documents: DataFrame, folder: str, format: str) -> None:
     if format == "parquet":
         documents.write.parquet(folder)
         return
-    documents.persist()
-    try:
+    with cached(documents):
         write_sequence_corpus(documents, folder)
         documents.drop("text").write.parquet(f"{folder}/_origins")
-    finally:
-        documents.unpersist()
 
 
 def _add_batch(

@@ -17,8 +17,8 @@ from wordkin.functions.text import words
 from wordkin.models.vectors import as_matrix, as_vectors, vector_sum
 from wordkin.operators.ranking import top_k
 from wordkin.operators.tokens import distinct_texts
-from wordkin.plans.tasks import ship_with_tasks
-from wordkin.plans.workspace import materialize
+from wordkin.plans.tasks import iterating, ship_with_tasks
+from wordkin.plans.workspace import cached, materialize
 
 ship_with_tasks(__name__)
 
@@ -67,20 +67,21 @@ def fit_topics(documents: DataFrame, n_topics: int, n_passes: int = 12, seed: in
     texts = materialize(texts, "texts").where(F.size("words") > 0)
     n_blocks = (texts.agg(F.sum(F.size("words"))).first()[0] or 0) // ENTRIES_PER_BLOCK + 1
     block = F.pmod(F.hash("doc"), F.lit(n_blocks)).alias("block")
-    texts = texts.select(block, F.xxhash64("doc", F.lit(seed)).alias("lot"), "words")
-    blocks = texts.repartitionById(n_blocks, "block").groupBy("block")
+    texts = texts.select(block, F.xxhash64("doc", F.lit(seed)).alias("lot"), "words").repartition(n_blocks, "block")
 
     def merged(counts: DataFrame) -> DataFrame:
-        sums = vector_sum("counts[{}]", n_topics).alias("counts")
-        return materialize(counts.groupBy("word").agg(sums), "topics")
-
-    needs = materialize(texts.select("block", F.explode("words").alias("word")).distinct(), "needs")
-    model = merged(blocks.applyInArrow(lambda own: _random_counts(own, n_topics), _COUNTS))
-    for _ in range(n_passes):
-        totals = _topic_totals(model, n_topics)
-        rows = needs.join(model, "word").repartitionById(n_blocks, "block").groupBy("block")
-        counts = blocks.cogroup(rows).applyInArrow(lambda own, part: _expected_counts(own, part, totals), _COUNTS)
-        model = merged(counts)
+        return materialize(counts.groupBy("word").agg(vector_sum("counts[{}]", n_topics).alias("counts")), "topics")
+
+    # The texts are dealt out once, and only the model moves. They are cached over a stored table.
+    with iterating(documents.sparkSession, n_blocks), cached(texts):
+        blocks = texts.groupBy("block")
+        needs = materialize(texts.select("block", F.explode("words").alias("word")).distinct(), "needs")
+        model = merged(blocks.applyInArrow(lambda own: _random_counts(own, n_topics), _COUNTS))
+        for _ in range(n_passes):
+            totals = _topic_totals(model, n_topics)
+            rows = needs.join(model.hint("shuffle_hash"), "word").groupBy("block")
+            counts = blocks.cogroup(rows).applyInArrow(lambda own, part: _expected_counts(own, part, totals), _COUNTS)
+            model = merged(counts)
     return model
 
 

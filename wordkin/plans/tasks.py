@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -43,6 +43,12 @@ def overriding(spark: SparkSession, settings: Mapping[str, str | int | bool]) ->
                 spark.conf.set(name, value)
 
 
+def iterating(spark: SparkSession, n_partitions: int) -> AbstractContextManager[None]:
+    """Settings for steps that all have one balanced shape: replanning gains nothing, and their code can be reused."""
+    fixed = {"spark.sql.adaptive.enabled": False, "spark.sql.codegen.useIdInClassName": False}
+    return overriding(spark, {**fixed, "spark.sql.shuffle.partitions": n_partitions})
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="wordkin-")
+        folder = FileSystem(spark).session_folder(tempfile.gettempdir())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -90,6 +90,16 @@ def materialize_all(**frames: DataFrame) -> list[DataFrame]:
     return concurrently(spark, (partial(materialize, frame, label) for label, frame in frames.items()))
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[None]:
+    """Keep a DataFrame on the executors for the length of the block. What a lost one held is computed again."""
+    frame.persist()
+    try:
+        yield
+    finally:
+        frame.unpersist()
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """A reliable checkpoint: the lighter way to cut lineage between the steps of an iteration."""
     shared_folder(frame.sparkSession)

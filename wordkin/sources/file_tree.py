@@ -93,7 +93,8 @@ def list_files(spark: SparkSession, source: str) -> Listing:
     if info.type == FileType.NotFound:
         raise FileNotFoundError(f"{source} does not exist")
     if info.is_file:
-        return Listing(root.rpartition("/")[0], small_table(spark, [(info.base_name, info.size, info.mtime_ns)], _FILES))
+        file = small_table(spark, [(info.base_name, info.size, info.mtime_ns)], _FILES)
+        return Listing(root.rpartition("/")[0], file)
     folders, found = small_table(spark, [("",)], "path string"), []
     while True:
         entries = materialize(folders.mapInArrow(partial(_walk, root, FOLDERS_PER_TASK), _ENTRIES), "listing")

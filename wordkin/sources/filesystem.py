@@ -83,7 +83,7 @@ class FileSystem:
         return sorted(entry for entry in entries if not entry.name.startswith((".", "_")))
 
     def matching(self, pattern: str) -> list[str]:
-        """A path that exists as written, or else the visible matches of its `*`, `?`, `[a-z]` and `{a,b}`, each once."""
+        """A path that exists as written, or else each visible match of its `*`, `?`, `[a-z]` and `{a,b}`."""
         if self.exists(pattern):
             return [pattern]
         fs, location = self._locate(pattern)
