@@ -22,6 +22,10 @@ from wordkin.plans.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 SLICE_BYTES = 1 << 20
+# Spark's own limit of 64 MiB is held several times over by each task, outside the heap.
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextFunction = Callable[[pa.Array], pa.Array]
 
@@ -84,13 +88,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of at most `max_bytes`, or of one longer text. Null texts become empty."""
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive slices of at most `SLICE_BYTES`, or of one longer text. Null texts become empty."""
     texts = texts.fill_null("")
     offsets = offsets_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
-        stop = max(start + 1, np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1)
+        stop = max(start + 1, np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right") - 1)
         yield texts[start:stop]
         start = stop
 
@@ -111,17 +115,19 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
 
 
-def over_texts(
-    function: TextFunction, returns: StructType | str, max_bytes: int = SLICE_BYTES, once: bool = False
-) -> Column:
+def over_texts(documents: DataFrame, function: TextFunction, returns: StructType | str, once: bool = False) -> Column:
     """The column of what `function` gives for each `text` of a slice. Bytes that are not UTF-8 read as U+FFFD.
 
     `once` keeps the optimizer from copying the call into a later filter, where it would run a second time.
+    A session that sets no size for Arrow batches gets `BATCH_BYTES`.
     """
+    if documents.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        documents.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from map(function, text_slices(texts, max_bytes))
+            yield from map(function, text_slices(texts))
+        pa.default_memory_pool().release_unused()
 
     apply.__name__ = getattr(function, "__name__", apply.__name__)
     call = F.arrow_udf(apply, returns)
@@ -131,5 +137,5 @@ def over_texts(
 def with_text_columns(documents: DataFrame, function: TextFunction, schema: str) -> DataFrame:
     """Add the fields of the struct that `function` gives for each row's `text`."""
     fields, result = StructType.fromDDL(schema), f"_{uuid4().hex}"
-    computed = documents.withColumn(result, over_texts(function, fields, once=True))
+    computed = documents.withColumn(result, over_texts(documents, function, fields, once=True))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 from base64 import b64decode
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -33,7 +34,6 @@ ship_with_tasks(__name__)
 
 CACHE_BYTES = 3 << 20
 
-_SLICE_BYTES = 2 << 20
 _LONG_PIECE = 48
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -47,13 +47,13 @@ class Vocabulary:
             raise ValueError("tokens must be distinct and include every single byte")
         self.tokens = pa.array(tokens, pa.large_binary())
         self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
-        self._merges = {
-            ids[token[:cut]] << 32 | ids[token[cut:]]: rank
+        merges = sorted(
+            (ids[token[:cut]] << 32 | ids[token[cut:]], rank)
             for token, rank in ids.items()
             for cut in range(1, len(token))
             if token[:cut] in ids and token[cut:] in ids
-        }
-        self._pairs, self._merged = np.array([(-1, _NO_MERGE), *sorted(self._merges.items())]).T.copy()
+        )
+        self._pairs, self._merged = np.array([(-1, _NO_MERGE), *merges]).T.copy()
         self._byte_merges = self._merge_of(np.repeat(self._byte_ids, 256), np.tile(self._byte_ids, 256))
 
     @classmethod
@@ -65,6 +65,11 @@ class Vocabulary:
             raise ValueError(f"the ranks in {path} must count up from 0")
         return cls([token for _, token in ranked])
 
+    @cached_property
+    def _merges(self) -> dict[int, int]:
+        """Only a task that meets a long piece needs the merges as a dictionary, which is many times larger."""
+        return dict(zip(self._pairs.tolist(), self._merged.tolist()))
+
     def _merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         at, found = find_sorted(self._pairs, left.astype(np.int64) << 32 | right)
         return np.where(found, self._merged[at], _NO_MERGE)
@@ -191,7 +196,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, verify: bool = False) -
     """
     encoder = Encoder(vocabulary)
     function = encoder.encode_checked if verify else encoder.encode
-    return documents.withColumn("token_ids", over_texts(function, "array<int>", _SLICE_BYTES))
+    return documents.withColumn("token_ids", over_texts(documents, function, "array<int>"))
 
 
 def encode_with_offsets(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -168,5 +168,5 @@ def keep_identified(
     A text goes if it has no letter, if no language reaches `min_score`, or if even the best codes it in more
     than `max_bits_per_byte`. The default of 8 is the raw size, which only unknown scripts and noise exceed.
     """
-    verdict = over_texts(model.predict, _PREDICTION)
+    verdict = over_texts(documents, model.predict, _PREDICTION)
     return documents.where((verdict["score"] >= min_score) & (verdict["bits_per_byte"] <= max_bits_per_byte))

@@ -117,7 +117,7 @@ class OrdinalFitter:
 
     def __init__(self, sample: DataFrame, features: Features, penalty: float, non_negative: bool = False):
         self._features, self._penalty, self._non_negative = features, penalty, non_negative
-        vector = over_texts(features.vectors, "array<struct<feature: long, value: double>>").alias("vector")
+        vector = over_texts(sample, features.vectors, "array<struct<feature: long, value: double>>").alias("vector")
         example = F.xxhash64("text", "grade").alias("example")
         self._vectors = materialize(sample.select(example, "grade", "weight", vector), "vectors", wide_rows=True)
         examples = self._vectors.drop("vector").toArrow().sort_by("example")

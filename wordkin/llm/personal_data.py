@@ -115,7 +115,7 @@ def fit_from_cues(
         return _listed(match_patterns(texts, CUES + CERTAIN), len(texts))
 
     drawn = bounded_sample(documents.select("text", F.lit(True).alias("any")), "any", searched)
-    annotated = drawn.select("text", over_texts(cued, _SPANS).alias("spans"))
+    annotated = drawn.select("text", over_texts(drawn, cued, _SPANS).alias("spans"))
     return fit_annotated(materialize(annotated, "annotated", wide_rows=True), sample)
 
 
@@ -130,10 +130,10 @@ def find_personal_data(documents: DataFrame, model: SkipChainModel) -> DataFrame
     def spans(texts: pa.Array) -> pa.Array:
         return _listed(_find_spans(model, texts), len(texts))
 
-    return documents.withColumn("spans", over_texts(spans, _SPANS, once=True))
+    return documents.withColumn("spans", over_texts(documents, spans, _SPANS, once=True))
 
 
 def redact(documents: DataFrame, model: SkipChainModel) -> DataFrame:
     """Replace each span of `find_personal_data` by a placeholder such as `[EMAIL]`. Nothing else changes."""
-    changed = over_texts(partial(_redactions, model), "string")
+    changed = over_texts(documents, partial(_redactions, model), "string")
     return documents.withColumn("text", F.coalesce(changed, "text"))
