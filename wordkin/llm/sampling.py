@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordkin.plans.bounded import collect_if_small, small_table
+from wordkin.plans.bounded import collect_if_small
 
 MAX_LABELS = 1024
 
@@ -35,8 +35,9 @@ def _draw(rows: DataFrame, label: str, key: str, n_rows: int) -> DataFrame:
     listed = collect_if_small(weights, MAX_LABELS)
     if listed is None:
         raise ValueError(f"{label} has more than {MAX_LABELS} different values")
+    weight_of = F.create_map(*(F.lit(value) for row in listed for value in row))
     return (
-        labelled.join(F.broadcast(small_table(rows.sparkSession, listed, weights.schema)), label)
+        labelled.withColumn("weight", weight_of[F.col(label)] if listed else F.lit(1.0))
         .withColumn("_draw", _lot(key, label))
         .where(F.col(key).isNotNull() & (F.col("_draw") * F.col("weight") < _DRAWS))
         .distinct()
