@@ -13,6 +13,7 @@ from wordkin.llm import jaccard, queries
 from wordkin.llm.jaccard import Similarity, drop_near_duplicates, link_documents
 from wordkin.llm.prefix_tree import join_tile
 from wordkin.plans import bounded
+from wordkin.plans.workspace import materialize
 
 
 def shingles(text: str | None, n_words: int) -> set[tuple]:
@@ -74,8 +75,10 @@ def test_linked_sets_always_share_enough_of_their_leads(rng, size, threshold):
     assert len(set(one["lead"]) & set(other["lead"])) >= max(one["min_shared"], other["min_shared"])
 
 
-def test_large_groups_chains_and_shared_passages_equal_brute_force(table, as_if_large, monkeypatch):
-    monkeypatch.setattr(jaccard, "CHUNK_NODES", 16)
+@pytest.mark.parametrize("count_links", [True, False])
+def test_large_groups_chains_and_shared_passages_equal_brute_force(table, as_if_large, monkeypatch, count_links):
+    monkeypatch.setattr(jaccard, "CHUNK_NODES", 4)
+    monkeypatch.setattr(jaccard, "FEW_CHUNKS", 1)
     monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", 0)
     rng = random.Random(0)
     original, passage, chain = prose(rng, 120), prose(rng, 90), [prose(rng, 150)]
@@ -84,8 +87,20 @@ def test_large_groups_chains_and_shared_passages_equal_brute_force(table, as_if_
     texts = [edited(rng, original, rng.randint(0, 3)) for _ in range(100)] + [original] * 100 + chain
     texts += [f"{passage} {prose(rng, rng.randint(1, 40))}" for _ in range(70)]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
-    found = link_documents(table("doc_id long, text string", rows)).collect()
-    assert Counter(map(tuple, found)) == brute_force(rows, Similarity())
+    found = link_documents(table("doc_id long, text string", rows), count_links=count_links).collect()
+    assert Counter(map(tuple, found)) == Counter(row[: 3 + count_links] for row in brute_force(rows, Similarity()))
+
+
+def test_a_huge_group_of_near_copies_is_connected_with_linear_work(corpus, monkeypatch):
+    monkeypatch.setattr(jaccard, "CHUNK_NODES", 16)
+    results, join_tiles = [], jaccard._join_tiles
+    monkeypatch.setattr(jaccard, "_join_tiles", lambda *given: results.append(join_tiles(*given)) or results[-1])
+    monkeypatch.setattr(jaccard, "materialize_result", lambda spark, build, *_, **__: materialize(build()))
+    original = prose(random.Random(0), 100)
+    linked = link_documents(corpus(*(f"{original} end{at}" for at in range(1000))), count_links=False)
+    assert {row.component_id for row in linked.collect()} == {0}
+    # Joining all 63 chunks with each other would give every node 63 rows.
+    assert sum(result.count() for result in results) < 3 * 1000
 
 
 def test_the_threshold_is_inclusive(corpus):
@@ -114,4 +129,4 @@ def test_an_empty_table(no_documents):
 def test_the_sample_documents_equal_brute_force(spark, sample_tables, sample_rows):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
     found = queries.near_duplicate_groups(spark, sample_tables).collect()
-    assert Counter(map(tuple, found)) == brute_force(rows, Similarity(3, 0.9))
+    assert Counter(map(tuple, found)) == Counter(row[:3] for row in brute_force(rows, Similarity(3, 0.9)))

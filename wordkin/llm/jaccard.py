@@ -7,7 +7,9 @@
 5. A block is joined in a prefix tree; a large one is cut into chunks, and each pair of chunks is one *tile*.
 6. Tiles return spanning forests instead of pairs, and these are merged into components.
 
-No step loses a link. Shingles are compared by 57-bit hashes and their lengths.
+Counting every link of a huge group of near copies takes all its tiles. Finding the components does not: one chunk
+connects most of the group, and only the nodes left over are compared with all. Either way the result is exact.
+Shingles are compared by 57-bit hashes and their lengths.
 """
 
 from __future__ import annotations
@@ -34,8 +36,11 @@ ship_with_tasks(__name__)
 
 CHUNK_NODES = 1024
 CHUNK_SHINGLES = 250_000
+# Up to this many chunks, joining them all costs no more than connecting them first.
+FEW_CHUNKS = 4
 
 _LEADS = "size long, fingerprint binary, lead array<long>, min_shared long"
+_LINKED = "node long, root long, n_links long"
 # Every step ends in a stored table, after which nothing needs its shuffle files.
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
@@ -119,27 +124,58 @@ def _ordered_sets(texts: DataFrame, suspects: DataFrame, similarity: Similarity)
     return ordered.select("node", "copies", "size", *lists, F.array_distinct(prefix).alias("blocks"))
 
 
-def _join_blocks(ordered: DataFrame, threshold: Fraction) -> DataFrame:
-    placed = ordered.withColumn("block", F.explode("blocks"))
-    needed = F.ceil(F.greatest(F.count("*") / CHUNK_NODES, F.sum("size") / CHUNK_SHINGLES))
-    cut = placed.groupBy("block").agg(F.least(needed, F.count("*")).alias("n_chunks")).where(F.col("n_chunks") > 1)
-    tiles = (
-        placed.join(broadcast_if_small(materialize(cut, "large-blocks")), "block", "left")
-        .fillna(1, ["n_chunks"])
-        .withColumn("chunk", F.pmod(F.xxhash64("node"), "n_chunks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
-        .withColumns({"probing": F.least("chunk", "other"), "stored": F.greatest("chunk", "other")})
-        .groupBy("block", "probing", "stored")
-    )
-    linked = tiles.applyInArrow(lambda tile: join_tile(tile, threshold), "node long, root long, n_links long")
+def _n_chunks(chosen: Column) -> Column:
+    """An aggregate: how many chunks the chosen nodes of a block fill."""
+    n_nodes, n_shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
+    return F.least(F.ceil(F.greatest(n_nodes / CHUNK_NODES, n_shingles / CHUNK_SHINGLES)), n_nodes)
+
+
+def _one_of(n_chunks: Column | str) -> Column:
+    return F.pmod(F.xxhash64("node"), n_chunks)
+
+
+def _join_tiles(chunked: DataFrame, threshold: Fraction) -> DataFrame:
+    """Join each of a block's first `n_open` chunks with all its `n_chunks`. The others don't meet each other."""
+    n_partners = F.when(F.col("chunk") < F.col("n_open"), F.col("n_chunks")).otherwise(F.col("n_open"))
+    tile = {"probing": F.least("chunk", "other"), "stored": F.greatest("chunk", "other")}
+    tiles = chunked.withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1))).withColumns(tile)
+    linked = tiles.groupBy("block", *tile).applyInArrow(lambda rows: join_tile(rows, threshold), _LINKED)
     return materialize(linked, "linked")
 
 
+def _components(linked: DataFrame) -> DataFrame:
+    forest = linked.where(F.col("node") != F.col("root")).select("node", "root").distinct()
+    return connected_components(forest.toDF("high", "low")).select("node", "root")
+
+
+def _left_over(placed: DataFrame, components: DataFrame) -> DataFrame:
+    """Chunk some blocks anew, so that only the nodes outside each one's main component are in open chunks."""
+    rooted = placed.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mains = rooted.groupBy("block", "root").count().groupBy("block").agg(F.max_by("root", "count").alias("main"))
+    rooted = rooted.join(broadcast_if_small(materialize(mains, "mains")), "block")
+    is_open = F.col("root") != F.col("main")
+    sizes = rooted.groupBy("block").agg(_n_chunks(is_open).alias("n_open"), _n_chunks(~is_open).alias("n_closed"))
+    sized = rooted.join(broadcast_if_small(materialize(sizes.where(F.col("n_open") > 0), "chunks")), "block")
+    chunk = F.when(is_open, _one_of("n_open")).otherwise(F.col("n_open") + _one_of("n_closed"))
+    return sized.withColumns({"chunk": chunk, "n_chunks": F.col("n_open") + F.col("n_closed")})
+
+
+def _join_blocks(ordered: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
+    placed, n_chunks = ordered.withColumn("block", F.explode("blocks")), F.col("n_chunks")
+    large = placed.groupBy("block").agg(_n_chunks(F.lit(True)).alias("n_chunks")).where(n_chunks > 1)
+    large = materialize(large, "chunks")
+    chunked = placed.join(broadcast_if_small(large), "block", "left").fillna(1, ["n_chunks"])
+    chunked, huge = chunked.withColumn("chunk", _one_of(n_chunks)), large.where(n_chunks > FEW_CHUNKS)
+    if count_links or huge.isEmpty():
+        return _join_tiles(chunked.withColumn("n_open", n_chunks), threshold)
+    first = _join_tiles(chunked.withColumn("n_open", F.when(n_chunks > FEW_CHUNKS, 1).otherwise(n_chunks)), threshold)
+    rest = _left_over(placed.join(broadcast_if_small(huge), "block", "semi"), _components(first))
+    return first.union(_join_tiles(rest, threshold))
+
+
 def _with_leaders(nodes: DataFrame, linked: DataFrame) -> DataFrame:
     """Each node's `n_links` and its component's `leader`, the smallest row key in it."""
-    forest = linked.where(F.col("node") != F.col("root")).select("node", "root").distinct()
-    components = connected_components(forest.toDF("high", "low"))
-    members = materialize(components.join(nodes.select("node", "key"), "node"), "components")
+    members = materialize(_components(linked).join(nodes.select("node", "key"), "node"), "components")
     leaders = members.groupBy("root").agg(F.min("key").alias("leader"), F.count("*").alias("n_nodes"))
     led = Salting(leaders, "root", "n_nodes").join(members, leaders, spread_by="node").select("node", "leader")
     partners = linked.groupBy("node").agg(F.sum("n_links").alias("n_near"))
@@ -151,7 +187,7 @@ def _with_leaders(nodes: DataFrame, linked: DataFrame) -> DataFrame:
     )
 
 
-def _link_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_texts(texts: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     rows = with_text_columns(texts, similarity.leads, _LEADS)
     numbers = {"node": F.monotonically_increasing_id(), "max_lone": F.size("lead") - F.col("min_shared")}
     rows = materialize(rows.drop("text").withColumns(numbers), "leads", wide_rows=True)
@@ -161,37 +197,38 @@ def _link_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     suspects = _few_lone(nodes, _counted(_members(worded.join(nodes, "node", "semi"), "lead")))
     order_sets = partial(_ordered_sets, texts, materialize(suspects.select("key", "node", "copies")), similarity)
     ordered = materialize_result(texts.sparkSession, order_sets, "ordered", wide_rows=True)
-    linked = _join_blocks(ordered, similarity.ratio)
+    linked = _join_blocks(ordered, similarity.ratio, count_links)
     placed = Salting(nodes, "fingerprint", "copies").join(worded, _with_leaders(nodes, linked), spread_by="node")
     wordless = rows.where(F.col("size") == 0).select("key", "size", "key", F.lit(0))
     return placed.select("key", "size", "leader", "n_links").union(wordless)
 
 
-def _link_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's `key`, `size`, `leader` and `n_links`."""
+def _link_rows(documents: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Each row's `key`, `size`, `leader` and `n_links`, which is exact only with `count_links`."""
     if similarity.n_words < 1 or not 0 < similarity.threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
     spark, texts = documents.sparkSession, documents.select(_row_key(), "text")
     with overriding(spark, _DROP_SHUFFLES):
-        return materialize_result(spark, partial(_link_texts, texts, similarity), "links")
+        return materialize_result(spark, partial(_link_texts, texts, similarity, count_links), "links")
 
 
-def link_documents(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def link_documents(documents: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, `component_id`, the smallest id reachable by links, and `n_links`.
 
+    Without `count_links` the last is left out, which spares a huge group of near copies most comparisons.
     Words are the runs between ASCII white space, with A to Z lowercased; texts of any length are read whole.
     A text with too few words for a shingle is one shingle. A null, empty or blank text is linked with nothing.
     Repeated rows and ids stay and link like any others; a null id names a component only if it has no other.
     Other columns are ignored, and an empty table gives no rows.
     """
     ids = F.col("key.doc_id"), F.col("size").alias("n_shingles"), F.col("leader.doc_id").alias("component_id")
-    return _link_rows(documents, similarity).select(*ids, "n_links")
+    return _link_rows(documents, similarity, count_links).select(*ids, *["n_links"] * count_links)
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One whole row of each component of `link_documents`: that with the smallest id, once even if it is repeated."""
     surplus = (
-        _link_rows(documents, similarity)
+        _link_rows(documents, similarity, count_links=False)
         .where(F.col("n_links") > 0)
         .groupBy("key", (F.col("key") == F.col("leader")).alias("leads"))
         .count()

@@ -68,7 +68,7 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near copies, linked where their three-word shingles are at least 90% the same."""
-    return link_documents(read_documents(spark, sf_dir), Similarity(n_words=3, threshold=0.9))
+    return link_documents(read_documents(spark, sf_dir), Similarity(n_words=3, threshold=0.9), count_links=False)
 
 
 def toxicity_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
