@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE = r"\x20\x09-\x0D"
+# In the JVM, this is anything but the space and the characters from tab to carriage return.
+_VISIBLE = r"\S"
+_PLAIN = f"[{string.ascii_lowercase} ]+"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW = 3
 _POSITION_BITS = 31
@@ -60,21 +63,24 @@ def text_signals(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(parts: Column) -> Column:
+        words, lines, marks = parts["words"], parts["lines"], parts["marks"]
         fields = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+            "n_symbols": F.regexp_count(marks, F.lit(_SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _n_repeat_words(words),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_lines": F.size(lines),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_marks": F.regexp_count(text, F.lit(r"\p{Punct}")),
-            "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
+            "n_capitals": F.regexp_count(marks, F.lit(r"\p{Lu}")),
+            "n_marks": F.regexp_count(marks, F.lit(r"\p{Punct}")),
+            "n_exclamations": F.regexp_count(marks, F.lit("!")),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in fields.items()))
 
-    all_words = F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0)
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-    return _let(all_words, lambda words: _let(all_lines, lambda lines: counts(words, lines)))
+    all_words = F.regexp_extract_all(text, F.lit(f"{_VISIBLE}+"), 0).alias("words")
+    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_VISIBLE)).alias("lines")
+    # Characters are counted in the small part of the text that is not plain lowercase.
+    all_marks = F.regexp_replace(text, _PLAIN, "").alias("marks")
+    return _let(F.struct(all_words, all_lines, all_marks), counts)
