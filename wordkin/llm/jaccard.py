@@ -194,7 +194,8 @@ def _link_texts(texts: DataFrame, similarity: Similarity, count_links: bool) ->
     worded = rows.where(F.col("size") > 0)
     firsts = (F.min(name).alias(name) for name in ("node", "key", "max_lone"))
     nodes = materialize(worded.groupBy("fingerprint").agg(*firsts, F.count("*").alias("copies")), "nodes")
-    suspects = _few_lone(nodes, _counted(_members(worded.join(nodes, "node", "semi"), "lead")))
+    copies = materialize(worded.select("node").join(nodes, "node", "anti"), "copies")
+    suspects = _few_lone(nodes, _counted(_members(worded.join(broadcast_if_small(copies), "node", "anti"), "lead")))
     order_sets = partial(_ordered_sets, texts, materialize(suspects.select("key", "node", "copies")), similarity)
     ordered = materialize_result(texts.sparkSession, order_sets, "ordered", wide_rows=True)
     linked = _join_blocks(ordered, similarity.ratio, count_links)
