@@ -17,7 +17,7 @@ def test_each_label_is_bounded_whatever_the_partitioning(table):
 
 
 def test_bytes_are_bounded_and_texts_stay_whole(corpus, table):
-    documents = corpus(*(f"{at:1000}" for at in range(2000)))
+    documents = corpus(*(f"{at:{1000 if at % 10 else 9000}}" for at in range(2000)))
     labels = table("doc_id long, grade int", [(at, 1) for at in range(2000)])
     drawn = labelled_sample(documents, labels, "grade", SampleSize(n_texts=10_000, n_bytes=128_000)).collect()
     assert [len(row.text) for row in drawn] == [1000] * 128

@@ -17,7 +17,11 @@ _DRAWS = 1 << 40
 
 
 class SampleSize(NamedTuple):
-    """The most that a sample takes of each label. It may exceed `n_bytes` by one whole text in each of 64 lanes."""
+    """The most that a sample takes of each label.
+
+    Texts are taken whole, and none longer than a sixteenth of `n_bytes`. The last ones may therefore overshoot
+    `n_bytes`, at the very worst to five times as much.
+    """
 
     n_texts: int
     n_bytes: int
@@ -50,7 +54,8 @@ def _within_quota(drawn: DataFrame, label: str, size: SampleSize, n_bytes: Colum
     bytes_before = F.sum(n_bytes).over(lane.rowsBetween(Window.unboundedPreceding, -1))
     few_texts = (F.row_number().over(lane) - 1) * _LANES + F.col("_draw") % _LANES < size.n_texts
     few_bytes = F.coalesce(bytes_before, F.lit(0)) * _LANES < size.n_bytes
-    return drawn.withColumn("_fits", few_texts & few_bytes).where("_fits").drop("_fits")
+    short_enough = drawn.where(n_bytes <= size.n_bytes // 16)
+    return short_enough.withColumn("_fits", few_texts & few_bytes).where("_fits").drop("_fits")
 
 
 def bounded_sample(examples: DataFrame, label: str, size: SampleSize, also: Sequence[str] = ()) -> DataFrame:
