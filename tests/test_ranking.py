@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,6 +123,19 @@ def test_thesaurus_skips_rare_words_for_the_targets_that_they_cannot_rank_for(co
     assert [len(targets) for targets in asked] == [310, 10]
 
 
+def test_a_thesaurus_tile_passes_on_only_the_first_of_many_tied_words():
+    word_ids = list(range(5000, 0, -1))
+    lists = {"word_id": [word_ids], "count": [[2] * 5000], "occurrences": [[2] * 5000]}
+    (batch,) = thesaurus._multiply(pa.table({"target_ids": [[0]], "n_shares": [1], **lists}), k=3, min_weight=2)
+    assert batch["word_id"].to_pylist() == [1, 2, 3, 4]
+
+
+def test_thesaurus_breaks_large_ties_by_spelling(corpus):
+    tied = " ".join(f"w{number}" for number in range(300))
+    rows = thesaurus.thesaurus(corpus(f"hub {tied} {tied}", "hub"), min_docs=2, k=4).select("rank", "word")
+    assert_rows(rows, [(1, "w0"), (2, "w1"), (3, "w10"), (4, "w100")])
+
+
 def test_a_stored_index_answers_new_targets_without_the_corpus(spark, corpus, tmp_path):
     WordIndex.build(corpus(*ODD_TEXTS, *ODD_TEXTS), f"{tmp_path}/index")
     runs = {"Freedom": 1, "x": 2, "absent": 0}
