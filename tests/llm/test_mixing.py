@@ -1,4 +1,5 @@
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -7,7 +8,8 @@ from hypothesis import strategies as st
 
 from tests.llm.examples import odd_rows
 from wordkin.llm import mixing, queries
-from wordkin.llm.mixing import arrange, pfair_period, schedule_mix, source_sizes, whole_shares
+from wordkin.llm.mixing import arrange, schedule_mix, source_sizes
+from wordkin.llm.pfair import MIN_SHARE, pfair_slots, whole_shares
 
 WEIGHTS = {"web": 0.5, "books": 0.3, "code": 0.2}
 
@@ -27,14 +29,43 @@ def documents(table):
 
 def test_a_worked_period():
     assert whole_shares([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
-    assert whole_shares([1e9, 1]) == [mixing.MAX_PERIOD - 1, 1]
-    assert [source for source, _ in pfair_period([5, 3, 2])] == [0, 1, 0, 2, 0, 1, 0, 1, 0, 2]
+    common, rare = whole_shares([1e9, 1])
+    assert Fraction(rare, common) == MIN_SHARE * (10**9 + 1) / 10**9
+    assert [source for _, source, _ in pfair_slots([5, 3, 2], 0, 10)] == [0, 1, 0, 2, 0, 1, 0, 1, 0, 2]
 
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.integers(0, 40), min_size=1, max_size=12).filter(any))
 def test_no_source_is_ever_a_block_off_its_share(shares):
-    assert largest_lag([source for source, _ in pfair_period(shares)] * 2, dict(enumerate(shares))) < 1 - 1e-9
+    order = [source for _, source, _ in pfair_slots(shares, 0, 2 * sum(shares))]
+    assert largest_lag(order, dict(enumerate(shares))) < 1 - 1e-9
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.integers(0, 9) | st.integers(0, 500), min_size=1, max_size=12).filter(any), st.integers(0, 2000))
+def test_a_stretch_on_its_own_equals_that_of_one_long_run(shares, start):
+    assert list(pfair_slots(shares, start, start + 300)) == list(pfair_slots(shares, 0, start + 300))[start:]
+
+
+def test_irrational_weights_still_hold_after_a_trillion_blocks():
+    weights = [size**0.5 for size in (70_000, 20_000, 9_000, 7_000, 300)]
+    shares = [Fraction(weight) / sum(map(Fraction, weights)) for weight in weights]
+    for slot, source, block in pfair_slots(whole_shares(weights), 10**12, 10**12 + 5000):
+        assert abs(block - shares[source] * slot) < 1 and abs(block + 1 - shares[source] * (slot + 1)) < 1
+
+
+def test_sizes_as_weights_use_every_document_once():
+    sizes = [170_003, 90_001, 4_999, 7]
+    used = Counter(source for _, source, _ in pfair_slots(whole_shares(sizes), 0, sum(sizes)))
+    assert used == dict(enumerate(sizes))
+
+
+def test_the_uses_of_a_much_repeated_document_are_split_and_none_is_lost(table, as_if_large, monkeypatch):
+    monkeypatch.setattr(mixing, "EPOCHS_PER_LANE", 4)
+    documents = table("doc_id long, source string", enumerate(["gem"] + ["web"] * 99))
+    rows = schedule_mix(documents, {"gem": 1, "web": 1}).collect()
+    assert sorted(row.epoch for row in rows if row.doc_id == 0) == list(range(50))
+    assert Counter(row.position for row in rows) == Counter([*range(100), *[None] * 49])
 
 
 @pytest.mark.parametrize("block_size", [1, 7])

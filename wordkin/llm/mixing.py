@@ -1,31 +1,33 @@
 """Interleaving sources so that every stretch of the training order holds them at their target weights.
 
-This is proportionate-fair (Pfair) scheduling (Baruah et al., 1996). Block `i` of a source with share `w` is
-released at slot `floor(i / w)` and due before slot `ceil((i + 1) / w)`, and each slot goes to the released block
-with the earliest deadline. After any number of slots, every source is then less than one block off its share.
-
-With whole-number weights the schedule repeats, so one period of bounded length places every block of the corpus.
+The order is cut into stretches, and each task works out the Pfair schedule of its own. Every source is shuffled
+and numbered in parallel, and a join hands each position the document that it wants.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordkin.llm.pfair import pfair_slots, whole_shares
 from wordkin.plans.bounded import broadcast_if_small, small_table
 from wordkin.plans.skew import with_preceding_sum
-from wordkin.plans.tasks import task_count
+from wordkin.plans.tasks import ship_with_tasks, task_count
 from wordkin.plans.workspace import materialize
 
-# Weights are rounded to whole parts of this. It is divisible by 1 to 10, 100 and 1000, so usual shares stay exact.
-MAX_PERIOD = 126_000
+ship_with_tasks(__name__)
+
 MAX_NAMED_SOURCES = 1000
+# A tiny source with a large weight repeats its documents very often. One task places this many uses of each.
+EPOCHS_PER_LANE = 100_000
 
 _POSITIONS_PER_TASK = 5_000_000
+_SLOTS_PER_BATCH = 50_000
 
 Source = str | None
 
@@ -50,65 +52,46 @@ def capped_sizes(sizes: Mapping[Source, int], times_mean: float = 2.0) -> dict[S
     return {source: min(size, cap) for source, size in sizes.items()}
 
 
-def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Blocks per period for each weight, by largest remainder and in lowest terms. No positive one gets none."""
-    total = sum(weights)
-    exact = [weight / total * MAX_PERIOD for weight in weights]
-    shares = [math.floor(share) for share in exact]
-    for at in sorted(range(len(exact)), key=lambda at: shares[at] - exact[at])[: MAX_PERIOD - sum(shares)]:
-        shares[at] += 1
-    for at in [at for at, weight in enumerate(weights) if weight and not shares[at]]:
-        shares[shares.index(max(shares))] -= 1
-        shares[at] = 1
-    common = math.gcd(*shares)
-    return [share // common for share in shares]
-
-
-def pfair_period(shares: Sequence[int]) -> list[tuple[int, int]]:
-    """The `(source, block)` in each slot of one period. Equal deadlines go to the source listed first."""
-    period = sum(shares)
-    waiting = [(0, source, 0) for source, share in enumerate(shares) if share]
-    released: list[tuple[int, int, int]] = []
-    slots = []
-    for now in range(period):
-        while waiting and waiting[0][0] <= now:
-            _, source, block = heapq.heappop(waiting)
-            deadline = -(-(block + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source, block))
-        _, source, block = heapq.heappop(released)
-        slots.append((source, block))
-        heapq.heappush(waiting, ((block + 1) * period // shares[source], source, block + 1))
-    return slots
-
-
-def _quotas(period: Sequence[tuple[int, int]], n_sources: int, length: int, block_size: int) -> list[int]:
-    """How many of the first `length` positions belong to each source."""
-    n_periods, rest = divmod(length, len(period) * block_size)
-    quotas = [0] * n_sources
-    for slot, (source, _) in enumerate(period):
-        quotas[source] += n_periods * block_size + min(max(rest - slot * block_size, 0), block_size)
-    return quotas
-
-
 def _queue_number(names: Sequence[str]) -> Column:
     """0 for the pool of null and unnamed sources, else the source's place in `names` from 1."""
-    return F.coalesce(F.array_position(F.lit(list(names)).cast("array<string>"), F.col("source")), F.lit(0)).cast("int")
+    return F.coalesce(F.array_position(F.lit(list(names)).cast("array<string>"), F.col("source")), F.lit(0))
+
+
+def _slots(spark: SparkSession, shares: Sequence[int], n_slots: int, n_tasks: int) -> DataFrame:
+    """The `queue` that each `slot` goes to, and which `block` of that queue it holds."""
 
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for task in (task for batch in batches for task in batch["id"].to_pylist()):
+            slots = pfair_slots(shares, task * n_slots // n_tasks, (task + 1) * n_slots // n_tasks)
+            while rows := list(islice(slots, _SLOTS_PER_BATCH)):
+                yield pa.record_batch(list(map(pa.array, zip(*rows))), ["slot", "queue", "block"])
 
-def _positions(queues: DataFrame, period: Sequence[tuple[int, int]], length: int, block_size: int) -> DataFrame:
+    return spark.range(0, n_tasks, numPartitions=n_tasks).mapInArrow(stretches, "slot long, queue long, block long")
+
+
+def _positions(queues: DataFrame, shares: Sequence[int], length: int, block_size: int) -> DataFrame:
     """Each `position` of the mix and its `slot`, with the `queue`, `rank` and `epoch` of the document it wants."""
-    spark, phases = queues.sparkSession, [(phase, *block) for phase, block in enumerate(period)]
-    use = f"((slot div {len(period)}) * share + turn) * {block_size} + position % {block_size}"
+    spark, use = queues.sparkSession, f"(block * {block_size} + position % {block_size})"
+    first = F.col("slot") * block_size
     return (
-        spark.range(0, length, numPartitions=task_count(spark, length, _POSITIONS_PER_TASK))
-        .selectExpr("id AS position", f"id div {block_size} AS slot")
-        .withColumn("phase", F.col("slot") % len(period))
-        .join(F.broadcast(small_table(spark, phases, "phase long, queue int, turn long")), "phase")
+        _slots(spark, shares, -(-length // block_size), task_count(spark, length, _POSITIONS_PER_TASK))
+        .withColumn("position", F.explode(F.sequence(first, F.least(first + block_size, F.lit(length)) - 1)))
         .join(queues, "queue")
-        .selectExpr("position", "slot", "queue", f"({use}) % size AS rank", f"({use}) div size AS epoch")
+        .selectExpr("position", "slot", "queue", f"{use} % size AS rank", f"{use} div size AS epoch")
     )
 
 
+def _hand_out(ranked: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each ranked document at every position that wants it, or once without a position."""
+    positions = positions.withColumn("lane", F.expr(f"epoch div {EPOCHS_PER_LANE}"))
+    reach = positions.groupBy("queue").agg(F.max("rank").alias("last_rank"), F.max("lane").alias("last_lane"))
+    ranked = ranked.join(F.broadcast(reach), "queue", "left")
+    is_used = F.coalesce(F.col("rank") <= F.col("last_rank"), F.lit(False))
+    in_lanes = ranked.where(is_used).withColumn("lane", F.explode(F.sequence(F.lit(0), "last_lane")))
+    used = positions.join(in_lanes, ["queue", "rank", "lane"]).select("doc_id", "source", "epoch", "slot", "position")
+    return used.unionByName(ranked.where(~is_used).select("doc_id", "source"), allowMissingColumns=True)
+
+
 def schedule_mix(
     documents: DataFrame,
     weights: Mapping[Source, float],
@@ -122,7 +105,7 @@ def schedule_mix(
     Returns `doc_id`, `source`, `epoch`, `slot` and `position`, with a row for each use of a document, or one row
     with the last three null if its source's share is filled without it. Each source is shuffled by `seed` and
     dealt in blocks of `block_size` documents. One that runs out starts another epoch, so positions are gapless;
-    without `repeat` its later positions stay vacant.
+    without `repeat` its later positions stay vacant. Weights are met exactly, down to `pfair.MIN_SHARE` of their sum.
 
     Null and unnamed sources are pooled under the weight of `None`, which is 0 unless given. Rows with the same
     `doc_id` and `source`, null or not, are one document. Texts and other columns are not read. An empty table
@@ -138,18 +121,11 @@ def schedule_mix(
     if sizes and not any(wanted):
         raise ValueError("no source with documents has a positive weight")
     shares = whole_shares(wanted) if sizes else [1]
-    period = pfair_period(shares)
     length = sum(sizes.values()) if length is None else length
-    quotas = _quotas(period, len(shares), length, block_size)
-
-    queues = [(queue, size, shares[queue], quotas[queue]) for queue, size in sizes.items()]
-    queues = F.broadcast(small_table(spark, queues, "queue int, size long, share long, quota long"))
+    queues = F.broadcast(small_table(spark, list(sizes.items()), "queue long, size long"))
+    positions = _positions(queues, shares, length, block_size).where(F.lit(repeat) | (F.col("epoch") == 0))
     ranked = with_preceding_sum(queued, "rank", F.lit(1), ["queue"], ["draw", "doc_id", "source"])
-    ranked = materialize(ranked, "ranked")
-    positions = _positions(queues, period, length, block_size).where(F.lit(repeat) | (F.col("epoch") == 0))
-    used = positions.join(ranked, ["queue", "rank"]).select("doc_id", "source", "epoch", "slot", "position")
-    unused = ranked.join(queues, "queue").where(F.col("rank") >= F.col("quota")).select("doc_id", "source")
-    return used.unionByName(unused, allowMissingColumns=True)
+    return _hand_out(materialize(ranked, "ranked"), materialize(positions, "positions"))
 
 
 def arrange(documents: DataFrame, schedule: DataFrame) -> DataFrame:
