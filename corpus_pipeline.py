@@ -50,7 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     together, unchanged. Every stretch of the order is balanced, and so is each file that it is written to.
     """
     weights = mixing.capped_sizes(mixing.source_sizes(docs))
-    return mixing.arrange(docs, mixing.schedule_mix(docs, weights, length=sum(weights.values()), repeat=False))
+    length = weights.agg(F.sum("weight")).first()[0] or 0
+    return mixing.arrange(docs, mixing.schedule_mix(docs, weights, length, repeat=False))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

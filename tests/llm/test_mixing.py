@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.examples import odd_rows
 from wordkin.llm import mixing, queries
 from wordkin.llm.mixing import arrange, schedule_mix, source_sizes
-from wordkin.llm.pfair import MIN_SHARE, pfair_slots, whole_shares
+from wordkin.llm.pfair import pfair_slots, whole_shares
 
 WEIGHTS = {"web": 0.5, "books": 0.3, "code": 0.2}
 
@@ -29,8 +29,7 @@ def documents(table):
 
 def test_a_worked_period():
     assert whole_shares([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
-    common, rare = whole_shares([1e9, 1])
-    assert Fraction(rare, common) == MIN_SHARE * (10**9 + 1) / 10**9
+    assert whole_shares([1e9, 1]) == [10**9, 1]
     assert [source for _, source, _ in pfair_slots([5, 3, 2], 0, 10)] == [0, 1, 0, 2, 0, 1, 0, 1, 0, 2]
 
 
@@ -91,10 +90,17 @@ def test_the_order_ignores_partitioning_and_follows_the_seed(documents):
     assert first == order(documents.repartition(5), 0) != order(documents, 1)
 
 
-def test_small_sources_are_pooled_and_large_ones_capped(documents, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_NAMED_SOURCES", 2)
-    assert source_sizes(documents) == {"web": 700, "books": 270, None: 30}
-    assert mixing.capped_sizes(source_sizes(documents), times_mean=1.5) == {"web": 500, "books": 270, None: 30}
+def test_every_source_is_counted_and_large_ones_are_capped(documents):
+    sizes = source_sizes(documents)
+    assert dict(sizes.collect()) == {"web": 700, "books": 270, "code": 25, "spam": 5}
+    capped = mixing.capped_sizes(sizes, times_mean=1.5)
+    assert dict(capped.collect()) == {"web": 375, "books": 270, "code": 25, "spam": 5}
+
+
+def test_a_tiny_source_takes_no_slot_from_a_huge_one():
+    sizes = [2_500_000, 1]
+    used = Counter(source for _, source, _ in pfair_slots(whole_shares(sizes), 0, sum(sizes)))
+    assert used == dict(enumerate(sizes))
 
 
 def test_odd_rows(odd_documents):

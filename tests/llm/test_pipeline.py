@@ -28,6 +28,13 @@ def test_every_stage_takes_effect(spark, table, tmp_path):
     assert kept == {at: texts[at].replace("kari@example.org", "[EMAIL]") for at in kept}
 
 
+def test_thousands_of_equal_sources_lose_no_row(spark, table):
+    rows = [(at, f"s{at % 3000}" if at % 3000 else None) for at in range(9000)]
+    mixed = corpus_pipeline.mix_sources(spark, table("doc_id long, source string", rows), "").collect()
+    assert Counter(map(tuple, mixed)) == Counter(rows)
+    assert len({row.source for row in mixed[:3000]}) == 3000
+
+
 def test_each_stage_handles_odd_rows_on_its_own(spark, odd_documents):
     *filters, (_, encode) = corpus_pipeline.STAGES
     originals = Counter(row[:4] for row in odd_documents.collect())

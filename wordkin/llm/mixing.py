@@ -2,6 +2,11 @@
 
 The order is cut into stretches, and each task works out the Pfair schedule of its own. Every source is shuffled
 and numbered in parallel, and a join hands each position the document that it wants.
+
+Sources of equal weight form a team, which is scheduled at their summed share and whose members take turns. If a team
+of `k` has had `k * x` blocks, rounded either way, each member has had `x`, rounded either way, so every source meets
+its own release times and deadlines. Only the distinct weights leave Spark, and weights that follow from the sizes
+of sources have fewer than `sqrt(2 * n)` values for `n` documents.
 """
 
 from __future__ import annotations
@@ -22,7 +27,6 @@ from wordkin.plans.workspace import materialize
 
 ship_with_tasks(__name__)
 
-MAX_NAMED_SOURCES = 1000
 # A tiny source with a large weight repeats its documents very often. One task places this many uses of each.
 EPOCHS_PER_LANE = 100_000
 
@@ -32,51 +36,65 @@ _SLOTS_PER_BATCH = 50_000
 Source = str | None
 
 
-def source_sizes(documents: DataFrame) -> dict[Source, int]:
-    """The rows of each of the `MAX_NAMED_SOURCES` largest sources, and under `None` of all others and of nulls."""
-    counts = documents.groupBy("source").count()
-    largest = counts.dropna().orderBy(F.desc("count"), "source").limit(MAX_NAMED_SOURCES)
-    sizes = dict(map(tuple, largest.collect()))
-    n_others = documents.count() - sum(sizes.values())
-    return {**sizes, None: n_others} if n_others else sizes
+def source_sizes(documents: DataFrame) -> DataFrame:
+    """Every `source`, with its number of rows as its `weight`. Null sources count as one."""
+    return materialize(documents.groupBy("source").agg(F.count("*").alias("weight")), "sizes")
 
 
-def tempered_weights(sizes: Mapping[Source, int], temperature: float = 2.0) -> dict[Source, float]:
+def tempered_weights(sizes: DataFrame, temperature: float = 2.0) -> DataFrame:
     """Weights between the natural shares, at temperature 1, and equal shares, which high temperatures approach."""
-    return {source: size ** (1 / temperature) for source, size in sizes.items()}
+    return sizes.select("source", F.pow("weight", 1 / temperature).alias("weight"))
 
 
-def capped_sizes(sizes: Mapping[Source, int], times_mean: float = 2.0) -> dict[Source, int]:
+def capped_sizes(sizes: DataFrame, times_mean: float = 2.0) -> DataFrame:
     """Weights that thin only dominant sources. A mix as long as their sum needs no repeats."""
-    cap = math.ceil(times_mean * sum(sizes.values()) / max(len(sizes), 1))
-    return {source: min(size, cap) for source, size in sizes.items()}
+    cap = sizes.agg(F.ceil(F.try_divide(times_mean * F.sum("weight"), F.count("*"))).alias("cap"))
+    return sizes.crossJoin(F.broadcast(cap)).select("source", F.least("weight", "cap").alias("weight"))
+
 
+def _queue_name(source: Column) -> Column:
+    """A key that is never null, so that joins match the null source too."""
+    return F.coalesce(F.concat(F.lit(":"), source), F.lit("")).alias("queue")
 
-def _queue_number(names: Sequence[str]) -> Column:
-    """0 for the pool of null and unnamed sources, else the source's place in `names` from 1."""
-    return F.coalesce(F.array_position(F.lit(list(names)).cast("array<string>"), F.col("source")), F.lit(0))
+
+def _queues(queued: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each `queue` that has documents and a `weight`, with its `size` and its `turn` among those of that weight."""
+    weights = weights.select(_queue_name(F.col("source")), F.col("weight").cast("double"))
+    is_valid = F.coalesce((F.col("weight") >= 0) & (F.col("weight") < math.inf), F.lit(False))
+    checked = weights.groupBy("queue").agg((F.every(is_valid) & (F.count("*") == 1)).alias("valid"))
+    if not checked.where("NOT valid").isEmpty():
+        raise ValueError("a source must have one weight, finite and not negative")
+    queues = queued.groupBy("queue").agg(F.count("*").alias("size")).join(weights.where("weight > 0"), "queue")
+    turns = with_preceding_sum(materialize(queues, "queues"), "turn", F.lit(1), ["weight"], ["queue"])
+    return materialize(turns, "turns")
 
 
 def _slots(spark: SparkSession, shares: Sequence[int], n_slots: int, n_tasks: int) -> DataFrame:
-    """The `queue` that each `slot` goes to, and which `block` of that queue it holds."""
+    """The `team` that each `slot` goes to, and which `block` of that team it holds."""
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task in (task for batch in batches for task in batch["id"].to_pylist()):
             slots = pfair_slots(shares, task * n_slots // n_tasks, (task + 1) * n_slots // n_tasks)
             while rows := list(islice(slots, _SLOTS_PER_BATCH)):
-                yield pa.record_batch(list(map(pa.array, zip(*rows))), ["slot", "queue", "block"])
+                yield pa.record_batch(list(map(pa.array, zip(*rows))), ["slot", "team", "block"])
 
-    return spark.range(0, n_tasks, numPartitions=n_tasks).mapInArrow(stretches, "slot long, queue long, block long")
+    return spark.range(0, n_tasks, numPartitions=n_tasks).mapInArrow(stretches, "slot long, team long, block long")
 
 
-def _positions(queues: DataFrame, shares: Sequence[int], length: int, block_size: int) -> DataFrame:
+def _positions(queues: DataFrame, length: int, block_size: int) -> DataFrame:
     """Each `position` of the mix and its `slot`, with the `queue`, `rank` and `epoch` of the document it wants."""
-    spark, use = queues.sparkSession, f"(block * {block_size} + position % {block_size})"
+    spark, use = queues.sparkSession, f"((block div members) * {block_size} + position % {block_size})"
+    by_weight = queues.groupBy("weight").agg(F.count("*").alias("members"), F.min("queue").alias("leader"))
+    teams = sorted(by_weight.collect(), key=lambda team: team.leader)
+    shares = [share * team.members for share, team in zip(whole_shares([team.weight for team in teams]), teams)]
+    numbered = [(number, team.weight, team.members) for number, team in enumerate(teams)]
     first = F.col("slot") * block_size
     return (
-        _slots(spark, shares, -(-length // block_size), task_count(spark, length, _POSITIONS_PER_TASK))
+        _slots(spark, shares or [1], -(-length // block_size), task_count(spark, length, _POSITIONS_PER_TASK))
+        .join(F.broadcast(small_table(spark, numbered, "team long, weight double, members long")), "team")
+        .withColumn("turn", F.col("block") % F.col("members"))
+        .join(broadcast_if_small(queues), ["weight", "turn"])
         .withColumn("position", F.explode(F.sequence(first, F.least(first + block_size, F.lit(length)) - 1)))
-        .join(queues, "queue")
         .selectExpr("position", "slot", "queue", f"{use} % size AS rank", f"{use} div size AS epoch")
     )
 
@@ -85,7 +103,7 @@ def _hand_out(ranked: DataFrame, positions: DataFrame) -> DataFrame:
     """Each ranked document at every position that wants it, or once without a position."""
     positions = positions.withColumn("lane", F.expr(f"epoch div {EPOCHS_PER_LANE}"))
     reach = positions.groupBy("queue").agg(F.max("rank").alias("last_rank"), F.max("lane").alias("last_lane"))
-    ranked = ranked.join(F.broadcast(reach), "queue", "left")
+    ranked = ranked.join(broadcast_if_small(materialize(reach, "reach")), "queue", "left")
     is_used = F.coalesce(F.col("rank") <= F.col("last_rank"), F.lit(False))
     in_lanes = ranked.where(is_used).withColumn("lane", F.explode(F.sequence(F.lit(0), "last_lane")))
     used = positions.join(in_lanes, ["queue", "rank", "lane"]).select("doc_id", "source", "epoch", "slot", "position")
@@ -94,7 +112,7 @@ def _hand_out(ranked: DataFrame, positions: DataFrame) -> DataFrame:
 
 def schedule_mix(
     documents: DataFrame,
-    weights: Mapping[Source, float],
+    weights: DataFrame | Mapping[Source, float],
     length: int | None = None,
     block_size: int = 1,
     repeat: bool = True,
@@ -105,25 +123,29 @@ def schedule_mix(
     Returns `doc_id`, `source`, `epoch`, `slot` and `position`, with a row for each use of a document, or one row
     with the last three null if its source's share is filled without it. Each source is shuffled by `seed` and
     dealt in blocks of `block_size` documents. One that runs out starts another epoch, so positions are gapless;
-    without `repeat` its later positions stay vacant. Weights are met exactly, down to `pfair.MIN_SHARE` of their sum.
+    without `repeat` its later positions stay vacant. Weights are met exactly, however many and however small.
+
+    `weights` is a table of `source` and `weight`, where null is a source like any other and a missing one has no
+    weight. Or it is a mapping, which pools null and unnamed sources under the weight of `None`, 0 unless given.
 
-    Null and unnamed sources are pooled under the weight of `None`, which is 0 unless given. Rows with the same
-    `doc_id` and `source`, null or not, are one document. Texts and other columns are not read. An empty table
-    gives no rows. Raises `ValueError` for a negative weight, or if no source that has documents has any weight.
+    Rows with the same `doc_id` and `source`, null or not, are one document. Texts and other columns are not read.
+    An empty table gives no rows. Raises `ValueError` for a weight that is negative, not finite or a source's
+    second, or if no source that has documents has any weight.
     """
-    if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("block_size must be positive, and weights finite and not negative")
-    spark, names = documents.sparkSession, sorted(name for name in weights if name is not None)
-    queued = documents.select("doc_id", "source").distinct().withColumn("queue", _queue_number(names))
+    if block_size < 1:
+        raise ValueError("block_size must be positive")
+    source = F.col("source")
+    if isinstance(weights, Mapping):
+        source = F.when(source.isin([name for name in weights if name is not None]), source)
+        listed = [(name, float(weight)) for name, weight in weights.items()]
+        weights = small_table(documents.sparkSession, listed, "source string, weight double")
+    queued = documents.select("doc_id", "source").distinct().withColumn("queue", _queue_name(source))
     queued = materialize(queued.withColumn("draw", F.xxhash64("doc_id", "source", F.lit(seed))), "queued")
-    sizes = dict(map(tuple, queued.groupBy("queue").count().collect()))
-    wanted = [weights.get(name, 0) if queue in sizes else 0 for queue, name in enumerate([None, *names])]
-    if sizes and not any(wanted):
+    queues = _queues(queued, weights)
+    if queues.isEmpty() and not queued.isEmpty():
         raise ValueError("no source with documents has a positive weight")
-    shares = whole_shares(wanted) if sizes else [1]
-    length = sum(sizes.values()) if length is None else length
-    queues = F.broadcast(small_table(spark, list(sizes.items()), "queue long, size long"))
-    positions = _positions(queues, shares, length, block_size).where(F.lit(repeat) | (F.col("epoch") == 0))
+    length = queued.count() if length is None else length
+    positions = _positions(queues, length, block_size).where(F.lit(repeat) | (F.col("epoch") == 0))
     ranked = with_preceding_sum(queued, "rank", F.lit(1), ["queue"], ["draw", "doc_id", "source"])
     return _hand_out(materialize(ranked, "ranked"), materialize(positions, "positions"))
 

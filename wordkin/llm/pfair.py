@@ -16,17 +16,12 @@ from wordkin.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A stretch replays as many slots as the rarest source may wait, so this bounds the work that tasks repeat.
-MIN_SHARE = Fraction(1, 1_000_000)
-
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """The weights, exactly as they print, in lowest whole terms. A positive one is first raised to `MIN_SHARE`."""
+    """The weights, exactly as they print, in lowest whole terms."""
     exact = [Fraction(str(weight)) for weight in weights]
-    least = sum(exact) * MIN_SHARE
-    raised = [max(weight, least) if weight else weight for weight in exact]
-    scale = math.lcm(*(weight.denominator for weight in raised))
-    shares = [int(weight * scale) for weight in raised]
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    shares = [int(weight * scale) for weight in exact]
     common = math.gcd(*shares)
     return [share // common for share in shares]
 
@@ -36,6 +31,7 @@ def pfair_slots(shares: Sequence[int], start: int, stop: int) -> Iterator[tuple[
 
     The replay begins at the oldest release of a block that is not yet due at `start`. Blocks released earlier all
     outrank those that are not yet due, so only their number matters, not the order in which they took their slots.
+    A stretch therefore costs its own slots, plus at most as many as lie between two blocks of the rarest source.
     """
     total = sum(shares)
     active = {source: share for source, share in enumerate(shares) if share}
