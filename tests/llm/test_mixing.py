@@ -103,6 +103,19 @@ def test_a_tiny_source_takes_no_slot_from_a_huge_one():
     assert used == dict(enumerate(sizes))
 
 
+def test_each_of_many_sources_is_held_to_its_own_share(spark, table, tmp_path):
+    sizes = {f"s{at}": 8 + at % 7 for at in range(1300)} | {None: 40, "": 7, "web": 900}
+    table("doc_id long, source string", enumerate(Counter(sizes).elements())).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    rows = queries.source_mix(spark, str(tmp_path)).collect()
+    used = sorted((row for row in rows if row.position is not None), key=lambda row: row.position)
+    assert [row.position for row in used] == sorted({row.doc_id for row in rows}) == list(range(sum(sizes.values())))
+    assert len({(row.doc_id, row.epoch) for row in used}) == len(used)
+    weights = {name: size**0.5 for name, size in sizes.items()}
+    assert largest_lag([row.source for row in used[::4]], weights) < 1
+
+
 def test_odd_rows(odd_documents):
     sizes = Counter(source for _, source in {(row[0], row[3]) for row in odd_rows()})
     mixed = arrange(odd_documents, schedule_mix(odd_documents, sizes))
