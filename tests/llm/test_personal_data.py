@@ -95,6 +95,34 @@ def test_skip_edges_join_similar_tokens_within_one_text():
     assert joined == {("Zoé", "ZOé"), ("ZOé", "Zoé"), ("555-0142", "555.0142")}
 
 
+@pytest.mark.parametrize(
+    ("text", "nodes", "joined"),
+    [
+        ("ask Dr. Wu if Wu is 1 in 1", ["Dr", "Wu", "Wu", "1", "1"], [(1, 2)]),
+        ("ééé ééé ééé password: swordfish or not", ["swordfish"], []),
+        ("password=swordfish and again swordfish", ["swordfish", "swordfish"], [(0, 1)]),
+    ],
+)
+def test_short_names_and_lowercase_secrets_are_in_the_graph(text, nodes, joined):
+    mentions = find_mentions(pa.array([text, "", "a swordfish"]))
+    assert [text[start:end] for start, end in zip(mentions.starts, mentions.ends)] == nodes
+    assert list(zip(*mentions.graph.skip)) == joined
+
+
+def test_short_names_and_lowercase_secrets_are_redacted_with_their_repeats(corpus):
+    rng = random.Random(4)
+
+    def note(name: str, secret: str) -> str:
+        return f"{prose(rng, 20)} ask Dr. {name} for password: {secret} {prose(rng, 20)} so {name} has {secret} now"
+
+    def word(length: int) -> str:
+        return "".join(rng.choices("bcdfghjqvwxz", k=length))
+
+    fitted = fit_from_cues(corpus(*(note(word(3).capitalize(), word(9)) for _ in range(80))))
+    text = note("Lee", "swordfish")
+    assert redact(corpus(text), fitted).first().text == text.replace("Lee", "[PERSON]").replace("swordfish", "[SECRET]")
+
+
 def test_skip_edges_carry_a_name_to_its_distant_mention(corpus, model):
     rng = random.Random(1)
     texts, names = zip(*(letter(rng) for _ in range(60)))

@@ -1,7 +1,8 @@
 """The tokens of some texts that could be part of an entity, as the graph of a skip-chain model.
 
 A token is a run of letters and digits, with single marks such as `.`, `@` and `-` inside it. Plain lowercase
-words are fixed as no entity, which leaves about a tenth of prose to be labelled; they still serve as context.
+words are labelled if they follow `=`, lie in what a cue marks, or are spelled like another node of their text.
+The others are fixed as no entity, and serve as context.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from wordkin.llm.batches import as_binary, offsets_of, ranges, text_bytes
+from wordkin.llm.personal_patterns import CUES, match_patterns
 from wordkin.llm.skip_chain import N_FEATURES, Edges, Graph
 from wordkin.plans.tasks import ship_with_tasks
 
@@ -34,7 +36,9 @@ _MEMBERS = {
 _CLASSES = np.array([sum(bit for bit, members in _MEMBERS.items() if byte in members) for byte in range(256)], np.uint8)
 _ALPHANUMERIC = _LOWER | _UPPER | _DIGIT | _NON_ASCII
 
-_MIN_MENTION_BYTES = 4
+# Shorter numbers, such as the 1 of a dialling code, recur by chance and are no mentions of each other.
+_MIN_NUMBER_BYTES = 4
+_OUTLINE_BITS = 22
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOWERCASE = np.uint64(0x2020202020202020)
 _FIRST_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
@@ -64,17 +68,38 @@ def _token_bounds(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return changes[::2].copy(), changes[1::2].copy()
 
 
-def _skip_edges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> Edges:
-    """Join each token to its next mention in the same text, ignoring ASCII case and inner marks.
-
-    A chain of mentions carries the same evidence as joining all pairs, at a cost that is linear in their number.
-    """
-    nodes = np.flatnonzero(lengths >= _MIN_MENTION_BYTES)
-    spelling = data[ranges(starts[nodes], lengths[nodes])]
+def _spellings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A hash that the mentions of one token in one text share, ignoring ASCII case and inner marks."""
+    spelling = data[ranges(starts, ends - starts)]
     counts = (_CLASSES[spelling] & _ALPHANUMERIC) != 0
-    offsets = offsets_of(counts)[offsets_of(lengths[nodes])]
-    letters = _mix(ranges(np.ones(len(nodes), np.int64), np.diff(offsets)), spelling[counts] | 0x20, 0)
-    keys = _mix(np.add.reduceat(letters, offsets[:-1]), rows[nodes])
+    offsets = offsets_of(counts)[offsets_of(ends - starts)]
+    letters = _mix(ranges(np.ones(len(starts), np.int64), np.diff(offsets)), spelling[counts] | 0x20, 0)
+    return _mix(np.add.reduceat(letters, offsets[:-1]), rows)
+
+
+def _with_repeats(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The `chosen` tokens and all their other mentions, with their spellings. First and last bytes rule most out."""
+    outlines = _mix(rows, data[starts] | 0x20, data[ends - 1] | 0x20) >> np.uint64(64 - _OUTLINE_BITS)
+    wanted = np.zeros(1 << _OUTLINE_BITS, bool)
+    wanted[outlines[chosen]] = True
+    similar = np.flatnonzero(wanted[outlines])
+    keys = _spellings(data, starts[similar], ends[similar], rows[similar])
+    same = pc.is_in(pa.array(keys), pa.array(keys[chosen[similar]])).to_numpy(zero_copy_only=False)
+    return similar[same], keys[same]
+
+
+def _cued_bytes(texts: pa.Array, text_starts: np.ndarray, continuations: np.ndarray) -> np.ndarray:
+    """The starts and the ends of what the cues mark, in bytes from the batch's start."""
+    found = [(row, span.start, span.end) for row, spans in match_patterns(texts, CUES).items() for span in spans]
+    rows, *bounds = np.array(found, np.int64).reshape(-1, 3).T
+    code_points = text_starts[rows] + bounds
+    return code_points + np.searchsorted(continuations - np.arange(len(continuations)), code_points, "right")
+
+
+def _skip_edges(nodes: np.ndarray, keys: np.ndarray) -> Edges:
+    """Join each node to the next with the same key, so that the cost is linear in the number of mentions."""
     order = np.argsort(keys, kind="stable")
     again = np.flatnonzero(keys[order[:-1]] == keys[order[1:]])
     return nodes[order[again]], nodes[order[again + 1]]
@@ -88,10 +113,20 @@ def find_mentions(texts: pa.Array) -> Mentions:
     all_shapes = np.bitwise_or.reduceat(classes, np.column_stack([all_starts, all_ends]).ravel())[::2]
     with_trailers = as_binary(data, np.append(all_starts, len(data))).view(pa.large_string())
     plain = pc.utf8_is_lower(with_trailers).to_numpy(zero_copy_only=False) & (all_shapes & (_DIGIT | _AT) == 0)
-    tokens = np.flatnonzero(~plain | (data[all_starts - 1] == ord("=")))
+    all_rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(all_starts, text_offsets)))
+    continuations = np.flatnonzero(data & 0xC0 == 0x80)
+
+    def in_code_points(at: np.ndarray) -> np.ndarray:
+        return at - np.searchsorted(continuations, at)
 
-    starts, ends = all_starts[tokens], all_ends[tokens]
-    rows = np.searchsorted(text_offsets, starts, "right") - 1
+    text_starts = in_code_points(text_offsets[:-1])
+    cue_starts, cue_ends = _cued_bytes(texts, text_starts, continuations)
+    first_cued = np.searchsorted(all_ends, cue_starts, "right")
+    chosen = ~plain | (data[all_starts - 1] == ord("="))
+    chosen[ranges(first_cued, np.searchsorted(all_starts, cue_ends) - first_cued)] = True
+    tokens, spellings = _with_repeats(data, all_starts, all_ends, all_rows, chosen)
+
+    starts, ends, rows = all_starts[tokens], all_ends[tokens], all_rows[tokens]
     earlier, later = np.maximum(tokens - 1, 0), np.minimum(tokens + 1, len(all_starts) - 1)
     has_earlier = (earlier < tokens) & (all_starts[earlier] >= text_offsets[rows])
     has_later = (later > tokens) & (all_starts[later] < text_offsets[rows + 1])
@@ -119,8 +154,7 @@ def find_mentions(texts: pa.Array) -> Mentions:
     hashes = np.array([_mix(number, *parts) for number, parts in enumerate(templates, 1)])
     features = ((hashes >> np.uint64(32)) % N_FEATURES).astype(np.intp)
     adjacent = np.flatnonzero((np.diff(tokens) == 1) & (np.diff(rows) == 0))
-    graph = Graph(features, (adjacent, adjacent + 1), _skip_edges(data, starts, ends - starts, rows))
-
-    continuations = np.flatnonzero(data & 0xC0 == 0x80)
-    in_code_points = (at - np.searchsorted(continuations, at) for at in (starts, ends, text_offsets[:-1]))
-    return Mentions(rows, *in_code_points, graph)
+    has_letters = all_shapes[tokens] & (_LOWER | _UPPER | _NON_ASCII) != 0
+    linked = np.flatnonzero(has_letters | (ends - starts >= _MIN_NUMBER_BYTES))
+    graph = Graph(features, (adjacent, adjacent + 1), _skip_edges(linked, spellings[linked]))
+    return Mentions(rows, in_code_points(starts), in_code_points(ends), text_starts, graph)
