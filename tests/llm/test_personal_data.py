@@ -134,6 +134,31 @@ def test_skip_edges_carry_a_name_to_its_distant_mention(corpus, model):
     assert share_of_names_gone(model._replace(pair_scores=model.pair_scores * [[[1]], [[0]]])) < 0.5
 
 
+def test_evidence_reaches_the_end_of_a_long_chain_of_mentions():
+    scores, nodes = np.zeros((2, 600)), np.arange(600)
+    scores[1, 300] = 10
+    beliefs = Beliefs(scores, ((nodes[:-1], nodes[1:]),), 12 * np.eye(2)[None])
+    assert beliefs.marginals[1].min() > 0.99
+
+
+def test_scanning_runs_gives_the_same_beliefs_as_walking_them(monkeypatch):
+    random = np.random.default_rng(1)
+    nodes, kept = random.permutation(300), np.setdiff1d(np.arange(299), [3, 90, 200])
+    graph = random.standard_normal((3, 300)), ((nodes[kept], nodes[kept + 1]),), 3 * random.standard_normal((1, 3, 3))
+    monkeypatch.setattr("wordkin.llm.skip_chain._EDGES_PER_SCAN", 37)
+    scanned = Beliefs(*graph).marginals
+    monkeypatch.setattr("wordkin.llm.skip_chain._WALKED_EDGES", 300)
+    np.testing.assert_allclose(scanned, Beliefs(*graph).marginals, atol=1e-3)
+
+
+def test_a_name_cued_once_is_redacted_at_hundreds_of_mentions(corpus, model):
+    rng = random.Random(5)
+    opening, name = letter(rng)
+    repeats = [f"{prose(rng, 20)} and {name} left." for _ in range(400)]
+    text = " ".join([*repeats[:100], opening, *repeats[100:]])
+    assert redact(corpus(text), model).first().text == text.replace(name, "[PERSON]")
+
+
 def test_redaction_masks_personal_data_and_leaves_the_rest(corpus, model):
     rng = random.Random(2)
     clean = [f"{prose(rng, 200)} version 3.0" for _ in range(50)]

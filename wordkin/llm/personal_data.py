@@ -19,7 +19,7 @@ from wordkin.llm.batches import over_texts
 from wordkin.llm.mentions import Mentions, find_mentions
 from wordkin.llm.personal_patterns import CERTAIN, CUES, Span, match_patterns
 from wordkin.llm.sampling import SampleSize, bounded_sample
-from wordkin.llm.skip_chain import SkipChainModel, fit_skip_chain
+from wordkin.llm.skip_chain import SkipChainModel, fit_skip_chain, share_labels
 from wordkin.plans.tasks import ship_with_tasks
 from wordkin.plans.workspace import materialize
 
@@ -51,7 +51,7 @@ def _token_labels(mentions: Mentions, spans: SpansByRow) -> np.ndarray:
 def _find_spans(model: SkipChainModel, texts: pa.Array) -> dict[int, list[Span]]:
     certain, mentions = match_patterns(texts, CERTAIN), find_mentions(texts)
     evidence = _token_labels(mentions, certain)
-    added = model.infer(mentions.graph, evidence).marginals.argmax(axis=0) * (evidence == 0)
+    added = model.label(mentions.graph, evidence) * (evidence == 0)
     first, second = mentions.graph.chain
     joined = added[first] == added[second]
     opens, closes = added > 0, added > 0
@@ -99,10 +99,7 @@ def fit_annotated(annotated: DataFrame, sample: SampleSize = EXAMPLES) -> SkipCh
     examples = bounded_sample(examples, "marked", sample, also=["spans"]).toArrow().sort_by("text")
     mentions = find_mentions(examples["text"].combine_chunks())
     spans = {row: [Span(**span) for span in found or []] for row, found in enumerate(examples["spans"].to_pylist())}
-    labels = _token_labels(mentions, spans)
-    repeats = list(zip(*mentions.graph.skip))
-    for one, other in (*repeats, *reversed(repeats)):
-        labels[one], labels[other] = labels[one] or labels[other], labels[other] or labels[one]
+    labels = share_labels(_token_labels(mentions, spans), mentions.graph.skip)
     return fit_skip_chain(mentions.graph, labels, 1 + len(MODEL_KINDS))
 
 

@@ -6,6 +6,7 @@ Label 0 means no entity. Arrays over labels and nodes have the labels on their f
 
 from __future__ import annotations
 
+import warnings
 from itertools import product
 from typing import NamedTuple
 
@@ -18,7 +19,11 @@ ship_with_tasks(__name__)
 
 N_FEATURES = 1 << 18
 
+_SKIP = 1
 _MAX_SWEEPS = 50
+# Most news fades within this many edges. Runs along which it goes further are scanned whole, a piece at a time.
+_WALKED_EDGES = 4
+_EDGES_PER_SCAN = 1 << 13
 _TOLERANCE = 1e-3
 _MAX_STEPS = 60
 # Before any training, tokens are no entity and mentions agree, by these log odds.
@@ -38,8 +43,44 @@ class Graph(NamedTuple):
     skip: Edges
 
 
+def share_labels(labels: np.ndarray, skip: Edges) -> np.ndarray:
+    """Give each node of label 0 that of its nearest labelled mention: an earlier one, or failing that a later one."""
+    for givers, takers in (skip, skip[::-1]):
+        origin, is_open = np.arange(len(labels)), labels[takers] == 0
+        takers = takers[is_open]
+        origin[takers] = givers[is_open]
+        while len(takers := takers[origin[takers] != origin[origin[takers]]]):
+            origin[takers] = origin[origin[takers]]
+        labels = labels[origin]
+    return labels
+
+
+def _ordered_runs(previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The edges run by run, and the first edge of each edge's run, from each edge's `previous` one or -1."""
+    heads, depths = np.where(previous < 0, np.arange(len(previous)), previous), (previous >= 0).astype(np.intp)
+    while (further := depths[heads]).any():
+        heads, depths = heads[heads], depths + further
+    return np.lexsort((depths, heads)), heads
+
+
+def _scan(steps: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """What the vector `first` is after each of the matrices `steps` in turn, scaled to a sum of 1."""
+    before = np.tile(first, (len(steps), 1))
+    after = np.empty_like(before)
+    if len(steps) > 1:
+        pairs = steps[1::2] @ steps[:-1:2]
+        after[1::2] = _scan(pairs / np.einsum("nab->n", pairs)[:, None, None], first)
+        before[2::2] = after[1:-1:2]
+    after[::2] = np.einsum("nab,nb->na", steps[::2], before[::2])
+    return after / np.einsum("na->n", after)[:, None]
+
+
 class Beliefs:
-    """Sum-product messages, passed until they settle. They are exact wherever the edges form no loop."""
+    """Sum-product messages, passed until they settle. They are exact wherever the edges form no loop.
+
+    One sweep carries news along a whole run of edges of one kind, however long. Around loops the messages may
+    never settle, so after `_MAX_SWEEPS` the latest ones are used, with a warning.
+    """
 
     def __init__(self, scores: np.ndarray, edges: tuple[Edges, ...], pair_scores: np.ndarray):
         self._edges, self._potentials = edges, np.exp(np.clip(pair_scores, -_MAX_LOG_POTENTIAL, _MAX_LOG_POTENTIAL))
@@ -47,25 +88,63 @@ class Beliefs:
         self._products = np.exp(scores - self._top)
         self._inboxes = [[np.ones((len(scores), len(end))) for end in ends] for ends in edges]
         self._heard_in = np.zeros(scores.shape[1], np.int8)
+        self._edge_at = np.full((len(edges), 2, scores.shape[1]), -1)
+        for kind, end in product(range(len(edges)), (0, 1)):
+            self._edge_at[kind, end, edges[kind][end]] = np.arange(len(edges[kind][end]))
+        self._runs: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for sweep in range(1, _MAX_SWEEPS + 1):
             for kind, to in product(range(len(edges)), (1, 0)):
                 self._send(kind, to, sweep)
             if not (self._heard_in == sweep).any():
                 break
+        else:
+            warnings.warn(f"beliefs have not settled after {_MAX_SWEEPS} sweeps", RuntimeWarning, stacklevel=2)
         self.marginals = self._products / self._products.sum(axis=0)
 
     def _send(self, kind: int, to: int, sweep: int) -> None:
-        """Renew the messages to one end of the edges of a kind, from the nodes that have heard news lately."""
-        ends, inboxes, potential = self._edges[kind], self._inboxes[kind], self._potentials[kind]
+        """Pass news to one end of the edges of a kind, from the nodes that heard it lately, as far as it matters."""
+        ends, inboxes = self._edges[kind], self._inboxes[kind]
+        potential = self._potentials[kind].T if to else self._potentials[kind]
+
+        def others(due: np.ndarray) -> np.ndarray:
+            return self._products.take(ends[1 - to][due], axis=1) / inboxes[1 - to].take(due, axis=1)
+
+        def deliver(due: np.ndarray, message: np.ndarray) -> np.ndarray:
+            receivers, change = ends[to][due], message / inboxes[to].take(due, axis=1)
+            inboxes[to][:, due] = message
+            self._products[:, receivers] = self._products.take(receivers, axis=1) * change
+            informed = receivers[np.abs(change - 1).max(axis=0) > _TOLERANCE]
+            self._heard_in[informed] = sweep
+            return informed
+
         due = np.flatnonzero(self._heard_in[ends[1 - to]] >= sweep - 1)
-        senders, receivers = ends[1 - to][due], ends[to][due]
-        others = self._products.take(senders, axis=1) / inboxes[1 - to].take(due, axis=1)
-        message = np.einsum("ba,an->bn", potential.T if to else potential, others)
-        message /= message.sum(axis=0)
-        change = message / inboxes[to].take(due, axis=1)
-        inboxes[to][:, due] = message
-        self._products[:, receivers] = self._products.take(receivers, axis=1) * change
-        self._heard_in[receivers[np.abs(change - 1).max(axis=0) > _TOLERANCE]] = sweep
+        for _ in range(_WALKED_EDGES):
+            message = np.einsum("ba,an->bn", potential, others(due))
+            onward = self._edge_at[kind, 1 - to, deliver(due, message / message.sum(axis=0))]
+            if not len(due := onward[onward >= 0]):
+                return
+        if kind not in self._runs:
+            self._runs[kind] = _ordered_runs(self._edge_at[kind, 1, ends[0]])
+        order, heads = self._runs[kind]
+        unsettled = np.zeros(len(heads), bool)
+        unsettled[heads[due]] = True
+        scanned = order[unsettled[heads[order]]][:: 1 if to else -1]
+        for start in range(0, len(scanned), _EDGES_PER_SCAN):
+            due = scanned[start : start + _EDGES_PER_SCAN]
+            previous = self._edge_at[kind, to, ends[1 - to][due]]
+            heard = np.where(previous < 0, 1, inboxes[to].take(previous, axis=1))
+            own = others(due) / heard
+            steps = potential * np.ascontiguousarray((own / own.sum(axis=0)).T)[:, None, :]
+            # With equal columns, a run's first step forgets the run before it.
+            steps[previous < 0] = steps[previous < 0].sum(axis=2, keepdims=True)
+            deliver(due, _scan(steps, heard[:, 0]).T)
+
+    def labels_without(self, kind: int) -> np.ndarray:
+        """Each node's likeliest label if it ignores what it hears along the edges of a kind."""
+        products = self._products.copy()
+        for end, inbox in zip(self._edges[kind], self._inboxes[kind]):
+            products[:, end] /= inbox
+        return products.argmax(axis=0)
 
     def summary(self) -> tuple[float, np.ndarray]:
         """The Bethe estimate of the log partition function, and each kind of edge's expected label pairs."""
@@ -100,6 +179,17 @@ class SkipChainModel(NamedTuple):
             scores[evidence[held], held] = 0
         return Beliefs(scores, (graph.chain, graph.skip), self.pair_scores)
 
+    def label(self, graph: Graph, evidence: np.ndarray) -> np.ndarray:
+        """Each node's label. One on which skip edges favour agreement holds for all mentions, as it does in training.
+
+        Marginals alone would let many mentions without a telling context outvote the one that has it.
+        """
+        agrees = self.pair_scores[_SKIP].diagonal() > self.pair_scores[_SKIP, :, 0]
+        beliefs = self.infer(graph, evidence)
+        joint = beliefs.marginals.argmax(axis=0)
+        labels = np.where(joint, joint, beliefs.labels_without(_SKIP))
+        return np.where(labels, labels, share_labels(labels * agrees[labels], graph.skip))
+
 
 def _flatten(*parts: np.ndarray) -> np.ndarray:
     return np.concatenate([np.ravel(part) for part in parts])
