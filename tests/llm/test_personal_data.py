@@ -178,6 +178,14 @@ def test_without_examples_repeats_of_certain_matches_are_still_added(corpus, no_
     ]
 
 
+def test_a_rare_kind_in_a_large_corpus_is_learned(spark, corpus):
+    rng = random.Random(6)
+    common = spark.range(200_000).selectExpr("concat('Use password=', hex(xxhash64(id)), ' now') AS text")
+    texts, names = zip(*(letter(rng) for _ in range(20)))
+    fitted = fit_from_cues(common.union(corpus(*texts).select("text")))
+    assert all(names[row.doc_id] not in row.text for row in redact(corpus(*texts), fitted).collect())
+
+
 def test_own_annotations_teach_a_new_cue(corpus, table):
     rng = random.Random(3)
     badge = {"kind": "account", "start": 6, "end": 12}

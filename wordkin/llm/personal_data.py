@@ -12,13 +12,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.llm.batches import over_texts
 from wordkin.llm.mentions import Mentions, find_mentions
 from wordkin.llm.personal_patterns import CERTAIN, CUES, Span, match_patterns
-from wordkin.llm.sampling import SampleSize, bounded_sample
+from wordkin.llm.sampling import SampleSize, bounded_sample, labelled_sample
 from wordkin.llm.skip_chain import SkipChainModel, fit_skip_chain, share_labels
 from wordkin.plans.tasks import ship_with_tasks
 from wordkin.plans.workspace import materialize
@@ -27,7 +27,6 @@ ship_with_tasks(__name__)
 
 PATTERN_KINDS = tuple(pattern.kind for pattern in CERTAIN)
 MODEL_KINDS = ("contact", "host", "account", "secret", "person")
-SEARCHED_FOR_EXAMPLES = SampleSize(n_texts=16_384, n_bytes=128 << 20)
 EXAMPLES = SampleSize(n_texts=512, n_bytes=1 << 20)
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -88,32 +87,43 @@ def _redactions(model: SkipChainModel, texts: pa.Array) -> pa.Array:
     return pa.array(changed, pa.string())
 
 
-def fit_annotated(annotated: DataFrame, sample: SampleSize = EXAMPLES) -> SkipChainModel:
-    """Learn from rows of `text` and `spans`, whose kinds are among `PATTERN_KINDS` and `MODEL_KINDS`.
+def _each_kind(spans: Column) -> Column:
+    """A row for each `kind` among the spans, or one with an empty kind if there are none."""
+    return F.explode(F.when(F.size(spans) > 0, F.array_distinct(spans.kind)).otherwise(F.lit([""]))).alias("kind")
 
-    It is enough to mark one mention of a token in a text. `sample` bounds the examples with spans, and again those
-    without. Null spans mean none, and with no example at all the model adds only repeats of what patterns find.
-    """
-    marked = F.coalesce(F.size("spans") > 0, F.lit(False)).alias("marked")
-    examples = annotated.select(F.make_valid_utf8("text").alias("text"), "spans", marked)
-    examples = bounded_sample(examples, "marked", sample, also=["spans"]).toArrow().sort_by("text")
+
+def _fit(drawn: DataFrame) -> SkipChainModel:
+    examples = drawn.toArrow().sort_by("text")
     mentions = find_mentions(examples["text"].combine_chunks())
     spans = {row: [Span(**span) for span in found or []] for row, found in enumerate(examples["spans"].to_pylist())}
     labels = share_labels(_token_labels(mentions, spans), mentions.graph.skip)
     return fit_skip_chain(mentions.graph, labels, 1 + len(MODEL_KINDS))
 
 
-def fit_from_cues(
-    documents: DataFrame, searched: SampleSize = SEARCHED_FOR_EXAMPLES, sample: SampleSize = EXAMPLES
-) -> SkipChainModel:
-    """Learn without annotations, from what patterns and cues such as `password=` and `Dr.` mark in `searched` texts."""
+def fit_annotated(annotated: DataFrame, sample: SampleSize = EXAMPLES) -> SkipChainModel:
+    """Learn from rows of `text` and `spans`, whose kinds are among `PATTERN_KINDS` and `MODEL_KINDS`.
+
+    It is enough to mark one mention of a token in a text. `sample` bounds the examples of each kind, and again those
+    without. Null spans mean none, and with no example at all the model adds only repeats of what patterns find.
+    """
+    examples = annotated.select(F.make_valid_utf8("text").alias("text"), "spans", _each_kind(F.col("spans")))
+    return _fit(bounded_sample(examples, "kind", sample, also=["spans"]).select("text", "spans").distinct())
+
+
+def fit_from_cues(documents: DataFrame, sample: SampleSize = EXAMPLES) -> SkipChainModel:
+    """Learn without annotations, from what patterns and cues such as `password=` and `Dr.` mark.
+
+    Every text is searched. `sample` then bounds the examples of each kind, so common kinds never crowd out rare ones.
+    """
 
     def cued(texts: pa.Array) -> pa.Array:
         return _listed(match_patterns(texts, CUES + CERTAIN), len(texts))
 
-    drawn = bounded_sample(documents.select("text", F.lit(True).alias("any")), "any", searched)
-    annotated = drawn.select("text", over_texts(drawn, cued, _SPANS).alias("spans"))
-    return fit_annotated(materialize(annotated, "annotated", wide_rows=True), sample)
+    keyed = documents.select(F.xxhash64("text").alias("doc_id"), F.make_valid_utf8("text").alias("text"))
+    spans = over_texts(keyed, cued, _SPANS, once=True).alias("spans")
+    kinds = keyed.select("doc_id", spans).select("doc_id", _each_kind(F.col("spans"))).distinct()
+    drawn = labelled_sample(keyed, materialize(kinds, "kinds"), "kind", sample)
+    return _fit(drawn.select("text").distinct().select("text", spans))
 
 
 def find_personal_data(documents: DataFrame, model: SkipChainModel) -> DataFrame:
