@@ -1,6 +1,7 @@
 """Ordinal regression, and the toxicity and quality models on top of it. The insults are made up for the tests."""
 
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -11,6 +12,7 @@ from wordkin.llm import queries
 from wordkin.llm.optimize import minimise
 from wordkin.llm.ordinal import Likelihood
 from wordkin.llm.quality_grades import fit_quality, grade_quality, ratings_from_flags
+from wordkin.llm.sampling import SampleSize
 from wordkin.llm.toxicity import fit_severity, fit_severity_from_flags, score_toxicity
 
 GRADES = "doc_id long, grade int"
@@ -59,6 +61,15 @@ def test_flags_alone_give_more_abuse_a_higher_severity(corpus, table):
     np.testing.assert_allclose(means, [0, 0, 1, 2, 3], atol=0.3)
 
 
+def test_thousands_of_rare_insults_are_all_learned(corpus, table):
+    rng = random.Random(3)
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(3500)]
+    documents = corpus(*insults, *map(str, range(3500)))
+    grades = table(GRADES, [(at, int(at < 3500)) for at in range(7000)])
+    model = fit_severity(documents, grades, SampleSize(n_texts=8192, n_bytes=1 << 20))
+    assert {row.doc_id for row in score_toxicity(documents, model).where("toxic").collect()} == set(range(3500))
+
+
 def test_held_out_quality_grades(corpus, table):
     rng = random.Random(2)
     texts = [f"{junk(rng, 120 - 60 * (at % 3))} {prose(rng, 60 * (at % 3))}" for at in range(450)]

@@ -24,7 +24,6 @@ ship_with_tasks(__name__)
 
 FEATURES_PER_PASS = 1024
 
-_MAX_PASSES = 3
 _MAX_STEPS = 300
 _RIDGE = 1e-3
 
@@ -111,8 +110,9 @@ class OrdinalFitter:
     """Fits models to a bounded sample of `text`, numeric `grade` and `weight`, as `wordkin.llm.sampling` draws it.
 
     The feature vectors stay in Spark. Each pass screens all features for those that best explain what the model
-    still gets wrong, and fetches only their columns. An L1 `penalty` then picks among them. With `non_negative`,
-    a feature can only raise a grade. `grades` and `scores` hold each example's grade and latest latent score.
+    still gets wrong, and fetches only their columns. An L1 `penalty` then picks among them, and the passes go on
+    until no feature left out pulls harder than that penalty. With `non_negative`, a feature can only raise a grade.
+    `grades` and `scores` hold each example's grade and latest latent score.
     """
 
     def __init__(self, sample: DataFrame, features: Features, penalty: float, non_negative: bool = False):
@@ -126,7 +126,7 @@ class OrdinalFitter:
         self._hashes = np.zeros(0, np.int64)
         self.grades, self.scores = examples["grade"].to_numpy().astype(float), np.zeros(len(weights))
 
-    def _screen(self, residuals: np.ndarray) -> np.ndarray:
+    def _screen(self, residuals: np.ndarray, used: np.ndarray) -> np.ndarray:
         """The most promising unused features, of those that pull on the likelihood harder than the penalty."""
         pulls = pa.table({"example": self._examples, "residual": residuals * self._importance})
         pull = F.sum(F.col("value") * F.col("residual"))
@@ -136,10 +136,10 @@ class OrdinalFitter:
             .groupBy("feature")
             .agg(pull.alias("pull"), (pull * pull / F.sum(F.col("value") * F.col("value"))).cast("float").alias("gain"))
             .where((F.col("pull") if self._non_negative else F.abs("pull")) > self._penalty)
-            .where(f"NOT feature IN {_sql_list(self._hashes)}")
+            .where(f"NOT feature IN {_sql_list(used)}")
             .orderBy(F.desc("gain"), "feature")
         )
-        return ranked.limit(FEATURES_PER_PASS).toArrow()["feature"].to_numpy()
+        return ranked.limit(max(FEATURES_PER_PASS, len(used))).toArrow()["feature"].to_numpy()
 
     def _likelihood(self, hashes: np.ndarray, levels: np.ndarray) -> Likelihood:
         entries = F.expr(f"filter(vector, entry -> entry.feature IN {_sql_list(hashes)})")
@@ -157,16 +157,23 @@ class OrdinalFitter:
         at_most = np.cumsum(np.bincount(levels, self._importance))[:-1] / len(levels)
         blind = np.log(at_most / (1 - at_most))
         self.scores, thresholds, weights = np.zeros(len(levels)), blind, None
-        for _ in range(_MAX_PASSES):
+        used, dropped = self._hashes, self._hashes[:0]
+        while True:
             edges = _edges(thresholds)
-            found = self._screen(_sigmoid(edges[levels] - self.scores) - _sigmoid(self.scores - edges[levels + 1]))
+            residuals = _sigmoid(edges[levels] - self.scores) - _sigmoid(self.scores - edges[levels + 1])
+            found = self._screen(residuals, used)
             if weights is not None and not len(found):
                 break
-            hashes = np.union1d(self._hashes, found)
+            hashes = np.union1d(used, found)
             likelihood = self._likelihood(hashes, levels)
-            start = np.concatenate([np.zeros(len(hashes)), blind[:1], np.log(np.diff(blind))])
+            start = np.concatenate([np.zeros(len(hashes)), thresholds[:1], np.log(np.diff(thresholds))])
+            if weights is not None:
+                start[np.searchsorted(hashes, self._hashes)] = weights
             l1 = self._penalty * (np.arange(len(start)) < len(hashes))
             best = minimise(likelihood.loss, start, _MAX_STEPS, l1, self._non_negative)
             weights, thresholds = likelihood.unpack(best)
             self.scores, self._hashes, weights = likelihood.scores(weights), hashes[weights != 0], weights[weights != 0]
+            # A feature that returns after being dropped stays in use, so the passes cannot go round in circles.
+            used = np.union1d(self._hashes, np.intersect1d(hashes, dropped))
+            dropped = np.union1d(dropped, np.setdiff1d(hashes, used))
         return OrdinalModel(self._features, self._hashes, weights, grades, thresholds)
