@@ -2,7 +2,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from contextlib import ExitStack, contextmanager
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager, suppress
+from pathlib import Path
+from threading import Event
 from unittest.mock import patch
 
 import pytest
@@ -65,6 +68,38 @@ def as_if_large(configure, monkeypatch) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def shuffled_bytes(spark) -> Callable[[Callable[[], object]], int]:
+    """How many bytes an action writes to shuffle files. They are watched, since Spark soon removes unused ones."""
+    folder = Path(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()[0])
+
+    def sizes() -> dict[str, int]:
+        found = {}
+        for file in folder.glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                found[file.name] = file.stat().st_size
+        return found
+
+    def measure(action: Callable[[], object]) -> int:
+        before, seen, finished = sizes(), {}, Event()
+
+        def watch() -> None:
+            while not finished.wait(0.5):
+                seen.update(sizes())
+
+        with ThreadPoolExecutor(1) as pool:
+            pool.submit(watch)
+            try:
+                action()
+            finally:
+                finished.set()
+        written = sum(size for name, size in (seen | sizes()).items() if name not in before)
+        assert written, f"no shuffle files in {folder}"
+        return written
+
+    return measure
+
+
 @pytest.fixture
 def stop_before_commit():
     """A block in which a job writes all its data and is then stopped just before it commits."""

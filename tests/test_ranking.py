@@ -130,6 +130,18 @@ def test_a_thesaurus_tile_passes_on_only_the_first_of_many_tied_words():
     assert batch["word_id"].to_pylist() == [1, 2, 3, 4]
 
 
+def test_the_thesaurus_shuffles_no_copy_of_a_document_per_tile(corpus, monkeypatch, shuffled_bytes):
+    documents, results = corpus(*themed_texts(3000, "p", n_words=60, length=60)), []
+
+    def run():
+        results.append(sorted(thesaurus.thesaurus(documents, k=1).collect()))
+
+    with_few_tiles = shuffled_bytes(run)
+    monkeypatch.setattr(thesaurus, "ENTRIES_PER_TILE", 8_000)
+    assert shuffled_bytes(run) < 1.3 * with_few_tiles
+    assert results[0] == results[1] and len(results[0]) >= 60
+
+
 def test_thesaurus_breaks_large_ties_by_spelling(corpus):
     tied = " ".join(f"w{number}" for number in range(300))
     rows = thesaurus.thesaurus(corpus(f"hub {tied} {tied}", "hub"), min_docs=2, k=4).select("rank", "word")
