@@ -9,6 +9,7 @@ import pytest
 from tests import naive
 from tests.archive import ODD_TEXTS, read_texts, themed_texts
 from tests.compare import QUERIES, assert_rows
+from wordkin.graph import stripes
 from wordkin.graph.communities import word_themes
 from wordkin.graph.components import connected_components, word_families
 from wordkin.graph.walks import random_walk, strongest_paths
@@ -120,6 +121,23 @@ def test_planted_themes_are_recovered_and_every_linked_word_gets_one(corpus):
     assert {(row.theme, row.theme_size) for row in rows} == set(Counter(row.theme for row in rows).items())
 
 
+def test_themes_are_found_without_a_row_per_link(corpus, shuffled_bytes):
+    documents = corpus(*themed_texts(1000, "pq", n_words=700, length=103))
+    assert shuffled_bytes(lambda: word_themes(documents).collect()) < 30 * 1000 * 500
+
+
+def test_themes_do_not_depend_on_how_the_links_are_cut(corpus, monkeypatch):
+    documents = corpus(*themed_texts(60, "pqr"), *ODD_TEXTS)
+    whole = word_themes(documents).collect()
+    for name, value in {"LINKS_PER_BLOCK": 40, "LINKS_PER_BUCKET": 300, "LINKS_PER_STRIPE": 600}.items():
+        monkeypatch.setattr(stripes, name, value)
+    assert_rows(word_themes(documents), whole)
+
+
+def test_words_without_neighbours_have_no_theme(corpus):
+    assert_rows(word_themes(corpus(None, "alone", "echo echo")), [])
+
+
 def test_themes_cover_the_whole_sample_and_are_dense(spark, sample_tables):
     pairs, strengths = naive.pair_counts(read_texts(sample_tables), 5), Counter()
     for (first, second), count in pairs.items():

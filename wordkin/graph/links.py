@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wordkin.operators.pairs import pair_matrix
 from wordkin.operators.tokens import word_counts
 from wordkin.plans.skew import Salting
-from wordkin.plans.tasks import iterating, task_count
+from wordkin.plans.tasks import iterating, overriding, task_count
 from wordkin.plans.workspace import materialize
 
 MIN_MEETINGS = 3
@@ -20,6 +20,8 @@ LINKS_PER_ROW = 4_096
 MIN_LINKS_PER_TASK = 100_000
 MAX_LINKS_PER_TASK = 2_000_000
 
+_ROWS_PER_CACHED_BATCH = 256
+
 Send = Callable[[DataFrame], DataFrame]
 
 
@@ -64,14 +66,10 @@ class WordGraph:
             joined = self._salting.join(joined.withColumn("word", F.col(own)), lookup, spread_by=other)
         return joined.drop("word")
 
-    def lift(self) -> Column:
-        """For a row of `with_ends(nodes)`, how many times more often its words meet than chance would have it."""
-        return F.col("weight") / F.col("here.strength") / F.col("there.strength") * self.total_strength
-
-    def _routes(self, where: Column, payload: dict[str, Column]) -> DataFrame:
+    def _routes(self, payload: dict[str, Column]) -> DataFrame:
         """Each `node` with its outgoing `links`, over as many `row`s as keep them near `LINKS_PER_ROW`."""
         reverse = F.struct(F.col("there").alias("here"), F.col("here").alias("there"))
-        pairs = self.with_ends(self.nodes).where(where & (F.col("word_a") != F.col("word_b")))
+        pairs = self.with_ends(self.nodes).where(F.col("word_a") != F.col("word_b"))
         links = pairs.select("weight", F.inline(F.array(F.struct("here", "there"), reverse))).select(
             "here.node",
             F.col("there.node").alias("receiver"),
@@ -81,25 +79,26 @@ class WordGraph:
         loops = self.nodes.select("node", F.col("node").alias("receiver"), F.lit(0).alias("row"))
         link = F.struct(F.col("receiver").alias("node"), (F.col("node") == F.col("receiver")).alias("own"), *payload)
         routes = links.unionByName(loops, allowMissingColumns=True).groupBy("node", "row")
-        return materialize(routes.agg(F.collect_list(link).alias("links")), "routes")
+        return materialize(routes.agg(F.collect_list(link).alias("links")), "routes", wide_rows=True)
 
     @contextmanager
-    def messenger(self, where: Column | None = None, **payload: Column) -> Iterator[Send]:
+    def messenger(self, **payload: Column) -> Iterator[Send]:
         """Yield `send`, which passes a table with one row per `node` along the links, in both directions.
 
-        In its result `node` is the receiver and `sender` the row's origin. The `payload` columns, like
-        the filter `where`, are computed from a link's `weight`, its sender `here` and its receiver
-        `there`. Every node also receives its own row, marked `own` and with a null payload, so a step
-        reads its state once and several steps fit in one plan.
+        In its result `node` is the receiver and `sender` the row's origin. The `payload` columns are
+        computed from a link's `weight`, its sender `here` and its receiver `there`. Every node also
+        receives its own row, marked `own` and with a null payload, so a step reads its state once and
+        several steps fit in one plan.
 
         The links are partitioned once and only the state moves. They are cached over a stored table,
         so a lost executor costs no more than a reread.
         """
         salting = Salting(self.nodes, "node", "degree")
-        routes = salting.scatter(self._routes(F.lit(True) if where is None else where, payload), spread_by="row")
+        routes = salting.scatter(self._routes(payload), spread_by="row")
         spark, n_links = routes.sparkSession, self._totals.n_links or 0
         n_partitions = min(task_count(spark, n_links, MAX_LINKS_PER_TASK), n_links // MIN_LINKS_PER_TASK + 2)
-        routes = routes.repartition(n_partitions, *salting.keys).persist()
+        with overriding(spark, {"spark.sql.inMemoryColumnarStorage.batchSize": _ROWS_PER_CACHED_BATCH}):
+            routes = routes.repartition(n_partitions, *salting.keys).persist()
 
         def send(state: DataFrame) -> DataFrame:
             sent = routes.join(salting.replicate(state).hint("shuffle_hash"), salting.keys)
