@@ -141,6 +141,29 @@ def test_every_word_of_every_text_is_in_the_topic_model(corpus, monkeypatch):
     assert np.allclose(list(n_texts.values()), 1)
 
 
+def test_common_words_are_not_shuffled_once_per_block(corpus, monkeypatch, shuffled_bytes):
+    documents = corpus(*themed_texts(600, "p", n_words=300, length=100))
+    monkeypatch.setattr(topics, "ENTRIES_PER_BLOCK", 12_000)
+    with_few_blocks = shuffled_bytes(lambda: fit_topics(documents, 24, n_passes=2))
+    monkeypatch.setattr(topics, "ENTRIES_PER_BLOCK", 1_200)
+    assert shuffled_bytes(lambda: fit_topics(documents, 24, n_passes=2)) < 1.5 * with_few_blocks
+
+
+def test_topics_are_the_same_whichever_words_are_broadcast(corpus, monkeypatch):
+    documents = corpus(*themed_texts(90, "pqr"), *ODD_TEXTS)
+    whole = dict(fit_topics(documents, 4, n_passes=3).collect())
+    monkeypatch.setattr(topics, "ENTRIES_PER_BLOCK", 60)
+    monkeypatch.setattr(topics, "MAX_BROADCAST_COUNTS", 4 * 30)
+    split = sorted(fit_topics(documents, 4, n_passes=3).collect())
+    assert [row.word for row in split] == sorted(whole)
+    np.testing.assert_allclose([row.counts for row in split], [whole[row.word] for row in split], rtol=1e-9)
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "?!"]])
+def test_texts_without_words_give_an_empty_topic_model(corpus, texts):
+    assert fit_topics(corpus(*texts), 2, n_passes=1).collect() == []
+
+
 def test_twenty_texts_have_topics(corpus, table):
     targets = watched_words(table("term string", [("p1",), ("q1",)]))
     rows = topic_report(corpus(*themed_texts(20, "pq")), targets, n_topics=2, topics_per_target=1).collect()
