@@ -1,21 +1,39 @@
 """Word vectors from a factorization of the positive PMI matrix (Levy and Goldberg, 2014).
 
 The factors come from randomized subspace iteration (Halko et al., 2011), in which every product is
-a join and a sum. Unlike Word2Vec in MLlib, no process ever holds the vocabulary.
+summed over the stripes of the matrix. Unlike Word2Vec in MLlib, no process ever holds the vocabulary.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordkin.graph.links import WordGraph
+from wordkin.graph.stripes import Links, StripedGraph, above_chance
 from wordkin.models.nearest import largest_products
-from wordkin.models.vectors import noise, principal_axes, times, unit_length, vector_sum
+from wordkin.models.vectors import as_matrix, as_vectors, noise, principal_axes, times, unit_length, vector_sum
 from wordkin.operators.pairs import DEFAULT_WINDOW
+from wordkin.plans.tasks import ship_with_tasks
 from wordkin.plans.workspace import materialize
 
+ship_with_tasks(__name__)
+
+
+def _product(links: Links, words: pa.Table, total_strength: int, width: int) -> pa.Table:
+    """What a stripe adds to the product of the matrix and the vectors: one `vector` per word, however many links."""
+    factors = np.ascontiguousarray(as_matrix(words["vector"], width).T)
+    sums, is_linked = np.zeros_like(factors), np.zeros(len(words), bool)
+    for here, there, information in above_chance(links, words, total_strength):
+        for receivers, senders in ((here, there), (there, here)):
+            is_linked[receivers] = True
+            for total, factor in zip(sums, factors):
+                np.add.at(total, receivers, information * factor[senders])
+    return words.select(["word", "strength"]).filter(is_linked).append_column("vector", as_vectors(sums.T[is_linked]))
+
 
 def word_vectors(
     documents: DataFrame, n_dimensions: int = 32, window: int = DEFAULT_WINDOW, n_steps: int = 3, seed: int = 0
@@ -24,19 +42,20 @@ def word_vectors(
 
     A word cannot meet all its neighbours less often than chance has it, so each has a positive entry.
     """
-    graph = WordGraph.of(documents, window, min_meetings=1)
-    product = vector_sum("pmi * vector[{}]", n_dimensions)
-    vectors = graph.nodes.select("node", noise("word", n_dimensions, seed).alias("vector"))
-    with graph.messenger(graph.lift() > 1, pmi=F.log(graph.lift())) as send:
+    graph = StripedGraph.of(documents, window)
+    product = partial(_product, total_strength=graph.total_strength, width=n_dimensions)
+    total = vector_sum("vector[{}]", n_dimensions).alias("vector")
+    vectors = graph.nodes.select("word", "strength", noise("word", n_dimensions, seed).alias("vector"))
+    with graph.held():
         for step in range(n_steps):
             if step:
                 # Orthonormal columns keep the iteration from collapsing onto the strongest direction.
                 lengths, axes = principal_axes(vectors, n_dimensions)
                 scales = np.divide(1, lengths, out=np.zeros(n_dimensions), where=lengths > 1e-6 * lengths[0])
                 vectors = vectors.withColumn("vector", times("vector", axes * scales))
-            received = send(vectors).where(~F.col("own"))
-            vectors = materialize(received.groupBy("node").agg(product.alias("vector")), "vectors")
-    return vectors.join(graph.nodes, "node").select("word", unit_length("vector", n_dimensions).alias("vector"))
+            parts = graph.map_stripes(vectors, product, "word string, strength long, vector array<double>")
+            vectors = materialize(parts.repartition("word").groupBy("word", "strength").agg(total), "vectors")
+    return vectors.select("word", unit_length("vector", n_dimensions).alias("vector"))
 
 
 def nearest_words(vectors: DataFrame, targets: DataFrame, k: int = 10) -> DataFrame:
