@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 from itertools import product
@@ -214,3 +215,17 @@ def test_the_sample_documents(spark, sample_tables, sample_rows):
         assert row.base_sha256 == sha256(",".join(spelled).encode()).hexdigest()
         assert set(spelled) <= set(row.spans.split(","))
         assert not row.spans or re.search("[0-9]", texts[row.doc_id])
+
+
+def test_the_calling_process_never_holds_the_graph_of_the_examples(spark):
+    texts = [f"Dr. Quill{row} met " + " ".join(f"Name{row}x{at}" for at in range(1000)) for row in range(60)]
+    spans = [{"kind": "person", "start": 4, "end": 10}]
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    annotated = spark.createDataFrame([(text, spans) for text in texts], schema)
+    tracemalloc.start()
+    try:
+        model = fit_annotated(annotated)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.weights.any() and peak < 8 * model.weights.nbytes

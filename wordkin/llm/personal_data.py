@@ -7,7 +7,7 @@ thereby carries to every other mention of the same token, wherever in the docume
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -19,7 +19,7 @@ from wordkin.llm.batches import over_texts
 from wordkin.llm.mentions import Mentions, find_mentions
 from wordkin.llm.personal_patterns import CERTAIN, CUES, Span, match_patterns
 from wordkin.llm.sampling import SampleSize, bounded_sample, labelled_sample
-from wordkin.llm.skip_chain import SkipChainModel, fit_skip_chain, share_labels
+from wordkin.llm.skip_chain import N_FEATURES, SkipChainModel, fit_skip_chain, share_labels
 from wordkin.plans.tasks import ship_with_tasks
 from wordkin.plans.workspace import materialize
 
@@ -92,14 +92,29 @@ def _each_kind(spans: Column) -> Column:
     return F.explode(F.when(F.size(spans) > 0, F.array_distinct(spans.kind)).otherwise(F.lit([""]))).alias("kind")
 
 
-def _fit(drawn: DataFrame) -> SkipChainModel:
-    examples = drawn.toArrow().sort_by("text")
+def _fit_examples(examples: pa.Table) -> SkipChainModel:
     mentions = find_mentions(examples["text"].combine_chunks())
     spans = {row: [Span(**span) for span in found or []] for row, found in enumerate(examples["spans"].to_pylist())}
     labels = share_labels(_token_labels(mentions, spans), mentions.graph.skip)
     return fit_skip_chain(mentions.graph, labels, 1 + len(MODEL_KINDS))
 
 
+def _fit(drawn: DataFrame) -> SkipChainModel:
+    """Fit the bounded sample in a task: its graph takes many times the memory of its texts, or of the model."""
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            model = _fit_examples(pa.Table.from_batches(batches).sort_by("text"))
+            yield pa.record_batch([pa.array([part.tobytes()]) for part in model], names=model._fields)
+
+    fitted = drawn.repartition(1).mapInArrow(fit, "bias binary, weights binary, pair_scores binary").collect()
+    prior = SkipChainModel.untrained(1 + len(MODEL_KINDS), N_FEATURES)
+    prior = prior._replace(weights=prior.weights.astype(np.float32))
+    if not fitted:
+        return prior
+    return prior._make(np.frombuffer(data, like.dtype).reshape(like.shape) for data, like in zip(fitted[0], prior))
+
+
 def fit_annotated(annotated: DataFrame, sample: SampleSize = EXAMPLES) -> SkipChainModel:
     """Learn from rows of `text` and `spans`, whose kinds are among `PATTERN_KINDS` and `MODEL_KINDS`.
 

@@ -197,8 +197,8 @@ def _flatten(*parts: np.ndarray) -> np.ndarray:
 
 def fit_skip_chain(graph: Graph, labels: np.ndarray, n_labels: int, ridge: float = 0.05) -> SkipChainModel:
     """Maximise the labels' conditional likelihood, with a `ridge` that pulls towards the untrained model."""
-    seen, dense = np.unique(graph.features, return_inverse=True)
-    graph = graph._replace(features=dense.reshape(graph.features.shape))
+    is_seen = np.bincount(graph.features.ravel(), minlength=N_FEATURES) > 0
+    seen, graph = np.flatnonzero(is_seen), graph._replace(features=(np.cumsum(is_seen) - 1)[graph.features])
     prior = SkipChainModel.untrained(n_labels, len(seen))
     start, cuts = _flatten(*prior), np.cumsum([part.size for part in prior])
 
@@ -206,7 +206,7 @@ def fit_skip_chain(graph: Graph, labels: np.ndarray, n_labels: int, ridge: float
         return SkipChainModel(*(flat.reshape(part.shape) for flat, part in zip(np.split(parameters, cuts), prior)))
 
     def feature_counts(marginals: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        repeated = np.tile(marginals, len(graph.features))
+        repeated = (np.tile(chances, len(graph.features)) for chances in marginals)
         by_feature = [np.bincount(graph.features.ravel(), chances, len(seen)) for chances in repeated]
         return _flatten(marginals.sum(axis=1), np.array(by_feature), pairs)
 
